@@ -44,8 +44,9 @@ def quarantine_rejects(landing: Landing, exports: Sequence[Export], store: Store
     records = screen(landing.records(exports), Layouts(e.header for e in exports), feeds)
     counters = {"records": "count(*)"}
     for i, export in enumerate(exports):
-        counters[f"read_{i}"] = f"count_if(file_name = {literal(export.file_name)})"
-        counters[f"rejected_{i}"] = f"count(if(file_name = {literal(export.file_name)}, reason, NULL))"
+        in_file = f"file_name = {literal(export.file_name)}"
+        counters[f"read_{i}"] = f"count(if({in_file}, 1, NULL))"
+        counters[f"rejected_{i}"] = f"count(if({in_file}, reason, NULL))"
     described = project(
         records,
         """folder, file_name, row_no, company, feed, reason,
