@@ -70,6 +70,15 @@ def backlog_shortage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_A
     return summaries.shortages(lines.open_lines(pages), supply.open_purchases(pages), as_of)
 
 
+def backlog_purchase_due_dates(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """For each order that waits for purchases: when they are due, and whether that is too late."""
+    pages = _current_pages(spark, data_dir)
+    backlog = lines.with_status(lines.open_lines(pages), pages)
+    return summaries.purchase_due_dates(backlog, supply.open_purchases(pages), as_of)
+
+
 def _reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = reviews.order_amounts(lines.open_lines(_current_pages(spark, data_dir)))
     return reviews.with_review(orders, read_table(spark, data_dir, "planner_edits"))

@@ -88,3 +88,23 @@ def shortages(lines: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
         next_due.po_number, next_due.po_due_date,
         coalesce(next_due.po_due_date < {literal(as_of)}, false) AS po_late""",
     )
+
+
+def purchase_due_dates(lines: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
+    """Per order with lines on purchase order, when the next purchase for each of them is due.
+
+    A line is at risk if that purchase is undated, overdue, or due after the line should ship.
+    """
+    next_due = summarize(purchases, SUPPLY_KEY, due="min(po_due_date)")
+    is_overdue = f"due < {literal(as_of)}"
+    at_risk = f"due IS NULL OR {is_overdue} OR due > shipment_date"
+    return summarize(
+        lookup(lines.where(f"status = '{ON_PO}'"), next_due, SUPPLY_KEY),
+        ORDER,
+        lines_on_po="count(*)",
+        on_po_amount=total("outstanding_amount"),
+        earliest_po_due="min(due)",
+        latest_po_due="max(due)",
+        lines_po_late=f"count_if({is_overdue})",
+        at_risk_amount=total("outstanding_amount", where=at_risk),
+    )

@@ -13,7 +13,7 @@ def code(field: str) -> str:
 
 def number(field: str) -> str:
     """A JSON number, or text that spells one; 0 for anything else."""
-    return f"coalesce({parsing.plain_number(code(field))}, 0D)"
+    return f"coalesce({parsing.plain_number(f'string({field})')}, 0D)"
 
 
 def day(field: str) -> str:

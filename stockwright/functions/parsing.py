@@ -3,7 +3,7 @@
 from stockwright.functions.sql import literal
 
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
-NUMBER_PATTERN = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+NUMBER_PATTERN = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 TRUE_PATTERN = r"\A(?i:TRUE|YES|1)\z"
 YEAR_FIRST_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 YEAR_LAST_PATTERN = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
@@ -19,7 +19,7 @@ def trimmed(text: str) -> str:
 
 
 def plain_number(text: str) -> str:
-    """Digits with optional sign, point and exponent as a double, else null.
+    """Digits with optional sign, point, exponent and padding as a double, else null.
 
     The pattern keeps out what a bare cast would take as well: ``1d``, ``NaN``, ``0x1p3``.
     """

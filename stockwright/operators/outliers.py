@@ -90,6 +90,8 @@ def clip_repeatedly(
     Rows are first counted per value. A group of up to ``max_values`` different values then runs
     all its rounds inside one task; a wider one runs them as Spark aggregations.
     """
+    if k < 1:
+        raise ValueError("Clipping at less than one deviation can remove every value of a group")
     scratch = scratch_store(rows.sparkSession, "clipping")
     counts = scratch.write("counts", summarize(rows, [*keys, "value"], weight="count(*)"))
     widths = summarize(counts, keys, width="count(*)")
@@ -107,7 +109,8 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], k: Fraction) -> DataF
     p, q = k.numerator**2, k.denominator**2
 
     # Defined here so that it is shipped by value and executors need not have this package.
-    def clip(values: list[int], weights: list[int]) -> tuple:
+    def clip(values, weights):
+        values, weights = list(map(int, values)), list(map(int, weights))
         n = sum(weights)
         total = sum(v * w for v, w in zip(values, weights))
         squares = sum(v * v * w for v, w in zip(values, weights))
@@ -130,7 +133,8 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], k: Fraction) -> DataF
         counts, keys, size="sum(weight)", bins="sort_array(collect_list(struct(value, weight)))"
     )
     result = "rounds INT, kept BIGINT, kept_sum STRING, least BIGINT, greatest BIGINT"
-    clipped = F.udf(clip, result)("bins.value", "bins.weight").cast(f"STRUCT<{_CLIPPED}>")
+    in_batches = F.udf(clip, result, useArrow=True)
+    clipped = in_batches("bins.value", "bins.weight").cast(f"STRUCT<{_CLIPPED}>")
     return histograms.withColumn("clipped", clipped).selectExpr(*keys, "size", "clipped.*")
 
 

@@ -11,6 +11,7 @@ from stockwright.planning.cards import live_cards, pack_sizes
 from stockwright.planning.components import explode_components
 from stockwright.planning.forecast import forecast_demand
 from stockwright.planning.state import apply_saves
+from stockwright.planning.worksheet import PlanningInputs, write_worksheet
 from stockwright.sinks.scratch import checkpoint, output_store
 from stockwright.sources.tables import read_table, read_tables
 
@@ -178,6 +179,21 @@ def stocking_recommendation(
     return stocking.recommend(plan, demand, usage.customer_counts(ledger, as_of), cards, edits)
 
 
+def item_calculator(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    parameters: PlanningParameters = PLANNING_DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Replace the planner's worksheet: everything planning knows about each item and location."""
+    ledger, edits, settings = read_tables(
+        spark, data_dir, "item_ledger", "planner_edits", "app_settings"
+    )
+    inputs = PlanningInputs(ledger, _cards(spark, data_dir), edits, settings)
+    return write_worksheet(inputs, output_store(spark, output), as_of, parameters)
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last three full months per item as they would have been forecast, beside the outcome."""
     first_month = add_months(as_of.replace(day=1), -3)

@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.config import COMPANIES, DEFAULT_AS_OF, LEDGER_YEARS
+from stockwright.functions import dates
 from stockwright.loading.feeds import HISTORY_FEEDS, ITEMS, LIVE_FEEDS
 from stockwright.operators.frames import collect_metadata, local_table, summarize
-from stockwright.plans import api_export, erp_export, refresh, rollup, stores
+from stockwright.plans import analysis, api_export, erp_export, refresh, rollup, stores
 from stockwright.sinks.scratch import output_store
 from stockwright.sinks.store import Store
 from stockwright.sources.erp import ParquetErp
@@ -104,6 +105,20 @@ def first_time_setup(
     return refresh.control_totals(warehouse.combined)
 
 
+def store_spend_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    period: str = "rolling_12m",
+    output: str | None = None,
+) -> DataFrame:
+    """Build the combined store from the CSV exports, and reconcile vendor spend on its tables."""
+    days = dates.period(period, as_of)
+    warehouse = stores.Warehouse(spark, str(output_store(spark, output).root))
+    stores.build(LandedTable(read_table(spark, data_dir, "export_rows")), warehouse, "full")
+    return analysis.reconcile_spend(warehouse.combined, days)
+
+
 def historical_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the legacy ledgers to monthly demand and value; per table, the compression."""
     return rollup.roll_up_history(Store(spark, data_dir), output_store(spark, output))

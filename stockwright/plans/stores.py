@@ -77,6 +77,7 @@ class _Build:
         return table
 
     def run(self, kind: str, jobs: Sequence[Callable[[], object]]) -> BuildReport:
+        self.store.begin_rebuild()
         audit = partial(quarantine_rejects, self.landing, self.exports, self.store)
         self.report.files, *_ = run_together(self.store.spark, [audit, *jobs])
         self.store.write_metadata(built_at=now(), type=kind, companies=",".join(self.companies))
@@ -130,9 +131,12 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     A live item or location hides the historical one, and the ledgers are appended to each other.
     """
     live, history, combined = warehouse.live, warehouse.history, warehouse.combined
-    if not live.has(METADATA_TABLE):
+    live_build, history_build = run_together(warehouse.spark, [live.metadata, history.metadata])
+    if "built_at" not in live_build:
         raise FileNotFoundError(f"No finished live store at {live.root}; build it first")
-    has_history = history.has(METADATA_TABLE)
+    if history_build and "built_at" not in history_build:
+        raise RuntimeError(f"The last build of {history.root} did not finish; run it again")
+    has_history = bool(history_build)
     if not has_history:
         log.warning("No finished history store at %s; merging live data only", history.root)
 
@@ -143,14 +147,17 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
             rows = insert_missing(rows, past, feed.key) if feed.key else rows.unionByName(past)
         return combined.write_measured(feed.table, rows, size="count(*)")[1]["size"]
 
-    def carry_settings() -> dict[str, str]:
-        combined.write(PARAMETERS_TABLE, live.read(PARAMETERS_TABLE, PARAMETERS_SCHEMA))
-        return live.metadata()
-
-    jobs = [*(partial(merge, feed) for feed in LIVE_FEEDS), carry_settings]
-    *sizes, built = run_together(warehouse.spark, jobs)
+    combined.begin_rebuild()
+    parameters = live.read(PARAMETERS_TABLE, PARAMETERS_SCHEMA)
+    jobs = [partial(merge, feed) for feed in LIVE_FEEDS]
+    *sizes, _ = run_together(
+        warehouse.spark, [*jobs, partial(combined.write, PARAMETERS_TABLE, parameters)]
+    )
     combined.write_metadata(
-        type="combined", merged_at=now(), live_refreshed=built["built_at"], has_history=has_history
+        type="combined",
+        merged_at=now(),
+        live_refreshed=live_build["built_at"],
+        companies=",".join(built["companies"] for built in (live_build, history_build) if built),
     )
     return dict(zip(feeds.names(LIVE_FEEDS), sizes))
 

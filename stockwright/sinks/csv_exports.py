@@ -7,6 +7,7 @@ published once it holds the success marker; loaders ignore it until then.
 import csv
 import io
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 
 EXPORT_ERRORS = (PySparkException, Py4JError, OSError)
 
+# Names are made from the data, so none may lead out of the folder or act as a pattern.
+_PATH_SYNTAX = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\^\[\]{}]""")
+
 # RFC 4180 as spreadsheets write it: quotes are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {
     "header": "true",
@@ -49,23 +53,24 @@ def write_exports(
     ``file_name``. New exports share one pass over the source. An export is written on its own if
     it replaces an earlier one, or if the shared pass failed and the culprit has to be found.
     """
-    pending = list(names)
-    new = [name for name in names if not (folder / name).exists()]
+    failures = {name: "Not a plain file name" for name in names if _PATH_SYNTAX.search(name)}
+    pending = [name for name in names if name not in failures]
+    new = [name for name in pending if not (folder / name).exists()]
     if len(new) > 1:
         try:
             _write_together(folder, new, rows_for(new))
-            pending = [name for name in names if name not in new]
+            pending = [name for name in pending if name not in new]
         except EXPORT_ERRORS as error:
             log.warning("Writing %s together failed; trying one by one: %s", new, error)
 
-    failures = {}
     for name in pending:
         try:
             writer = rows_for([name]).drop("file_name").write.options(**CSV_DIALECT)
             writer.csv(str(folder / name), mode="overwrite")
         except EXPORT_ERRORS as error:
-            log.error("Export %s failed: %s", name, error)
             failures[name] = f"{type(error).__name__}: {error}"
+    for name, reason in failures.items():
+        log.error("Export %s failed: %s", name, reason)
     return failures
 
 
@@ -89,6 +94,5 @@ def count_records(folder: SharedPath, names: Sequence[str]) -> DataFrame:
     reader = folder.spark.read.options(**CSV_DIALECT).schema("first_field STRING")
     records = reader.csv([str(folder / name) for name in names])
     pieces = summarize(records.select("_metadata.file_path"), ["file_path"], records="count(*)")
-    return summarize(
-        pieces, ["split_part(file_path, '/', -2) AS file_name"], row_count="sum(records)"
-    )
+    export = "url_decode(replace(split_part(file_path, '/', -2), '+', '%2B')) AS file_name"
+    return summarize(pieces, [export], row_count="sum(records)")

@@ -112,7 +112,15 @@ class Store:
         table = local_table(self.spark, rows, "key STRING, value STRING")
         self.write(METADATA_TABLE, table.coalesce(1))
 
+    def begin_rebuild(self) -> None:
+        """Take back the record of an earlier build, so that a half-replaced store cannot pass for it."""
+        if self.has(METADATA_TABLE):
+            self.write_metadata(rebuild_started_at=now())
+
     def metadata(self) -> dict[str, str]:
+        """What the last build recorded; it has ``built_at`` only if that build finished."""
+        if not self.has(METADATA_TABLE):
+            return {}
         entries = self.read(METADATA_TABLE, "key STRING, value STRING")
         return dict(collect_metadata(entries, "metadata entries"))
 
