@@ -12,7 +12,7 @@ from stockwright import catalog
 from stockwright.config import COMPANIES, LEDGER_YEARS, Companies, PlanningParameters
 from stockwright.extracts.profiles import profile_tables
 from stockwright.functions.dates import PERIOD_NAMES, period
-from stockwright.plans import analysis, erp_export, ledger_pull, refresh, stores
+from stockwright.plans import analysis, erp_export, ledger_pull, refresh, rollup, stores
 from stockwright.session import build_session
 from stockwright.sinks.files import SharedPath
 from stockwright.sinks.store import Store
@@ -87,6 +87,11 @@ def refresh_daily(spark: SparkSession, args: Arguments) -> DataFrame:
     return refresh.control_totals(warehouse.combined)
 
 
+def roll_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compact the legacy ledgers of an ERP replica or a history store into a monthly store."""
+    return rollup.roll_up_history(Store(spark, args.source), Store(spark, args.store), args.live)
+
+
 def pull_ledger(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored copy of the item ledger up to date from its saved cursors."""
     ledger = _erp(spark, args).table("item_ledger", _companies(args).all)
@@ -122,6 +127,7 @@ _ARGUMENTS = {
     "erp": {"help": "folder of the ERP's tables, or a jdbc: URL"},
     "exports": {"help": "folder of CSV exports"},
     "warehouse": {"help": "folder of the history, live and combined stores"},
+    "source": {"help": "folder of the tables to read"},
     "store": {"help": "folder of one store"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--live": {"default": COMPANIES.live, "help": "the company that still trades"},
@@ -152,6 +158,7 @@ _COMMANDS = {
     "build": (build, "exports warehouse --fallback --mode --live --legacy"),
     "setup": (set_up, "erp exports warehouse --as-of --live --legacy"),
     "refresh": (refresh_daily, "erp exports warehouse --as-of --live --legacy"),
+    "rollup": (roll_up, "source store --live"),
     "pull-ledger": (pull_ledger, "erp store --as-of --years --live --legacy"),
     "spend": (spend, "store --as-of --period --vendors --save"),
     "plan": (plan, "store data --as-of --set"),

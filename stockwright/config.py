@@ -4,7 +4,7 @@ from dataclasses import dataclass, field, fields
 from datetime import date
 from fractions import Fraction
 
-# Reports take their reference day as an argument, so that a rerun gives the same rows.
+# Reports take the day they speak of as an argument, so that a rerun gives the same rows.
 DEFAULT_AS_OF = date(2025, 6, 18)
 
 LEDGER_YEARS = 4

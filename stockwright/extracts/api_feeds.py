@@ -25,17 +25,22 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def pull_status(pages: DataFrame) -> DataFrame:
-    """Page and record counts per pull and endpoint.
+def check_pages(pages: DataFrame) -> DataFrame:
+    """Each page once with its number of ``records``, or else with its unreadable body."""
+    return project(
+        parse_pages(pages),
+        """* EXCEPT (body, records), array_size(records) AS records,
+        if(records IS NULL, body, NULL) AS body""",
+    ).distinct()
+
+
+def pull_status(checked: DataFrame) -> DataFrame:
+    """Page and record counts per pull and endpoint, from :func:`check_pages`.
 
     ``is_current`` marks the pull that the backlog uses: the latest with all its sales lines.
     """
-    checked = project(
-        parse_pages(pages),
-        "source_system, pull_date, endpoint, page_id, array_size(records) AS records",
-    )
     status = summarize(
-        checked.distinct(),
+        checked,
         [*PULL, "endpoint"],
         page_count="count(*)",
         unreadable_pages="count_if(records IS NULL)",

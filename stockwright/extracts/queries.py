@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.config import DEFAULT_AS_OF
 from stockwright.extracts import api_feeds, ledgers, masters, profiles, purchase_documents
 from stockwright.operators.frames import derive, project
-from stockwright.sinks.scratch import output_store
+from stockwright.sinks.scratch import checkpoint, output_store
 from stockwright.sinks.store import Store
-from stockwright.sources.api_pages import parse_pages
 from stockwright.sources.tables import PURCHASE_DOCUMENTS, SCHEMAS, read_table, read_tables
 
 
@@ -108,10 +107,9 @@ def shipment_net_amounts(
 
 def api_pull_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The health of each API pull and which one is current; unreadable pages are quarantined."""
-    pages = read_table(spark, data_dir, "api_pages")
-    quarantined = api_feeds.unreadable_pages(parse_pages(pages))
-    output_store(spark, output).write("page_quarantine", quarantined)
-    return api_feeds.pull_status(pages)
+    checked = checkpoint(api_feeds.check_pages(read_table(spark, data_dir, "api_pages")))
+    output_store(spark, output).write("page_quarantine", api_feeds.unreadable_pages(checked))
+    return api_feeds.pull_status(checked)
 
 
 def api_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

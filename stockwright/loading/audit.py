@@ -6,11 +6,11 @@ from datetime import date
 from typing import NamedTuple
 
 from stockwright.functions.sql import literal
-from stockwright.loading.feeds import LIVE_FEEDS
+from stockwright.loading.feeds import LIVE_FEEDS, NOT_PURCHASE
 from stockwright.loading.records import screen
 from stockwright.operators.frames import local_table, project
 from stockwright.sinks.store import Store, measured
-from stockwright.sources.csv_records import Layouts
+from stockwright.sources.csv_records import Layouts, record_text
 from stockwright.sources.landing import Export, Landing
 
 log = logging.getLogger(__name__)
@@ -34,35 +34,44 @@ class FileAudit(NamedTuple):
     rows_rejected: int
 
 
-def quarantine_rejects(landing: Landing, exports: Sequence[Export], store: Store) -> list[FileAudit]:
+def quarantine_rejects(
+    landing: Landing, exports: Sequence[Export], store: Store, keep_non_purchases: bool = False
+) -> list[FileAudit]:
     """Replace the store's quarantine and import audit, and return the audit.
 
-    The counts are taken while the rejects are written. That pass has no shuffle, and Spark counts
-    each of its tasks once however often it is retried.
+    Three in four value entries are rejected only for not being purchases. There is nothing to
+    repair in them, so they are always counted but copied only on request.
+
+    The counts are taken while the rejects are written. That pass ends without a shuffle, so Spark
+    counts each of its tasks once however often it is retried.
     """
-    feeds = [feed for feed in LIVE_FEEDS if any(e.feed == feed.name for e in exports)] or LIVE_FEEDS
-    records = screen(landing.records(exports), Layouts(e.header for e in exports), feeds)
-    counters = {"records": "count(*)"}
-    for i, export in enumerate(exports):
-        in_file = f"file_name = {literal(export.file_name)}"
-        counters[f"read_{i}"] = f"count(if({in_file}, 1, NULL))"
-        counters[f"rejected_{i}"] = f"count(if({in_file}, reason, NULL))"
+    present = [feed for feed in LIVE_FEEDS if any(e.feed == feed.name for e in exports)]
+    layouts = Layouts(export.header for export in exports)
+    records = screen(landing.records(exports), layouts, present or LIVE_FEEDS)
+    is_kept = "reason IS NOT NULL" if keep_non_purchases else f"reason != '{NOT_PURCHASE}'"
     described = project(
         records,
-        """folder, file_name, row_no, company, feed, reason,
-        if(reason IS NULL, NULL, record) AS record""",
+        f"""folder, file_name, row_no, company, feed, reason,
+        if({is_kept}, {record_text(records)}, NULL) AS record""",
     )
-    counted, observation = measured(described, **counters)
-    store.write(QUARANTINE_TABLE, counted.where("reason IS NOT NULL"))
+    counters = {
+        name: f"array({', '.join(_count_in(export, counted) for export in exports)})"
+        for name, counted in (("read", "1"), ("rejected", "reason"))
+    }
+    observed, observation = measured(described, **counters)
+    store.write(QUARANTINE_TABLE, observed.where(is_kept))
 
     counts = observation.get
-    audits = []
-    for i, e in enumerate(exports):
-        read, rejected = counts[f"read_{i}"], counts[f"rejected_{i}"]
-        log.info("%s/%s: %d records, %d rejected", e.folder, e.file_name, read, rejected)
-        audits.append(
-            FileAudit(e.folder, e.file_name, e.feed, e.company, e.stamp, read, read - rejected, rejected)
-        )
+    audits = [
+        FileAudit(e.folder, e.file_name, e.feed, e.company, e.stamp, read, read - bad, bad)
+        for e, read, bad in zip(exports, counts["read"], counts["rejected"], strict=True)
+    ]
+    for audit in audits:
+        log.info("%s: %d accepted, %d rejected", audit.file_name, *audit[-2:])
     table = local_table(store.spark, audits, AUDIT_SCHEMA).coalesce(1)
     store.write(AUDIT_TABLE, table.selectExpr("*", "current_timestamp() AS imported_at"))
     return audits
+
+
+def _count_in(export: Export, value: str) -> str:
+    return f"count(if(file_name = {literal(export.file_name)}, {value}, NULL))"

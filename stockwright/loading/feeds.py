@@ -8,6 +8,7 @@ from stockwright.functions.parsing import day, flag, number
 from stockwright.functions.sql import literal
 
 PURCHASE_PATTERN = r"\A(?i:0|purchase)\z"
+NOT_PURCHASE = "not_purchase"
 
 Reader = Callable[[str], str]
 
@@ -154,7 +155,7 @@ VALUE_ENTRIES = Feed(
         *_all(flag, "drop_shipment expected_cost"),
     ),
     required=("item_no",),
-    checks={**_BAD_DATE, "not_purchase": ("entry_type", "!= 'Purchase'")},
+    checks={**_BAD_DATE, NOT_PURCHASE: ("entry_type", "!= 'Purchase'")},
     provenance=_LEDGER_PROVENANCE,
 )
 

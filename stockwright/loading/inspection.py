@@ -8,7 +8,7 @@ from stockwright.functions import parsing
 from stockwright.functions.sql import literal, one_of
 from stockwright.loading.feeds import ITEMS, VALUE_ENTRIES, Field
 from stockwright.loading.records import read_fields
-from stockwright.operators.frames import derive, derive_once, project, summarize
+from stockwright.operators.frames import derive_once, project, summarize
 from stockwright.sources.csv_records import cells, column_names
 from stockwright.sources.landing import Landing
 from stockwright.sources.snapshots import rank_snapshots
@@ -49,13 +49,16 @@ def column_profile(export_rows: DataFrame) -> DataFrame:
     records = derive_once(export_rows, header_id="xxhash64(header)")
     values = records.selectExpr(*layout, f"posexplode({cells('record')}) AS (position, cell)")
     filled = derive_once(values, text=parsing.trimmed("cell")).where("text != ''")
+    # Cheap tests spare most values the patterns: numbers and dates start below ":" in ASCII.
+    numeric = derive_once(filled, number=f"if(text < ':', {parsing.grouped_number('text')}, NULL)")
+    may_be_date = f"if(number IS NULL, text < ':', number > {parsing.SERIAL_RANGE[0]})"
     counts = summarize(
-        filled,
+        numeric,
         [*layout, "position"],
         filled="count(*)",
-        numbers=f"count({parsing.grouped_number('text')})",
-        flags=f"count_if({parsing.flag('text')})",
-        dates=f"count({parsing.day('text')})",
+        numbers="count(number)",
+        flags=f"count_if(octet_length(text) <= 4 AND {parsing.flag('text')})",
+        dates=f"count(if({may_be_date}, {parsing.day('text')}, NULL))",
     )
     headers = summarize(export_rows, [*FILE, "header"], records="count(*)")
     named = derive_once(headers, header_id="xxhash64(header)", names=column_names("header"))

@@ -74,7 +74,7 @@ def load_quarantine(spark: SparkSession, data_dir: str, output: str | None = Non
         for export in landing.choose(feeds.names(feeds.LIVE_FEEDS), COMPANIES.all)
         if export.company == COMPANIES.live or export.feed in feeds.names(feeds.HISTORY_FEEDS)
     ]
-    quarantine_rejects(landing, exports, store)
+    quarantine_rejects(landing, exports, store, keep_non_purchases=True)
     return store.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
 
 

@@ -65,7 +65,7 @@ def _pulls(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
 
 
 def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataFrame:
-    """The CSV rows of these pulls in record order, on which "the last record wins" relies."""
+    """The CSV rows of these pulls, in ranges of pages so that the pieces keep the records' order."""
     api = API_FEEDS[endpoint]
     tests = {
         pull.file_name: f"source_system = {literal(pull.source_system)}"
@@ -80,8 +80,7 @@ def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataF
         endpoint_records(in_order, endpoint).where(api.keep), file_name=f"CASE {branches} END"
     )
     fields = {h: js.code(f) for h, f in layout(api.feed, records.columns, api.renamed).items()}
-    ordered = records.sortWithinPartitions("file_name", *RECORD_ORDER)
-    return ordered.selectExpr(*as_csv_columns(fields), "file_name")
+    return records.selectExpr(*as_csv_columns(fields), "file_name", *RECORD_ORDER)
 
 
 def export_pages(
@@ -99,10 +98,11 @@ def export_pages(
     pulls = {pull.file_name: pull for pull in collect_metadata(_pulls(pages, endpoints), "exports")}
 
     def export(endpoint: str) -> dict[str, str]:
-        names = [name for name, pull in pulls.items() if pull.endpoint == endpoint]
-        return write_exports(
-            target, names, lambda some: _export_rows(pages, endpoint, [pulls[n] for n in some])
-        )
+        def rows_for(names: Sequence[str]) -> DataFrame:
+            return _export_rows(pages, endpoint, [pulls[name] for name in names])
+
+        own = [name for name, pull in pulls.items() if pull.endpoint == endpoint]
+        return write_exports(target, own, rows_for, RECORD_ORDER)
 
     errors = run_together(spark, [partial(export, name) for name in dict.fromkeys(endpoints)])
     failed = set().union(*errors)

@@ -1,19 +1,18 @@
 -- uses: extract_items, extract_item_ledger, extract_value_entries, purchase_order_lines, stock_on_hand
 WITH exported AS (
-    SELECT 'Items' AS feed, [item_no] AS codes, NULL AS control FROM extract_items
-    UNION ALL SELECT 'ILE', [item_no, location_code], quantity FROM extract_item_ledger
-    UNION ALL SELECT 'ValueEntry', [item_no], cost_amount_actual FROM extract_value_entries
+    SELECT 'Items' AS feed, company, [item_no] AS codes, NULL AS control FROM extract_items
+    UNION ALL SELECT 'ILE', company, [item_no, location_code], quantity FROM extract_item_ledger
+    UNION ALL SELECT 'ValueEntry', company, [item_no], cost_amount_actual FROM extract_value_entries
         WHERE entry_type = 0
-    UNION ALL SELECT 'PO', [po_no], outstanding_quantity FROM purchase_order_lines
-        WHERE company = 'MAIN'
-    UNION ALL SELECT 'QoH', [item_no, location_code], NULL FROM stock_on_hand WHERE company = 'MAIN'
-    UNION ALL SELECT 'Locations', [code], NULL FROM address_cards
-        WHERE company = 'MAIN' AND kind = 'location'
+    UNION ALL SELECT 'PO', company, [po_no], outstanding_quantity FROM purchase_order_lines
+    UNION ALL SELECT 'QoH', company, [item_no, location_code], NULL FROM stock_on_hand
+    UNION ALL SELECT 'Locations', company, [code], NULL FROM address_cards WHERE kind = 'location'
 ),
 accepted AS (
     SELECT feed, [trim(code, E' \t\n\r\f' || chr(11)) FOR code IN codes] AS row_key, control
     FROM exported
-    WHERE row_key[1] <> ''
+    WHERE row_key[1] <> '' AND (company = 'MAIN'
+        OR company IN ('ALDER', 'BIRCH', 'CEDAR') AND feed IN ('Items', 'ILE', 'ValueEntry'))
 ),
 loaded AS (
     SELECT * FROM accepted

@@ -14,8 +14,8 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from stockwright.functions.sql import identifier
-from stockwright.operators.frames import local_table, summarize
+from stockwright.functions.sql import choose, identifier
+from stockwright.operators.frames import derive, local_table, summarize
 from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
 
 log = logging.getLogger(__name__)
@@ -44,29 +44,39 @@ def as_csv_columns(layout: dict[str, str]) -> list[str]:
     return [f"string({value}) AS {identifier(header)}" for header, value in layout.items()]
 
 
+def csv_line(fields: Sequence[str]) -> str:
+    """One CSV record, without its line end."""
+    line = io.StringIO()
+    csv.writer(line).writerow(fields)
+    return line.getvalue().removesuffix("\r\n")
+
+
 def write_exports(
-    folder: SharedPath, names: Sequence[str], rows_for: Callable[[Sequence[str]], DataFrame]
+    folder: SharedPath,
+    names: Sequence[str],
+    rows_for: Callable[[Sequence[str]], DataFrame],
+    order: Sequence[str] = (),
 ) -> dict[str, str]:
     """Write several exports of one feed, and return the errors of those that failed.
 
     ``rows_for(names)`` gives the rows of these exports, with the export's name in the column
-    ``file_name``. New exports share one pass over the source. An export is written on its own if
-    it replaces an earlier one, or if the shared pass failed and the culprit has to be found.
+    ``file_name``. Each piece is sorted by the ``order`` columns; neither they nor the name are
+    written. New exports share one pass over the source. An export is written on its own if it
+    replaces an earlier one, or if the shared pass failed and the culprit has to be found.
     """
     failures = {name: "Not a plain file name" for name in names if _PATH_SYNTAX.search(name)}
     pending = [name for name in names if name not in failures]
     new = [name for name in pending if not (folder / name).exists()]
     if len(new) > 1:
         try:
-            _write_together(folder, new, rows_for(new))
+            _write_together(folder, new, rows_for(new), order)
             pending = [name for name in pending if name not in new]
         except EXPORT_ERRORS as error:
             log.warning("Writing %s together failed; trying one by one: %s", new, error)
 
     for name in pending:
         try:
-            writer = rows_for([name]).drop("file_name").write.options(**CSV_DIALECT)
-            writer.csv(str(folder / name), mode="overwrite")
+            _write_alone(folder / name, rows_for([name]), order)
         except EXPORT_ERRORS as error:
             failures[name] = f"{type(error).__name__}: {error}"
     for name, reason in failures.items():
@@ -74,16 +84,24 @@ def write_exports(
     return failures
 
 
-def _write_together(folder: SharedPath, names: Sequence[str], rows: DataFrame) -> None:
+def _write_alone(export: SharedPath, rows: DataFrame, order: Sequence[str]) -> None:
+    records = (rows.sortWithinPartitions(*order) if order else rows).drop("file_name", *order)
+    records.write.options(**CSV_DIALECT).csv(str(export), mode="overwrite")
+
+
+def _write_together(
+    folder: SharedPath, names: Sequence[str], rows: DataFrame, order: Sequence[str]
+) -> None:
+    numbers = {name: number for number, name in enumerate(names)}
+    numbered = derive(rows, export=choose("file_name", numbers))
+    records = numbered.sortWithinPartitions("export", *order).drop("file_name", *order)
     with folder.staging_area() as staging:
-        rows.write.options(**CSV_DIALECT).partitionBy("file_name").csv(str(staging))
-        header = io.StringIO()
-        csv.writer(header, lineterminator="\n").writerow(rows.drop("file_name").columns)
-        for name in names:
-            export = staging / f"file_name={name}"
-            if not export.exists():
-                (export / "part-00000.csv").create(header.getvalue())
-            export.move_to(folder / name)
+        records.write.options(**CSV_DIALECT).partitionBy("export").csv(str(staging))
+        for name, number in numbers.items():
+            pieces = staging / f"export={number}"
+            if not pieces.exists():
+                (pieces / "part-00000.csv").create(csv_line(records.drop("export").columns) + "\n")
+            pieces.move_to(folder / name)
             (folder / name / SUCCESS_MARKER).create()
 
 

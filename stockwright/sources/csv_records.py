@@ -29,6 +29,14 @@ def cells(record: str) -> str:
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
+def record_text(records: DataFrame) -> str:
+    """The CSV text of these records; where only their ``cells`` are at hand, it is made anew."""
+    if "record" in records.columns:
+        return "record"
+    quoted = r"""if(cell RLIKE '[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)"""
+    return f"array_join(transform(cells, cell -> {quoted}), ',', '')"
+
+
 def column_names(header: str) -> str:
     """The reduced names in a header line, as an array."""
     bare = f"replace({header}, {literal(BYTE_ORDER_MARK)}, '')"

@@ -1,7 +1,5 @@
 """Where CSV exports land: in folders, or record by record in a table."""
 
-import csv
-import io
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -10,15 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, local_table, stack, summarize
-from stockwright.sinks.csv_exports import CSV_DIALECT
+from stockwright.operators.frames import collect_metadata, derive, local_table, stack, summarize
+from stockwright.sinks.csv_exports import csv_line
 from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
+from stockwright.sources.csv_files import read_cells, read_header
 from stockwright.sources.csv_records import split_header
 from stockwright.sources.snapshots import FALLBACK, FORMER_FEED_NAMES, PRIMARY, rank_snapshots
 from stockwright.sources.tables import SCHEMAS
 
-MAX_HEADER_BYTES = 1 << 16
-
 
 @dataclass(frozen=True)
 class Export:
@@ -68,7 +65,7 @@ class Landing(ABC):
 
     @abstractmethod
     def _read(self, exports: Sequence[Export]) -> DataFrame:
-        """``folder``, ``file_name``, ``row_no``, ``header`` and ``record`` of each record."""
+        """``folder``, ``file_name``, ``row_no``, ``header``, and the ``record`` or its ``cells``."""
 
 
 class LandedTable(Landing):
@@ -107,7 +104,7 @@ class ExportFolders(Landing):
         self, feeds: Sequence[str], companies: Sequence[str] | None = None, newest: int = 1
     ) -> list[Export]:
         chosen = super().choose(feeds, companies, newest)
-        return [replace(export, header=self._header(export)) for export in chosen]
+        return [replace(e, header=csv_line(read_header(self._path(e)))) for e in chosen]
 
     def _files(self, feeds: Sequence[str]) -> DataFrame:
         finished = [
@@ -122,30 +119,13 @@ class ExportFolders(Landing):
     def _path(self, export: Export) -> SharedPath:
         return self._folders[export.folder] / export.file_name
 
-    def _header(self, export: Export) -> str:
-        path = self._path(export)
-        piece = path.first_file("part-") if path.is_folder() else path
-        start = piece.head(MAX_HEADER_BYTES).decode(errors="replace") if piece else ""
-        line = io.StringIO()
-        csv.writer(line).writerow(split_header(start))
-        return line.getvalue().removesuffix("\r\n")
-
     def _read(self, exports: Sequence[Export]) -> DataFrame:
-        return stack(map(self._read_one, exports))
-
-    def _read_one(self, export: Export) -> DataFrame:
-        """Spark's reader splits the fields; ``record`` is put together again only if asked for."""
-        fields = [f"_{i}" for i in range(max(len(split_header(export.header)), 1))]
-        reader = self.spark.read.schema(", ".join(f"{name} STRING" for name in fields))
-        piece = "try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)') AS BIGINT)"
-        row_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
-        return reader.load(str(self._path(export)), "csv", **CSV_DIALECT).selectExpr(
-            f"{literal(export.folder)} AS folder",
-            f"{literal(export.file_name)} AS file_name",
-            f"shiftleft(coalesce({piece}, 0), 33) + {row_in_task} + 1 AS row_no",
-            f"{literal(export.header)} AS header",
-            f"""to_csv(struct({", ".join(fields)}), map(
-                'escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'
-            )) AS record""",
-            f"array({', '.join(fields)}) AS cells",
+        return stack(
+            derive(
+                read_cells(self._path(export), len(split_header(export.header))),
+                folder=literal(export.folder),
+                file_name=literal(export.file_name),
+                header=literal(export.header),
+            )
+            for export in exports
         )

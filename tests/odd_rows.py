@@ -98,7 +98,7 @@ def _exports() -> list[dict]:
         *export("Items_ZETA_2025_01_02.csv", "Item No,Unit Cost", "A,1.00", "b,2", "C,5", "C,0"),
         *export(
             "ValueEntry_CEDAR_20250407.csv",
-            '﻿"Item, No.",Posting Date,Entry Type,Cost Amount (Actual),Description',
+            '\ufeff"Item, No.",Posting Date,Entry Type,Cost Amount (Actual),Description',
             *(f'A,{day},PURCHASE,{cost}," x,""y""\n"' for day, cost in zip(dates, numbers)),
             *(f"B,2024-01-05T10:00, 0 ,{cost},z,surplus" for cost in numbers),
             "",

@@ -11,8 +11,10 @@ from stockwright.extracts.queries import table_profile
 from stockwright.loading import feeds
 from stockwright.loading.records import load_feed
 from stockwright.operators.frames import local_table
+from stockwright.sinks.files import SharedPath
 from stockwright.sinks.scratch import shared_folder
 from stockwright.sources.column_names import conform
+from stockwright.sources.csv_files import read_cells
 from stockwright.sources.csv_records import Layouts, cells
 from stockwright.sources.erp import JdbcErp
 from stockwright.sources.landing import ExportFolders, LandedTable
@@ -39,7 +41,7 @@ def test_cells_invert_the_standard_csv_writer(spark):
 @pytest.mark.parametrize("planned", [True, False])
 def test_each_record_is_read_under_its_own_header(spark, planned):
     landed = [
-        *export("f", '﻿"Item, No.",Unit', " a ,BOX", "b"),
+        *export("f", '\ufeff"Item, No.",Unit', " a ,BOX", "b"),
         *export("f", "No,ITEM_NO", "x,c"),
         *export("f", "Item No,No.", "x,d,surplus"),
     ]
@@ -62,7 +64,7 @@ def test_a_ledger_loads_without_a_shuffle_and_skips_other_files(spark, data_dir)
 def test_folders_offer_the_newest_finished_export(spark, tmp_path):
     files = {
         "first/QoH_MAIN_20250101.csv": "Item No.\nOLD",
-        "first/QoH_MAIN_2025_02_01.csv": '﻿Item No.,Qty on Hand\r\nA,1\r\n"A","1,200"\r\nB\r\n',
+        "first/QoH_MAIN_2025_02_01.csv": '\ufeffItem No.,Qty on Hand\r\nA,1\r\n"A","1,200"\r\nB\r\n',
         "first/QoH_MAIN_20250301.csv.partial": "Item No.\nBROKE",
         "first/QoH_MAIN_20250401.csv/part-00000.csv": "Item No.\nUNMARKED",
         "second/QoH_MAIN_20250501.csv": "Item No.\nFALLBACK",
@@ -82,6 +84,26 @@ def test_folders_offer_the_newest_finished_export(spark, tmp_path):
         ExportFolders(spark, tmp_path / "first", tmp_path / "nowhere")
 
 
+@pytest.mark.parametrize("stray_quotes", [False, True])
+def test_one_large_file_is_read_by_many_tasks_unless_its_quoting_is_broken(
+    spark, tmp_path, caplog, stray_quotes
+):
+    texts = ["plain", 'two\n"lines"', "a\r\n\nb,c\nd", '"']
+    rows = [[str(n), texts[n % 4], texts[n % 3]] for n in range(300)]
+    file = tmp_path / "large.csv"
+    with file.open("w", newline="", encoding="utf-8-sig") as out:
+        csv.writer(out).writerows([["No\n.", "A", "B"], *rows[:100], [], *rows[100:]])
+        if stray_quotes:
+            # Made up for the test: inch marks in fields that are not quoted.
+            rows += [["300", '1/2" tee', "x"], ["301", '3/4" tee', "x"]]
+            out.writelines(",".join(row) + "\n" for row in rows[-2:])
+
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = rows_of(read_cells(SharedPath(spark, str(file)), width=3, max_bytes=0))
+    assert [[cell.strip() for cell in found] for _, found in records] == rows
+    assert ("stray quotes" in caplog.text) == stray_quotes
+
+
 def test_columns_are_found_despite_drift(spark):
     table = local_table(spark, [(1, 2, 3)], "`Old Quantity` INT, `QUANTITY.` INT, `My Location` INT")
     wanted = {"quantity": (), "location_code": ("location",), "cost": ()}
