@@ -106,7 +106,7 @@ def spreadsheet_lines(landing: Landing, exports: Sequence[Export]) -> DataFrame:
     records = derive(read_fields(landing, exports, SPREADSHEET_FIELDS), source_system="company")
     kept = records.where("document_no != '' AND outstanding_quantity > 0")
     return project(
-        keep_last(kept.drop("folder", "file_name", "company"), LINE, ["row_no"]),
+        keep_last(kept.drop("file_name", "company"), LINE, ["row_no"]),
         f"""* EXCEPT (stamp, row_no, on_po, is_drop_ship),
         CASE
             WHEN qty_on_hand >= outstanding_quantity THEN '{IN_STOCK}'

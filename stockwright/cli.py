@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import catalog
+from stockwright.backlog.lines import SPREADSHEET_FEED
 from stockwright.config import COMPANIES, LEDGER_YEARS, Companies, PlanningParameters
 from stockwright.extracts.profiles import profile_tables
 from stockwright.functions.dates import PERIOD_NAMES, period
-from stockwright.plans import analysis, erp_export, ledger_pull, refresh, rollup, stores
+from stockwright.plans import analysis, erp_export, land, ledger_pull, refresh, rollup, stores
 from stockwright.session import build_session
 from stockwright.sinks.files import SharedPath
 from stockwright.sinks.store import Store
@@ -28,7 +29,7 @@ Arguments = argparse.Namespace
 
 def _erp(spark: SparkSession, args: Arguments) -> ErpSource:
     if args.erp.startswith("jdbc:"):
-        return JdbcErp(spark, {"url": args.erp})
+        return JdbcErp(spark, {"url": args.erp}, args.table_pattern)
     return ParquetErp(spark, args.erp)
 
 
@@ -73,6 +74,18 @@ def build(spark: SparkSession, args: Arguments) -> None:
     log.info("Table sizes: %s", stores.build(landing, warehouse, args.mode, _companies(args)))
 
 
+def land_exports(spark: SparkSession, args: Arguments) -> None:
+    """Add the current CSV exports in a folder to the input table export_rows."""
+    landing = ExportFolders(spark, args.exports, args.fallback)
+    new = land.land_exports(landing, [*erp_export.ERP_FEEDS, SPREADSHEET_FEED], Store(spark, args.data))
+    log.info("Landed %s", [export.file_name for export in new])
+
+
+def land_pages(spark: SparkSession, args: Arguments) -> None:
+    """Add the saved API responses in a folder to the input table api_pages."""
+    land.land_pages(args.pages, Store(spark, args.data))
+
+
 def set_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export all companies and build all stores, the first time."""
     warehouse = stores.Warehouse(spark, args.warehouse)
@@ -126,10 +139,12 @@ _ARGUMENTS = {
     "data": {"help": "folder of input tables"},
     "erp": {"help": "folder of the ERP's tables, or a jdbc: URL"},
     "exports": {"help": "folder of CSV exports"},
+    "pages": {"help": "folder of source_system=S/pull_date=D/endpoint=E/<id>.<status>.json"},
     "warehouse": {"help": "folder of the history, live and combined stores"},
     "source": {"help": "folder of the tables to read"},
     "store": {"help": "folder of one store"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+    "--table-pattern": {"default": JdbcErp.table_pattern, "help": "the database's table names"},
     "--live": {"default": COMPANIES.live, "help": "the company that still trades"},
     "--legacy": {"nargs": "*", "default": COMPANIES.legacy, "help": "frozen companies, in order"},
     "--companies": {"nargs": "+", "help": "default: all"},
@@ -152,14 +167,17 @@ _ARGUMENTS = {
     "--save": {"help": "write the whole result to this new Parquet folder"},
 }
 
+_ERP = "erp --table-pattern --as-of --live --legacy"
 _COMMANDS = {
     "run": (run_job, "job data --as-of --output --period --vendors --endpoints --set --save"),
-    "export": (export, "erp exports --as-of --feeds --companies --years --live --legacy"),
+    "export": (export, f"{_ERP} exports --feeds --companies --years"),
+    "land-exports": (land_exports, "exports data --fallback"),
+    "land-pages": (land_pages, "pages data"),
     "build": (build, "exports warehouse --fallback --mode --live --legacy"),
-    "setup": (set_up, "erp exports warehouse --as-of --live --legacy"),
-    "refresh": (refresh_daily, "erp exports warehouse --as-of --live --legacy"),
+    "setup": (set_up, f"{_ERP} exports warehouse"),
+    "refresh": (refresh_daily, f"{_ERP} exports warehouse"),
     "rollup": (roll_up, "source store --live"),
-    "pull-ledger": (pull_ledger, "erp store --as-of --years --live --legacy"),
+    "pull-ledger": (pull_ledger, f"{_ERP} store --years"),
     "spend": (spend, "store --as-of --period --vendors --save"),
     "plan": (plan, "store data --as-of --set"),
     "stream": (stream, "stream data store --every"),

@@ -64,6 +64,11 @@ class Feed:
     def __getitem__(self, name: str) -> Field:
         return next(column for column in self.fields if column.name == name)
 
+    @property
+    def screened(self) -> list[Field]:
+        """The columns that decide whether a record is accepted."""
+        return [self[name] for name in (*self.required, *(n for n, _ in self.checks.values()))]
+
 
 def _all(read: Reader, names: str) -> tuple[Field, ...]:
     return tuple(Field(name, read) for name in names.split())
@@ -274,7 +279,8 @@ SHIPMENTS = Feed(
     provenance=("row_no", "company"),
 )
 
-HISTORY_FEEDS = (ITEMS, ITEM_LEDGER, VALUE_ENTRIES)
+LEDGER_FEEDS = (ITEM_LEDGER, VALUE_ENTRIES)
+HISTORY_FEEDS = (ITEMS, *LEDGER_FEEDS)
 LIVE_FEEDS = (
     *HISTORY_FEEDS,
     PURCHASE_ORDERS,

@@ -11,22 +11,33 @@ from stockwright.operators.upserts import keep_last, upsert_fields
 from stockwright.sources.csv_records import Layouts
 from stockwright.sources.landing import Export, Landing
 
+# Each step becomes one generated method, and the JVM never compiles one of more than 8 KB.
+FIELDS_PER_STEP = 14
+
+_PLACE = ("file_name", "company", "stamp", "row_no")
+
+
+def _with_fields(records: DataFrame, layouts: Layouts, fields: Sequence[Field]) -> DataFrame:
+    for start in range(0, len(fields), FIELDS_PER_STEP):
+        step = fields[start : start + FIELDS_PER_STEP]
+        texts = (f"{layouts.field(f.spellings, f.absent)} AS raw_{f.name}" for f in step)
+        typed = {f.name: f.read(f"raw_{f.name}") for f in step}
+        records = derive_once(records.selectExpr("*", *texts), **typed)
+    return records
+
 
 def read_fields(landing: Landing, exports: Sequence[Export], fields: Sequence[Field]) -> DataFrame:
     """Every record of the exports with its place and the given columns, typed."""
     layouts = Layouts(export.header for export in exports)
-    place = "folder, file_name, company, stamp, row_no"
-    texts = (f"{layouts.field(f.spellings, f.absent)} AS raw_{f.name}" for f in fields)
-    raw = project(layouts.attach(landing.records(exports)), f"{place}, {', '.join(texts)}")
-    typed = derive_once(raw, **{f.name: f.read(f"raw_{f.name}") for f in fields})
-    return project(typed, f"{place}, {', '.join(f.name for f in fields)}")
+    typed = _with_fields(layouts.attach(landing.records(exports)), layouts, fields)
+    return typed.selectExpr(*_PLACE, *(field.name for field in fields))
 
 
-def _reason(feed: Feed, value_of: Callable[[str], str]) -> str:
+def _reason(feed: Feed, value_of: Callable[[Field], str]) -> str:
     """Why a record is rejected, or null; ``value_of`` gives the expression of a typed column."""
-    missing = " OR ".join(f"{value_of(name)} = ''" for name in feed.required)
+    missing = " OR ".join(f"{value_of(feed[name])} = ''" for name in feed.required)
     failed = (
-        f"WHEN {value_of(name)} {test} THEN {literal(reason)}"
+        f"WHEN {value_of(feed[name])} {test} THEN {literal(reason)}"
         for reason, (name, test) in feed.checks.items()
     )
     return f"CASE WHEN {missing} THEN 'missing_key' {' '.join(failed)} END"
@@ -34,19 +45,24 @@ def _reason(feed: Feed, value_of: Callable[[str], str]) -> str:
 
 def screen(records: DataFrame, layouts: Layouts, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``reason`` to the records of any of these feeds, in one pass; null means accepted."""
-
-    def reason(feed: Feed) -> str:
-        return _reason(feed, lambda name: feed[name].read(layouts.field(feed[name].spellings)))
-
-    by_feed = " ".join(f"WHEN {literal(feed.name)} THEN {reason(feed)}" for feed in feeds)
-    known = records.where(one_of("feed", names(feeds)))
-    return derive_once(layouts.attach(known), reason=f"CASE feed {by_feed} END")
+    spellings = dict.fromkeys(field.spellings for feed in feeds for field in feed.screened)
+    texts = {spelling: f"text_{number}" for number, spelling in enumerate(spellings)}
+    known = layouts.attach(records.where(one_of("feed", names(feeds))))
+    read = derive_once(known, **{name: layouts.field(spelling) for spelling, name in texts.items()})
+    by_feed = " ".join(
+        f"WHEN {literal(feed.name)} THEN {_reason(feed, lambda f: f.read(texts[f.spellings]))}"
+        for feed in feeds
+    )
+    return derive_once(read, reason=f"CASE feed {by_feed} END")
 
 
 def accepted_records(landing: Landing, exports: Sequence[Export], feed: Feed) -> DataFrame:
-    """The typed records of the feed's exports that pass its rules."""
+    """The records of the feed's exports that pass its rules; only these are read in full."""
     own = [export for export in exports if export.feed == feed.name]
-    return read_fields(landing, own, feed.fields).where(f"{_reason(feed, str)} IS NULL")
+    layouts = Layouts(export.header for export in own)
+    screened = _with_fields(layouts.attach(landing.records(own)), layouts, feed.screened)
+    accepted = screened.where(f"{_reason(feed, lambda field: field.name)} IS NULL")
+    return _with_fields(accepted, layouts, [f for f in feed.fields if f not in feed.screened])
 
 
 def load_feed(landing: Landing, exports: Sequence[Export], feed: Feed) -> DataFrame:

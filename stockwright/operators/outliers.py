@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.operators.frames import derive, stack, summarize
+from stockwright.operators.frames import derive, derive_once, stack, summarize
 from stockwright.operators.joins import lookup
 from stockwright.sinks.scratch import scratch_store
 from stockwright.sinks.store import Store
@@ -70,13 +70,13 @@ def with_limits(groups: DataFrame, k: Fraction) -> DataFrame:
         f"bigint(rint(_fraction - {float(k)}D * std_dev)) AS _low",
         f"bigint(rint(_fraction + {float(k)}D * std_dev)) AS _high",
     )
-    return centred.selectExpr(
-        *groups.columns,
-        "double(value_sum) / n AS mean",
-        "std_dev",
-        f"_centre + _low + int(_n * _low < _r AND {_is_outlier('_low', k)}) AS lowest",
-        f"_centre + _high - int(_n * _high > _r AND {_is_outlier('_high', k)}) AS highest",
+    limited = derive_once(
+        centred,
+        lowest=f"_centre + _low + int(_n * _low < _r AND {_is_outlier('_low', k)})",
+        highest=f"_centre + _high - int(_n * _high > _r AND {_is_outlier('_high', k)})",
     )
+    mean = "double(value_sum) / n AS mean"
+    return limited.selectExpr(*groups.columns, mean, "std_dev", "lowest", "highest")
 
 
 def clip_repeatedly(

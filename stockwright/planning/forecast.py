@@ -1,10 +1,12 @@
 """Monthly demand forecasts per item.
 
 Most items sell in few months and in lumps, where a mean overshoots nearly every month; a few sell
-all the time and follow their recent level. So items are grouped by how many of the last twelve
-months had demand, several estimators of the level are tried on the months just before the
-forecast, and each group takes the one that erred least. All of it is aggregation: an item's history
-is one short array, and the model is one row per group.
+all the time and follow their recent level and their season. So items are grouped by how many of the
+last twelve months had demand, several estimators are tried on the quarters just before the
+forecast, and each group takes the one that erred least. The result is a typical month rather than
+an average one, and so is 0 for an item that seldom sells.
+
+All of it is aggregation: an item's history is one short array, and the model has thirteen rows.
 """
 
 from datetime import date
@@ -14,7 +16,6 @@ from pyspark.sql import DataFrame
 from stockwright.functions.dates import add_months, month_label, month_number
 from stockwright.functions.sql import amount, literal
 from stockwright.operators.frames import derive, derive_once, project, summarize
-from stockwright.operators.joins import lookup
 from stockwright.planning.usage import usage_entries
 
 WINDOW = 12
@@ -30,8 +31,9 @@ ESTIMATORS = {
     "median": _mean("ranked", 5, 6),
     "middle_half": _mean("ranked", 3, 8),
     "trimmed_mean": _mean("ranked", 1, 10),
-    "median_and_half_year": f"({_mean('ranked', 5, 6)} + {_mean('recent', 0, 5)}) / 2",
     "median_and_quarter": f"({_mean('ranked', 5, 6)} + {_mean('recent', 0, 2)}) / 2",
+    "half_year": _mean("recent", 0, 5),
+    "quarter_and_last_season": f"({_mean('recent', 0, 2)} + {_mean('recent', 9, 11)}) / 2",
 }
 
 
@@ -77,7 +79,8 @@ def forecast_demand(item_ledger: DataFrame, first_month: date, months: int = 3)
     items = summarize(monthly, ["item_no"], by_age=by_age, oldest="max(age)")
     past = ", ".join(f"coalesce(double(by_age[{age}]), 0D)" for age in range(1, depth + 1))
     histories = derive_once(items.where("oldest > 0"), history=f"array({past})")
-    fitted = lookup(_with_levels(histories, "0"), _best_estimators(histories), ["active_months"])
+    model = _best_estimators(histories).hint("broadcast")
+    fitted = _with_levels(histories, "0").join(model, "active_months", "left")
     return project(
         fitted.selectExpr("*", f"explode(sequence(0, {months - 1})) AS ahead"),
         f"""item_no, {month_label(f"({origin} + ahead)")} AS year_month,

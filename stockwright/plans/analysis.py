@@ -71,11 +71,8 @@ def plan(
     """Add the planning tables to the store, by its stored parameters and any ``overrides``."""
     stored = store.read(PARAMETERS_TABLE, "key STRING, value STRING")
     values = {**dict(collect_metadata(stored, "parameters")), **(overrides or {})}
-    movements = store.read(feeds.ITEM_LEDGER.table)
-    inputs = PlanningInputs(
-        derive(movements, entry_type=_ENTRY_TYPE, **_decimals(2, "quantity")),
-        derive(store.read(feeds.ITEMS.table), **_decimals(2, "order_multiple"), **_decimals(4, "unit_cost")),
-        edits,
-        settings,
-    )
+    movements, items = store.read(feeds.ITEM_LEDGER.table), store.read(feeds.ITEMS.table)
+    ledger = derive(movements, entry_type=_ENTRY_TYPE, **_decimals(2, "quantity"))
+    cards = derive(items, **_decimals(2, "order_multiple"), **_decimals(4, "unit_cost"))
+    inputs = PlanningInputs(ledger, cards, edits, settings)
     return write_worksheet(inputs, store, as_of, PlanningParameters.from_text(values))

@@ -10,11 +10,17 @@ from stockwright.config import LEDGER_YEARS
 from stockwright.extracts.csv_layouts import layout
 from stockwright.functions import json_values as js
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, derive, local_table, project, summarize
+from stockwright.operators.frames import collect_metadata, local_table, project, summarize
 from stockwright.session import run_together
 from stockwright.sinks.csv_exports import as_csv_columns, count_records, write_exports
 from stockwright.sinks.files import SharedPath
-from stockwright.sources.api_pages import PULL, RECORD_ORDER, endpoint_records, parse_pages
+from stockwright.sources.api_pages import (
+    PULL,
+    RECORD_ORDER,
+    explode_records,
+    parse_pages,
+    record_type,
+)
 
 
 @dataclass(frozen=True)
@@ -67,18 +73,21 @@ def _pulls(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
 def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataFrame:
     """The CSV rows of these pulls, in ranges of pages so that the pieces keep the records' order."""
     api = API_FEEDS[endpoint]
-    tests = {
-        pull.file_name: f"source_system = {literal(pull.source_system)}"
-        f" AND pull_date = {literal(pull.pull_date)}"
-        + ("" if pull.broke_at is None else f" AND page_id < {pull.broke_at}")
-        for pull in pulls
-    }
-    wanted = pages.where(f"endpoint = {literal(endpoint)} AND ({' OR '.join(tests.values())})")
-    in_order = wanted.repartitionByRange("page_id").dropDuplicates(["page_id"])
-    branches = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in tests.items())
-    records = derive(
-        endpoint_records(in_order, endpoint).where(api.keep), file_name=f"CASE {branches} END"
+    listed = local_table(
+        pages.sparkSession,
+        [(pull.source_system, pull.pull_date, pull.broke_at, pull.file_name) for pull in pulls],
+        "source_system STRING, pull_date DATE, broke_at BIGINT, file_name STRING",
     )
+    on_their_days = one_of("pull_date", sorted({pull.pull_date for pull in pulls}))
+    wanted = (
+        pages.where(f"endpoint = {literal(endpoint)} AND {on_their_days}")
+        .join(listed, list(PULL))
+        .where("broke_at IS NULL OR page_id < broke_at")
+        .repartitionByRange("page_id")
+        .dropDuplicates(["page_id"])
+    )
+    parsed = parse_pages(wanted, record_type(endpoint))
+    records = explode_records(parsed, "file_name").where(api.keep)
     fields = {h: js.code(f) for h, f in layout(api.feed, records.columns, api.renamed).items()}
     return records.selectExpr(*as_csv_columns(fields), "file_name", *RECORD_ORDER)
 

@@ -14,7 +14,7 @@ from stockwright.extracts import ledgers, masters
 from stockwright.extracts import purchase_documents as documents
 from stockwright.extracts.csv_layouts import ERP_COLUMNS, layout
 from stockwright.functions.sql import choose
-from stockwright.operators.frames import local_table, project
+from stockwright.operators.frames import derive, local_table, project
 from stockwright.session import run_together
 from stockwright.sinks.csv_exports import as_csv_columns, count_records, write_exports
 from stockwright.sinks.files import SharedPath
@@ -66,6 +66,14 @@ _VIEWS: dict[str, Callable[[_Scope], DataFrame]] = {
 }
 ERP_FEEDS = tuple(_VIEWS)
 
+# Master data is listed by key. Ledgers and documents keep the ERP's order, which saves sorting them.
+_ORDER = {
+    "Items": ("item_no",),
+    "QoH": ("item_no", "location_code"),
+    "ItemVendor": ("item_no", "vendor_no"),
+    **dict.fromkeys(("Locations", "Customers", "Vendors"), ("code",)),
+}
+
 
 class ExportOutcome(NamedTuple):
     """One requested export. ``error`` is None if it was published."""
@@ -95,14 +103,16 @@ def export_feeds(
 
     def export(feed: str) -> list[ExportOutcome]:
         files = {company: f"{feed}_{company}_{as_of:%Y%m%d}.csv" for company in companies}
+        order = {f"by_{key}": key for key in _ORDER.get(feed, ())}
 
         def rows_for(names: Sequence[str]) -> DataFrame:
             scope = _Scope(source, [c for c in files if files[c] in names], as_of, years, live)
             rows = _VIEWS[feed](scope)
             fields = as_csv_columns(layout(feed, rows.columns, ERP_COLUMNS.get(feed, {})))
-            return rows.selectExpr(*fields, f"{choose('company', files)} AS file_name")
+            placed = derive(rows, file_name=choose("company", files), **order)
+            return placed.selectExpr(*fields, "file_name", *order)
 
-        errors = write_exports(target, list(files.values()), rows_for)
+        errors = write_exports(target, list(files.values()), rows_for, list(order))
         return [ExportOutcome(c, feed, name, errors.get(name)) for c, name in files.items()]
 
     by_feed = run_together(source.spark, [partial(export, feed) for feed in dict.fromkeys(feeds)])

@@ -15,6 +15,7 @@ from stockwright.config import LEDGER_YEARS
 from stockwright.functions.sql import choose, literal, one_of
 from stockwright.operators.frames import collect_metadata, derive, local_table, summarize
 from stockwright.sinks.store import Store
+from stockwright.sources.column_names import require_columns
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +45,7 @@ def pull_new_entries(
     item_ledger: DataFrame, store: Store, as_of: date, years: int = LEDGER_YEARS
 ) -> DataFrame:
     """Store the entries beyond each company's cursor; return them with the old and new cursor."""
-    if missing := [name for name in ("company", "entry_no") if name not in item_ledger.columns]:
-        raise ValueError(f"The ledger lacks the key {missing}; it has {item_ledger.columns}")
+    require_columns(["company", "entry_no", "posting_date"], item_ledger.columns)
     old = saved_cursors(store)
     beyond = [f"company = {literal(name)} AND entry_no > {last}" for name, last in old.items()]
     beyond.append(f"NOT {one_of('company', old)} AND entry_no > 0")

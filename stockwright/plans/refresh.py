@@ -103,7 +103,7 @@ def monthly_control_totals(store: Store) -> DataFrame:
         )
 
     months = summarize(
-        stack(map(entries, (feeds.ITEM_LEDGER, feeds.VALUE_ENTRIES))),
+        stack(map(entries, feeds.LEDGER_FEEDS)),
         ["feed", "company", f"{month_number('posting_date')} AS month"],
         row_count="count(*)",
         total=total(as_decimal("control")),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.config import COMPANIES, PLANNING_DEFAULTS, Companies
 from stockwright.loading import enrichment, feeds
 from stockwright.loading.audit import FileAudit, quarantine_rejects
-from stockwright.loading.feeds import HISTORY_FEEDS, LIVE_FEEDS, Feed
+from stockwright.loading.feeds import HISTORY_FEEDS, LEDGER_FEEDS, LIVE_FEEDS, Feed
 from stockwright.loading.records import load_feed
-from stockwright.operators.frames import local_table
+from stockwright.operators.frames import derive, local_table, stack
 from stockwright.operators.upserts import insert_missing
 from stockwright.session import run_together
 from stockwright.sinks.store import METADATA_TABLE, Store, now
@@ -129,9 +129,12 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     """Replace the combined store, and return the size of each feed's table.
 
     A live item or location hides the historical one, and the ledgers are appended to each other.
+    Their frozen part has its own partition, which is copied again only after a new history build.
     """
     live, history, combined = warehouse.live, warehouse.history, warehouse.combined
-    live_build, history_build = run_together(warehouse.spark, [live.metadata, history.metadata])
+    live_build, history_build, last_merge = run_together(
+        warehouse.spark, [live.metadata, history.metadata, combined.metadata]
+    )
     if "built_at" not in live_build:
         raise FileNotFoundError(f"No finished live store at {live.root}; build it first")
     if history_build and "built_at" not in history_build:
@@ -140,12 +143,19 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     if not has_history:
         log.warning("No finished history store at %s; merging live data only", history.root)
 
+    history_version = history_build.get("built_at", "")
+    is_history_merged = last_merge.get("history_built_at") == history_version
+
     def merge(feed: Feed) -> int:
         rows = live.read(feed.table)
-        if has_history and history.has(feed.table):
-            past = history.read(feed.table, rows.schema)
-            rows = insert_missing(rows, past, feed.key) if feed.key else rows.unionByName(past)
-        return combined.write_measured(feed.table, rows, size="count(*)")[1]["size"]
+        is_shared = has_history and history.has(feed.table)
+        past = history.read(feed.table, rows.schema) if is_shared else None
+        if feed in LEDGER_FEEDS:
+            parts = {"live": rows} if is_history_merged else {"live": rows, "history": past}
+            tagged = stack(derive(p, store=f"'{name}'") for name, p in parts.items() if p is not None)
+            return combined.replace_values(feed.table, tagged, "store", parts).count()
+        merged = insert_missing(rows, past, feed.key) if is_shared else rows
+        return combined.write_measured(feed.table, merged, size="count(*)")[1]["size"]
 
     combined.begin_rebuild()
     parameters = live.read(PARAMETERS_TABLE, PARAMETERS_SCHEMA)
@@ -157,6 +167,7 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
         type="combined",
         merged_at=now(),
         live_refreshed=live_build["built_at"],
+        history_built_at=history_version,
         companies=",".join(built["companies"] for built in (live_build, history_build) if built),
     )
     return dict(zip(feeds.names(LIVE_FEEDS), sizes))

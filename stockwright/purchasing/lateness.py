@@ -17,7 +17,8 @@ from stockwright.sinks.scratch import checkpoint
 VENDOR_PRIOR_RECEIPTS = 7
 PROMISE_PRIOR_RECEIPTS = 50
 
-# The promised lead time against the vendor's usual promise, in steps of about a fifth.
+# The promised lead time against the vendor's usual promise, in steps of about a fifth. There are
+# seven steps at most, so their effects can be broadcast.
 _TIGHTNESS = "int(greatest(least(round(5 * (log_promise - usual_log_promise)), 3), -3))"
 
 
@@ -76,7 +77,7 @@ class LatenessModel:
         log_odds = f"""{_log_odds(f"{self.base_share}D")}
             + coalesce(vendor_effect, 0) + coalesce(promise_effect, 0)"""
         return project(
-            lookup(known, self.promises, ["tightness"]),
+            known.join(self.promises.hint("broadcast"), "tightness", "left"),
             f"{', '.join(orders.columns)}, 1 / (1 + exp(-({log_odds}))) AS late_probability",
         )
 

@@ -20,7 +20,7 @@ from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
 
 log = logging.getLogger(__name__)
 
-EXPORT_ERRORS = (PySparkException, Py4JError, OSError)
+EXPORT_ERRORS = (PySparkException, Py4JError, OSError, ValueError)
 
 # Names are made from the data, so none may lead out of the folder or act as a pattern.
 _PATH_SYNTAX = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\^\[\]{}]""")

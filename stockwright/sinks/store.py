@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from stockwright.functions.sql import columns, literal, one_of
 from stockwright.operators.frames import collect_metadata, local_table
@@ -18,7 +18,7 @@ METADATA_TABLE = "metadata"
 
 def now() -> str:
     """The current time, as metadata records it."""
-    return datetime.now(timezone.utc).isoformat(timespec="seconds")
+    return datetime.now(timezone.utc).isoformat()
 
 
 class Store:
@@ -43,6 +43,12 @@ class Store:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(str(self.path(table)))
 
+    def read_partitioned(self, table: str, schema: StructType, *partition_by: str) -> DataFrame:
+        """Read exactly these columns. A partition key is never null; folders store "" that way."""
+        texts = {name for name in partition_by if schema[name].dataType == StringType()}
+        names = (f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names)
+        return self.read(table, schema).selectExpr(*names)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as stored."""
         rows.write.parquet(str(self.path(table)), mode="overwrite")
@@ -65,18 +71,18 @@ class Store:
         """
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
         writer.parquet(str(self.path(table)), mode="overwrite")
-        return self.read(table, rows.schema).selectExpr(*rows.columns)
+        return self.read_partitioned(table, rows.schema, *partition_by)
 
     def replace_values(self, table: str, rows: DataFrame, column: str, values: Iterable) -> DataFrame:
         """Like :meth:`replace_partitions`, but any of ``values`` that has no rows is emptied."""
         observed, observation = measured(rows, written=f"collect_set({column})")
         self.replace_partitions(table, observed, column)
         vacant = {f"{column}={value}" for value in set(values) - set(observation.get["written"])}
-        for name in self.path(table).names() if vacant else ():
-            if unquote(name) in vacant:
-                nothing = rows.drop(column).limit(0)
-                nothing.write.parquet(str(self.path(table) / name), mode="overwrite")
-        return self.read(table, rows.schema).selectExpr(*rows.columns)
+        folders = {unquote(name): name for name in self.path(table).names()} if vacant else {}
+        for partition in vacant:
+            folder = self.path(table) / folders.get(partition, quote(partition, safe="="))
+            rows.drop(column).limit(0).write.parquet(str(folder), mode="overwrite")
+        return self.read_partitioned(table, rows.schema, column)
 
     def write_snapshot(self, table: str, rows: DataFrame, day: date) -> DataFrame:
         """Replace one ``snapshot_date`` of a dated history, and return that day as stored."""
@@ -102,8 +108,9 @@ class Store:
         if self.has(table):
             found = collect_metadata(rows.select(partition).distinct(), f"partitions of {table}")
             touched = [row[0] for row in found]
-            rows = rows.unionByName(self.read(table, rows.schema).where(one_of(partition, touched)))
-        latest = keep_last(rows, keys, order).where(keep).hint("rebalance", partition)
+            stored = self.read_partitioned(table, rows.schema, partition)
+            rows = rows.unionByName(stored.where(one_of(partition, touched)))
+        latest = keep_last(rows, keys, order).where(keep).repartitionByRange(partition, *keys)
         return self.replace_values(table, latest, partition, touched)
 
     def write_metadata(self, **entries) -> None:

@@ -1,7 +1,7 @@
 """Finding columns whose spelling drifts between exports."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,12 @@ def find_column(available: Sequence[str], spellings: Sequence[str]) -> str | Non
     return min(matches)[-1] if matches else None
 
 
+def require_columns(required: Iterable[str], available: Sequence[str]) -> None:
+    """Stop with an error that names all missing columns and all that are there."""
+    if missing := [name for name in required if name not in available]:
+        raise ValueError(f"Missing required columns {missing}; available columns: {available}")
+
+
 def conform(
     table: DataFrame,
     spellings: Mapping[str, Sequence[str]],
@@ -38,13 +44,11 @@ def conform(
 ) -> DataFrame:
     """The table under the wanted column names, each found by itself or by its other spellings.
 
-    A column that is not found takes its expression in ``defaults``. Without one it is required,
-    and the error names all that are missing and all that are there.
+    A column that is not found takes its expression in ``defaults``. Without one it is required.
     """
     defaults = defaults or {}
     available = table.columns
     found = {name: find_column(available, [name, *other]) for name, other in spellings.items()}
-    if missing := [name for name, source in found.items() if not source and name not in defaults]:
-        raise ValueError(f"Missing required columns {missing}; available columns: {available}")
+    require_columns((name for name in found if not found[name] and name not in defaults), available)
     values = {name: identifier(source) if source else defaults[name] for name, source in found.items()}
     return table.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

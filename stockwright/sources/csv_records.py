@@ -96,13 +96,12 @@ class Layouts:
         if not self.planned:
             from_end = (f"nullif(array_position(layout, {literal(name)}), 0)" for name in names)
             return f"int(size(layout) - array_min(array({', '.join(from_end)})))"
-        by_layout = {
-            number: max(positions[name] for name in names if name in positions)
-            for number, positions in enumerate(self._positions.values())
-            if not positions.keys().isdisjoint(names)
-        }
-        if not by_layout:
+        by_layout = [
+            max((positions[name] for name in names if name in positions), default=None)
+            for positions in self._positions.values()
+        ]
+        if set(by_layout) <= {None}:
             return None
-        if len(by_layout) == len(self._positions) and len(set(by_layout.values())) == 1:
+        if len(set(by_layout)) == 1:
             return str(by_layout[0])
-        return choose("layout", by_layout)
+        return f"get(array({', '.join(map(literal, by_layout))}), layout)"

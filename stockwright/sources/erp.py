@@ -1,4 +1,8 @@
-"""Where the ERP's tables come from: a Parquet replica or the database itself."""
+"""Where the ERP's tables come from: a Parquet replica or the database itself.
+
+A column that a source lacks reads as null. For a key column that would quietly empty every export,
+so it is an error instead.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,10 +11,31 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stockwright.functions.sql import literal, one_of
-from stockwright.operators.frames import derive, stack
+from stockwright.functions.sql import identifier, literal, one_of
+from stockwright.operators.frames import stack
+from stockwright.sinks.store import Store
+from stockwright.sources.column_names import reduce_name, require_columns
 from stockwright.sources.tables import SCHEMAS, read_table
 
+KEY_COLUMNS = {
+    "item_ledger": ("entry_no", "item_no", "posting_date"),
+    "value_entries": ("entry_no", "item_no", "posting_date"),
+    "vendor_ledger": ("entry_no", "posting_date"),
+    "item_master": ("item_no", "blocked"),
+    "address_cards": ("code", "kind", "blocked"),
+    "purchase_headers": ("document_no", "stage"),
+    "purchase_lines": ("document_no", "stage", "line_no"),
+    "shipment_lines": ("shipment_no", "line_no", "posting_date"),
+}
+
+# Indexed columns by whose ranges the large tables are fetched over several connections.
+RANGE_COLUMNS = {
+    "item_ledger": "entry_no",
+    "value_entries": "entry_no",
+    "vendor_ledger": "entry_no",
+    "shipment_lines": "posting_date",
+}
+
 
 class ErpSource(Protocol):
     spark: SparkSession
@@ -27,51 +52,54 @@ class ParquetErp:
     data_dir: str
 
     def table(self, name: str, companies: Sequence[str]) -> DataFrame:
+        stored = Store(self.spark, self.data_dir).read(name).columns
+        require_columns(["company", *KEY_COLUMNS[name]], stored)
         return read_table(self.spark, self.data_dir, name).where(one_of("company", companies))
 
 
-# Indexed columns by whose ranges the large tables are fetched over several connections.
-RANGE_COLUMNS = {
-    "item_ledger": "entry_no",
-    "value_entries": "entry_no",
-    "vendor_ledger": "entry_no",
-    "shipment_lines": "posting_date",
-}
-
-
 @dataclass(frozen=True)
 class JdbcErp:
-    """A database with one table or view per company, under the declared column names.
+    """A database with one table or view per company, named by ``table_pattern``.
 
-    ``table_pattern`` names them, and ``options`` are passed on to Spark's JDBC reader. Filters and
-    column choices are pushed to the database by Spark.
+    Columns are matched without regard to case and punctuation, so ``Entry No_`` is ``entry_no``;
+    ``captions`` names the ones that differ by more. ``options`` go to Spark's JDBC reader, which
+    pushes filters and column choices down to the database.
     """
 
     spark: SparkSession
     options: Mapping[str, str]
     table_pattern: str = "[{company}${table}]"
+    captions: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     connections: int = 16
-    range_columns: Mapping[str, str] = field(default_factory=RANGE_COLUMNS.copy)
 
     def table(self, name: str, companies: Sequence[str]) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[name])
-        parts = (derive(self._fetch(name, c), company=literal(c)) for c in companies)
-        return stack(part.to(schema) for part in parts)
+        return stack(self._fetch(name, company) for company in companies)
+
+    def load(self, **options: str) -> DataFrame:
+        settings = {"fetchsize": "20000", **self.options, **options}
+        return self.spark.read.load(format="jdbc", **settings)
 
     def _fetch(self, name: str, company: str) -> DataFrame:
         table = self.table_pattern.format(company=company, table=name)
-        ranges = {}
-        if column := self.range_columns.get(name):
-            bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
-            low, high = self.load(query=bounds).first()
-            if low is not None:
-                ranges = {
-                    "partitionColumn": column,
-                    "lowerBound": str(low),
-                    "upperBound": str(high),
-                    "numPartitions": str(self.connections),
-                }
-        return self.load(dbtable=table, **ranges)
-
-    def load(self, **options: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **{"fetchsize": "20000", **self.options, **options})
+        schema = StructType.fromDDL(SCHEMAS[name])
+        stored = {reduce_name(column): column for column in self.load(dbtable=table).columns}
+        wanted = {c: reduce_name(self.captions.get(name, {}).get(c, c)) for c in schema.names}
+        found = {c: stored[key] for c, key in wanted.items() if key in stored and c != "company"}
+        require_columns(KEY_COLUMNS[name], list(found))
+
+        ranges = self._ranges(table, found[RANGE_COLUMNS[name]]) if name in RANGE_COLUMNS else {}
+        renamed = (f"{identifier(source)} AS {column}" for column, source in found.items())
+        rows = self.load(dbtable=table, **ranges)
+        return rows.selectExpr(*renamed, f"{literal(company)} AS company").to(schema)
+
+    def _ranges(self, table: str, column: str) -> dict[str, str]:
+        bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
+        low, high = self.load(query=bounds).first()
+        if low is None:
+            return {}
+        return {
+            "partitionColumn": column,
+            "lowerBound": str(low),
+            "upperBound": str(high),
+            "numPartitions": str(self.connections),
+        }

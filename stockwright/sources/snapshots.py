@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockwright.functions.sql import choose, literal, one_of
+from stockwright.operators.frames import derive_once
 
 PRIMARY, FALLBACK = FOLDERS = ("api", "sql")
 
@@ -25,11 +26,14 @@ def describe_files(files: DataFrame) -> DataFrame:
     files outside the two export folders.
     """
     pattern = literal(EXPORT_NAME_PATTERN)
-    return files.selectExpr(
-        "*",
-        f"""CASE WHEN {one_of("folder", FOLDERS)} AND file_name RLIKE {pattern}
+    stamped = derive_once(
+        files,
+        stamp=f"""CASE WHEN {one_of("folder", FOLDERS)} AND file_name RLIKE {pattern}
             THEN try_cast(regexp_replace(file_name, {pattern}, '$1-$3-$4') AS DATE)
-        END AS stamp""",
+        END""",
+    )
+    return stamped.selectExpr(
+        "*",
         f"if(stamp IS NULL, NULL, {feed_of('file_name')}) AS feed",
         "if(stamp IS NULL, NULL, split_part(file_name, '_', 2)) AS company",
     )

@@ -54,7 +54,7 @@ def write_ledger(store: Store, parsed: DataFrame, batch_id: int) -> None:
 def watch_ledger_pages(pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a ledger that holds each entry once, as its latest pull has it."""
     parsed = parse_pages(pages.where("endpoint = 'item_ledger'"), record_type("item_ledger"))
-    return start(LEDGER_TABLE, parsed, store, write_ledger, every)
+    return start(LEDGER_TABLE, parsed, store, write_ledger, every, cached=True)
 
 
 def write_backlog(store: Store, checked: DataFrame, batch_id: int) -> None:

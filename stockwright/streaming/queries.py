@@ -28,6 +28,7 @@ class StreamJob:
     inputs: tuple[str, ...]
     table: str
     schema: str
+    partition_by: tuple[str, ...] = ()
 
     def start(
         self, data_dir: str, store: Store, every: str | None = None, batch_files: int | None = None
@@ -39,7 +40,7 @@ class StreamJob:
         """The table without the columns that only serve its upkeep."""
         if not store.has(self.table):
             return local_table(store.spark, [], self.schema)
-        return store.read(self.table, self.schema).to(StructType.fromDDL(self.schema))
+        return store.read_partitioned(self.table, StructType.fromDDL(self.schema), *self.partition_by)
 
     def catch_up(self, data_dir: str, store: Store, batch_files: int | None = None) -> DataFrame:
         self.start(data_dir, store, batch_files=batch_files).awaitTermination()
@@ -54,12 +55,14 @@ STREAMS = {
         import_audit.watch_exports, ("export_rows",), import_audit.AUDIT_TABLE, AUDIT_SCHEMA
     ),
     "stock": StreamJob(
-        totals.watch_stock, ("item_ledger",), totals.BALANCE_TABLE, totals.BALANCE_SCHEMA
+        totals.watch_stock, ("item_ledger",), totals.BALANCE_TABLE, totals.BALANCE_SCHEMA, ("company",)
     ),
     "spend": StreamJob(
         totals.watch_spend, ("value_entries",), totals.SPEND_TABLE, totals.SPEND_SCHEMA
     ),
-    "backlog": StreamJob(pages.watch_backlog, ("api_pages",), BACKLOG_TABLE, BACKLOG_SCHEMA),
+    "backlog": StreamJob(
+        pages.watch_backlog, ("api_pages",), BACKLOG_TABLE, BACKLOG_SCHEMA, ("source_system",)
+    ),
     "receipts": StreamJob(
         receipts.watch_receipts,
         ("item_ledger", "value_entries"),

@@ -25,19 +25,25 @@ def entry_block(entry_no: str) -> str:
 
 
 def start(
-    name: str, stream: DataFrame, store: Store, write: BatchWriter, every: str | None = None
+    name: str,
+    stream: DataFrame,
+    store: Store,
+    write: BatchWriter,
+    every: str | None = None,
+    cached: bool = False,
 ) -> StreamingQuery:
     """Feed the stream's batches to ``write``, resuming where the last run on this store ended.
 
     With ``every``, such as "1 minute", it keeps running; without, it stops when it has caught up.
+    A batch that is costly to compute and read more than once should be ``cached``.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = batch.persist() if cached else batch
         try:
-            write(Store(batch.sparkSession, str(store.root)), batch, batch_id)
+            write(Store(batch.sparkSession, str(store.root)), rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)

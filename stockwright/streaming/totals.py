@@ -37,7 +37,7 @@ def write_balances(store: Store, changed: DataFrame, batch_id: int) -> None:
 
 def watch_stock(item_ledger: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the non-zero balance of each company, item and location current."""
-    return start(BALANCE_TABLE, balances(item_ledger), store, write_balances, every)
+    return start(BALANCE_TABLE, balances(item_ledger), store, write_balances, every, cached=True)
 
 
 def monthly_spend(value_entries: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def write_spend(store: Store, changed: DataFrame, batch_id: int) -> None:
 
 def watch_spend(value_entries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep monthly vendor spend current, restating closed months for back-dated postings."""
-    return start(SPEND_TABLE, monthly_spend(value_entries), store, write_spend, every)
+    return start(SPEND_TABLE, monthly_spend(value_entries), store, write_spend, every, cached=True)

@@ -27,7 +27,7 @@ def _movements() -> list[dict]:
         movement("STILL", 730, "2024-12-20", entry_type=2),
         movement(" PADDED\t", 3, entry_type=42, location_code=" 9 ", description=AWKWARD_TEXT),
         movement(" ", 3),
-        movement("ELSEWHERE", 3, company="ZETA"),
+        *(movement("ELSEWHERE", 3, company=name) for name in ("ZETA", "", "a/b=1")),
         movement("BILLED", 9, "2025-01-01", entry_type=0, entry_no=77),
         *(
             movement("BOUGHT", 1, entry_type=0, document_no="R-ODD", location_code=place)
@@ -165,6 +165,7 @@ def _pages() -> list[dict]:
         page("sales_lines", [sales_line("S-NEWER")], "ODD", "2025-06-19"),
         *(page("sales_lines", body, "ODD", "2025-06-19") for body in broken),
         page("sales_lines", [], "IDLE"),
+        page("sales_lines", [sales_line("S-NAMELESS")], ""),
         page("sales_orders", [{"No": "S-ODD", "Created_By": "x"}, {"No": "S-ODD "}], "ODD"),
         page("assembly_orders", work, "ODD"),
         page("production_orders", [{"Source_No": "C", "Item_No": "B", "Quantity": "2"}], "ODD"),
@@ -206,6 +207,7 @@ def odd_rows() -> dict[str, list[dict]]:
             edit("order_review", "S-ODD", "2025-06-01", reviewed_ship_date="2025-07-01"),
             edit("box_qty", "EDGE", "2025-06-01", box_qty=12),
             edit("box_qty", "EDGE", box_qty=0),
+            edit("", "EDGE"),
             edit("item_exclusion", "LOW-OUTLIER", excluded=True),
         ],
         "app_settings": [

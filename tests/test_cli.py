@@ -1,7 +1,9 @@
 """The command line."""
 
 from stockwright import catalog, cli
-from tests.support import movement, rows_of, write_tables
+from stockwright.backlog.queries import backlog_all_sources
+from stockwright.sources.tables import read_table
+from tests.support import movement, page, rows_of, sales_line, write_tables
 
 
 def test_list_describes_every_job(capsys):
@@ -23,3 +25,27 @@ def test_mistakes_end_in_a_failure_status(spark, tmp_path, caplog):
     assert cli.main(["run", "stock_on_hand", str(tmp_path), "--period", "ytd"]) == 1
     assert cli.main(["build", str(tmp_path / "nowhere"), str(tmp_path)]) == 1
     assert "does not take period" in caplog.text and "does not exist" in caplog.text
+
+
+def test_landed_files_feed_the_jobs_and_land_only_once(spark, tmp_path):
+    pull = "pages/source_system=007/pull_date=2025-06-{}/endpoint=sales_lines"
+    files = {
+        f"{pull.format(17)}/1.200.json": page("sales_lines", [sales_line("S1")])["body"] + "\n",
+        f"{pull.format(18)}/2.503.json": "Unavailable",
+        "drops/OpenOrders_DELTA_20250618.csv": 'Document No.,Outstanding Quantity\r\n"S,""2",3\r\n',
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(content.encode())
+
+    tables = str(tmp_path / "tables")
+    for _ in range(2):
+        assert cli.main(["land-pages", str(tmp_path / "pages"), tables]) == 0
+        assert cli.main(["land-exports", str(tmp_path / "drops"), tables]) == 0
+
+    assert [read_table(spark, tables, name).count() for name in ("api_pages", "export_rows")] == [2, 1]
+    backlog = backlog_all_sources(spark, tables)
+    assert rows_of(backlog, "source_system document_no outstanding_quantity") == [
+        ("007", "S1", 2),
+        ("DELTA", 'S,"2', 3),
+    ]

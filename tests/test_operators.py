@@ -82,7 +82,8 @@ def test_previous_values_carry_across_slices(spark, skewed):
 
 
 def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS x")
+    numbers = spark.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 2 = 0, 0, id) AS key", "md5(string(id)) AS x")
     sizes = summarize(rows, ["key"], size="count(*)")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -120,13 +120,17 @@ def test_database_ledgers_are_fetched_in_key_ranges_per_company(spark):
             requests.append(options)
             if "query" in options:
                 return local_table(spark, [(5, 900)], "low BIGINT, high BIGINT")
-            return local_table(spark, [(5, "A")], "entry_no INT, item_no STRING")
-
-    ledger = Recorded(spark, {}, connections=4).table("item_ledger", ["MAIN", "ALDER"])
-    assert rows_of(ledger, "company entry_no quantity") == [("ALDER", 5, None), ("MAIN", 5, None)]
+            captions = "`Entry No_` INT, `No_` STRING, `Posting Date` DATE"
+            return local_table(spark, [(5, "A", None)], captions)
+
+    with pytest.raises(ValueError, match=r"\['item_no'\]"):
+        Recorded(spark, {}).table("item_ledger", ["MAIN"])
+    database = Recorded(spark, {}, captions={"item_ledger": {"item_no": "No_"}}, connections=4)
+    ledger = database.table("item_ledger", ["MAIN", "ALDER"])
+    assert rows_of(ledger, "company item_no quantity") == [("ALDER", "A", None), ("MAIN", "A", None)]
     assert requests[-1] == {
         "dbtable": "[ALDER$item_ledger]",
-        "partitionColumn": "entry_no",
+        "partitionColumn": "Entry No_",
         "lowerBound": "5",
         "upperBound": "900",
         "numPartitions": "4",

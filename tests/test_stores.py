@@ -51,12 +51,13 @@ def site(spark, tmp_path_factory):
 
 def test_the_daily_refresh_leaves_history_alone_and_stores_each_entry_once(spark, site):
     places, warehouse = site
-    history = fingerprint(warehouse.history.root)
+    frozen = (warehouse.history.root, warehouse.combined.path("item_ledger") / "store=history")
+    history = list(map(fingerprint, frozen))
 
     for _ in range(2):
         assert cli.main(["refresh", *places, "--as-of", "2025-06-18"]) == 0
 
-    assert fingerprint(warehouse.history.root) == history
+    assert all(history) and list(map(fingerprint, frozen)) == history
     assert rows_of(refresh.monthly_control_totals(warehouse.combined)) == [
         ("ILE", "ALDER", "2015-03", 2, 20),
         ("ILE", "MAIN", "2025-06", 2, -7),
@@ -103,7 +104,7 @@ def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path,
 def test_a_live_build_copes_with_missing_feeds_and_no_history(spark, tmp_path):
     landed = [
         *export("Items_MAIN_20250618.csv", "No.", "A", "B"),
-        *export("QoH_MAIN_20250618.csv", "Item No.,Location Code,Qty on Hand", "A,2,5", "A,1,3", "C,1,9"),
+        *export("QoH_MAIN_20250618.csv", "ItemNo,LocationCode,QtyOnHand", "A,2,5", "A,1,3", "C,1,9"),
     ]
     warehouse = stores.Warehouse(spark, str(tmp_path))
     sizes = stores.build(LandedTable(frame(spark, "export_rows", landed)), warehouse, "live")
