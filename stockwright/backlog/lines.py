@@ -68,7 +68,8 @@ def open_lines(pages: DataFrame) -> DataFrame:
     return derive(latest, outstanding_amount=open_share)
 
 
-def _order_headers(pages: DataFrame) -> DataFrame:
+def order_headers(pages: DataFrame) -> DataFrame:
+    """Who entered each order and when, from its last header record."""
     headers = project(
         endpoint_records(pages, "sales_orders"),
         f"""source_system, {js.code("No")} AS document_no, Created_By AS salesperson,
@@ -77,10 +78,10 @@ def _order_headers(pages: DataFrame) -> DataFrame:
     return keep_last(headers, ORDER, RECORD_ORDER).drop(*RECORD_ORDER)
 
 
-def with_status(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add the ``status`` that tells where a line's goods will come from."""
+def classified_lines(pages: DataFrame) -> DataFrame:
+    """The :func:`open_lines` with a ``status`` that tells where their goods will come from."""
     return derive(
-        lookup(lines, supply_keys(pages), SUPPLY_KEY),
+        lookup(open_lines(pages), supply_keys(pages), SUPPLY_KEY),
         status=f"""CASE
             WHEN qty_on_hand >= outstanding_quantity THEN '{IN_STOCK}'
             WHEN on_assembly THEN '{ON_ASSEMBLY}'
@@ -94,7 +95,7 @@ def with_status(lines: DataFrame, pages: DataFrame) -> DataFrame:
 def api_lines(pages: DataFrame) -> DataFrame:
     """The backlog in the pages of the current pulls, with order details and supply status."""
     return project(
-        lookup(with_status(open_lines(pages), pages), _order_headers(pages), ORDER),
+        lookup(classified_lines(pages), order_headers(pages), ORDER),
         """source_system, document_no, line_no, customer_no, customer_name, location_code,
         salesperson, item_no, description, quantity, outstanding_quantity, uom, outstanding_amount,
         shipment_date, order_date, qty_on_hand, status, is_drop_ship, pull_date""",

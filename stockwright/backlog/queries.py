@@ -51,16 +51,16 @@ def backlog_order_summary(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per open sales order: amounts by supply status, ship dates and budget group."""
-    backlog = lines.api_lines(_current_pages(spark, data_dir))
-    return summaries.order_summary(backlog, read_table(spark, data_dir, "app_settings"), as_of)
+    pages, settings = _current_pages(spark, data_dir), read_table(spark, data_dir, "app_settings")
+    backlog = lines.classified_lines(pages)
+    return summaries.order_summary(backlog, lines.order_headers(pages), settings, as_of)
 
 
 def backlog_by_budget_group(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The open and overdue backlog per budget group and supply status."""
-    pages = _current_pages(spark, data_dir)
-    backlog = lines.with_status(lines.open_lines(pages), pages)
+    backlog = lines.classified_lines(_current_pages(spark, data_dir))
     return summaries.by_budget_group(backlog, read_table(spark, data_dir, "app_settings"), as_of)
 
 
@@ -75,7 +75,7 @@ def backlog_purchase_due_dates(
 ) -> DataFrame:
     """For each order that waits for purchases: when they are due, and whether that is too late."""
     pages = _current_pages(spark, data_dir)
-    backlog = lines.with_status(lines.open_lines(pages), pages)
+    backlog = lines.classified_lines(pages)
     return summaries.purchase_due_dates(backlog, supply.open_purchases(pages), as_of)
 
 
@@ -93,7 +93,7 @@ def order_review_priority(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """All open orders, ranked by how urgently they need a review, with the reasons."""
-    orders = summaries.order_totals(lines.api_lines(_current_pages(spark, data_dir)), as_of)
+    orders = summaries.order_totals(lines.classified_lines(_current_pages(spark, data_dir)), as_of)
     return reviews.review_queue(orders, read_table(spark, data_dir, "planner_edits"), as_of)
 
 

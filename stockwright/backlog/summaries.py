@@ -17,11 +17,11 @@ def _amount(*statuses: str) -> str:
 
 
 def order_totals(lines: DataFrame, as_of: date) -> DataFrame:
-    """One row per order. Its customer, salesperson, date and location are its first line's."""
+    """One row per order. Its customer and location are its first line's."""
     orders = summarize(
         lines,
         ORDER,
-        first_line="min_by(struct(customer_no, salesperson, order_date, location_code), line_no)",
+        first_line="min_by(struct(customer_no, location_code), line_no)",
         line_count="count(*)",
         total_amount=total("outstanding_amount"),
         in_stock_amount=_amount(IN_STOCK),
@@ -42,11 +42,12 @@ def order_totals(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def order_summary(lines: DataFrame, settings: DataFrame, as_of: date) -> DataFrame:
-    """The review grid: :func:`order_totals` with the budget group of the order's location."""
+def order_summary(lines: DataFrame, headers: DataFrame, settings: DataFrame, as_of: date) -> DataFrame:
+    """The review grid: :func:`order_totals` with the order's header and its budget group."""
+    orders = order_totals(lines, as_of).join(headers, list(ORDER), "left")
     leading = "source_system, document_no, customer_no, salesperson, order_date, budget_group"
     return project(
-        lookup(order_totals(lines, as_of), budget_map(settings), ["location_code"]),
+        lookup(orders, budget_map(settings), ["location_code"]),
         f"{leading}, * EXCEPT ({leading}, location_code)",
     )
 

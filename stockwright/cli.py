@@ -120,7 +120,15 @@ def spend(spark: SparkSession, args: Arguments) -> DataFrame:
 def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add the planning tables to a built store, with the planners' edits and settings in DATA."""
     edits, settings = read_tables(spark, args.data, "planner_edits", "app_settings")
-    return analysis.plan(Store(spark, args.store), edits, settings, args.as_of, dict(args.set))
+    store = Store(spark, args.store)
+    parameters = analysis.stored_parameters(store, dict(args.set))
+    analysis.log_spikes(store, args.as_of, parameters, args.live)
+    return analysis.plan(store, edits, settings, args.as_of, parameters)
+
+
+def score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add the supplier scorecard to a built store."""
+    return analysis.score_suppliers(Store(spark, args.store), args.live)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -179,7 +187,8 @@ _COMMANDS = {
     "rollup": (roll_up, "source store --live"),
     "pull-ledger": (pull_ledger, f"{_ERP} store --years"),
     "spend": (spend, "store --as-of --period --vendors --save"),
-    "plan": (plan, "store data --as-of --set"),
+    "plan": (plan, "store data --as-of --set --live"),
+    "score": (score, "store --live"),
     "stream": (stream, "stream data store --every"),
     "profile": (profile, "store"),
 }

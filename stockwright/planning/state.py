@@ -1,7 +1,8 @@
-"""The current reviews, exclusions, box sizes and item supplements, kept up from users' saves."""
+"""Reviews, exclusions, box sizes, item supplements and settings, kept up from users' saves."""
 
 from pyspark.sql import DataFrame
 
+from stockwright.operators.frames import derive
 from stockwright.sinks.store import Store
 from stockwright.sources.settings import SAVE_ORDER, SUBJECT, flatten_saves
 
@@ -14,3 +15,9 @@ def apply_saves(store: Store, edits: DataFrame) -> DataFrame:
     The latest save of a subject wins as a whole, so late and repeated ones change nothing.
     """
     return store.upsert(STATE_TABLE, flatten_saves(edits), SUBJECT, SAVE_ORDER, partition="kind")
+
+
+def apply_settings(store: Store, settings: DataFrame) -> DataFrame:
+    """Insert settings, such as the map of budget groups, replacing those of the same kind and code."""
+    stamped = derive(settings, saved_at="current_timestamp()")
+    return store.upsert("app_settings", stamped, ["kind", "code"], ["saved_at"], partition="kind")

@@ -1,23 +1,24 @@
 """Spend and planning on a store that was built from CSV exports, where there is no ERP replica.
 
 Loaded tables hold labels and doubles. They are given the ERP's codes and decimals here, and the
-same transformations then run on them.
+same transformations then run on them. A number too large for the ERP's types counts as missing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from stockwright.config import PlanningParameters
+from stockwright.config import COMPANIES, PlanningParameters
 from stockwright.functions.dates import Period
 from stockwright.functions.erp import ENTRY_TYPE_LABELS
-from stockwright.functions.sql import choose
+from stockwright.functions.sql import choose, literal, ratio
 from stockwright.loading import feeds
-from stockwright.operators.frames import collect_metadata, derive
+from stockwright.operators.frames import collect_metadata, derive, summarize
+from stockwright.planning.usage import spike_log
 from stockwright.planning.worksheet import PlanningInputs, write_worksheet
 from stockwright.plans.stores import PARAMETERS_TABLE
-from stockwright.purchasing import spend
+from stockwright.purchasing import delivery, spend
 from stockwright.sinks.store import Store
 
 _ENTRY_TYPE = choose(
@@ -29,16 +30,26 @@ def _decimals(scale: int, *names: str) -> dict[str, str]:
     return {name: f"try_cast({name} AS DECIMAL(15, {scale}))" for name in names}
 
 
-def _lead_times(store: Store) -> DataFrame:
+def _lead_times(store: Store, live: str = COMPANIES.live) -> DataFrame:
     return derive(
         store.read(feeds.LEAD_TIMES.table),
-        company="''",
+        company=literal(live),
         receipt_date="actual_receipt_date",
         **_decimals(2, "qty_received"),
         **_decimals(4, "unit_cost"),
     )
 
 
+def _item_ledger(store: Store) -> DataFrame:
+    entries = store.read(feeds.ITEM_LEDGER.table)
+    return derive(entries, company="company_source", entry_type=_ENTRY_TYPE, **_decimals(2, "quantity"))
+
+
+def _order_lines(store: Store) -> DataFrame:
+    lines = store.read(feeds.PURCHASE_ORDERS.table)
+    return derive(lines, **_decimals(2, "quantity", "quantity_received"), **_decimals(4, "unit_cost"))
+
+
 def _value_entries(store: Store) -> DataFrame:
     entries = store.read(feeds.VALUE_ENTRIES.table)
     return derive(entries, entry_type=_ENTRY_TYPE, **_decimals(2, "cost_amount_actual"))
@@ -53,26 +64,46 @@ def diagnose_spend(store: Store, period: Period, vendors: Sequence[str] = ()) ->
 
 def reconcile_spend(store: Store, period: Period) -> DataFrame:
     """Every vendor's spend in four ways."""
-    order_lines = derive(
-        store.read(feeds.PURCHASE_ORDERS.table),
-        **_decimals(2, "quantity_received"),
-        **_decimals(4, "unit_cost"),
+    return spend.reconcile_spend(_lead_times(store), _value_entries(store), _order_lines(store), period)
+
+
+def score_suppliers(store: Store, live: str = COMPANIES.live) -> DataFrame:
+    """Add the supplier scorecard. A store has no order archive, so open orders give the fill rate."""
+    filled = "100 * sum(least(quantity, greatest(quantity_received, 0)))"
+    fills = summarize(
+        _order_lines(store).where("quantity > 0"),
+        [f"{literal(live)} AS company", "po_no"],
+        fill_pct=ratio(filled, "sum(quantity)"),
+    )
+    returns = derive(store.read(feeds.RETURNS.table), company=literal(live), **_decimals(2, "quantity"))
+    receipts = _lead_times(store, live).where("receipt_date IS NOT NULL")
+    scores = delivery.scorecard(receipts, fills, returns, _item_ledger(store))
+    return store.write("supplier_scorecard", scores)
+
+
+def stored_parameters(store: Store, overrides: Mapping[str, str] | None = None) -> PlanningParameters:
+    """The store's planning parameters, with any ``overrides`` on top."""
+    stored = collect_metadata(store.read(PARAMETERS_TABLE, "key STRING, value STRING"), "parameters")
+    return PlanningParameters.from_text({**dict(stored), **(overrides or {})})
+
+
+def log_spikes(
+    store: Store, as_of: date, parameters: PlanningParameters, live: str = COMPANIES.live
+) -> DataFrame:
+    """Add the log of unusually large demand."""
+    customers = derive(
+        store.read(feeds.CUSTOMERS.table), company=literal(live), kind="'customer'", code="customer_no"
     )
-    return spend.reconcile_spend(_lead_times(store), _value_entries(store), order_lines, period)
+    shipments = derive(store.read(feeds.SHIPMENTS.table), order_no="so_no")
+    spikes = spike_log(_item_ledger(store), customers, shipments, as_of, parameters)
+    return store.write("spike_log", spikes)
 
 
 def plan(
-    store: Store,
-    edits: DataFrame,
-    settings: DataFrame,
-    as_of: date,
-    overrides: dict[str, str] | None = None,
+    store: Store, edits: DataFrame, settings: DataFrame, as_of: date, parameters: PlanningParameters
 ) -> DataFrame:
-    """Add the planning tables to the store, by its stored parameters and any ``overrides``."""
-    stored = store.read(PARAMETERS_TABLE, "key STRING, value STRING")
-    values = {**dict(collect_metadata(stored, "parameters")), **(overrides or {})}
-    movements, items = store.read(feeds.ITEM_LEDGER.table), store.read(feeds.ITEMS.table)
-    ledger = derive(movements, entry_type=_ENTRY_TYPE, **_decimals(2, "quantity"))
+    """Add the demand summary, the XYZ classes and the planner's worksheet, which is returned."""
+    items = store.read(feeds.ITEMS.table)
     cards = derive(items, **_decimals(2, "order_multiple"), **_decimals(4, "unit_cost"))
-    inputs = PlanningInputs(ledger, cards, edits, settings)
-    return write_worksheet(inputs, store, as_of, PlanningParameters.from_text(values))
+    inputs = PlanningInputs(_item_ledger(store), cards, edits, settings)
+    return write_worksheet(inputs, store, as_of, parameters)

@@ -1,9 +1,11 @@
 -- uses: load_lead_times, load_value_entries, load_purchase_orders
 WITH lines AS (
-    SELECT vendor_no, receipt_no, item_no,
-        sum(qty_received::DECIMAL(25, 2) * unit_cost::DECIMAL(13, 4)) AS raw,
-        max(qty_received::DECIMAL(25, 2)) * max(unit_cost::DECIMAL(13, 4)) AS once
-    FROM load_lead_times
+    SELECT vendor_no, receipt_no, item_no, sum(qty * cost) AS raw, max(qty) * max(cost) AS once
+    FROM (
+        SELECT *, try_cast(qty_received AS DECIMAL(15, 2))::DECIMAL(20, 2) AS qty,
+            coalesce(try_cast(unit_cost AS DECIMAL(15, 4)), 0) AS cost
+        FROM load_lead_times
+    )
     WHERE actual_receipt_date BETWEEN DATE '2024-06-18' AND DATE '2025-06-18'
     GROUP BY ALL
 ),
@@ -14,14 +16,15 @@ receipts AS (
 ),
 ledger AS (
     SELECT source_no AS vendor_no,
-        sum(cost_amount_actual::DECIMAL(15, 2))::DECIMAL(25, 2) AS ledger_spend
+        sum(coalesce(try_cast(cost_amount_actual AS DECIMAL(15, 2)), 0))::DECIMAL(25, 2) AS ledger_spend
     FROM load_value_entries
     WHERE posting_date BETWEEN DATE '2024-06-18' AND DATE '2025-06-18'
     GROUP BY 1
 ),
 orders AS (
     SELECT vendor_no,
-        sum(quantity_received::DECIMAL(25, 2) * unit_cost::DECIMAL(13, 4))::DOUBLE AS po_spend
+        sum(try_cast(quantity_received AS DECIMAL(15, 2))::DECIMAL(20, 2)
+            * try_cast(unit_cost AS DECIMAL(15, 4)))::DOUBLE AS po_spend
     FROM load_purchase_orders
     WHERE quantity_received > 0 AND order_date BETWEEN DATE '2024-06-18' AND DATE '2025-06-18'
     GROUP BY 1

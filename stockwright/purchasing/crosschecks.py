@@ -15,24 +15,23 @@ from stockwright.operators.frames import derive, project, stack, summarize
 def values_against_movements(item_ledger: DataFrame, value_entries: DataFrame) -> DataFrame:
     """Per vendor, spend on its own value entries against spend reached through its movements.
 
-    Value entries are summed per movement and vendor before they meet the ledger, so a link that
-    is null or wrong on many entries is no hot key.
+    Value entries are summed per movement before they meet the ledger, so a link that is null or
+    wrong on many entries is no hot key.
     """
-    vendor = f"if({erp.IS_PURCHASE}, coalesce(source_no, ''), NULL)"
-    movement = ["company", "entry_no"]
-    values = summarize(
-        value_entries,
-        ["company", "item_ledger_entry_no AS entry_no", f"{vendor} AS vendor_no"],
+    vendor = "coalesce(source_no, '') AS vendor_no"
+    movement, link = ["company", "entry_no"], ["company", "item_ledger_entry_no AS entry_no"]
+    own_values = summarize(
+        value_entries.where(erp.IS_PURCHASE),
+        [*link, vendor],
         entries="count(*)",
-        cost="sum(cost_amount_actual)",
+        direct="sum(cost_amount_actual)",
     )
-    known = project(item_ledger, "company, entry_no, true AS known")
     direct = project(
-        values.where("vendor_no IS NOT NULL").join(known, movement, "left"),
-        "company, vendor_no, cost AS direct, if(known, 0, entries) AS orphans",
+        own_values.join(project(item_ledger, "company, entry_no, true AS known"), movement, "left"),
+        "company, vendor_no, direct, if(known, 0, entries) AS orphans",
     )
-    purchases = project(item_ledger.where(erp.IS_PURCHASE), f"company, entry_no, {vendor} AS vendor_no")
-    valued = summarize(values, movement, linked="coalesce(sum(cost), 0)")
+    purchases = item_ledger.where(erp.IS_PURCHASE).selectExpr(*movement, vendor)
+    valued = summarize(value_entries, link, linked="coalesce(sum(cost_amount_actual), 0)")
     linked = derive(purchases.join(valued, movement, "left"), is_movement="true")
     totals = summarize(
         stack([direct, linked]),

@@ -103,8 +103,8 @@ def endpoint_records(pages: DataFrame, endpoint: str) -> DataFrame:
 
 def latest_whole_pulls(checked: DataFrame) -> DataFrame:
     """Each source's latest pull in which all of these pages are ``readable``."""
-    pulls = summarize(checked, PULL, whole="every(readable)").where("whole")
-    return summarize(pulls, ["source_system"], pull_date="max(pull_date)")
+    whole = "array_except(collect_set(pull_date), collect_set(if(readable, NULL, pull_date)))"
+    return summarize(checked, ["source_system"], pull_date=f"array_max({whole})").dropna()
 
 
 def current_pulls(pages: DataFrame, endpoint: str) -> DataFrame:

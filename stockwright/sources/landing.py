@@ -48,7 +48,12 @@ class Landing(ABC):
         wanted = ranked.where(f"preference <= {newest} AND {one_of('feed', feeds)}")
         if companies is not None:
             wanted = wanted.where(one_of("company", companies))
-        return [Export(**row.asDict()) for row in sorted(collect_metadata(wanted, "chosen exports"))]
+        files = summarize(
+            wanted,
+            ["folder", "file_name", "feed", "company", "stamp", "preference"],
+            header="if(count(*) = 1, min(header), NULL)",
+        )
+        return [Export(**row.asDict()) for row in sorted(collect_metadata(files, "chosen exports"))]
 
     def records(self, exports: Sequence[Export]) -> DataFrame:
         """The records of these exports, with the export's place, feed, company and stamp."""
@@ -61,7 +66,7 @@ class Landing(ABC):
 
     @abstractmethod
     def _files(self, feeds: Sequence[str]) -> DataFrame:
-        """``folder``, ``file_name`` and ``header`` of at least the files of these feeds."""
+        """Each ``folder``, ``file_name`` and ``header`` of at least the files of these feeds."""
 
     @abstractmethod
     def _read(self, exports: Sequence[Export]) -> DataFrame:
@@ -78,8 +83,7 @@ class LandedTable(Landing):
     def _files(self, feeds: Sequence[str]) -> DataFrame:
         names = [*feeds, *(old for old, new in FORMER_FEED_NAMES.items() if new in feeds)]
         prefixes = " OR ".join(f"startswith(file_name, {literal(name + '_')})" for name in names)
-        headers = self._rows.where(prefixes).selectExpr("folder", "file_name", "header").distinct()
-        return summarize(headers, ["folder", "file_name"], header="if(count(*) = 1, min(header), NULL)")
+        return self._rows.where(prefixes).selectExpr("folder", "file_name", "header").distinct()
 
     def _read(self, exports: Sequence[Export]) -> DataFrame:
         tests = []

@@ -40,13 +40,13 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def rank_snapshots(files: DataFrame) -> DataFrame:
-    """Describe one row per file, and number each feed and company's exports by ``preference``.
+    """Describe the files, and number each feed and company's exports by ``preference``.
 
     The primary folder comes first even if its export is older; then the latest stamp.
     """
     return describe_files(files).selectExpr(
         "*",
-        f"""if(stamp IS NULL, NULL, row_number() OVER (
+        f"""if(stamp IS NULL, NULL, dense_rank() OVER (
             PARTITION BY feed, company
             ORDER BY folder != {literal(PRIMARY)}, stamp DESC, file_name DESC
         )) AS preference""",

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from stockwright import catalog, cli
 from stockwright.backlog.queries import backlog_all_sources
 from stockwright.sources.tables import read_table
@@ -13,6 +15,12 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_has_every_job():
+    text = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    for name, job in catalog.jobs().items():
+        assert f"`{name}`" in text and job.__doc__.splitlines()[0] in text
+
+
 def test_run_passes_options_and_saves_the_result(spark, tmp_path):
     folder = write_tables(tmp_path, item_ledger=[movement("A", 5, "2025-01-01", entry_type=0)])
     options = ["--as-of", "2025-01-11", "--set", "aging_no_movement_days=10"]

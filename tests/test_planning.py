@@ -6,7 +6,9 @@ import pytest
 
 from stockwright.config import PlanningParameters
 from stockwright.planning import queries
-from stockwright.planning.state import apply_saves
+from stockwright.planning.state import apply_saves, apply_settings
+from stockwright.sources.settings import budget_map
+from stockwright.sources.tables import read_table
 from tests.support import card, edit, frame, movement, rows_of, write_tables
 
 WORKING_DAYS = 182 * 252 / 365
@@ -110,3 +112,11 @@ def test_saves_may_be_applied_late_and_repeatedly(spark, store):
     for batch in ([new, box], [old], [old, new], []):
         state = apply_saves(store, frame(spark, "planner_edits", batch))
         assert rows_of(state, "edit_id notes") == [(box["edit_id"], None), (new["edit_id"], None)]
+
+
+def test_settings_are_replaced_by_code_and_serve_as_an_input_table(spark, store):
+    for groups in ({"001": "North", "002": "North"}, {"002": "South"}):
+        rows = [{"kind": "budget_map", "code": code, "budget_group": groups[code]} for code in groups]
+        apply_settings(store, frame(spark, "app_settings", rows))
+    settings = read_table(spark, str(store.root), "app_settings")
+    assert rows_of(budget_map(settings)) == [("001", "North"), ("002", "South")]

@@ -77,10 +77,42 @@ def test_analysis_runs_on_the_combined_store(spark, site):
     assert rows_of(diagnosis, "vendor_no receipt_rows ledger_text") == [("V1", 0, "$1.5K")]
 
     nothing = [frame(spark, table, []) for table in ("planner_edits", "app_settings")]
-    sheet = analysis.plan(warehouse.combined, *nothing, date(2025, 6, 11), {"ss_days_a": "7"})
+    parameters = analysis.stored_parameters(warehouse.combined, {"ss_days_a": "7"})
+    sheet = analysis.plan(warehouse.combined, *nothing, date(2025, 6, 11), parameters)
     assert rows_of(sheet, "item_no abc_class ss_days qty_on_hand") == [("A", "A", 7, 16)]
 
 
+def test_spikes_and_supplier_scores_come_from_the_loaded_feeds(spark, store):
+    files = {
+        "ILE": [
+            "Posting Date,Entry Type,Document No.,Item No.,Location Code,Quantity,Source No.",
+            *["2025-06-02,Sale,SH1,A,01,-1,C2"] * 9,
+            "2025-06-03,sale,SH2,A,01,-50,C1",
+            "2025-05-05,0,R1,A,01,8,V1",
+            "2025-05-09,0,RT1,A,01,-2,V1",
+        ],
+        "Customers": ["Customer No.,Name", "C1,Big Buyer"],
+        "SalesLines": ["Shipment No,SO No,Item No", "SH2,SO9,A"],
+        "PO": ["PO No.,Quantity,Quantity Received", "P1,10,8"],
+        "ReturnReceipts": [
+            "Return Receipt No.,Vendor No.,Posting Date,Item No.,Quantity",
+            "RT1,V1,5/9/2025,A,2",
+        ],
+        "ObservedLT": [
+            "Item No.,Vendor No.,Receipt No.,PO No.,Actual Receipt Date,Actual Lead Time Days,"
+            "Days Variance,Qty Received",
+            "A,V1,R1,P1,2025-05-05,9,-1,8",
+        ],
+    }
+    landed = [row for feed in files for row in export(f"{feed}_MAIN_20250618.csv", *files[feed])]
+    stores.build_live(LandedTable(frame(spark, "export_rows", landed)), store)
+
+    spikes = analysis.log_spikes(store, AS_OF, analysis.stored_parameters(store))
+    assert rows_of(spikes, "quantity customer_name order_no") == [(50, "Big Buyer", "SO9")]
+    scores = analysis.score_suppliers(store)
+    assert rows_of(scores, "location_code otd_pct fill_rate_pct return_pct") == [("01", 100, 80, 25)]
+
+
 def test_the_rollup_reads_a_history_store_without_changing_it(site, store):
     _, warehouse = site
     before = fingerprint(warehouse.history.root)
