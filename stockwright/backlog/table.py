@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stockwright.backlog.lines import SPREADSHEET_FEED, api_lines, spreadsheet_lines
-from stockwright.operators.frames import collect_metadata, derive
-from stockwright.operators.joins import matching
+from stockwright.operators.frames import collect_metadata, derive, local_table
+from stockwright.operators.joins import keep_matching
 from stockwright.session import run_together
 from stockwright.sinks.store import Store
-from stockwright.sources.api_pages import current_pulls, parse_pages
+from stockwright.sources.api_pages import PULL_SCHEMA, current_pulls, parse_pages
 from stockwright.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def refresh_from_api(pages: DataFrame, store: Store) -> tuple[DataFrame, list[st
     log.info("Backlog refresh started")
     pulls = collect_metadata(current_pulls(pages, "sales_lines"), "sources")
     sources = sorted(pull.source_system for pull in pulls)
-    current = pages.where(matching(pulls))
+    current = keep_matching(pages, local_table(store.spark, pulls, PULL_SCHEMA))
     lost_headers = parse_pages(current.where("endpoint = 'sales_orders'")).where("records IS NULL")
     try:
         table, skipped = run_together(

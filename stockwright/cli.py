@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright import catalog
@@ -46,6 +47,7 @@ def run_job(spark: SparkSession, args: Arguments) -> DataFrame:
         "period": args.period,
         "vendors": args.vendors,
         "endpoints": args.endpoints,
+        "since": args.since,
         "parameters": args.set and PlanningParameters.from_text(dict(args.set)),
     }
     options = {name: value for name, value in given.items() if value}
@@ -164,6 +166,7 @@ _ARGUMENTS = {
     "--period": {"choices": PERIOD_NAMES},
     "--vendors": {"nargs": "+"},
     "--endpoints": {"nargs": "+"},
+    "--since": {"type": date.fromisoformat, "help": "leave out earlier API pulls"},
     "--set": {
         "nargs": "+",
         "metavar": "KEY=VALUE",
@@ -177,7 +180,7 @@ _ARGUMENTS = {
 
 _ERP = "erp --table-pattern --as-of --live --legacy"
 _COMMANDS = {
-    "run": (run_job, "job data --as-of --output --period --vendors --endpoints --set --save"),
+    "run": (run_job, "job data --as-of --output --period --vendors --endpoints --since --set --save"),
     "export": (export, f"{_ERP} exports --feeds --companies --years"),
     "land-exports": (land_exports, "exports data --fallback"),
     "land-pages": (land_pages, "pages data"),
@@ -217,7 +220,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stockwright").setLevel(logging.INFO)
     try:
         result = args.action(build_session(), args)
-    except (ValueError, RuntimeError, FileNotFoundError) as error:
+    except (ValueError, RuntimeError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if args.save:

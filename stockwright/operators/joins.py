@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from stockwright.functions.sql import literal
 from stockwright.operators.frames import collect_up_to
@@ -24,18 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def matching(keys: Sequence[Row]) -> str:
-    """A filter for the rows that equal one of ``keys``, which a scan can use to skip files."""
-    tests = (
-        " AND ".join(f"{name} = {literal(value)}" for name, value in key.asDict().items())
-        for key in keys
-    )
-    return " OR ".join(tests) or "false"
-
-
 def keep_matching(rows: DataFrame, keys: DataFrame, limit: int = MAX_PUSHED_KEYS) -> DataFrame:
-    """The rows that equal a row of ``keys``: by a filter for up to ``limit`` keys, else by a join."""
+    """The rows that equal a row of ``keys`` in all its columns.
+
+    Up to ``limit`` keys become a filter, which the scan uses to skip files. More are semi-joined.
+    """
     found = collect_up_to(keys, limit)
     if found is None:
         return lookup(rows, keys, keys.columns, "left_semi")
-    return rows.where(matching(found))
+    tests = (
+        " AND ".join(f"{name} = {literal(value)}" for name, value in key.asDict().items())
+        for key in found
+    )
+    return rows.where(" OR ".join(tests) or "false")

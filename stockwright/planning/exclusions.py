@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from stockwright.functions import erp
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, derive_once, project
+from stockwright.operators.frames import collect_metadata, derive, derive_once, project
 from stockwright.planning.cards import with_card
 from stockwright.planning.usage import STOCK_KEY
 from stockwright.sources.settings import latest_saves, settings_of
@@ -24,12 +24,18 @@ TEXT_FIELDS = (
 )
 PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
 
+# Keeps each generated method small enough to be compiled, however many rules there are.
+RULES_PER_STEP = 40
+
 _ASCII_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _COST_STEP, _COST_LIMIT = Decimal("0.0001"), Decimal(10**11)
 
 
-def _text_test(field: str, operator: str, value: str) -> str:
-    text = f"translate(coalesce({field}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+def _folded(field: str) -> str:
+    return f"translate(coalesce({field}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _text_test(text: str, operator: str, value: str) -> str:
     wanted = value.translate(_ASCII_LOWER)
     match operator:
         case "=" | "!=":
@@ -52,8 +58,8 @@ def _cost_test(operator: str, value: str) -> str:
     return f"unit_cost {operator} {literal(limit)}"
 
 
-def rule_test(rule: Row) -> str:
-    """A user's rule as a test on the item card. One that makes no sense never matches."""
+def _rule_test(rule: Row) -> str:
+    """A user's rule as a test on a lower-cased card. One that makes no sense never matches."""
     if rule.field_value is not None and rule.field_name in TEXT_FIELDS:
         return _text_test(rule.field_name, rule.operator, rule.field_value)
     if rule.field_value is not None and rule.field_name == "unit_cost":
@@ -64,15 +70,21 @@ def rule_test(rule: Row) -> str:
 def ruled_out(cards: DataFrame, settings: DataFrame) -> DataFrame:
     """The items that an active rule matches, with the first such rule's code and label.
 
-    The rules are compiled into one expression, so each card is read once and joined with nothing.
+    The rules are compiled into the plan, so each card is read once and joined with nothing.
     """
     active = settings_of(settings, "exclusion_rule", "code", "label", "rule.*").where("is_active")
     rules = sorted(collect_metadata(active, "exclusion rules"), key=lambda rule: rule.code)
-    matches = (f"if({rule_test(rule)}, {literal(rule.code)}, NULL)" for rule in rules)
-    tested = derive_once(cards, rule_code=f"coalesce({', '.join([*matches, 'string(NULL)'])})")
+    tested = derive(cards, matched_item="item_no", rule_code="string(NULL)")
+    tested = derive(tested, **{field: _folded(field) for field in TEXT_FIELDS})
+    for start in range(0, len(rules), RULES_PER_STEP):
+        step = rules[start : start + RULES_PER_STEP]
+        matches = ", ".join(f"if({_rule_test(rule)}, {literal(rule.code)}, NULL)" for rule in step)
+        tested = derive_once(tested, first_match=f"coalesce(rule_code, {matches})")
+        tested = tested.drop("rule_code").withColumnRenamed("first_match", "rule_code")
     label = choose("rule_code", {rule.code: rule.label for rule in rules})
     return project(
-        tested.where("rule_code IS NOT NULL"), f"item_no, rule_code, string({label}) AS rule_label"
+        tested.where("rule_code IS NOT NULL"),
+        f"matched_item AS item_no, rule_code, string({label}) AS rule_label",
     )
 
 

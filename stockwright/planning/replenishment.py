@@ -52,7 +52,7 @@ def replenishment_plan(
         packed,
         f"""item_no, location_code, abc_class, adu, vendor_no, lead_time_days, order_freq_days,
         ss_days, pack_size, safety_stock, adu * lead_time_days + safety_stock AS reorder_point,
-        double(pack_size * ({need} DIV {pack} + int({need} % {pack} > 0))) AS min_order_qty,
+        double(pack_size * (({need} + {pack} - 0.01) DIV {pack})) AS min_order_qty,
         reorder_point + min_order_qty AS max_order_qty,
         if({one_bin}, '1-bin', '2-bin') AS system_type""",
     )

@@ -15,6 +15,7 @@ from stockwright.functions.sql import amount, exact, total
 from stockwright.operators import outliers
 from stockwright.operators.frames import derive, project, summarize
 from stockwright.operators.joins import lookup
+from stockwright.sinks.scratch import scratch_store
 
 STOCK_KEY = ("item_no", "location_code")
 
@@ -82,17 +83,25 @@ def spike_log(
     as_of: date,
     parameters: PlanningParameters = PLANNING_DEFAULTS,
 ) -> DataFrame:
-    """The unusually large entries of the lookback; a sale names its customer and sales order."""
-    spikes = _recent_usage(item_ledger, as_of, parameters).where("value > highest")
-    customers = project(address_cards.where("kind = 'customer'"), "company, code AS source_no, name")
-    sales_orders = summarize(
-        shipment_lines.where("order_no != ''"),
-        ["company", "shipment_no AS document_no", "item_no"],
-        sales_order="min(order_no)",
+    """The unusually large entries of the lookback; a sale names its customer and sales order.
+
+    The spikes are stored first. Spark then knows their size, and can use them to thin out the far
+    more numerous shipments before any shuffle.
+    """
+    found = project(
+        _recent_usage(item_ledger, as_of, parameters).where("value > highest"),
+        """company, entry_no, item_no, location_code, posting_date, entry_type, document_no, order_no,
+        source_no, usage, value, mean, std_dev""",
     )
+    spikes = scratch_store(item_ledger.sparkSession, "spikes").write("spikes", found)
+    shipment = ["company", "document_no", "item_no"]
+    shipped = derive(shipment_lines.where("order_no != ''"), document_no="shipment_no")
+    behind_spikes = lookup(shipped, spikes.selectExpr(*shipment).distinct(), shipment, "left_semi")
+    sales_orders = summarize(behind_spikes, shipment, sales_order="min(order_no)")
+    customers = project(address_cards.where("kind = 'customer'"), "company, code AS source_no, name")
     named = lookup(spikes, customers, ["company", "source_no"])
     return project(
-        lookup(named, sales_orders, ["company", "document_no", "item_no"]),
+        lookup(named, sales_orders, shipment),
         f"""company, entry_no, item_no, location_code, posting_date,
         {erp.entry_type_label()} AS entry_type, document_no,
         if({erp.IS_SALE}, sales_order, order_no) AS order_no, source_no,

@@ -16,6 +16,7 @@ from stockwright.sinks.csv_exports import as_csv_columns, count_records, write_e
 from stockwright.sinks.files import SharedPath
 from stockwright.sources.api_pages import (
     PULL,
+    PULL_SCHEMA,
     RECORD_ORDER,
     explode_records,
     parse_pages,
@@ -76,7 +77,7 @@ def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataF
     listed = local_table(
         pages.sparkSession,
         [(pull.source_system, pull.pull_date, pull.broke_at, pull.file_name) for pull in pulls],
-        "source_system STRING, pull_date DATE, broke_at BIGINT, file_name STRING",
+        f"{PULL_SCHEMA}, broke_at BIGINT, file_name STRING",
     )
     on_their_days = one_of("pull_date", sorted({pull.pull_date for pull in pulls}))
     wanted = (
@@ -121,8 +122,7 @@ def export_pages(
             (p.source_system, p.pull_date, p.feed, name, p.broke_at is None, name in failed)
             for name, p in pulls.items()
         ],
-        """source_system STRING, pull_date DATE, feed STRING, file_name STRING, complete BOOLEAN,
-        failed BOOLEAN""",
+        f"{PULL_SCHEMA}, feed STRING, file_name STRING, complete BOOLEAN, failed BOOLEAN",
     )
     counts = count_records(target, [name for name in pulls if name not in failed])
     return project(

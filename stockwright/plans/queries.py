@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.config import COMPANIES, DEFAULT_AS_OF, LEDGER_YEARS
 from stockwright.functions import dates
+from stockwright.functions.sql import literal
 from stockwright.loading.feeds import HISTORY_FEEDS, ITEMS, LIVE_FEEDS
 from stockwright.operators.frames import collect_metadata, local_table, summarize
 from stockwright.plans import analysis, api_export, erp_export, refresh, rollup, stores
@@ -40,10 +41,13 @@ def api_extract(
     spark: SparkSession,
     data_dir: str,
     endpoints: Sequence[str] = tuple(api_export.API_FEEDS),
+    since: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Export the landed API pulls as CSV feeds; one that broke off stays unpublished."""
     pages = read_table(spark, data_dir, "api_pages")
+    if since:
+        pages = pages.where(f"pull_date >= {literal(since)}")
     return api_export.export_pages(pages, str(output_store(spark, output).root), endpoints)
 
 

@@ -16,7 +16,7 @@ from stockwright.loading import enrichment, feeds
 from stockwright.loading.audit import FileAudit, quarantine_rejects
 from stockwright.loading.feeds import HISTORY_FEEDS, LEDGER_FEEDS, LIVE_FEEDS, Feed
 from stockwright.loading.records import load_feed
-from stockwright.operators.frames import derive, local_table, stack
+from stockwright.operators.frames import derive, local_table
 from stockwright.operators.upserts import insert_missing
 from stockwright.session import run_together
 from stockwright.sinks.store import METADATA_TABLE, Store, now
@@ -125,6 +125,22 @@ def build_history(landing: Landing, store: Store, companies: Companies = COMPANI
     return build.run("historical", [ledger_and_locations, *plain])
 
 
+def _merge_table(warehouse: Warehouse, feed: Feed) -> int:
+    rows = warehouse.live.read(feed.table)
+    if warehouse.history.has(feed.table):
+        rows = insert_missing(rows, warehouse.history.read(feed.table, rows.schema), feed.key)
+    return warehouse.combined.write_measured(feed.table, rows, size="count(*)")[1]["size"]
+
+
+def _merge_ledger(warehouse: Warehouse, feed: Feed, parts: Sequence[str]) -> int:
+    live = warehouse.live.read(feed.table)
+    rows = derive(live, store="'live'")
+    if "history" in parts and warehouse.history.has(feed.table):
+        frozen = warehouse.history.read(feed.table, live.schema)
+        rows = rows.unionByName(derive(frozen, store="'history'"))
+    return warehouse.combined.replace_values(feed.table, rows, "store", parts).count()
+
+
 def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     """Replace the combined store, and return the size of each feed's table.
 
@@ -137,25 +153,18 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     )
     if "built_at" not in live_build:
         raise FileNotFoundError(f"No finished live store at {live.root}; build it first")
-    if history_build and "built_at" not in history_build:
+    if not history.root.exists():
+        log.warning("No history store at %s; merging live data only", history.root)
+    elif "built_at" not in history_build:
         raise RuntimeError(f"The last build of {history.root} did not finish; run it again")
-    has_history = bool(history_build)
-    if not has_history:
-        log.warning("No finished history store at %s; merging live data only", history.root)
 
     history_version = history_build.get("built_at", "")
-    is_history_merged = last_merge.get("history_built_at") == history_version
+    parts = ["live"] if last_merge.get("history_built_at") == history_version else ["live", "history"]
 
     def merge(feed: Feed) -> int:
-        rows = live.read(feed.table)
-        is_shared = has_history and history.has(feed.table)
-        past = history.read(feed.table, rows.schema) if is_shared else None
         if feed in LEDGER_FEEDS:
-            parts = {"live": rows} if is_history_merged else {"live": rows, "history": past}
-            tagged = stack(derive(p, store=f"'{name}'") for name, p in parts.items() if p is not None)
-            return combined.replace_values(feed.table, tagged, "store", parts).count()
-        merged = insert_missing(rows, past, feed.key) if is_shared else rows
-        return combined.write_measured(feed.table, merged, size="count(*)")[1]["size"]
+            return _merge_ledger(warehouse, feed, parts)
+        return _merge_table(warehouse, feed)
 
     combined.begin_rebuild()
     parameters = live.read(PARAMETERS_TABLE, PARAMETERS_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType
 from stockwright.functions.sql import columns, literal, one_of
 from stockwright.operators.frames import collect_metadata, local_table
 from stockwright.operators.upserts import keep_last
-from stockwright.sinks.files import SharedPath
+from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
 
 TABLE_SUFFIX = ".parquet"
 METADATA_TABLE = "metadata"
@@ -103,15 +103,29 @@ class Store:
         A key whose last row fails ``keep`` leaves the table. ``partition`` is a column with few
         values that follows from the key; only the partitions that ``rows`` touch are read and
         rewritten. Applying a batch again changes nothing.
+
+        The old rows cannot be derived again, so the merged partitions are first saved beside the
+        table. If a job stops while swapping them in, the next upsert finishes that swap.
         """
-        touched = []
-        if self.has(table):
-            found = collect_metadata(rows.select(partition).distinct(), f"partitions of {table}")
-            touched = [row[0] for row in found]
-            stored = self.read_partitioned(table, rows.schema, partition)
-            rows = rows.unionByName(stored.where(one_of(partition, touched)))
-        latest = keep_last(rows, keys, order).where(keep).repartitionByRange(partition, *keys)
-        return self.replace_values(table, latest, partition, touched)
+        pending = Store(self.spark, str(self.root / "_pending"))
+        is_saved, is_applied = (pending.path(table) / name for name in (SUCCESS_MARKER, "_APPLIED"))
+
+        def latest(versions: DataFrame) -> DataFrame:
+            return keep_last(versions, keys, order).repartitionByRange(partition, *keys)
+
+        def swap_in(merged: DataFrame, touched: list) -> DataFrame:
+            swapped = self.replace_values(table, merged.where(keep), partition, touched)
+            is_applied.create()
+            return swapped
+
+        if not self.has(table):
+            return self.replace_partitions(table, latest(rows).where(keep), partition)
+        if is_saved.exists() and not is_applied.exists():
+            interrupted = pending.read(table)
+            swap_in(interrupted, _partitions(interrupted, partition))
+        touched = _partitions(rows, partition)
+        stored = self.read_partitioned(table, rows.schema, partition).where(one_of(partition, touched))
+        return swap_in(pending.write(table, latest(rows.unionByName(stored))), touched)
 
     def write_metadata(self, **entries) -> None:
         """Record how the store was built. Jobs do this last."""
@@ -137,3 +151,8 @@ def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = (f"{measure} AS {name}" for name, measure in measures.items())
     return rows.observe(observation, *columns(*named)), observation
+
+
+def _partitions(rows: DataFrame, column: str) -> list:
+    found = collect_metadata(rows.select(column).distinct(), f"partitions by {column}")
+    return [row[0] for row in found]

@@ -7,6 +7,7 @@ from stockwright.operators.frames import derive_once, summarize
 from stockwright.operators.joins import keep_matching
 
 PULL = ("source_system", "pull_date")
+PULL_SCHEMA = "source_system STRING, pull_date DATE"
 RECORD_ORDER = ("page_id", "position")
 
 

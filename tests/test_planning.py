@@ -114,6 +114,20 @@ def test_saves_may_be_applied_late_and_repeatedly(spark, store):
         assert rows_of(state, "edit_id notes") == [(box["edit_id"], None), (new["edit_id"], None)]
 
 
+def test_a_stop_in_the_middle_of_an_upsert_loses_no_state(spark, store, monkeypatch):
+    def lose_partition_and_stop(self, table, rows, column, values):
+        folder = self.path(table) / f"{column}={values[0]}"
+        rows.drop(column).limit(0).write.parquet(str(folder), mode="overwrite")
+        raise ConnectionError("stopped between dropping a partition and moving the new one in")
+
+    first, second, third = (frame(spark, "planner_edits", [edit("box_qty", item)]) for item in "ABC")
+    apply_saves(store, first)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(store), "replace_values", lose_partition_and_stop)
+        apply_saves(store, second)
+    assert rows_of(apply_saves(store, third), "ref_no") == [("A",), ("B",), ("C",)]
+
+
 def test_settings_are_replaced_by_code_and_serve_as_an_input_table(spark, store):
     for groups in ({"001": "North", "002": "North"}, {"002": "South"}):
         rows = [{"kind": "budget_map", "code": code, "budget_group": groups[code]} for code in groups]

@@ -147,6 +147,9 @@ def test_a_live_build_copes_with_missing_feeds_and_no_history(spark, tmp_path):
     assert "posting_date" in warehouse.combined.read("item_ledger").columns
     assert warehouse.live.metadata()["companies"] == "MAIN"
 
+    warehouse.history.write("items", items)
+    with pytest.raises(RuntimeError, match="did not finish"):
+        stores.merge_stores(warehouse)
     warehouse.live.begin_rebuild()
     with pytest.raises(FileNotFoundError, match="No finished live store"):
         stores.merge_stores(warehouse)
