@@ -14,7 +14,8 @@ from stockwright.operators.joins import lookup
 # Within one stage, these columns tie a line to its header.
 DOCUMENT = ("company", "document_no", "document_type", "occurrence", "version_no")
 
-MAX_LEAD_TIME_DAYS = 365
+# Anything else is a typing error or a reused number rather than a delivery time.
+IS_PLAUSIBLE = "actual_days BETWEEN 1 AND 365"
 
 
 def at_stage(documents: DataFrame, stage: str, condition: str, projection: str) -> DataFrame:
@@ -107,7 +108,7 @@ def _archived_order_dates(headers: DataFrame) -> DataFrame:
     return lookup(versions.distinct(), last_use, ["company", "po_no", "occurrence"], "inner")
 
 
-def timed_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+def matched_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """Two years of receipt lines, timed against the dates of their archived order.
 
     A line comes once for each set of dates that the order had. Without a promise, ``on_time`` is
@@ -117,7 +118,7 @@ def timed_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFra
         within_years("receipt_date", PURCHASING_YEARS, as_of)
     )
     matched = lookup(received, _archived_order_dates(headers), ["company", "po_no"], "inner")
-    timed = derive(
+    return derive(
         matched,
         promised_date=erp.promised_date(),
         actual_days="datediff(receipt_date, order_date)",
@@ -125,7 +126,11 @@ def timed_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFra
         days_variance=f"datediff(receipt_date, {erp.promised_date()})",
         on_time=f"receipt_date <= {erp.promised_date()}",
     )
-    return timed.where(f"actual_days BETWEEN 1 AND {MAX_LEAD_TIME_DAYS}")
+
+
+def timed_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """The :func:`matched_receipts` that came between a day and a year after the order."""
+    return matched_receipts(headers, lines, as_of).where(IS_PLAUSIBLE)
 
 
 def observed_lead_times(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:

@@ -18,7 +18,7 @@ from stockwright.sinks.scratch import scratch_store
 from stockwright.sinks.store import Store
 
 # A group with more different values than this (a few MB) is never gathered in one task.
-MAX_VALUES_PER_TASK = 100_000
+MAX_VALUES_PER_TASK = 250_000
 
 _WHOLE = "DECIMAL(38, 0)"
 _CLIPPED = "rounds INT, kept BIGINT, kept_sum DECIMAL(38, 0), least BIGINT, greatest BIGINT"
@@ -88,7 +88,7 @@ def clip_repeatedly(
     (``kept``), ``kept_sum``, ``least`` and ``greatest`` of the remaining values.
 
     Rows are first counted per value. A group of up to ``max_values`` different values then runs
-    all its rounds inside one task; a wider one runs them as Spark aggregations.
+    all its rounds inside one task; a wider one runs them as Spark aggregations for as long as it is.
     """
     if k < 1:
         raise ValueError("Clipping at less than one deviation can remove every value of a group")
@@ -101,7 +101,7 @@ def clip_repeatedly(
     narrow_counts = lookup(counts, wide, keys, "left_anti")
     wide_counts = scratch.write("wide_counts", lookup(counts, wide, keys, "left_semi"))
     return _clip_in_tasks(narrow_counts, keys, k).unionByName(
-        _clip_in_passes(wide_counts, keys, k, scratch)
+        _clip_wide_groups(wide_counts, keys, k, max_values, scratch)
     )
 
 
@@ -138,30 +138,39 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], k: Fraction) -> DataF
     return histograms.withColumn("clipped", clipped).selectExpr(*keys, "size", "clipped.*")
 
 
-def _clip_in_passes(
-    counts: DataFrame, keys: Sequence[str], k: Fraction, scratch: Store
+def _clip_wide_groups(
+    counts: DataFrame, keys: Sequence[str], k: Fraction, max_values: int, scratch: Store
 ) -> DataFrame:
-    """One aggregation per round over the groups that are still losing values."""
-    remaining = counts
-    passes = []
+    """One aggregation per round, until each group has settled or has shrunk to fit one task."""
+
+    def values_within(groups: DataFrame, low: str, high: str) -> DataFrame:
+        bounds = groups.selectExpr(*keys, f"{low} AS low", f"{high} AS high")
+        return lookup(counts, bounds, keys, "inner").where("value BETWEEN low AND high")
+
+    extent = {"width": "count(*)", "least": "min(value)", "greatest": "max(value)"}
+    goes_on = f"NOT settled AND width > {max_values}"
+    remaining, passes = counts, []
     for rounds in count():
-        groups = summarize(
-            remaining, keys, least="min(value)", greatest="max(value)", **moments("weight")
-        )
         state = derive(
-            with_limits(groups, k),
+            with_limits(summarize(remaining, keys, **extent, **moments("weight")), k),
             rounds=str(rounds),
             settled="n = 1 OR least >= lowest AND greatest <= highest",
         )
-        state, measured = scratch.write_measured(f"pass_{rounds}", state, done="every(settled)")
+        state, found = scratch.write_measured(f"pass_{rounds}", state, more=f"bool_or({goes_on})")
         passes.append(state)
-        if measured["done"]:
+        if not found["more"]:
             break
-        bounds = state.where("NOT settled").selectExpr(
-            *keys, "greatest(least, lowest) AS low", "least(greatest, highest) AS high"
+        remaining = values_within(
+            state.where(goes_on), "greatest(least, lowest)", "least(greatest, highest)"
         )
-        remaining = lookup(counts, bounds, keys, "inner").where("value BETWEEN low AND high")
-    settled = stack(passes).where("settled")
-    return settled.join(passes[0].selectExpr(*keys, "n AS size"), list(keys)).selectExpr(
-        *keys, "size", "rounds", "n AS kept", "value_sum AS kept_sum", "least", "greatest"
+
+    ended = scratch.write("ended", stack(passes).where(f"NOT ({goes_on})"))
+    settled = derive(ended.where("settled"), kept="n", kept_sum="value_sum")
+    shrunk = ended.where("NOT settled")
+    finished = _clip_in_tasks(values_within(shrunk, "least", "greatest"), keys, k).join(
+        shrunk.selectExpr(*keys, "rounds AS earlier_rounds"), list(keys)
+    )
+    clipped = stack([settled, derive(finished, rounds="earlier_rounds + rounds")]).drop("size")
+    return clipped.join(passes[0].selectExpr(*keys, "n AS size"), list(keys)).selectExpr(
+        *keys, "size", "rounds", "kept", "kept_sum", "least", "greatest"
     )

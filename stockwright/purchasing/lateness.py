@@ -10,6 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from stockwright.extracts.purchase_documents import IS_PLAUSIBLE
+from stockwright.functions.sql import literal
 from stockwright.operators.frames import derive, project, summarize
 from stockwright.operators.joins import lookup
 from stockwright.sinks.scratch import checkpoint
@@ -23,15 +25,20 @@ _TIGHTNESS = "int(greatest(least(round(5 * (log_promise - usual_log_promise)), 3
 
 
 def examples(receipts: DataFrame) -> DataFrame:
-    """One row per received item that had a promise; it is late if it missed any version's."""
-    return summarize(
+    """One row per received item that had a promise; it is late if it missed any version's.
+
+    Only plausible lead times give the outcome. The features come from all versions of the order,
+    because which of them are plausible would give the receipt date away.
+    """
+    items = summarize(
         receipts.where("item_no != '' AND promised_date IS NOT NULL"),
         ["company", "receipt_no", "item_no"],
-        receipt_date="max(receipt_date)",
-        is_late="NOT every(on_time)",
+        receipt_date=f"max(if({IS_PLAUSIBLE}, receipt_date, NULL))",
+        is_late=f"bool_or({IS_PLAUSIBLE} AND NOT on_time)",
         vendor_no="max(nullif(vendor_no, ''))",
         log_promise="log1p(min(promised_days))",
     )
+    return items.where("receipt_date IS NOT NULL")
 
 
 def _log_odds(share: str) -> str:
@@ -85,6 +92,6 @@ class LatenessModel:
 def backtest(receipts: DataFrame, cutoff: date) -> DataFrame:
     """Train on the receipts before ``cutoff`` and score the later ones beside their outcome."""
     labelled = checkpoint(examples(receipts))
-    is_past = f"receipt_date < DATE '{cutoff}'"
+    is_past = f"receipt_date < {literal(cutoff)}"
     scored = LatenessModel(labelled.where(is_past)).score(labelled.where(f"NOT {is_past}"))
     return scored.drop("vendor_no", "log_promise")

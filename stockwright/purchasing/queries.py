@@ -132,4 +132,5 @@ def kpi_snapshot(
 
 def late_receipt_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """This year's deliveries with their chance of being late, as learned from earlier years."""
-    return lateness.backtest(_timed_receipts(spark, data_dir, as_of), date(as_of.year, 1, 1))
+    receipts = documents.matched_receipts(*read_tables(spark, data_dir, *PURCHASE_DOCUMENTS), as_of)
+    return lateness.backtest(receipts, date(as_of.year, 1, 1))

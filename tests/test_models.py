@@ -4,12 +4,25 @@ from datetime import date
 
 import pytest
 
-from stockwright.operators.frames import local_table
+from stockwright.definitions import load_definitions
+from stockwright.operators.frames import derive, local_table
 from stockwright.planning.forecast import forecast_demand
 from stockwright.planning.queries import demand_forecast
 from stockwright.purchasing.lateness import backtest
 from stockwright.purchasing.queries import late_receipt_model
-from tests.support import frame, movement, rows_of
+from tests.support import assert_equals_sql, frame, movement, rows_of
+
+
+@pytest.mark.parametrize(
+    ("job", "prediction", "definition"),
+    [
+        (late_receipt_model, "late_probability", "held_out_receipts"),
+        (demand_forecast, "forecast_qty", "held_out_demand"),
+    ],
+)
+def test_every_held_out_case_is_scored(spark, data_dir, job, prediction, definition):
+    cases = job(spark, data_dir).where(f"{prediction} BETWEEN 0 AND 1e300").drop(prediction)
+    assert assert_equals_sql(cases, data_dir, load_definitions()[definition]) > 0
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -32,7 +45,7 @@ def test_lateness_learns_vendors_and_never_sees_the_outcome(spark):
     def chances(training, day, on_time):
         vendors = ("good", "new", None, "bad")
         later = [("MAIN", f"R{i}", "A", v, day, cutoff, 10, on_time) for i, v in enumerate(vendors)]
-        scored = backtest(local_table(spark, training + later, schema), cutoff)
+        scored = backtest(derive(local_table(spark, training + later, schema), actual_days="9"), cutoff)
         return [chance for _, chance in rows_of(scored, "receipt_no late_probability")]
 
     good, new, missing, bad = first = chances(history, cutoff, True)

@@ -152,6 +152,7 @@ def test_groups_too_wide_for_a_task_are_clipped_in_passes(spark):
     groups = {
         "wide": [9000, 400, -30, *[1, 2, 3] * 4],
         "wide and calm": [1, 2, 3, 4, 5],
+        "wide at first": [9000, 400, 30, 3, *[1] * 12],
         "narrow": [50, *[1] * 8],
     }
     result = outliers.clip_repeatedly(as_table(spark, groups), ["key"], Fraction(2), max_values=3)
