@@ -135,12 +135,15 @@ def score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current as files arrive in the input tables."""
-    STREAMS[args.stream].start(args.data, Store(spark, args.store), args.every).awaitTermination()
+    store = Store(spark, args.store)
+    STREAMS[args.stream].start(args.data, store, args.every, args.batch_files).awaitTermination()
 
 
 def profile(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the tables of a store."""
-    return profile_tables(Store(spark, args.store))
+    """Show the tables of a store, and when it was built."""
+    store = Store(spark, args.store)
+    log.info("%s holds %d bytes; metadata: %s", store.root, store.root.size(), store.metadata())
+    return profile_tables(store)
 
 
 _ARGUMENTS = {
@@ -175,6 +178,7 @@ _ARGUMENTS = {
         "help": "planning parameters",
     },
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--batch-files": {"type": int, "help": "most files to take in one batch"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
 }
 
@@ -192,7 +196,7 @@ _COMMANDS = {
     "spend": (spend, "store --as-of --period --vendors --save"),
     "plan": (plan, "store data --as-of --set --live"),
     "score": (score, "store --live"),
-    "stream": (stream, "stream data store --every"),
+    "stream": (stream, "stream data store --every --batch-files"),
     "profile": (profile, "store"),
 }
 

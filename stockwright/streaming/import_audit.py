@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.loading.audit import AUDIT_SCHEMA
 from stockwright.loading.feeds import LIVE_FEEDS
 from stockwright.loading.records import screen
 from stockwright.operators.frames import derive, project, summarize
 from stockwright.sinks.store import Store
 from stockwright.sources.csv_records import Layouts
 from stockwright.sources.snapshots import describe_files, feed_of
-from stockwright.streaming.runner import start
+from stockwright.streaming.runner import read_result, start
 
 AUDIT_TABLE = "landed_export_audit"
 BATCH_COUNTS_TABLE = "landed_export_counts"
@@ -36,3 +37,7 @@ def write_audit(store: Store, records: DataFrame, batch_id: int) -> None:
 def watch_exports(export_rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the rows read, accepted and rejected of every loadable file current."""
     return start(AUDIT_TABLE, export_rows, store, write_audit, every)
+
+
+def read_audit(store: Store) -> DataFrame:
+    return read_result(store, AUDIT_TABLE, AUDIT_SCHEMA)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.backlog.lines import api_lines
-from stockwright.backlog.table import AMOUNT_IN_CENTS, replace_sources
+from stockwright.backlog.table import AMOUNT_IN_CENTS, BACKLOG_SCHEMA, BACKLOG_TABLE, replace_sources
 from stockwright.extracts.api_feeds import ledger_records, unreadable_pages
 from stockwright.functions.sql import one_of, total
 from stockwright.operators.frames import derive, summarize
@@ -12,7 +12,7 @@ from stockwright.operators.joins import keep_matching
 from stockwright.session import run_together
 from stockwright.sinks.store import Store, measured
 from stockwright.sources.api_pages import RECORD_ORDER, latest_whole_pulls, parse_pages, record_type
-from stockwright.streaming.runner import entry_block, start
+from stockwright.streaming.runner import entry_block, read_result, start
 
 LEDGER_TABLE = "api_ledger"
 LEDGER_KEY = ("source_system", "entry_no")
@@ -57,6 +57,10 @@ def watch_ledger_pages(pages: DataFrame, store: Store, every: str | None = None)
     return start(LEDGER_TABLE, parsed, store, write_ledger, every, cached=True)
 
 
+def read_ledger(store: Store) -> DataFrame:
+    return read_result(store, LEDGER_TABLE, LEDGER_SCHEMA)
+
+
 def write_backlog(store: Store, checked: DataFrame, batch_id: int) -> None:
     """Keep the pages, and derive the backlog of the sources that they belong to afresh.
 
@@ -79,6 +83,10 @@ def watch_backlog(pages: DataFrame, store: Store, every: str | None = None) -> S
     return start(BACKLOG_PAGES_TABLE, checked, store, write_backlog, every)
 
 
+def read_backlog(store: Store) -> DataFrame:
+    return read_result(store, BACKLOG_TABLE, BACKLOG_SCHEMA, "source_system")
+
+
 def backlog_overview(backlog: DataFrame) -> DataFrame:
     """Per source and status: the pull in use, its lines, how many found a header, and their amount."""
     return summarize(

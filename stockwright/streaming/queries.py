@@ -9,11 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from stockwright.backlog.table import BACKLOG_SCHEMA, BACKLOG_TABLE
-from stockwright.loading.audit import AUDIT_SCHEMA
-from stockwright.operators.frames import local_table
 from stockwright.sinks.scratch import output_store
 from stockwright.sinks.store import Store
 from stockwright.sources.tables import stream_table
@@ -22,52 +18,32 @@ from stockwright.streaming import import_audit, pages, receipts, totals
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream over some input tables, and the table that it keeps current."""
+    """A stream over some input tables, and the way to read the table that it keeps current."""
 
-    watch: Callable[..., StreamingQuery]
     inputs: tuple[str, ...]
-    table: str
-    schema: str
-    partition_by: tuple[str, ...] = ()
+    watch: Callable[..., StreamingQuery]
+    read: Callable[[Store], DataFrame]
 
     def start(
         self, data_dir: str, store: Store, every: str | None = None, batch_files: int | None = None
     ) -> StreamingQuery:
+        """Start the stream; ``batch_files`` spreads a long backlog of files over several batches."""
         streams = (stream_table(store.spark, data_dir, name, batch_files) for name in self.inputs)
         return self.watch(*streams, store, every)
 
-    def read(self, store: Store) -> DataFrame:
-        """The table without the columns that only serve its upkeep."""
-        if not store.has(self.table):
-            return local_table(store.spark, [], self.schema)
-        return store.read_partitioned(self.table, StructType.fromDDL(self.schema), *self.partition_by)
-
-    def catch_up(self, data_dir: str, store: Store, batch_files: int | None = None) -> DataFrame:
-        self.start(data_dir, store, batch_files=batch_files).awaitTermination()
+    def catch_up(self, data_dir: str, store: Store) -> DataFrame:
+        self.start(data_dir, store).awaitTermination()
         return self.read(store)
 
 
 STREAMS = {
-    "ledger": StreamJob(
-        pages.watch_ledger_pages, ("api_pages",), pages.LEDGER_TABLE, pages.LEDGER_SCHEMA
-    ),
-    "exports": StreamJob(
-        import_audit.watch_exports, ("export_rows",), import_audit.AUDIT_TABLE, AUDIT_SCHEMA
-    ),
-    "stock": StreamJob(
-        totals.watch_stock, ("item_ledger",), totals.BALANCE_TABLE, totals.BALANCE_SCHEMA, ("company",)
-    ),
-    "spend": StreamJob(
-        totals.watch_spend, ("value_entries",), totals.SPEND_TABLE, totals.SPEND_SCHEMA
-    ),
-    "backlog": StreamJob(
-        pages.watch_backlog, ("api_pages",), BACKLOG_TABLE, BACKLOG_SCHEMA, ("source_system",)
-    ),
+    "ledger": StreamJob(("api_pages",), pages.watch_ledger_pages, pages.read_ledger),
+    "exports": StreamJob(("export_rows",), import_audit.watch_exports, import_audit.read_audit),
+    "stock": StreamJob(("item_ledger",), totals.watch_stock, totals.BALANCES.read),
+    "spend": StreamJob(("value_entries",), totals.watch_spend, totals.read_spend),
+    "backlog": StreamJob(("api_pages",), pages.watch_backlog, pages.read_backlog),
     "receipts": StreamJob(
-        receipts.watch_receipts,
-        ("item_ledger", "value_entries"),
-        receipts.MATCH_TABLE,
-        receipts.MATCH_SCHEMA,
+        ("item_ledger", "value_entries"), receipts.watch_receipts, receipts.read_matches
     ),
 }
 

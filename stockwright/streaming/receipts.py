@@ -13,7 +13,7 @@ from stockwright.functions.sql import amount, one_of
 from stockwright.operators.frames import derive, project, stack, summarize
 from stockwright.operators.joins import lookup
 from stockwright.sinks.store import Store, measured
-from stockwright.streaming.runner import entry_block, start
+from stockwright.streaming.runner import entry_block, read_result, start
 
 INVOICE_WINDOW_DAYS = 60
 
@@ -82,3 +82,7 @@ def watch_receipts(
 ) -> StreamingQuery:
     """Keep every receipt's invoiced and uninvoiced quantity current, whichever side comes first."""
     return start(MATCH_TABLE, postings(item_ledger, value_entries), store, write_matches, every)
+
+
+def read_matches(store: Store) -> DataFrame:
+    return read_result(store, MATCH_TABLE, MATCH_SCHEMA)

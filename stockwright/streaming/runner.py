@@ -9,7 +9,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from stockwright.operators.frames import local_table
 from stockwright.sinks.store import Store
 
 # Entry numbers rise with time, so new entries fall into few blocks and the rest stay untouched.
@@ -48,3 +50,10 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
     return writer.start(checkpointLocation=str(store.root / "_checkpoints" / name))
+
+
+def read_result(store: Store, table: str, schema: str, *partition_by: str) -> DataFrame:
+    """These columns of a stream's table, which is empty until the first batch has come."""
+    if not store.has(table):
+        return local_table(store.spark, [], schema)
+    return store.read_partitioned(table, StructType.fromDDL(schema), *partition_by)

@@ -1,9 +1,12 @@
 """Running totals over the ledgers: stock balances and monthly vendor spend.
 
-Spark's state store holds the sums, and entries are combined in each task before they reach it. The
-totals that a batch changed are then upserted into a table.
+Spark's state store holds the sums, and entries are combined in each task before they reach it. Only
+the totals that a batch changed are passed on to the table.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,32 +15,78 @@ from stockwright.functions import erp
 from stockwright.functions.dates import month_label, month_number
 from stockwright.functions.sql import total
 from stockwright.operators.frames import derive, project, summarize
+from stockwright.operators.upserts import keep_last
 from stockwright.sinks.store import Store
-from stockwright.streaming.runner import start
-
-BALANCE_TABLE = "stock_balances"
-BALANCE_SCHEMA = """company STRING, item_no STRING, location_code STRING,
-    qty_on_hand DECIMAL(25, 2), entry_count BIGINT, last_posting_date DATE"""
-SPEND_TABLE = "vendor_spend"
-SPEND_SCHEMA = """vendor_no STRING, year_month STRING, spend DECIMAL(25, 2), entry_count BIGINT,
-    late_spend DECIMAL(25, 2), late_count BIGINT"""
-
-
-def write_balances(store: Store, changed: DataFrame, batch_id: int) -> None:
-    """A balance that is back at 0 leaves the table; its history stays in the stream's state."""
-    store.upsert(
-        BALANCE_TABLE,
-        derive(changed, batch_id=f"{batch_id}L"),
-        keys=["company", "item_no", "location_code"],
-        order=["batch_id"],
-        partition="company",
-        keep="qty_on_hand != 0",
-    )
+from stockwright.streaming.runner import read_result, start
+
+# How many batches of a stream that keeps running share one rewrite of the table.
+BATCHES_PER_REWRITE = 60
+
+
+@dataclass(frozen=True)
+class TotalsTable:
+    """The latest total of each key that passes ``keep``.
+
+    Changed keys are scattered over the table, so a rewrite costs about the same however small the
+    batch. A stream that keeps running therefore appends its changes to a short log, which
+    :meth:`read` lays over the table, and folds them in now and then. A run that only catches up
+    folds every batch in, and leaves a plain table.
+    """
+
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    partition: str
+    keep: str = "true"
+
+    @property
+    def _log(self) -> str:
+        return f"{self.name}_changes"
+
+    def follow(self, totals: DataFrame, store: Store, every: str | None) -> StreamingQuery:
+        write = partial(self.write, batches_per_rewrite=BATCHES_PER_REWRITE if every else 1)
+        return start(self.name, totals, store, write, every, cached=True)
+
+    def write(self, store: Store, changed: DataFrame, batch_id: int, batches_per_rewrite: int) -> None:
+        rows = derive(changed, batch_id=f"{batch_id}L")
+        if batch_id % batches_per_rewrite:
+            store.append(self._log, rows)
+            return
+        has_log = store.has(self._log)
+        changes = rows.unionByName(store.read(self._log, rows.schema)) if has_log else rows
+        store.upsert(self.name, changes, self.keys, ["batch_id"], self.partition, self.keep)
+        if has_log:
+            store.write(self._log, rows.limit(0))
+
+    def read(self, store: Store) -> DataFrame:
+        versioned = f"{self.schema}, batch_id BIGINT"
+        rows = read_result(store, self.name, versioned, self.partition)
+        if store.has(self._log):
+            versions = rows.unionByName(store.read(self._log, versioned))
+            rows = keep_last(versions, self.keys, ["batch_id"]).where(self.keep)
+        return rows.drop("batch_id")
+
+
+BALANCES = TotalsTable(
+    "stock_balances",
+    """company STRING, item_no STRING, location_code STRING, qty_on_hand DECIMAL(25, 2),
+    entry_count BIGINT, last_posting_date DATE""",
+    keys=("company", "item_no", "location_code"),
+    partition="company",
+    keep="qty_on_hand != 0",
+)
+SPEND = TotalsTable(
+    "vendor_spend",
+    """vendor_no STRING, year_month STRING, spend DECIMAL(25, 2), entry_count BIGINT,
+    late_spend DECIMAL(25, 2), late_count BIGINT, year INT""",
+    keys=("vendor_no", "year_month"),
+    partition="year",
+)
 
 
 def watch_stock(item_ledger: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the non-zero balance of each company, item and location current."""
-    return start(BALANCE_TABLE, balances(item_ledger), store, write_balances, every, cached=True)
+    """Keep the balances current. One that is back at 0 leaves the table but keeps its history."""
+    return BALANCES.follow(balances(item_ledger), store, every)
 
 
 def monthly_spend(value_entries: DataFrame) -> DataFrame:
@@ -58,12 +107,10 @@ def monthly_spend(value_entries: DataFrame) -> DataFrame:
     )
 
 
-def write_spend(store: Store, changed: DataFrame, batch_id: int) -> None:
-    """Only the years that a batch restates are rewritten."""
-    rows = derive(changed, batch_id=f"{batch_id}L")
-    store.upsert(SPEND_TABLE, rows, ["vendor_no", "year_month"], ["batch_id"], partition="year")
-
-
 def watch_spend(value_entries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep monthly vendor spend current, restating closed months for back-dated postings."""
-    return start(SPEND_TABLE, monthly_spend(value_entries), store, write_spend, every, cached=True)
+    return SPEND.follow(monthly_spend(value_entries), store, every)
+
+
+def read_spend(store: Store) -> DataFrame:
+    return SPEND.read(store).drop("year")

@@ -46,11 +46,12 @@ def as_arrow(table: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def land(folder: Path, table: str, rows: pa.Table | Iterable[dict]) -> None:
-    """Add one more file to a table that is a folder."""
+    """Add one more file to a table that is a folder; a stream never sees it half written."""
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else as_arrow(table, rows)
-    pq.write_table(content, target / f"{next(_numbers)}.parquet")
+    pq.write_table(content, target / "_arriving")
+    (target / "_arriving").rename(target / f"{next(_numbers)}.parquet")
 
 
 def write_tables(folder: Path, base: Path | None = None, **rows: Iterable[dict]) -> str:

@@ -9,7 +9,7 @@ import pytest
 from stockwright.definitions import load_definitions
 from stockwright.streaming import queries
 from stockwright.streaming.queries import STREAMS
-from tests.support import assert_equals_sql, land, movement, page, rows_of, sales_line
+from tests.support import assert_equals_sql, fingerprint, land, movement, page, rows_of, sales_line
 
 JOBS = {
     "ledger": queries.ledger_page_stream,
@@ -56,6 +56,25 @@ def test_a_balance_leaves_at_zero_and_returns_with_its_history(spark, tmp_path,
     assert after(2, "2019-01-01") == [(2, 3, "2025-06-02")]
 
 
+def test_a_running_stream_is_current_without_rewriting_its_table(spark, tmp_path, store):
+    job = STREAMS["stock"]
+    land(tmp_path, "item_ledger", [movement("A", 5), movement("B", 5)])
+    running = job.start(str(tmp_path), store, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        table = fingerprint(store.path("stock_balances"))
+        land(tmp_path, "item_ledger", [movement("A", -5), movement("C", 1), movement("D", 1)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.read(store), "item_no") == [("B",), ("C",), ("D",)]
+    assert fingerprint(store.path("stock_balances")) == table
+
+    land(tmp_path, "item_ledger", [movement("C", -1)])
+    assert rows_of(job.catch_up(str(tmp_path), store), "item_no") == [("B",), ("D",)]
+    assert rows_of(store.read("stock_balances"), "item_no") == [("B",), ("D",)]
+
+
 def test_a_pull_that_turns_out_broken_gives_way_to_the_last_good_one(spark, tmp_path, store):
     def after(*pages):
         land(tmp_path, "api_pages", pages)
