@@ -200,6 +200,12 @@ def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS
     return forecast_demand(read_table(spark, data_dir, "item_ledger"), first_month)
 
 
+def demand_outlook(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each item's forecast for this month and the next two, beside what has been used so far."""
+    months = forecast_demand(read_table(spark, data_dir, "item_ledger"), as_of.replace(day=1))
+    return months.selectExpr("item_no", "year_month", "forecast_qty", "actual_qty AS used_so_far")
+
+
 def component_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that goes into each made item, directly or through sub-assemblies."""
     return explode_components(read_table(spark, data_dir, "item_ledger"))

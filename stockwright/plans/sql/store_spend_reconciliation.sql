@@ -26,7 +26,8 @@ orders AS (
         sum(try_cast(quantity_received AS DECIMAL(15, 2))::DECIMAL(20, 2)
             * try_cast(unit_cost AS DECIMAL(15, 4)))::DOUBLE AS po_spend
     FROM load_purchase_orders
-    WHERE quantity_received > 0 AND order_date BETWEEN DATE '2024-06-18' AND DATE '2025-06-18'
+    WHERE try_cast(quantity_received AS DECIMAL(15, 2)) > 0
+        AND order_date BETWEEN DATE '2024-06-18' AND DATE '2025-06-18'
     GROUP BY 1
 )
 SELECT *, greatest(raw_spend, dedup_spend, ledger_spend, po_spend) AS highest_spend,

@@ -95,3 +95,19 @@ def backtest(receipts: DataFrame, cutoff: date) -> DataFrame:
     is_past = f"receipt_date < {literal(cutoff)}"
     scored = LatenessModel(labelled.where(is_past)).score(labelled.where(f"NOT {is_past}"))
     return scored.drop("vendor_no", "log_promise")
+
+
+def score_open_orders(receipts: DataFrame, order_lines: DataFrame, as_of: date) -> DataFrame:
+    """The outstanding order lines that have a promise, with their chance of missing it.
+
+    A line whose promised date has passed has missed it already.
+    """
+    known = examples(receipts).where(f"receipt_date <= {literal(as_of)}")
+    outstanding = project(
+        order_lines.where("outstanding_quantity > 0 AND promised_date IS NOT NULL"),
+        """company, po_no, occurrence, version_no, line_no, vendor_no, item_no, promised_date, is_late,
+        double(outstanding_quantity * unit_cost) AS outstanding_value,
+        log1p(datediff(promised_date, order_date)) AS log_promise""",
+    )
+    scored = LatenessModel(checkpoint(known)).score(outstanding)
+    return derive(scored, late_probability="if(is_late, 1, late_probability)").drop("log_promise")

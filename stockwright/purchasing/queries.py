@@ -134,3 +134,10 @@ def late_receipt_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT
     """This year's deliveries with their chance of being late, as learned from earlier years."""
     receipts = documents.matched_receipts(*read_tables(spark, data_dir, *PURCHASE_DOCUMENTS), as_of)
     return lateness.backtest(receipts, date(as_of.year, 1, 1))
+
+
+def open_order_late_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Outstanding purchase order lines with their chance of coming late, to know which to chase."""
+    headers, lines = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS)
+    receipts = documents.matched_receipts(headers, lines, as_of)
+    return lateness.score_open_orders(receipts, documents.open_order_lines(headers, lines, as_of), as_of)

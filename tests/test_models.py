@@ -7,10 +7,10 @@ import pytest
 from stockwright.definitions import load_definitions
 from stockwright.operators.frames import derive, local_table
 from stockwright.planning.forecast import forecast_demand
-from stockwright.planning.queries import demand_forecast
+from stockwright.planning.queries import demand_forecast, demand_outlook
 from stockwright.purchasing.lateness import backtest
-from stockwright.purchasing.queries import late_receipt_model
-from tests.support import assert_equals_sql, frame, movement, rows_of
+from stockwright.purchasing.queries import late_receipt_model, open_order_late_risk
+from tests.support import assert_equals_sql, frame, movement, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -79,3 +79,24 @@ def test_forecasts_use_only_the_past(spark):
     levels = {"ancient": 0, "returned": 0, "steady": pytest.approx(10)}
     expected = [(item, f"2025-0{n}", level) for item, level in levels.items() for n in (1, 2, 3)]
     assert forecast(history) == forecast(history + future) == expected
+
+
+def test_the_outlook_starts_with_the_running_month(spark, tmp_path):
+    year = [movement("A", -10, f"{2024 + (month < 6)}-{month:02}-15") for month in range(1, 13)]
+    folder = write_tables(tmp_path, item_ledger=[*year, movement("A", -500), movement("new", -1)])
+    assert rows_of(demand_outlook(spark, folder)) == [
+        ("A", "2025-06", 10, 500),
+        ("A", "2025-07", 10, 0),
+        ("A", "2025-08", 10, 0),
+    ]
+
+
+def test_every_promised_open_line_gets_a_risk(spark, data_dir):
+    lines = f"""
+        SELECT po_no, line_no, is_late AS is_certain, true AS is_possible
+        FROM ({load_definitions()["purchase_order_lines"]})
+        WHERE outstanding_quantity > 0 AND promised_date IS NOT NULL"""
+    risks = open_order_late_risk(spark, data_dir).selectExpr(
+        "po_no", "line_no", "late_probability >= 1 AS is_certain", "late_probability > 0 AS is_possible"
+    )
+    assert assert_equals_sql(risks, data_dir, lines) > 0
