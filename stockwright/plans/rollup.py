@@ -78,6 +78,8 @@ def roll_up_history(source: Store, target: Store, live: str = COMPANIES.live) ->
     ``source`` is a replica of the ERP or a history store, and is only read. Its columns are found
     even if their names have drifted; a missing one stops the job before anything is written.
     """
+    if source.root == target.root:
+        raise ValueError(f"The rollup needs a store of its own, not its source {source.root}")
     started = time.monotonic()
     movements, values, cards = run_together(
         source.spark,

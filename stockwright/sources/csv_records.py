@@ -17,7 +17,7 @@ BYTE_ORDER_MARK = "\ufeff"
 MAX_PLANNED_HEADERS = 64
 
 # A comma and the field after it; group 1 is the field without its enclosing quotes.
-_FIELD = r'\G,"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?(?=,|\z)'
+_FIELD = r'\G,"?((?<=")(?:[^"]++|"")*+|[^,]*+)(?:"\s*+)?(?=,|\z)'
 # A Unicode noncharacter, which stands in for the separating commas while quotes are resolved.
 _SEPARATOR = "\uffff"
 

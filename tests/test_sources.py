@@ -42,7 +42,7 @@ def test_cells_invert_the_standard_csv_writer(spark):
 def test_each_record_is_read_under_its_own_header(spark, planned):
     landed = [
         *export("f", '\ufeff"Item, No.",Unit', " a ,BOX", "b"),
-        *export("f", "No,ITEM_NO", "x,c"),
+        *export("f", "No,ITEM_NO", 'x,"c" \r'),
         *export("f", "Item No,No.", "x,d,surplus"),
     ]
     layouts = Layouts(row["header"] if planned else None for row in landed)

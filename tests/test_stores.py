@@ -131,6 +131,8 @@ def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path,
     with pytest.raises(ValueError, match=r"\['posting_date'\].*available.*item_no"):
         roll_up_history(source, store)
     assert not store.root.exists()
+    with pytest.raises(ValueError, match="store of its own"):
+        roll_up_history(source, source)
 
 
 def test_a_live_build_copes_with_missing_feeds_and_no_history(spark, tmp_path):
