@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions import json_values as js
 from stockwright.functions.parsing import plain_number
-from stockwright.operators.frames import derive, project, summarize
+from stockwright.operators.frames import derive, derive_once, project, summarize
 from stockwright.operators.upserts import keep_last
 from stockwright.sources.api_pages import (
     PULL,
@@ -59,7 +59,12 @@ def field_profile(pages: DataFrame) -> DataFrame:
     records = parse_pages(distinct, "MAP<STRING, STRING>").selectExpr(
         "endpoint", "explode_outer(records) AS record"
     )
-    fields = records.selectExpr("endpoint", "explode(record) AS (field_name, value)")
+    # JSON allows a name twice in one record; as in every other reader here, the last one counts.
+    checked = derive_once(records, is_plain="size(array_distinct(map_keys(record))) = size(record)")
+    fields = checked.selectExpr("*", "posexplode_outer(record) AS (i, field_name, value)").where(
+        """i IS NOT NULL
+        AND (is_plain OR i = size(record) - array_position(reverse(map_keys(record)), field_name))"""
+    )
     # Values repeat heavily, so they are counted first and each is read only once.
     values = summarize(fields, ["endpoint", "field_name", "value"], times="count(*)")
     return summarize(

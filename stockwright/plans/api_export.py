@@ -82,7 +82,7 @@ def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataF
     on_their_days = one_of("pull_date", sorted({pull.pull_date for pull in pulls}))
     wanted = (
         pages.where(f"endpoint = {literal(endpoint)} AND {on_their_days}")
-        .join(listed, list(PULL))
+        .join(listed.hint("broadcast"), list(PULL))
         .where("broke_at IS NULL OR page_id < broke_at")
         .repartitionByRange("page_id")
         .dropDuplicates(["page_id"])

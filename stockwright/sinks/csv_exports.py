@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.functions.sql import choose, identifier
 from stockwright.operators.frames import derive, local_table, summarize
-from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
+from stockwright.sinks.files import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +87,7 @@ def write_exports(
 def _write_alone(export: SharedPath, rows: DataFrame, order: Sequence[str]) -> None:
     records = (rows.sortWithinPartitions(*order) if order else rows).drop("file_name", *order)
     records.write.options(**CSV_DIALECT).csv(str(export), mode="overwrite")
+    export.mark_finished()
 
 
 def _write_together(
@@ -102,7 +103,7 @@ def _write_together(
             if not pieces.exists():
                 (pieces / "part-00000.csv").create(csv_line(records.drop("export").columns) + "\n")
             pieces.move_to(folder / name)
-            (folder / name / SUCCESS_MARKER).create()
+            (folder / name).mark_finished()
 
 
 def count_records(folder: SharedPath, names: Sequence[str]) -> DataFrame:

@@ -71,6 +71,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def mark_finished(self) -> None:
+        """Put the success marker in this folder, unless Spark has; a cluster may turn that off."""
+        if not (self / SUCCESS_MARKER).exists():
+            (self / SUCCESS_MARKER).create()
+
     def move_to(self, target: "SharedPath") -> None:
         """Give this file or folder a name that is not in use."""
         if target.exists() or not self._file_system.rename(self._path, target._path):

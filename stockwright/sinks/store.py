@@ -125,7 +125,9 @@ class Store:
             swap_in(interrupted, _partitions(interrupted, partition))
         touched = _partitions(rows, partition)
         stored = self.read_partitioned(table, rows.schema, partition).where(one_of(partition, touched))
-        return swap_in(pending.write(table, latest(rows.unionByName(stored))), touched)
+        merged = pending.write(table, latest(rows.unionByName(stored)))
+        pending.path(table).mark_finished()
+        return swap_in(merged, touched)
 
     def write_metadata(self, **entries) -> None:
         """Record how the store was built. Jobs do this last."""

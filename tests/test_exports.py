@@ -75,7 +75,8 @@ def test_api_exports_load_in_record_order_and_broken_pulls_stay_unpublished(spar
     broken = [page("sku", body) for body in ([{"Item_No": "B"}], '{"value":[', [{"Item_No": "C"}])]
     escaping = page("sku", [{"Item_No": "D"}], source="/../../x")
     pages = frame(spark, "api_pages", [*reversed(whole), whole[0], *broken, escaping])
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_pieces = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_pieces):
         report = export_pages(pages, tmp_path / "out")
 
     assert rows_of(report, "file_name row_count") == [

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from stockwright.extracts.api_feeds import field_profile
 from stockwright.extracts.queries import table_profile
 from stockwright.loading import feeds
 from stockwright.loading.records import load_feed
@@ -19,7 +20,7 @@ from stockwright.sources.csv_records import Layouts, cells
 from stockwright.sources.erp import JdbcErp
 from stockwright.sources.landing import ExportFolders, LandedTable
 from stockwright.sources.tables import read_table
-from tests.support import configured, export, frame, movement, plan_of, rows_of, write_tables
+from tests.support import configured, export, frame, movement, page, plan_of, rows_of, write_tables
 
 
 def test_cells_invert_the_standard_csv_writer(spark):
@@ -145,6 +146,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_field_named_twice_in_a_record_counts_once(spark):
+    pages = frame(spark, "api_pages", [page("sku", '{"value":[{"a":1,"b":null,"a":"x"},{"a":2}]}')])
+    assert rows_of(field_profile(pages), "field_name present_count empty_count number_count") == [
+        ("a", 2, 0, 1),
+        ("b", 1, 1, 0),
+    ]
+
+
 def test_table_profile_counts_repeats_and_shows_empty_tables(spark, tmp_path):
     folder = write_tables(tmp_path, item_ledger=[movement("A", 1, entry_no=7)] * 2)
     profile = {row[0]: row[1:] for row in rows_of(table_profile(spark, folder))}
