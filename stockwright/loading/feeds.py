@@ -1,7 +1,7 @@
 """The twelve loadable feeds: their columns, what makes a record acceptable, and their keys."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from stockwright.functions.erp import entry_type_label
 from stockwright.functions.parsing import day, flag, number
@@ -69,6 +69,10 @@ class Feed:
         """The columns that decide whether a record is accepted."""
         return [self[name] for name in (*self.required, *(n for n, _ in self.checks.values()))]
 
+    def only(self, *names: str) -> "Feed":
+        """The same records, read no further than these columns and the screened ones."""
+        return replace(self, fields=(*self.screened, *(self[name] for name in names)))
+
 
 def _all(read: Reader, names: str) -> tuple[Field, ...]:
     return tuple(Field(name, read) for name in names.split())

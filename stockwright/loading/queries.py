@@ -9,7 +9,7 @@ from stockwright.config import COMPANIES
 from stockwright.loading import enrichment, feeds, inspection
 from stockwright.loading.audit import QUARANTINE_SCHEMA, QUARANTINE_TABLE, quarantine_rejects
 from stockwright.loading.feeds import Feed
-from stockwright.loading.records import accepted_records, load_feed
+from stockwright.loading.records import load_feed
 from stockwright.operators.frames import derive, project, stack
 from stockwright.operators.upserts import insert_missing
 from stockwright.session import run_together
@@ -139,13 +139,10 @@ def load_locations(spark: SparkSession, data_dir: str, output: str | None = None
     landing = _landing(spark, data_dir)
     exports = landing.choose([feeds.LOCATIONS.name, feeds.ITEM_LEDGER.name], COMPANIES.all)
     live, legacy = of_companies(exports, [COMPANIES.live]), of_companies(exports, COMPANIES.legacy)
+    ledger, cards = feeds.ITEM_LEDGER.only("location_code"), load_feed(landing, live, feeds.LOCATIONS)
     merged = insert_missing(
-        enrichment.location_master(
-            load_feed(landing, live, feeds.ITEM_LEDGER),
-            "live_ledger",
-            load_feed(landing, live, feeds.LOCATIONS),
-        ),
-        enrichment.location_master(load_feed(landing, legacy, feeds.ITEM_LEDGER), "history_ledger"),
+        enrichment.location_master(load_feed(landing, live, ledger), "live_ledger", cards),
+        enrichment.location_master(load_feed(landing, legacy, ledger), "history_ledger"),
         feeds.LOCATIONS.key,
     )
     return output_store(spark, output).write(feeds.LOCATIONS.table, merged)
@@ -187,8 +184,8 @@ def load_lead_times(spark: SparkSession, data_dir: str, output: str | None = Non
     """The live company's observed lead times, with missing locations taken from its ledger."""
     landing = _landing(spark, data_dir)
     exports = landing.choose([feeds.LEAD_TIMES.name, feeds.ITEM_LEDGER.name], [COMPANIES.live])
+    ledger = feeds.ITEM_LEDGER.only("entry_type", "document_no", "location_code")
     located = enrichment.locate_lead_times(
-        load_feed(landing, exports, feeds.LEAD_TIMES),
-        accepted_records(landing, exports, feeds.ITEM_LEDGER),
+        load_feed(landing, exports, feeds.LEAD_TIMES), load_feed(landing, exports, ledger)
     )
     return enrichment.write_located(output_store(spark, output), feeds.LEAD_TIMES.table, located)

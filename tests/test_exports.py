@@ -5,15 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from stockwright.definitions import load_definitions
+from stockwright.functions.dates import period
 from stockwright.loading import feeds
 from stockwright.loading.records import load_feed
+from stockwright.plans.analysis import diagnose_spend
 from stockwright.plans.api_export import export_pages
 from stockwright.plans.erp_export import export_feeds, export_report
+from stockwright.plans.stores import Warehouse, build
 from stockwright.sinks.files import SharedPath
 from stockwright.sources.erp import ParquetErp
 from stockwright.sources.landing import ExportFolders
 from tests.odd_rows import AWKWARD_TEXT
-from tests.support import AS_OF, card, configured, frame, page, rows_of, write_tables
+from tests.support import AS_OF, assert_equals_sql, card, configured, frame, page, rows_of, write_tables
 
 
 def read_export(folder: Path) -> list[dict]:
@@ -88,3 +92,20 @@ def test_api_exports_load_in_record_order_and_broken_pulls_stay_unpublished(spar
     landing = ExportFolders(spark, tmp_path / "out")
     stock = load_feed(landing, landing.choose(["QoH"]), feeds.STOCK)
     assert rows_of(stock, "item_no location_code qty_on_hand") == [("A", "", 59)]
+
+
+def test_all_feeds_carry_their_data_through_export_and_load(spark, samples, tmp_path):
+    erp = str(samples / "sf0.01")
+    outcomes = export_feeds(ParquetErp(spark, erp), tmp_path / "out", AS_OF)
+
+    always_empty = set()
+    for outcome in (outcome for outcome in outcomes if outcome.company == "MAIN"):
+        records = read_export(tmp_path / "out" / outcome.file_name)
+        always_empty |= {header for header in records[0] if not any(r[header] for r in records)}
+    assert always_empty == {"Global Dimension 2 Code", "Cost Posted to GL"}
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    sizes = build(ExportFolders(spark, tmp_path / "out"), warehouse, "full")
+    assert all(sizes["combined"].values())
+    diagnosis = diagnose_spend(warehouse.combined, period("ytd", AS_OF))
+    assert assert_equals_sql(diagnosis, erp, load_definitions()["spend_diagnosis"]) == 20
