@@ -49,8 +49,8 @@ WORD_SPLITTING = {
 _LETTER = bytes(chr(byte) in string.ascii_letters for byte in range(256))
 _PUNCTUATION = bytes(chr(byte) in ".,;:!?#$%&*" for byte in range(256))
 _SPACE = bytes(chr(byte) in " \n" for byte in range(256))
-# Bytes that cannot start white space; the four left out start Unicode's non-ASCII spaces.
-_SOLID = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
+# Bytes that start neither a special token, such as <|endoftext|>, nor any of Unicode's spaces.
+_SOLID = bytes(byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -80,12 +80,12 @@ def split_chunks(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     """
     data, bounds = text_bytes(texts)
     cuts = np.zeros(len(data) + 2, bool)
-    before_solid = flag_bytes(data, _SOLID)[1:]
+    cuts[bounds] = True
+    before_solid = flag_bytes(data, _SOLID)[1:] & ~cuts[1 : len(data)]
     inner = len(before_solid)
-    cuts[:inner] = flag_bytes(data, _SPACE)[:-1] & before_solid
+    cuts[:inner] |= flag_bytes(data, _SPACE)[:-1] & before_solid
     cuts[1 : inner + 1] |= (np.frombuffer(data, np.uint8)[:-1] == ord("\n")) & before_solid
     cuts[1 : inner + 1] |= flag_bytes(data, _LETTER)[:-1] & flag_bytes(data, _PUNCTUATION)[1:]
-    cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     codes, chunks = encode_pieces(data, edges)
     return codes, chunks.cast(pa.large_string()).to_numpy(False).tolist(), np.searchsorted(edges, bounds)
@@ -100,6 +100,7 @@ def splits_like(definition: str, splitting: dict) -> bool:
         all(parts[name] == part for name, part in splitting.items())
         and not parts["model"].get("dropout")
         and len(codes) == len(added)
+        and all(token["content"].startswith("<") and token["content"].endswith(">") for token in added)
         and not any(t[flag] for t in added for flag in ("lstrip", "rstrip", "single_word", "normalized"))
     )
 
