@@ -65,6 +65,36 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def overlaps(starts: np.ndarray, ends: np.ndarray, ranges: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Flags the half-open ranges that overlap any of the ascending, disjoint ``ranges``."""
+    return np.searchsorted(ranges[1], starts, "right") < np.searchsorted(ranges[0], ends, "left")
+
+
+def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct combinations of keys: each element's group, and an element of each group."""
+    order = np.lexsort(keys[::-1])
+    opens = np.logical_or.reduce([starts_run(key[order]) for key in keys])
+    groups = np.empty(len(order), np.int64)
+    groups[order] = np.cumsum(opens) - 1
+    return groups, order[opens]
+
+
+def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    firsts = np.flatnonzero(starts_run(values))
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
+
+
+def unnest(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
+    """The row number of each value of Arrow lists, and the values."""
+    return owners_of(bounds_of(lists.value_lengths().fill_null(0).to_numpy())), lists.flatten()
+
+
 def nest(rows: np.ndarray, n_rows: int, values) -> pa.ListArray:
     """One Arrow list per row, from values and their ascending row numbers."""
     bounds = np.searchsorted(rows, np.arange(n_rows + 1))

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.llm.workspace import Workspace, restrict
 from stockwright.sinks.store import Store
 
+ROW_KEY = ["id", "row_hash"]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder."""
@@ -31,6 +34,26 @@ def restore(enclosed: DataFrame, text: Column | None = None) -> DataFrame:
     return enclosed.select(row.alias("original")).select("original.*")
 
 
+def with_row_key(docs: DataFrame, *contents: str) -> DataFrame:
+    """Add ``ROW_KEY``: two numbers, never null, that tell apart rows with other id or ``contents``."""
+    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("doc_id", *contents)]
+    return docs.withColumns(dict(zip(ROW_KEY, key)))
+
+
+def split_repeated_ids(rows: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Of (id, value) rows, those whose id is unique, and the greatest value of each other id.
+
+    Rows without an id are in neither. Values are shuffled only for ids that do repeat.
+    """
+    key, value = rows.columns
+    rows = rows.where(F.isnotnull(key))
+    repeated = work.step(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return rows, rows.limit(0)
+    chosen = restrict(rows, repeated).groupBy(key).agg(F.max(value).alias(value))
+    return restrict(rows, repeated, "left_anti"), work.step(chosen)
+
+
 def in_sample(key: Column, share: float | Column) -> Column:
     """Whether a row is among a pseudo-random ``share`` of all; the same on any partitioning."""
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(2**52)) < share * 2**52

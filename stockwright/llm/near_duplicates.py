@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from stockwright.llm.arrays import bounds_of, owners_of, records, starts_run
 from stockwright.llm.batches import annotate, flat_map, valid_text
 from stockwright.llm.components import connected_components
-from stockwright.llm.documents import enclose, restore
+from stockwright.llm.documents import ROW_KEY, enclose, restore, with_row_key
 from stockwright.llm.superminhash import band_keys, signatures
 from stockwright.llm.words import SHINGLE_WORDS, shingle_hashes, split_words
 from stockwright.llm.workspace import Workspace, restrict, workspace
@@ -34,7 +34,6 @@ BANDS = 40
 BAND_SLOTS = 5
 
 _MEMBERS_PER_SALT = 1000
-_ROW = ["id", "row_hash"]
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:
@@ -77,12 +76,6 @@ def _verify(width: int, percent: int, both_texts, splits, lefts, rights) -> pa.S
     return records(left=lefts, right=rights).filter(pa.array(similar, pa.bool_()))
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Add two numbers that are never null and tell apart rows that differ in id or text."""
-    key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("doc_id", "text")]
-    return docs.withColumns(dict(zip(_ROW, key)))
-
-
 class _Linker:
     """Finds the links between ``nodes``, the distinct non-empty shingle sets of ``texts``."""
 
@@ -92,15 +85,15 @@ class _Linker:
         shared = entries.groupBy("bucket").count().where("count > 1")
         self.members = work.step(lookup(entries, shared, ["bucket"], "inner"))
         weights = self.members.groupBy("node").agg(F.sum("count").alias("weight"))
-        self.weights = work.step(nodes.select("node", *_ROW).join(weights, "node"))
-        needed = restrict(texts, self.weights.select(*_ROW)).dropDuplicates(_ROW)
-        self.texts = work.step(needed.join(self.weights, _ROW).select("node", "text"))
+        self.weights = work.step(nodes.select("node", *ROW_KEY).join(weights, "node"))
+        needed = restrict(texts, self.weights.select(*ROW_KEY)).dropDuplicates(ROW_KEY)
+        self.texts = work.step(needed.join(self.weights, ROW_KEY).select("node", "text"))
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
         weighted = lookup(self.members, self.weights, ["node"])
         centres = weighted.groupBy("bucket").agg(
-            F.max_by("node", F.struct("weight", *_ROW)).alias("centre")
+            F.max_by("node", F.struct("weight", *ROW_KEY)).alias("centre")
         )
         others = lookup(self.members, centres, ["bucket"], "inner").where("node != centre")
         others = self.work.step(others.select("bucket", "node", "centre"))
@@ -178,13 +171,13 @@ def _grouped_rows(
     band_slots: int = BAND_SLOTS,
 ) -> DataFrame:
     """Per row: doc_id, the row key, n_shingles, and the ``first`` row of its group (null if none)."""
-    texts = _with_row_key(docs.select("doc_id", "text")).withColumn("text", valid_text())
+    texts = with_row_key(docs.select("doc_id", "text"), "text").withColumn("text", valid_text())
     make_kernel = partial(partial, _sketch, shingle_words, bands, band_slots)
     schema = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
     sketches = annotate(texts, [F.col("text")], make_kernel, schema, slice_bytes=1 << 19).drop("text")
     sketches = work.step(sketches.withColumn("node", F.monotonically_increasing_id()))
 
-    precedence = [F.isnull("doc_id").alias("lacks_id"), *_ROW, "doc_id"]
+    precedence = [F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "doc_id"]
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     nodes = sets.agg(F.min(F.struct(*precedence, "node", "buckets")).alias("first"))
     nodes = work.step(nodes.select("digest", "first.*"))
@@ -195,7 +188,7 @@ def _grouped_rows(
     )
     firsts = nodes.groupBy("component").agg(F.min("own").alias("first"))
     groups = lookup(nodes, firsts, ["component"], "inner").select("digest", "first")
-    return lookup(sketches, groups, ["digest"]).select("doc_id", *_ROW, "n_shingles", "first")
+    return lookup(sketches, groups, ["digest"]).select("doc_id", *ROW_KEY, "n_shingles", "first")
 
 
 def group_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -230,11 +223,11 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     with workspace(docs.sparkSession, "near-duplicates") as work:
         grouped = _grouped_rows(docs, work, **settings).where("first IS NOT NULL")
         is_first = F.expr("id = first.id AND row_hash = first.row_hash").alias("is_first")
-        copies = grouped.groupBy(*_ROW, is_first).count()
+        copies = grouped.groupBy(*ROW_KEY, is_first).count()
         affected = work.result(copies.where("count > 1 OR NOT is_first"))
-    rows = _with_row_key(enclose(docs, "doc_id", "text")).select(*_ROW, "original")
-    kept = restrict(rows, affected.select(*_ROW), "left_anti")
-    repeated = affected.where("is_first").select(*_ROW)
+    rows = with_row_key(enclose(docs, "doc_id", "text"), "text").select(*ROW_KEY, "original")
+    kept = restrict(rows, affected.select(*ROW_KEY), "left_anti")
+    repeated = affected.where("is_first").select(*ROW_KEY)
     if not repeated.isEmpty():
-        kept = kept.unionByName(restrict(rows, repeated).dropDuplicates(_ROW))
+        kept = kept.unionByName(restrict(rows, repeated).dropDuplicates(ROW_KEY))
     return restore(kept)

@@ -24,6 +24,7 @@ from stockwright.llm.tokenization import (
     read_definition,
     splits_like,
 )
+from stockwright.llm.words import binary_pieces
 from stockwright.llm.workspace import workspace
 
 CAPACITY = 4096
@@ -48,8 +49,7 @@ class _Cutter:
         piece = np.arange(len(doc)) - piece_bounds[doc]
         start = piece * self._capacity
         length = np.minimum(n_ids[doc] - start, self._capacity)
-        buffers = [None, pa.py_buffer(bounds_of(4 * length)), pa.py_buffer(ids)]
-        packed = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
+        packed = binary_pieces(ids, bounds_of(4 * length))
         pieces = records(piece=piece, start=start, length=length, ids=packed)
         return records(pieces=pa.ListArray.from_arrays(piece_bounds.astype(np.int32), pieces))
 

@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 
 from stockwright.llm.decontamination import find_contamination
 from stockwright.llm.documents import read_corpus_table
+from stockwright.llm.languages import fit_languages, identify_languages
+from stockwright.llm.main_text import extract_main_text, fit_extractor
 from stockwright.llm.near_duplicates import group_near_duplicates
+from stockwright.llm.neighbours import nearest_neighbours
 from stockwright.llm.packing import cut_into_pieces, pack_pieces
+from stockwright.llm.passages import mark_repeats
+from stockwright.llm.quality import score_quality
+from stockwright.llm.secret_scan import BASE_KINDS, find_secrets
 from stockwright.llm.token_counts import count_tokens
 from stockwright.llm.tokenization import tokenizer_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+SCANNING_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
+QUERY_EVERY = 100
+
+_SPANS_AS_TEXT = "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS spans"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +41,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(item_ids) AS BIGINT) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "array_join(transform(spans, span -> concat(span.start, ':', span.end)), ',') AS spans",
+        _SPANS_AS_TEXT,
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of each one whose id is a multiple of 100."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and how much it shares with others."""
+    return mark_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_repeated > 0 AS has_repeat", "n_repeated", "n_removed", _SPANS_AS_TEXT, "text"
     )
 
 
@@ -47,6 +70,49 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def secret_findings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those that patterns found."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    def counted(kind: str) -> str:
+        return f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS BIGINT) AS n_{kind}"
+
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_pattern = "filter(secrets, s -> s.kind != 'random')"
+    return find_secrets(docs, tokenizer_path(SCANNING_RANKS, tokenizer_dir)).selectExpr(
+        "doc_id",
+        *map(counted, BASE_KINDS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+        counted("random"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of them, by their id, is held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "text", "lang", "crc32(CAST(doc_id AS STRING)) % 3 = 1 AS held_out"
+    )
+    return identify_languages(docs, fit_languages(docs.where("NOT held_out"))).selectExpr(
+        "doc_id", "coalesce(held_out, false) AS held_out", "lang_pred", "score"
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_extractor(pages)).selectExpr(
+        "page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, and how likely toxic, and whether it is therefore kept."""
+    return score_quality(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -29,10 +29,15 @@ def flag_bytes(data: bytes, table: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(table), bool)
 
 
+def binary_pieces(data, bounds: np.ndarray) -> pa.Array:
+    """A buffer, cut at byte ``bounds``, as an Arrow array; nothing is copied."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def encode_pieces(data, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct pieces of a buffer: the number of each piece, and the piece of each number."""
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+    encoded = binary_pieces(data, bounds).dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary
 
 

@@ -58,4 +58,4 @@ def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     ``MAX_BROADCAST_KEYS`` are broadcast, which spares the texts a shuffle; more are shuffled.
     """
     is_small = keys.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, how)
+    return rows.join(F.broadcast(keys) if is_small else keys, keys.columns, how).select(rows.columns)
