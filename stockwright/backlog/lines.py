@@ -4,10 +4,11 @@ Stock is not allocated: every line is compared with the whole stock of its item
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from stockwright.backlog.supply import SUPPLY_KEY, supply_keys
+from stockwright.backlog.supply import SUPPLY_KEY, supply_keys, supply_records
 from stockwright.functions import json_values as js
 from stockwright.functions.money import prorated
 from stockwright.functions.parsing import day, flag, number
@@ -49,8 +50,15 @@ SPREADSHEET_FIELDS = (
 )
 
 
-def open_lines(pages: DataFrame) -> DataFrame:
-    """The order lines with something outstanding, valued at the share that is still to ship."""
+class PullRecords(NamedTuple):
+    """The typed records of API pages, each with its source and pull date."""
+
+    lines: DataFrame
+    headers: DataFrame
+    supply: DataFrame
+
+
+def _line_records(pages: DataFrame) -> DataFrame:
     records = endpoint_records(pages, "sales_lines").where(f"{js.code('Document_Type')} = 'Order'")
     typed = project(
         records,
@@ -63,25 +71,37 @@ def open_lines(pages: DataFrame) -> DataFrame:
         {js.number("Inventory")} AS qty_on_hand, {js.is_json("Drop_Shipment", True)} AS is_drop_ship,
         pull_date, page_id, position""",
     )
-    latest = keep_last(typed.where("outstanding_quantity > 0"), LINE, RECORD_ORDER)
-    open_share = prorated("line_amount", "outstanding_quantity", "quantity")
-    return derive(latest, outstanding_amount=open_share)
+    return typed.where("outstanding_quantity > 0")
 
 
-def order_headers(pages: DataFrame) -> DataFrame:
-    """Who entered each order and when, from its last header record."""
-    headers = project(
+def _header_records(pages: DataFrame) -> DataFrame:
+    return project(
         endpoint_records(pages, "sales_orders"),
         f"""source_system, {js.code("No")} AS document_no, Created_By AS salesperson,
-        {js.day("Order_Date")} AS order_date, page_id, position""",
+        {js.day("Order_Date")} AS order_date, pull_date, page_id, position""",
     )
-    return keep_last(headers, ORDER, RECORD_ORDER).drop(*RECORD_ORDER)
 
 
-def classified_lines(pages: DataFrame) -> DataFrame:
+def pull_records(pages: DataFrame) -> PullRecords:
+    """What the backlog needs of these pages. A repeated page repeats its records, which does no harm."""
+    return PullRecords(_line_records(pages), _header_records(pages), supply_records(pages))
+
+
+def open_lines(records: PullRecords) -> DataFrame:
+    """The order lines with something outstanding, valued at the share that is still to ship."""
+    open_share = prorated("line_amount", "outstanding_quantity", "quantity")
+    return derive(keep_last(records.lines, LINE, RECORD_ORDER), outstanding_amount=open_share)
+
+
+def order_headers(records: PullRecords) -> DataFrame:
+    """Who entered each order and when, from its last header record."""
+    return keep_last(records.headers.drop("pull_date"), ORDER, RECORD_ORDER).drop(*RECORD_ORDER)
+
+
+def classified_lines(records: PullRecords) -> DataFrame:
     """The :func:`open_lines` with a ``status`` that tells where their goods will come from."""
     return derive(
-        lookup(open_lines(pages), supply_keys(pages), SUPPLY_KEY),
+        lookup(open_lines(records), supply_keys(records.supply), SUPPLY_KEY),
         status=f"""CASE
             WHEN qty_on_hand >= outstanding_quantity THEN '{IN_STOCK}'
             WHEN on_assembly THEN '{ON_ASSEMBLY}'
@@ -92,13 +112,13 @@ def classified_lines(pages: DataFrame) -> DataFrame:
     )
 
 
-def api_lines(pages: DataFrame) -> DataFrame:
-    """The backlog in the pages of the current pulls, with order details and supply status."""
+def api_lines(records: PullRecords) -> DataFrame:
+    """The backlog in the records of the current pulls, with order details and supply status."""
     return project(
-        lookup(classified_lines(pages), order_headers(pages), ORDER),
+        lookup(classified_lines(records), order_headers(records), ORDER),
         """source_system, document_no, line_no, customer_no, customer_name, location_code,
         salesperson, item_no, description, quantity, outstanding_quantity, uom, outstanding_amount,
-        shipment_date, order_date, qty_on_hand, status, is_drop_ship, pull_date""",
+        shipment_date, order_date, qty_on_hand, status, is_drop_ship, pull_date, 'api' AS origin""",
     )
 
 
@@ -114,5 +134,5 @@ def spreadsheet_lines(landing: Landing, exports: Sequence[Export]) -> DataFrame:
             WHEN on_po > 0 THEN '{ON_PO}'
             ELSE '{NEEDS_PO}'
         END AS status,
-        is_drop_ship, stamp AS pull_date""",
+        is_drop_ship, stamp AS pull_date, 'spreadsheet' AS origin""",
     )

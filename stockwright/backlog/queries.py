@@ -1,11 +1,12 @@
 """The backlog jobs and reports, run on a folder of input tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.backlog import lines, pacing, reviews, summaries, supply, table
-from stockwright.config import DEFAULT_AS_OF
+from stockwright.backlog import board, lines, pacing, reviews, summaries, supply, table
+from stockwright.config import DEFAULT_AS_OF, SPREADSHEET_SOURCES
 from stockwright.operators.frames import derive
 from stockwright.sinks.scratch import output_store
 from stockwright.sources.api_pages import current_pages
@@ -17,12 +18,16 @@ def _current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_pages(read_table(spark, data_dir, "api_pages"))
 
 
+def _current_records(spark: SparkSession, data_dir: str) -> lines.PullRecords:
+    return lines.pull_records(_current_pages(spark, data_dir))
+
+
 def backlog_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace each source's open order lines from its current API pull, classified by supply."""
     pages = read_table(spark, data_dir, "api_pages")
     backlog, _ = table.refresh_from_api(pages, output_store(spark, output))
     return derive(backlog, outstanding_amount=table.AMOUNT_IN_CENTS).drop(
-        "branch_name", "buyer_name", "vendor_no", "vendor_name", "pull_date", "refreshed_at"
+        "branch_name", "buyer_name", "vendor_no", "vendor_name", "pull_date", "origin", "refreshed_at"
     )
 
 
@@ -30,7 +35,7 @@ def backlog_csv_import(spark: SparkSession, data_dir: str, output: str | None =
     """Replace each source's open order lines from its newest spreadsheet drop."""
     landing = LandedTable(read_table(spark, data_dir, "export_rows"))
     backlog = table.import_spreadsheets(landing, output_store(spark, output))
-    return backlog.drop("customer_name", "pull_date", "refreshed_at")
+    return backlog.drop("customer_name", "pull_date", "origin", "refreshed_at")
 
 
 def backlog_all_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -39,35 +44,51 @@ def backlog_all_sources(spark: SparkSession, data_dir: str, output: str | None =
     store = output_store(spark, output)
     _, pulled = table.refresh_from_api(pages, store)
     backlog = table.import_spreadsheets(LandedTable(export_rows), store, skip=pulled)
-    return backlog.drop("refreshed_at")
+    return backlog.drop("origin", "refreshed_at")
+
+
+def backlog_review_board(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    spreadsheet_sources: Sequence[str] = SPREADSHEET_SOURCES,
+    output: str | None = None,
+) -> DataFrame:
+    """Review all sources' open orders in one grid, with buyers, vendors and the month-end projection."""
+    pages, export_rows, edits, settings = read_tables(
+        spark, data_dir, "api_pages", "export_rows", "planner_edits", "app_settings"
+    )
+    landing, store = LandedTable(export_rows), output_store(spark, output)
+    return board.review_backlog(pages, landing, edits, settings, store, as_of, spreadsheet_sources)
 
 
 def supply_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and locations covered by an open purchase, assembly or production order."""
-    return supply.supply_keys(_current_pages(spark, data_dir))
+    return supply.supply_keys(_current_records(spark, data_dir).supply)
 
 
 def backlog_order_summary(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per open sales order: amounts by supply status, ship dates and budget group."""
-    pages, settings = _current_pages(spark, data_dir), read_table(spark, data_dir, "app_settings")
-    backlog = lines.classified_lines(pages)
-    return summaries.order_summary(backlog, lines.order_headers(pages), settings, as_of)
+    records, settings = _current_records(spark, data_dir), read_table(spark, data_dir, "app_settings")
+    backlog = lines.classified_lines(records)
+    return summaries.order_summary(backlog, lines.order_headers(records), settings, as_of)
 
 
 def backlog_by_budget_group(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The open and overdue backlog per budget group and supply status."""
-    backlog = lines.classified_lines(_current_pages(spark, data_dir))
+    backlog = lines.classified_lines(_current_records(spark, data_dir))
     return summaries.by_budget_group(backlog, read_table(spark, data_dir, "app_settings"), as_of)
 
 
 def backlog_shortage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """What still has to be bought per item and location, and the next purchase order due."""
     pages = _current_pages(spark, data_dir)
-    return summaries.shortages(lines.open_lines(pages), supply.open_purchases(pages), as_of)
+    backlog = lines.open_lines(lines.pull_records(pages))
+    return summaries.shortages(backlog, supply.open_purchases(pages), as_of)
 
 
 def backlog_purchase_due_dates(
@@ -75,12 +96,12 @@ def backlog_purchase_due_dates(
 ) -> DataFrame:
     """For each order that waits for purchases: when they are due, and whether that is too late."""
     pages = _current_pages(spark, data_dir)
-    backlog = lines.classified_lines(pages)
+    backlog = lines.classified_lines(lines.pull_records(pages))
     return summaries.purchase_due_dates(backlog, supply.open_purchases(pages), as_of)
 
 
 def _reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = reviews.order_amounts(lines.open_lines(_current_pages(spark, data_dir)))
+    orders = reviews.order_amounts(lines.open_lines(_current_records(spark, data_dir)))
     return reviews.with_review(orders, read_table(spark, data_dir, "planner_edits"))
 
 
@@ -93,7 +114,7 @@ def order_review_priority(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """All open orders, ranked by how urgently they need a review, with the reasons."""
-    orders = summaries.order_totals(lines.classified_lines(_current_pages(spark, data_dir)), as_of)
+    orders = summaries.order_totals(lines.classified_lines(_current_records(spark, data_dir)), as_of)
     return reviews.review_queue(orders, read_table(spark, data_dir, "planner_edits"), as_of)
 
 
@@ -124,4 +145,4 @@ def month_end_projection(
     """Record where each budget group's month will end; a rerun replaces only that day."""
     settings = read_table(spark, data_dir, "app_settings")
     today = pacing.month_end_projection(_reviewed_orders(spark, data_dir), settings, as_of)
-    return output_store(spark, output).write_snapshot("projection_history", today, as_of)
+    return output_store(spark, output).write_snapshot(board.PROJECTION_TABLE, today, as_of)

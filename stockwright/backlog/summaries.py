@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.backlog.lines import IN_PRODUCTION, IN_STOCK, NEEDS_PO, ON_ASSEMBLY, ON_PO, ORDER
 from stockwright.backlog.supply import SUPPLY_KEY
-from stockwright.functions.sql import as_decimal, literal, one_of, total
+from stockwright.functions.sql import decimal_net, decimal_sum, literal, one_of, total
 from stockwright.operators.frames import derive, project, summarize
 from stockwright.operators.joins import lookup
 from stockwright.sources.settings import budget_map, with_budget_group
@@ -16,7 +16,7 @@ def _amount(*statuses: str) -> str:
     return total("outstanding_amount", where=one_of("status", statuses))
 
 
-def order_totals(lines: DataFrame, as_of: date) -> DataFrame:
+def order_totals(lines: DataFrame, as_of: date, **more_measures: str) -> DataFrame:
     """One row per order. Its customer and location are its first line's."""
     orders = summarize(
         lines,
@@ -31,6 +31,7 @@ def order_totals(lines: DataFrame, as_of: date) -> DataFrame:
         earliest_ship="min(shipment_date)",
         latest_ship="max(shipment_date)",
         locations="collect_set(nullif(location_code, ''))",
+        **more_measures,
     )
     return project(
         orders,
@@ -72,40 +73,57 @@ def shortages(lines: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
     demand = summarize(
         lines.where("item_no != ''"),
         SUPPLY_KEY,
-        demand=f"try_sum({as_decimal('outstanding_quantity')})",
+        total_demand=decimal_sum("outstanding_quantity"),
         qty_on_hand="max(qty_on_hand)",
     )
     supply = summarize(
         purchases.distinct(),
         SUPPLY_KEY,
-        supply=f"try_sum({as_decimal('incoming')})",
+        total_po=decimal_sum("incoming"),
         next_due="min(struct(po_due_date IS NULL AS undated, po_due_date, po_number))",
     )
     return project(
-        derive(demand.join(supply, list(SUPPLY_KEY), "left"), supply="coalesce(supply, 0)"),
-        f"""source_system, item_no, location_code, double(demand) AS total_demand, qty_on_hand,
-        double(supply) AS total_po,
-        double(greatest(demand - {as_decimal("qty_on_hand")} - supply, 0)) AS shortage,
+        derive(demand.join(supply, list(SUPPLY_KEY), "left"), total_po="coalesce(total_po, 0)"),
+        f"""source_system, item_no, location_code, total_demand, qty_on_hand, total_po,
+        greatest({decimal_net("total_demand", "-qty_on_hand", "-total_po")}, 0) AS shortage,
         next_due.po_number, next_due.po_due_date,
         coalesce(next_due.po_due_date < {literal(as_of)}, false) AS po_late""",
     )
 
 
 def purchase_due_dates(lines: DataFrame, purchases: DataFrame, as_of: date) -> DataFrame:
-    """Per order with lines on purchase order, when the next purchase for each of them is due.
+    """Per order with lines on purchase order, when the first and the last purchase it needs is due.
 
-    A line is at risk if that purchase is undated, overdue, or due after the line should ship.
+    A line needs what its stock lacks, and waits for the purchases of its item and location, in the
+    order of their dates, until they add up to that. As with stock, nothing is set aside for other
+    lines. A line is at risk if the dated purchases never cover it, if one that it waits for is
+    overdue, or if the last is due after the line should ship.
     """
-    next_due = summarize(purchases, SUPPLY_KEY, due="min(po_due_date)")
-    is_overdue = f"due < {literal(as_of)}"
-    at_risk = f"due IS NULL OR {is_overdue} OR due > shipment_date"
+    days = summarize(
+        purchases.distinct().where("po_due_date IS NOT NULL"),
+        [*SUPPLY_KEY, "po_due_date AS due"],
+        incoming=decimal_sum("incoming"),
+    )
+    so_far = decimal_sum("incoming", f"OVER (PARTITION BY {', '.join(SUPPLY_KEY)} ORDER BY due)")
+    schedules = summarize(
+        derive(days, arrived=so_far), SUPPLY_KEY, schedule="sort_array(collect_list(struct(due, arrived)))"
+    )
+    need = decimal_net("outstanding_quantity", "-greatest(qty_on_hand, 0)")
+    waiting = project(
+        derive(lookup(lines.where(f"status = '{ON_PO}'"), schedules, SUPPLY_KEY), need=need),
+        """*, get(schedule, 0).due AS first_due,
+        get(filter(schedule, day -> day.arrived >= need), 0).due AS covered_on""",
+    )
+    is_overdue = f"first_due < {literal(as_of)}"
+    at_risk = f"covered_on IS NULL OR {is_overdue} OR covered_on > shipment_date"
     return summarize(
-        lookup(lines.where(f"status = '{ON_PO}'"), next_due, SUPPLY_KEY),
+        waiting,
         ORDER,
         lines_on_po="count(*)",
         on_po_amount=total("outstanding_amount"),
-        earliest_po_due="min(due)",
-        latest_po_due="max(due)",
+        earliest_po_due="min(first_due)",
+        latest_po_due="max(coalesce(covered_on, array_max(schedule.due)))",
         lines_po_late=f"count_if({is_overdue})",
+        lines_uncovered="count_if(covered_on IS NULL)",
         at_risk_amount=total("outstanding_amount", where=at_risk),
     )

@@ -11,6 +11,7 @@ from stockwright.operators.frames import derive, project, stack, summarize
 from stockwright.sources.api_pages import endpoint_records
 
 SUPPLY_KEY = ("source_system", "item_no", "location_code")
+SUPPLY_KINDS = ("on_po", "on_assembly", "in_production")
 
 
 def open_purchases(pages: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def open_purchases(pages: DataFrame) -> DataFrame:
         endpoint_records(pages, "purchase_lines").where(f"{js.code('Document_Type')} = 'Order'"),
         f"""source_system, {js.code("No")} AS item_no, {js.code("Location_Code")} AS location_code,
         {js.number("Outstanding_Quantity")} AS incoming, {js.code("Document_No")} AS po_number,
-        {js.day("Expected_Receipt_Date")} AS po_due_date, page_id, position""",
+        {js.day("Expected_Receipt_Date")} AS po_due_date, pull_date, page_id, position""",
     )
     return lines.where("incoming > 0")
 
@@ -30,17 +31,21 @@ def _open_work_orders(pages: DataFrame, endpoint: str, item: str, other_item: st
     return project(
         endpoint_records(pages, endpoint).where(f"{quantity} IS NULL OR {js.number(quantity)} > 0"),
         f"""source_system, coalesce(nullif({js.code(item)}, ''), {js.code(other_item)}) AS item_no,
-        {js.code("Location_Code")} AS location_code""",
+        {js.code("Location_Code")} AS location_code, pull_date""",
     )
 
 
-def supply_keys(pages: DataFrame) -> DataFrame:
-    """Each item and location with an open order, and which kinds of order it has."""
-    kinds = {
-        "on_po": open_purchases(pages),
-        "on_assembly": _open_work_orders(pages, "assembly_orders", "Item_No", "Assembly_Item_No"),
-        "in_production": _open_work_orders(pages, "production_orders", "Source_No", "Item_No"),
-    }
-    orders = stack(derive(rows, kind=f"'{kind}'") for kind, rows in kinds.items())
-    flags = {kind: f"bool_or(kind = '{kind}')" for kind in kinds}
-    return summarize(orders.where("item_no != ''"), SUPPLY_KEY, **flags)
+def supply_records(pages: DataFrame) -> DataFrame:
+    """The pull, item, location and ``kind`` of each open order."""
+    orders = (
+        open_purchases(pages),
+        _open_work_orders(pages, "assembly_orders", "Item_No", "Assembly_Item_No"),
+        _open_work_orders(pages, "production_orders", "Source_No", "Item_No"),
+    )
+    records = stack(derive(rows, kind=f"'{kind}'") for kind, rows in zip(SUPPLY_KINDS, orders))
+    return records.where("item_no != ''").select(*SUPPLY_KEY, "pull_date", "kind")
+
+
+def supply_keys(records: DataFrame) -> DataFrame:
+    """Each item and location among :func:`supply_records`, and which kinds of order it has."""
+    return summarize(records, SUPPLY_KEY, **{kind: f"bool_or(kind = '{kind}')" for kind in SUPPLY_KINDS})

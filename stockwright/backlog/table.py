@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stockwright.backlog.lines import SPREADSHEET_FEED, api_lines, spreadsheet_lines
-from stockwright.operators.frames import collect_metadata, derive, local_table
+from stockwright.backlog.lines import SPREADSHEET_FEED, api_lines, pull_records, spreadsheet_lines
+from stockwright.operators.frames import derive, in_batches, local_table
 from stockwright.operators.joins import keep_matching
 from stockwright.session import run_together
 from stockwright.sinks.store import Store
@@ -23,7 +24,7 @@ BACKLOG_SCHEMA = """
     vendor_no STRING, vendor_name STRING, item_no STRING, description STRING, quantity DOUBLE,
     outstanding_quantity DOUBLE, uom STRING, outstanding_amount DOUBLE, shipment_date DATE,
     order_date DATE, qty_on_hand DOUBLE, status STRING, is_drop_ship BOOLEAN, pull_date DATE,
-    refreshed_at TIMESTAMP"""
+    origin STRING, refreshed_at TIMESTAMP"""
 
 # Spreadsheets deliver amounts of any precision, so they are stored as doubles. Cents survive that.
 AMOUNT_IN_CENTS = "CAST(outstanding_amount AS DECIMAL(15, 2))"
@@ -36,37 +37,48 @@ def replace_sources(store: Store, lines: DataFrame, sources: Iterable[str]) -> D
     return store.replace_values(BACKLOG_TABLE, rows, "source_system", sources)
 
 
-def refresh_from_api(pages: DataFrame, store: Store) -> tuple[DataFrame, list[str]]:
-    """Replace the lines of each source that has a whole pull; return the table and those sources.
+def refresh_from_api(pages: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Replace the lines of each source that has a whole pull; return the table and those pulls.
 
     A source whose sales lines did not all arrive keeps what it had. Unreadable header pages only
     cost some lines their salesperson and order date, so they are counted and skipped.
     """
     log.info("Backlog refresh started")
-    pulls = collect_metadata(current_pulls(pages, "sales_lines"), "sources")
-    sources = sorted(pull.source_system for pull in pulls)
-    current = keep_matching(pages, local_table(store.spark, pulls, PULL_SCHEMA))
-    lost_headers = parse_pages(current.where("endpoint = 'sales_orders'")).where("records IS NULL")
-    try:
-        table, skipped = run_together(
-            store.spark,
-            [
-                lambda: replace_sources(store, api_lines(current), sources),
-                lost_headers.select("page_id").distinct().count,
-            ],
-        )
-    except Exception:
-        log.exception("Backlog refresh failed")
-        raise
-    log.info("Backlog refreshed for %s; %d unreadable header pages skipped", sources, skipped)
-    return table, sources
+    pulls = current_pulls(pages, "sales_lines")
+    for batch in in_batches(pulls):
+        sources = sorted(pull.source_system for pull in batch)
+        current = keep_matching(pages, local_table(store.spark, batch, PULL_SCHEMA))
+        lost_headers = parse_pages(current.where("endpoint = 'sales_orders'")).where("records IS NULL")
+        try:
+            table, skipped = run_together(
+                store.spark,
+                [
+                    partial(replace_sources, store, api_lines(pull_records(current)), sources),
+                    lost_headers.select("page_id").distinct().count,
+                ],
+            )
+        except Exception:
+            log.exception("Backlog refresh failed")
+            raise
+        log.info("Backlog refreshed for %s; %d unreadable header pages skipped", sources, skipped)
+    return table, pulls
 
 
-def import_spreadsheets(landing: Landing, store: Store, skip: Iterable[str] = ()) -> DataFrame:
-    """Replace the lines of each source that has a spreadsheet drop, except those in ``skip``."""
-    skipped = set(skip)
-    exports = [e for e in landing.choose([SPREADSHEET_FEED]) if e.company not in skipped]
-    sources = [export.company for export in exports]
-    table = replace_sources(store, spreadsheet_lines(landing, exports), sources)
-    log.info("Backlog imported from spreadsheets for %s", sources)
+def import_spreadsheets(
+    landing: Landing, store: Store, skip: DataFrame | None = None, in_cents: bool = False
+) -> DataFrame:
+    """Replace the lines of each source that has a spreadsheet drop, and return the table.
+
+    Sources that are a ``source_system`` in ``skip`` are left alone. Amounts are stored as they came,
+    or rounded ``in_cents``.
+    """
+    drops = landing.candidates([SPREADSHEET_FEED]).where("preference = 1")
+    if skip is not None:
+        drops = drops.join(skip.selectExpr("source_system AS company"), "company", "left_anti")
+    for exports in landing.batches(drops):
+        sources, lines = [export.company for export in exports], spreadsheet_lines(landing, exports)
+        if in_cents:
+            lines = derive(lines, outstanding_amount="round(outstanding_amount, 2)")
+        table = replace_sources(store, lines, sources)
+        log.info("Backlog imported from spreadsheets for %s", sources)
     return table

@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,13 @@ from stockwright.backlog.lines import SPREADSHEET_FEED
 from stockwright.config import COMPANIES, LEDGER_YEARS, Companies, PlanningParameters
 from stockwright.extracts.profiles import profile_tables
 from stockwright.functions.dates import PERIOD_NAMES, period
-from stockwright.plans import analysis, erp_export, land, ledger_pull, refresh, rollup, stores
+from stockwright.planning import replanning, state
+from stockwright.planning.cards import live_cards
+from stockwright.plans import analysis, erp_export, ingest, land, ledger_pull, refresh, rollup, stores
 from stockwright.session import build_session
 from stockwright.sinks.files import SharedPath
 from stockwright.sinks.store import Store
-from stockwright.sources.erp import ErpSource, JdbcErp, ParquetErp
+from stockwright.sources.erp import ERP_TABLES, CopiedErp, ErpSource, JdbcErp, ParquetErp
 from stockwright.sources.landing import ExportFolders
 from stockwright.sources.tables import read_tables
 from stockwright.streaming.queries import STREAMS
@@ -29,8 +33,11 @@ Arguments = argparse.Namespace
 
 
 def _erp(spark: SparkSession, args: Arguments) -> ErpSource:
+    layout = json.loads(args.layout.read_text("utf-8")) if args.layout else {}
     if args.erp.startswith("jdbc:"):
-        return JdbcErp(spark, {"url": args.erp}, args.table_pattern)
+        return JdbcErp(spark, {"url": args.erp}, **layout)
+    if args.layout or args.command == "ingest":
+        return CopiedErp(spark, args.erp, **layout)
     return ParquetErp(spark, args.erp)
 
 
@@ -48,6 +55,7 @@ def run_job(spark: SparkSession, args: Arguments) -> DataFrame:
         "vendors": args.vendors,
         "endpoints": args.endpoints,
         "since": args.since,
+        "spreadsheet_sources": args.spreadsheet_sources,
         "parameters": args.set and PlanningParameters.from_text(dict(args.set)),
     }
     options = {name: value for name, value in given.items() if value}
@@ -58,6 +66,12 @@ def run_job(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(spark, args.data, **options)
 
 
+def ingest_tables(spark: SparkSession, args: Arguments) -> None:
+    """Read the ERP's own tables, one set per company, into the input tables."""
+    companies = args.companies or _companies(args).all
+    ingest.ingest(_erp(spark, args), Store(spark, args.data), companies, args.tables)
+
+
 def export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Export ERP feeds as dated CSV."""
     companies = args.companies or _companies(args).all
@@ -80,7 +94,7 @@ def land_exports(spark: SparkSession, args: Arguments) -> None:
     """Add the current CSV exports in a folder to the input table export_rows."""
     landing = ExportFolders(spark, args.exports, args.fallback)
     new = land.land_exports(landing, [*erp_export.ERP_FEEDS, SPREADSHEET_FEED], Store(spark, args.data))
-    log.info("Landed %s", [export.file_name for export in new])
+    log.info("Landed %d exports", new)
 
 
 def land_pages(spark: SparkSession, args: Arguments) -> None:
@@ -123,11 +137,22 @@ def plan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add the planning tables to a built store, with the planners' edits and settings in DATA."""
     edits, settings = read_tables(spark, args.data, "planner_edits", "app_settings")
     store = Store(spark, args.store)
-    parameters = analysis.stored_parameters(store, dict(args.set))
+    parameters = state.stored_parameters(store, dict(args.set))
     analysis.log_spikes(store, args.as_of, parameters, args.live)
     return analysis.plan(store, edits, settings, args.as_of, parameters)
 
 
+def save(spark: SparkSession, args: Arguments) -> None:
+    """Save planning parameters and locations' budget groups in a store, where rebuilds keep them."""
+    state.save_settings(Store(spark, args.store), args.set, args.map)
+
+
+def replan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Plan the tables in DATA by a store's saved settings, and value the plan per budget group."""
+    ledger, items, edits = read_tables(spark, args.data, "item_ledger", "item_master", "planner_edits")
+    return replanning.replan(Store(spark, args.store), ledger, live_cards(items, args.live), edits, args.as_of)
+
+
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add the supplier scorecard to a built store."""
     return analysis.score_suppliers(Store(spark, args.store), args.live)
@@ -146,6 +171,7 @@ def profile(spark: SparkSession, args: Arguments) -> DataFrame:
     return profile_tables(store)
 
 
+_PAIRS = {"nargs": "+", "type": lambda text: text.partition("=")[::2], "default": ()}
 _ARGUMENTS = {
     "job": {"metavar": "JOB", "choices": catalog.jobs(), "help": "a name shown by 'list'"},
     "stream": {"choices": STREAMS},
@@ -157,7 +183,8 @@ _ARGUMENTS = {
     "source": {"help": "folder of the tables to read"},
     "store": {"help": "folder of one store"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
-    "--table-pattern": {"default": JdbcErp.table_pattern, "help": "the database's table names"},
+    "--layout": {"type": Path, "help": "JSON with table_pattern, table_names, captions and constants"},
+    "--tables": {"nargs": "+", "choices": ERP_TABLES, "default": tuple(ERP_TABLES)},
     "--live": {"default": COMPANIES.live, "help": "the company that still trades"},
     "--legacy": {"nargs": "*", "default": COMPANIES.legacy, "help": "frozen companies, in order"},
     "--companies": {"nargs": "+", "help": "default: all"},
@@ -170,21 +197,19 @@ _ARGUMENTS = {
     "--vendors": {"nargs": "+"},
     "--endpoints": {"nargs": "+"},
     "--since": {"type": date.fromisoformat, "help": "leave out earlier API pulls"},
-    "--set": {
-        "nargs": "+",
-        "metavar": "KEY=VALUE",
-        "type": lambda text: text.partition("=")[::2],
-        "default": (),
-        "help": "planning parameters",
-    },
+    "--spreadsheet-sources": {"nargs": "+", "help": "sources whose API pages are ignored"},
+    "--set": {**_PAIRS, "metavar": "KEY=VALUE", "help": "planning parameters"},
+    "--map": {**_PAIRS, "metavar": "LOCATION=GROUP", "help": "budget groups"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--batch-files": {"type": int, "help": "most files to take in one batch"},
     "--save": {"help": "write the whole result to this new Parquet folder"},
 }
 
-_ERP = "erp --table-pattern --as-of --live --legacy"
+_ERP = "erp --layout --as-of --live --legacy"
+_JOB_OPTIONS = "--period --vendors --endpoints --since --spreadsheet-sources --set"
 _COMMANDS = {
-    "run": (run_job, "job data --as-of --output --period --vendors --endpoints --since --set --save"),
+    "run": (run_job, f"job data --as-of --output {_JOB_OPTIONS} --save"),
+    "ingest": (ingest_tables, "erp data --layout --live --legacy --companies --tables"),
     "export": (export, f"{_ERP} exports --feeds --companies --years"),
     "land-exports": (land_exports, "exports data --fallback"),
     "land-pages": (land_pages, "pages data"),
@@ -195,6 +220,8 @@ _COMMANDS = {
     "pull-ledger": (pull_ledger, f"{_ERP} store --years"),
     "spend": (spend, "store --as-of --period --vendors --save"),
     "plan": (plan, "store data --as-of --set --live"),
+    "save": (save, "store --set --map"),
+    "replan": (replan, "store data --as-of --live --save"),
     "score": (score, "store --live"),
     "stream": (stream, "stream data store --every --batch-files"),
     "profile": (profile, "store"),

@@ -10,6 +10,9 @@ DEFAULT_AS_OF = date(2025, 6, 18)
 LEDGER_YEARS = 4
 PURCHASING_YEARS = 2
 
+# Sources whose backlog is taken from their spreadsheet drops, even if they deliver API pages.
+SPREADSHEET_SOURCES = ("DELTA",)
+
 
 @dataclass(frozen=True)
 class Companies:

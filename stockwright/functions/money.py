@@ -15,21 +15,36 @@ def money_text(value: str) -> str:
     END"""
 
 
+def _digits_and_exponent(value: str) -> tuple[str, str]:
+    """The decimal that a double was read from: its digits as text, and the power of ten of the last."""
+    # Before Java 19, some doubles are printed with more digits than it takes to read them back.
+    printed, shorter = f"string(abs({value}))", f"format_string('%.14E', abs({value}))"
+    text = f"if(length({printed}) > 17 AND double({shorter}) = abs({value}), {shorter}, {printed})"
+    digits, power = (f"split_part({text}, 'E', {part})" for part in (1, 2))
+    places = f"length(split_part({digits}, '.', 2))"
+    return f"replace({digits}, '.', '')", f"(coalesce(try_cast({power} AS INT), 0) - {places})"
+
+
 def prorated(amount: str, part: str, whole: str) -> str:
     """``amount * part / whole`` in cents, or the whole amount if ``whole`` is 0.
 
-    The operands are doubles read from decimal text. In binary, a share that falls on half a cent
-    would round either way, so it is worked out by integer division on the decimals. Operands of
-    more than six places or twelve digits do not fit that and are divided as doubles.
+    The operands are doubles read from decimal text. Dividing them finds the two cents between which
+    the share lies. Whether it reaches the half cent is then decided on whole numbers, by multiplying
+    out the operands' digits; at 17 digits each, both sides fit a decimal. A share of 1e13 or more has
+    no place in the result and is null.
     """
-    operands = (amount, part, whole)
-    a, p, w = decimals = [f"try_cast({value} AS DECIMAL(18, 6))" for value in operands]
-    fits = " AND ".join(f"double({d}) = {value}" for d, value in zip(decimals, operands))
+    (a, a_power), (p, p_power), (w, w_power) = map(_digits_and_exponent, (amount, part, whole))
     share = f"{amount} * try_divide({part}, {whole})"
-    half_cents = f"abs({a} * {p}) DIV (abs({w}) * 0.005)"
+    cents, shift = f"floor(abs({share}) * 100)", f"({a_power} + {p_power} - {w_power} + 2)"
+
+    def whole_number(digits: str, zeros: str = "0") -> str:
+        return f"CAST({digits} || repeat('0', {zeros}) AS DECIMAL(38, 0))"
+
+    reaches_half = f"""2 * {whole_number(a, shift)} * {whole_number(p)}
+        >= (2 * {cents} + 1) * {whole_number(w, f"-{shift}")}"""
+    rounded = f"int(sign({share})) * ({cents} + int({reaches_half})) * 0.01"
     return f"""CASE
         WHEN {whole} IN (0, {part}) THEN try_cast({amount} AS DECIMAL(15, 2))
-        WHEN abs({share}) < 1e13 AND {fits}
-            THEN try_cast(int(sign({share})) * (({half_cents} + 1) DIV 2) * 0.01 AS DECIMAL(15, 2))
-        ELSE try_cast({share} AS DECIMAL(15, 2))
+        WHEN abs({share}) < 0.004 THEN CAST(0 AS DECIMAL(15, 2))
+        WHEN abs({share}) < 1e13 THEN try_cast({rounded} AS DECIMAL(15, 2))
     END"""

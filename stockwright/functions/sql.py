@@ -74,8 +74,27 @@ def amount(value: str) -> str:
 
 
 def as_decimal(value: str) -> str:
-    """A double that was read from text as that decimal again, so that sums of it are exact."""
-    return f"try_cast({value} AS DECIMAL(38, 14))"
+    """A double that was read from text as that decimal again, to 14 places. From 1e24 it is an error."""
+    too_large = f"raise_error({value} || ' is too large to be summed exactly')"
+    return f"if(abs({value}) >= 1e24, {too_large}, CAST({value} AS DECIMAL(38, 14)))"
+
+
+def decimal_sum(value: str, window: str = "") -> str:
+    """The sum, as a double, of doubles that were read from text; of a group or over a ``window``.
+
+    They are added as the decimals they were, so 0.1 + 0.2 - 0.3 is 0. What a decimal cannot hold of a
+    value, whether too large or too fine, is added as a double and not lost.
+    """
+    held = f"try_cast({value} AS DECIMAL(28, 14))"
+    rest = f"{value} - coalesce(double({held}), 0)"
+    return f"(coalesce(double(sum({held}) {window}), 0) + sum({rest}) {window})"
+
+
+def decimal_net(*terms: str) -> str:
+    """The sum of a few doubles in one row, added like :func:`decimal_sum` adds those of many."""
+    held = [f"coalesce(try_cast({term} AS DECIMAL(28, 14)), 0)" for term in terms]
+    rests = (f"({term} - double({part}))" for term, part in zip(terms, held))
+    return f"(double({' + '.join(held)}) + {' + '.join(rests)})"
 
 
 def ratio(numerator: str, denominator: str) -> str:

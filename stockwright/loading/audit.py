@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, Observation
+
 from stockwright.functions.sql import literal
 from stockwright.loading.feeds import LIVE_FEEDS, NOT_PURCHASE
 from stockwright.loading.records import screen
 from stockwright.operators.frames import local_table, project
 from stockwright.sinks.store import Store, measured
-from stockwright.sources.csv_records import Layouts, record_text
-from stockwright.sources.landing import Export, Landing
+from stockwright.sources.csv_records import Layouts
+from stockwright.sources.landing import Export, LandedTable, Landing
 
 log = logging.getLogger(__name__)
 
@@ -41,27 +43,56 @@ def quarantine_rejects(
 
     Three in four value entries are rejected only for not being purchases. There is nothing to
     repair in them, so they are always counted but copied only on request.
+    """
+    records, observation = _screened(landing, exports, keep_non_purchases)
+    _write_quarantine(store, records)
+    return _write_audit(store, exports, observation.get)
+
+
+class ScreenedExports:
+    """Exports that were read, split and screened in one pass, into a table in ``staging``."""
+
+    def __init__(self, landing: Landing, exports: Sequence[Export], staging: Store):
+        records, observation = _screened(landing, exports, keep_non_purchases=False)
+        self._records = staging.write("records", records.where("reason IS NULL OR record IS NOT NULL"))
+        self._exports, self._counts = exports, observation.get
+        accepted = self._records.where("reason IS NULL")
+        self.accepted = LandedTable(project(accepted, "folder, file_name, row_no, header, cells"))
+
+    def quarantine_rejects(self, store: Store) -> list[FileAudit]:
+        """Like :func:`quarantine_rejects`, without reading the exports again."""
+        _write_quarantine(store, self._records)
+        return _write_audit(store, self._exports, self._counts)
 
-    The counts are taken while the rejects are written. That pass ends without a shuffle, so Spark
-    counts each of its tasks once however often it is retried.
+
+def _screened(
+    landing: Landing, exports: Sequence[Export], keep_non_purchases: bool
+) -> tuple[DataFrame, Observation]:
+    """Every record with its ``reason``, its ``cells`` if accepted and its text if it is to be kept.
+
+    The counts are taken while these rows are written. Spark counts each task once, however often it
+    is retried.
     """
     present = [feed for feed in LIVE_FEEDS if any(e.feed == feed.name for e in exports)]
     layouts = Layouts(export.header for export in exports)
-    records = screen(landing.records(exports), layouts, present or LIVE_FEEDS)
     is_kept = "reason IS NOT NULL" if keep_non_purchases else f"reason != '{NOT_PURCHASE}'"
-    described = project(
-        records,
-        f"""folder, file_name, row_no, company, feed, reason,
-        if({is_kept}, {record_text(records)}, NULL) AS record""",
+    records = project(
+        screen(landing.records(exports), layouts, present or LIVE_FEEDS),
+        f"""folder, file_name, row_no, company, feed, reason, if({is_kept}, record, NULL) AS record,
+        header, if(reason IS NULL, cells, NULL) AS cells""",
     )
     counters = {
         name: f"array({', '.join(_count_in(export, counted) for export in exports)})"
         for name, counted in (("read", "1"), ("rejected", "reason"))
     }
-    observed, observation = measured(described, **counters)
-    store.write(QUARANTINE_TABLE, observed.where(is_kept))
+    return measured(records, **counters)
+
+
+def _write_quarantine(store: Store, records: DataFrame) -> None:
+    store.write(QUARANTINE_TABLE, records.where("record IS NOT NULL").drop("header", "cells"))
+
 
-    counts = observation.get
+def _write_audit(store: Store, exports: Sequence[Export], counts: dict) -> list[FileAudit]:
     audits = [
         FileAudit(e.folder, e.file_name, e.feed, e.company, e.stamp, read, read - bad, bad)
         for e, read, bad in zip(exports, counts["read"], counts["rejected"], strict=True)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from stockwright.functions.sql import as_decimal
+from stockwright.functions.sql import decimal_sum
 from stockwright.operators.frames import derive, project, stack, summarize
 from stockwright.operators.joins import lookup
 from stockwright.sinks.store import Store
@@ -18,7 +18,7 @@ def item_balances(stock: DataFrame) -> DataFrame:
         stock,
         ["item_no"],
         last_balance="max_by(qty_on_hand, row_no)",
-        total_qty_on_hand=f"double(try_sum({as_decimal('qty_on_hand')}))",
+        total_qty_on_hand=decimal_sum("qty_on_hand"),
     )
 
 

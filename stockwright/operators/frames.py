@@ -1,7 +1,8 @@
 """Small conveniences for composing DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from stockwright.functions.sql import columns, split_list
 
+BATCH_ROWS = 1000
+
 
 def project(rows: DataFrame, select_list: str) -> DataFrame:
     """Select a comma-separated list of columns and named expressions, as in SQL."""
@@ -55,9 +58,15 @@ def collect_up_to(rows: DataFrame, limit: int) -> list[Row] | None:
     return found if len(found) <= limit else None
 
 
-def collect_metadata(rows: DataFrame, what: str, limit: int = 10_000) -> list[Row]:
-    """Rows that describe the work, such as file names; more than ``limit`` is an error."""
-    found = collect_up_to(rows, limit)
-    if found is None:
-        raise ValueError(f"Found more than {limit:,} {what}; the input is not what this job expects")
-    return found
+def in_batches(rows: DataFrame, size: int | None = None) -> Iterator[list[Row]]:
+    """Rows that describe the work, such as file names, in lists of at most ``size``.
+
+    Any number of them can be worked through, since only one partition is fetched at a time. Without
+    rows there is one empty list.
+    """
+    size = size or BATCH_ROWS
+    found = collect_up_to(rows, size)
+    if found is not None:
+        return iter([found])
+    remaining = rows.toLocalIterator()
+    return iter(lambda: list(islice(remaining, size)), [])

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Row
 
 from stockwright.functions import erp
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, derive, derive_once, project
+from stockwright.operators.frames import derive, derive_once, in_batches, project
 from stockwright.planning.cards import with_card
 from stockwright.planning.usage import STOCK_KEY
+from stockwright.sinks.scratch import checkpoint
 from stockwright.sources.settings import latest_saves, settings_of
 
 TEXT_FIELDS = (
@@ -67,25 +68,29 @@ def _rule_test(rule: Row) -> str:
     return "false"
 
 
+def _match(rule: Row) -> str:
+    named = f"struct({literal(rule.code)} AS rule_code, string({literal(rule.label)}) AS rule_label)"
+    return f"if({_rule_test(rule)}, {named}, NULL)"
+
+
 def ruled_out(cards: DataFrame, settings: DataFrame) -> DataFrame:
     """The items that an active rule matches, with the first such rule's code and label.
 
-    The rules are compiled into the plan, so each card is read once and joined with nothing.
+    The rules are compiled into the plan, so each card is read once per batch of rules and joined with
+    nothing.
     """
     active = settings_of(settings, "exclusion_rule", "code", "label", "rule.*").where("is_active")
-    rules = sorted(collect_metadata(active, "exclusion rules"), key=lambda rule: rule.code)
-    tested = derive(cards, matched_item="item_no", rule_code="string(NULL)")
+    no_match = "CAST(NULL AS STRUCT<rule_code: STRING, rule_label: STRING>)"
+    tested = derive(cards, matched_item="item_no", match=no_match)
     tested = derive(tested, **{field: _folded(field) for field in TEXT_FIELDS})
-    for start in range(0, len(rules), RULES_PER_STEP):
-        step = rules[start : start + RULES_PER_STEP]
-        matches = ", ".join(f"if({_rule_test(rule)}, {literal(rule.code)}, NULL)" for rule in step)
-        tested = derive_once(tested, first_match=f"coalesce(rule_code, {matches})")
-        tested = tested.drop("rule_code").withColumnRenamed("first_match", "rule_code")
-    label = choose("rule_code", {rule.code: rule.label for rule in rules})
-    return project(
-        tested.where("rule_code IS NOT NULL"),
-        f"matched_item AS item_no, rule_code, string({label}) AS rule_label",
-    )
+    for number, rules in enumerate(in_batches(active.orderBy("code"))):
+        if number:
+            tested = checkpoint(tested.select("matched_item", "match", "unit_cost", *TEXT_FIELDS))
+        for start in range(0, len(rules), RULES_PER_STEP):
+            matches = ", ".join(map(_match, rules[start : start + RULES_PER_STEP]))
+            tested = derive_once(tested, first_match=f"coalesce(match, {matches})")
+            tested = tested.drop("match").withColumnRenamed("first_match", "match")
+    return project(tested.where("match IS NOT NULL"), "matched_item AS item_no, match.*")
 
 
 def stock_keys(item_ledger: DataFrame) -> DataFrame:

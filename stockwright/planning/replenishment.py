@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stockwright.config import PLANNING_DEFAULTS, PlanningParameters
 from stockwright.functions import erp
 from stockwright.functions.sql import choose, compare, exact, literal, one_of, ratio, total
-from stockwright.operators.frames import collect_metadata, derive, project, summarize
+from stockwright.operators.frames import derive, project, summarize
 from stockwright.operators.joins import lookup
 from stockwright.planning.cards import with_card
 from stockwright.planning.usage import STOCK_KEY, daily_rate
@@ -34,10 +34,10 @@ def cover_by_class(
     )
 
 
-def replenishment_plan(
+def with_order_quantity(
     cover: DataFrame, packs: DataFrame, parameters: PlanningParameters = PLANNING_DEFAULTS
 ) -> DataFrame:
-    """Reorder point, order quantities and bin system.
+    """Add ``pack_size`` and the exact ``order_quantity``.
 
     An order covers one cycle in whole packs. The packs are counted on decimals, because a need of
     exactly three packs that comes out as 3.0000000001 would buy a fourth.
@@ -46,14 +46,21 @@ def replenishment_plan(
     smallest = f"{literal(parameters.min_order_qty_floor)} * {days.numerator}L"
     need = f"greatest(used * order_freq_days * {days.denominator}, {smallest})"
     pack = f"(pack_size * {days.numerator})"
-    one_bin = compare("used", "<=", exact(parameters.one_bin_adu_threshold) * days)
     packed = derive(with_card(cover, packs, "pack_size"), pack_size="coalesce(pack_size, 1)")
+    return derive(packed, order_quantity=f"pack_size * (({need} + {pack} - 0.01) DIV {pack})")
+
+
+def replenishment_plan(
+    cover: DataFrame, packs: DataFrame, parameters: PlanningParameters = PLANNING_DEFAULTS
+) -> DataFrame:
+    """Reorder point, order quantities and bin system."""
+    days = parameters.lookback_working_days
+    one_bin = compare("used", "<=", exact(parameters.one_bin_adu_threshold) * days)
     return project(
-        packed,
+        with_order_quantity(cover, packs, parameters),
         f"""item_no, location_code, abc_class, adu, vendor_no, lead_time_days, order_freq_days,
         ss_days, pack_size, safety_stock, adu * lead_time_days + safety_stock AS reorder_point,
-        double(pack_size * (({need} + {pack} - 0.01) DIV {pack})) AS min_order_qty,
-        reorder_point + min_order_qty AS max_order_qty,
+        double(order_quantity) AS min_order_qty, reorder_point + min_order_qty AS max_order_qty,
         if({one_bin}, '1-bin', '2-bin') AS system_type""",
     )
 
@@ -69,7 +76,7 @@ def service_level_stock(
     There are nine pairs, so their settings and normal quantiles become constants of the plan.
     """
     found = settings_of(settings, "service_level", "code", "amount", "label")
-    levels = collect_metadata(found.where(one_of("code", CLASS_PAIRS)), "service levels")
+    levels = found.where(one_of("code", CLASS_PAIRS)).collect()
     default = parameters.default_service_level
     targets = {row.code: float(row.amount) for row in levels if 0 < (row.amount or 0) < 1}
     quantiles = {

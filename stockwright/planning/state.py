@@ -1,12 +1,21 @@
 """Reviews, exclusions, box sizes, item supplements and settings, kept up from users' saves."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from stockwright.operators.frames import derive
+from stockwright.config import PLANNING_DEFAULTS, PlanningParameters
+from stockwright.functions.sql import one_of
+from stockwright.operators.frames import local_table
 from stockwright.sinks.store import Store
-from stockwright.sources.settings import SAVE_ORDER, SUBJECT, flatten_saves
+from stockwright.sources.settings import SAVE_ORDER, SUBJECT, flatten_saves, settings_of
+from stockwright.sources.tables import SCHEMAS
 
 STATE_TABLE = "planner_state"
+SETTINGS_TABLE = "app_settings"
+PARAMETERS_TABLE = "parameters"
+PARAMETERS_SCHEMA = "key STRING, value STRING, units STRING, notes STRING"
 
 
 def apply_saves(store: Store, edits: DataFrame) -> DataFrame:
@@ -19,5 +28,42 @@ def apply_saves(store: Store, edits: DataFrame) -> DataFrame:
 
 def apply_settings(store: Store, settings: DataFrame) -> DataFrame:
     """Insert settings, such as the map of budget groups, replacing those of the same kind and code."""
-    stamped = derive(settings, saved_at="current_timestamp()")
-    return store.upsert("app_settings", stamped, ["kind", "code"], ["saved_at"], partition="kind")
+    rows = settings.to(StructType.fromDDL(SCHEMAS[SETTINGS_TABLE]))
+    return store.upsert(SETTINGS_TABLE, rows, ["kind", "code"], [], partition="kind")
+
+
+def stored_settings(store: Store) -> DataFrame:
+    """The settings that were saved in the store, in the shape of the input table."""
+    schema = SCHEMAS[SETTINGS_TABLE]
+    return store.read(SETTINGS_TABLE, schema) if store.has(SETTINGS_TABLE) else local_table(store.spark, [], schema)
+
+
+def save_settings(
+    store: Store, parameters: Iterable[tuple[str, str]] = (), budget_groups: Iterable[tuple[str, str]] = ()
+) -> None:
+    """Save (parameter, value) and (location, budget group) pairs; the last one of a key wins.
+
+    An unknown parameter, or a value of the wrong type, is refused before anything is stored.
+    """
+    parameters = {key: str(value) for key, value in parameters}
+    PlanningParameters.from_text(parameters)
+    rows = [("parameter", key, None, value) for key, value in parameters.items()]
+    rows += [("budget_map", location, group, None) for location, group in dict(budget_groups).items()]
+    schema = "kind STRING, code STRING, budget_group STRING, label STRING"
+    apply_settings(store, local_table(store.spark, rows, schema))
+    seed_parameters(store, stored_parameters(store) if store.has(PARAMETERS_TABLE) else PLANNING_DEFAULTS)
+
+
+def seed_parameters(store: Store, defaults: PlanningParameters = PLANNING_DEFAULTS) -> None:
+    """Write the store's table of all parameters: the saved ones, and ``defaults`` for the rest."""
+    rows = defaults.as_rows()
+    saves = settings_of(stored_settings(store), "parameter", "code", "label")
+    saved = dict(saves.where(one_of("code", (key for key, *_ in rows))).collect())
+    rows = [(key, saved.get(key, value), *meaning) for key, value, *meaning in rows]
+    store.write(PARAMETERS_TABLE, local_table(store.spark, rows, PARAMETERS_SCHEMA).coalesce(1))
+
+
+def stored_parameters(store: Store, overrides: Mapping[str, str] | None = None) -> PlanningParameters:
+    """The store's planning parameters, with any ``overrides`` on top."""
+    stored = store.read(PARAMETERS_TABLE, "key STRING, value STRING").collect()
+    return PlanningParameters.from_text({**dict(stored), **(overrides or {})})

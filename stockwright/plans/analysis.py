@@ -1,10 +1,11 @@
 """Spend and planning on a store that was built from CSV exports, where there is no ERP replica.
 
-Loaded tables hold labels and doubles. They are given the ERP's codes and decimals here, and the
-same transformations then run on them. A number too large for the ERP's types counts as missing.
+Loaded tables hold labels and doubles. They are given the ERP's codes here, and the same
+transformations then run on them. Spend uses the loaded numbers as they are. Planning counts in the
+ERP's hundredths, and stops at a number that the ERP could not hold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,11 @@ from pyspark.sql import DataFrame
 from stockwright.config import COMPANIES, PlanningParameters
 from stockwright.functions.dates import Period
 from stockwright.functions.erp import ENTRY_TYPE_LABELS
-from stockwright.functions.sql import choose, literal, ratio
+from stockwright.functions.sql import as_decimal, choose, literal, ratio
 from stockwright.loading import feeds
-from stockwright.operators.frames import collect_metadata, derive, summarize
+from stockwright.operators.frames import derive, summarize
 from stockwright.planning.usage import spike_log
 from stockwright.planning.worksheet import PlanningInputs, write_worksheet
-from stockwright.plans.stores import PARAMETERS_TABLE
 from stockwright.purchasing import delivery, spend
 from stockwright.sinks.store import Store
 
@@ -27,17 +27,16 @@ _ENTRY_TYPE = choose(
 
 
 def _decimals(scale: int, *names: str) -> dict[str, str]:
-    return {name: f"try_cast({name} AS DECIMAL(15, {scale}))" for name in names}
+    def converted(name: str) -> str:
+        error = f"raise_error('{name} ' || {name} || ' has more than {15 - scale} digits')"
+        return f"if({name} IS NULL, NULL, coalesce(try_cast({name} AS DECIMAL(15, {scale})), {error}))"
+
+    return {name: converted(name) for name in names}
 
 
 def _lead_times(store: Store, live: str = COMPANIES.live) -> DataFrame:
-    return derive(
-        store.read(feeds.LEAD_TIMES.table),
-        company=literal(live),
-        receipt_date="actual_receipt_date",
-        **_decimals(2, "qty_received"),
-        **_decimals(4, "unit_cost"),
-    )
+    receipts = store.read(feeds.LEAD_TIMES.table)
+    return derive(receipts, company=literal(live), receipt_date="actual_receipt_date")
 
 
 def _item_ledger(store: Store) -> DataFrame:
@@ -46,25 +45,27 @@ def _item_ledger(store: Store) -> DataFrame:
 
 
 def _order_lines(store: Store) -> DataFrame:
-    lines = store.read(feeds.PURCHASE_ORDERS.table)
-    return derive(lines, **_decimals(2, "quantity", "quantity_received"), **_decimals(4, "unit_cost"))
+    return store.read(feeds.PURCHASE_ORDERS.table)
 
 
-def _value_entries(store: Store) -> DataFrame:
+def _value_entries(store: Store, period: Period) -> DataFrame:
     entries = store.read(feeds.VALUE_ENTRIES.table)
-    return derive(entries, entry_type=_ENTRY_TYPE, **_decimals(2, "cost_amount_actual"))
+    if "posting_month" in entries.columns:
+        entries = entries.where(period._replace(first=period.first.replace(day=1)).contains("posting_month"))
+    return derive(entries, entry_type=_ENTRY_TYPE, cost_amount_actual=as_decimal("cost_amount_actual"))
 
 
 def diagnose_spend(store: Store, period: Period, vendors: Sequence[str] = ()) -> DataFrame:
     """The spend diagnosis of the named vendors, or of the top twenty."""
     if vendors:
-        return spend.diagnose_vendors(_lead_times(store), _value_entries(store), [period], vendors)
-    return spend.diagnose_top_vendors(_lead_times(store), _value_entries(store), period)
+        return spend.diagnose_vendors(_lead_times(store), _value_entries(store, period), [period], vendors)
+    return spend.diagnose_top_vendors(_lead_times(store), _value_entries(store, period), period)
 
 
 def reconcile_spend(store: Store, period: Period) -> DataFrame:
     """Every vendor's spend in four ways."""
-    return spend.reconcile_spend(_lead_times(store), _value_entries(store), _order_lines(store), period)
+    values = _value_entries(store, period)
+    return spend.reconcile_spend(_lead_times(store), values, _order_lines(store), period)
 
 
 def score_suppliers(store: Store, live: str = COMPANIES.live) -> DataFrame:
@@ -75,18 +76,12 @@ def score_suppliers(store: Store, live: str = COMPANIES.live) -> DataFrame:
         [f"{literal(live)} AS company", "po_no"],
         fill_pct=ratio(filled, "sum(quantity)"),
     )
-    returns = derive(store.read(feeds.RETURNS.table), company=literal(live), **_decimals(2, "quantity"))
+    returns = derive(store.read(feeds.RETURNS.table), company=literal(live))
     receipts = _lead_times(store, live).where("receipt_date IS NOT NULL")
     scores = delivery.scorecard(receipts, fills, returns, _item_ledger(store))
     return store.write("supplier_scorecard", scores)
 
 
-def stored_parameters(store: Store, overrides: Mapping[str, str] | None = None) -> PlanningParameters:
-    """The store's planning parameters, with any ``overrides`` on top."""
-    stored = collect_metadata(store.read(PARAMETERS_TABLE, "key STRING, value STRING"), "parameters")
-    return PlanningParameters.from_text({**dict(stored), **(overrides or {})})
-
-
 def log_spikes(
     store: Store, as_of: date, parameters: PlanningParameters, live: str = COMPANIES.live
 ) -> DataFrame:

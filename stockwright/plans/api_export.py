@@ -10,10 +10,20 @@ from stockwright.config import LEDGER_YEARS
 from stockwright.extracts.csv_layouts import layout
 from stockwright.functions import json_values as js
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, local_table, project, summarize
+from stockwright.operators.frames import derive, in_batches, local_table, project, summarize
+from stockwright.operators.joins import keep_matching
+from stockwright.operators.upserts import keep_last
 from stockwright.session import run_together
-from stockwright.sinks.csv_exports import as_csv_columns, count_records, write_exports
+from stockwright.sinks.csv_exports import (
+    as_csv_columns,
+    count_records,
+    is_plain_name,
+    withdraw,
+    write_exports,
+)
 from stockwright.sinks.files import SharedPath
+from stockwright.sinks.scratch import computed
+from stockwright.sinks.store import Store
 from stockwright.sources.api_pages import (
     PULL,
     PULL_SCHEMA,
@@ -23,6 +33,13 @@ from stockwright.sources.api_pages import (
     record_type,
 )
 
+_EXPORTED_PULL = [*PULL, "endpoint"]
+_OUTCOME = f"""{PULL_SCHEMA}, endpoint STRING, fingerprint BIGINT, feed STRING, file_name STRING,
+    complete BOOLEAN"""
+_PARTIAL = ".partial"
+# Marks the exports written here. A finished file from anywhere else is never withdrawn.
+_PULLED = "_PULLED"
+
 
 @dataclass(frozen=True)
 class ApiFeed:
@@ -56,18 +73,24 @@ API_FEEDS = {
 }
 
 
-def _pulls(pages: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """Each pull of these endpoints, the page at which it broke off, and the name of its export."""
-    pulls = summarize(
-        parse_pages(pages.where(one_of("endpoint", endpoints))),
-        [*PULL, "endpoint"],
+def _landed_pulls(pages: DataFrame) -> DataFrame:
+    """Each pull with a fingerprint of its page numbers. No page's body is read for this."""
+    numbers = pages.select(*_EXPORTED_PULL, "page_id").distinct()
+    return summarize(numbers, _EXPORTED_PULL, fingerprint="bit_xor(xxhash64(page_id))")
+
+
+def _checked_pulls(pages: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The pulls with the page at which each broke off, and the name of its export."""
+    breaks = summarize(
+        parse_pages(keep_matching(pages, pulls.select(*_EXPORTED_PULL))),
+        _EXPORTED_PULL,
         broke_at="min(if(records IS NULL, page_id, NULL))",
     )
     return project(
-        pulls,
+        pulls.join(breaks, _EXPORTED_PULL),
         f"""*, {choose("endpoint", {name: api.feed for name, api in API_FEEDS.items()})} AS feed,
         concat_ws('_', feed, source_system, date_format(pull_date, 'yyyy_MM_dd'))
-            || if(broke_at IS NULL, '.csv', '.csv.partial') AS file_name""",
+            || if(broke_at IS NULL, '.csv', '.csv{_PARTIAL}') AS file_name""",
     )
 
 
@@ -93,40 +116,66 @@ def _export_rows(pages: DataFrame, endpoint: str, pulls: Sequence[Row]) -> DataF
     return records.selectExpr(*as_csv_columns(fields), "file_name", *RECORD_ORDER)
 
 
-def export_pages(
-    pages: DataFrame, folder: str, endpoints: Sequence[str] = tuple(API_FEEDS)
-) -> DataFrame:
-    """Export every pull of these endpoints, and report the records read back from each export.
-
-    A pull that broke off is kept as far as it got under a ``.partial`` name, which no loader picks
-    up. An export that fails is logged and has a null ``row_count``; all others are still written.
-    """
-    if unknown := [endpoint for endpoint in endpoints if endpoint not in API_FEEDS]:
-        raise ValueError(f"Unknown endpoints {unknown}; known: {', '.join(API_FEEDS)}")
-    spark = pages.sparkSession
-    target = SharedPath(spark, str(folder))
-    pulls = {pull.file_name: pull for pull in collect_metadata(_pulls(pages, endpoints), "exports")}
+def _export_batch(pages: DataFrame, target: SharedPath, batch: Sequence[Row]) -> DataFrame:
+    """Write these pulls, in one pass per endpoint, and return their entries for the journal."""
+    spark, pulls = pages.sparkSession, {pull.file_name: pull for pull in batch}
 
     def export(endpoint: str) -> dict[str, str]:
         def rows_for(names: Sequence[str]) -> DataFrame:
             return _export_rows(pages, endpoint, [pulls[name] for name in names])
 
         own = [name for name, pull in pulls.items() if pull.endpoint == endpoint]
-        return write_exports(target, own, rows_for, RECORD_ORDER)
+        for finished in (name.removesuffix(_PARTIAL) for name in own if name.endswith(_PARTIAL)):
+            if is_plain_name(finished) and (target / finished / _PULLED).exists():
+                withdraw(target, finished)
+        return write_exports(target, own, rows_for, RECORD_ORDER, _PULLED)
 
-    errors = run_together(spark, [partial(export, name) for name in dict.fromkeys(endpoints)])
+    errors = run_together(spark, [partial(export, name) for name in {pull.endpoint for pull in batch}])
     failed = set().union(*errors)
     outcomes = local_table(
         spark,
-        [
-            (p.source_system, p.pull_date, p.feed, name, p.broke_at is None, name in failed)
-            for name, p in pulls.items()
-        ],
-        f"{PULL_SCHEMA}, feed STRING, file_name STRING, complete BOOLEAN, failed BOOLEAN",
+        [(*pull[:4], pull.feed, name, pull.broke_at is None, name in failed) for name, pull in pulls.items()],
+        f"{_OUTCOME}, failed BOOLEAN",
     )
     counts = count_records(target, [name for name in pulls if name not in failed])
-    return project(
+    return derive(
         outcomes.join(counts, "file_name", "left"),
-        """source_system, pull_date, feed, file_name, complete,
-        if(failed, NULL, coalesce(row_count, 0)) AS row_count""",
+        row_count="if(failed, NULL, coalesce(row_count, 0))",
+        written_at="current_timestamp()",
+    ).drop("failed")
+
+
+def export_pages(
+    pages: DataFrame, folder: str, endpoints: Sequence[str] = tuple(API_FEEDS)
+) -> DataFrame:
+    """Export the pulls of these endpoints, and report the records read back from each one's export.
+
+    A journal in the folder tells which pulls are out already. Only the others are written, in batches:
+    new ones, those that gained a page, and those whose export failed or has gone.
+
+    A pull that broke off is kept as far as it got under a ``.partial`` name, which no loader picks
+    up, and withdrawn if it was published while it seemed whole. An export that fails is logged and
+    has a null ``row_count``; all others are still written.
+    """
+    if unknown := [endpoint for endpoint in endpoints if endpoint not in API_FEEDS]:
+        raise ValueError(f"Unknown endpoints {unknown}; known: {', '.join(API_FEEDS)}")
+    spark = pages.sparkSession
+    target = SharedPath(spark, str(folder))
+    journal = Store(spark, str(target / "_journal"))
+    pages = pages.where(one_of("endpoint", endpoints))
+    pending = landed = computed(_landed_pulls(pages))
+
+    def last_outcomes() -> DataFrame:
+        entries = journal.read("exports", f"{_OUTCOME}, row_count BIGINT, written_at TIMESTAMP")
+        return keep_last(entries, _EXPORTED_PULL, ["written_at"])
+
+    if journal.has("exports"):
+        present = local_table(spark, zip(target.finished()), "file_name STRING")
+        done = last_outcomes().where("row_count IS NOT NULL").join(present, "file_name")
+        pending = computed(landed.join(done, landed.columns, "left_anti"))
+    for batch in in_batches(_checked_pulls(pages, pending)):
+        journal.append("exports", _export_batch(pages, target, batch).repartition(1))
+    return project(
+        last_outcomes().join(landed, landed.columns),
+        "source_system, pull_date, feed, file_name, complete, row_count",
     )

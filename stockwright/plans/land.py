@@ -8,25 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.operators.frames import collect_metadata, project
+from stockwright.operators.frames import project
 from stockwright.sinks.store import Store
-from stockwright.sources.csv_records import record_text
-from stockwright.sources.landing import Export, Landing
+from stockwright.sources.landing import Landing
 from stockwright.sources.tables import SCHEMAS
 
 
-def land_exports(landing: Landing, feeds: Sequence[str], tables: Store) -> list[Export]:
-    """Add each company's current export of these feeds to ``export_rows``; return the new ones."""
-    known = set()
+def land_exports(landing: Landing, feeds: Sequence[str], tables: Store) -> int:
+    """Add each company's current export of these feeds to ``export_rows``; count the new ones."""
+    new, n_landed = landing.candidates(feeds).where("preference = 1"), 0
     if tables.has("export_rows"):
-        files = tables.read("export_rows", "folder STRING, file_name STRING").distinct()
-        known = set(map(tuple, collect_metadata(files, "landed exports", limit=1_000_000)))
-    new = [e for e in landing.choose(feeds) if (e.folder, e.file_name) not in known]
-    if new:
-        records = landing.records(new)
-        rows = project(records, f"file_name, folder, row_no, header, {record_text(records)} AS record")
+        known = tables.read("export_rows", "folder STRING, file_name STRING").distinct()
+        new = new.join(known, known.columns, "left_anti")
+    for exports in filter(None, landing.batches(new)):
+        rows = project(landing.records(exports), "file_name, folder, row_no, header, record")
         tables.append("export_rows", rows)
-    return new
+        n_landed += len(exports)
+    return n_landed
 
 
 def land_pages(folder: str, tables: Store) -> None:

@@ -6,14 +6,15 @@ stopped in between starts from the same cursor again and replaces its own partit
 """
 
 import logging
-from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from stockwright.config import LEDGER_YEARS
-from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, derive, local_table, summarize
+from stockwright.functions.sql import literal, one_of
+from stockwright.operators.frames import local_table, summarize
+from stockwright.operators.joins import MAX_PUSHED_KEYS, lookup
+from stockwright.sinks.scratch import computed
 from stockwright.sinks.store import Store
 from stockwright.sources.column_names import require_columns
 
@@ -24,21 +25,25 @@ CURSOR_TABLE = "ledger_cursors"
 _CURSOR_SCHEMA = "company STRING, entry_no BIGINT"
 
 
-def last_entries(entries: DataFrame) -> dict[str, int]:
+def last_entries(entries: DataFrame) -> DataFrame:
     """Each company's greatest entry number."""
-    greatest = summarize(entries, ["company"], entry_no="max(entry_no)")
-    return dict(collect_metadata(greatest, "companies"))
+    return summarize(entries, ["company"], entry_no="max(entry_no)")
 
 
-def saved_cursors(store: Store) -> dict[str, int]:
+def saved_cursors(store: Store) -> DataFrame:
     """How far each company has been pulled."""
-    return last_entries(store.read(CURSOR_TABLE, _CURSOR_SCHEMA)) if store.has(CURSOR_TABLE) else {}
+    if not store.has(CURSOR_TABLE):
+        return local_table(store.spark, [], _CURSOR_SCHEMA)
+    return computed(last_entries(store.read(CURSOR_TABLE, _CURSOR_SCHEMA)))
 
 
-def save_cursors(store: Store, cursors: Mapping[str, int]) -> None:
+def save_cursors(store: Store, cursors: DataFrame) -> None:
     """Move cursors forward. They are appended, so a failed write cannot lose the earlier ones."""
-    rows = local_table(store.spark, cursors.items(), _CURSOR_SCHEMA)
-    store.append(CURSOR_TABLE, rows.coalesce(1))
+    store.append(CURSOR_TABLE, cursors.repartition(1))
+
+
+def _with_cursor(rows: DataFrame, cursors: DataFrame, name: str) -> DataFrame:
+    return lookup(rows, cursors.toDF("company", name), ["company"]).fillna(0, [name])
 
 
 def pull_new_entries(
@@ -47,19 +52,17 @@ def pull_new_entries(
     """Store the entries beyond each company's cursor; return them with the old and new cursor."""
     require_columns(["company", "entry_no", "posting_date"], item_ledger.columns)
     old = saved_cursors(store)
-    beyond = [f"company = {literal(name)} AND entry_no > {last}" for name, last in old.items()]
-    beyond.append(f"NOT {one_of('company', old)} AND entry_no > 0")
+    # The furthest cursors also become a filter, by which the source can skip what was pulled before.
+    furthest = dict(old.orderBy("entry_no", ascending=False).take(MAX_PUSHED_KEYS))
+    beyond = [f"company = {literal(name)} AND entry_no > {last}" for name, last in furthest.items()]
+    beyond.append(f"NOT {one_of('company', furthest)}")
     earliest = as_of - timedelta(days=365 * years)
-    old_cursor = f"bigint({choose('company', old, '0')})"
-    entries = derive(
-        item_ledger.where(f"posting_date >= {literal(earliest)} AND ({' OR '.join(beyond)})"),
-        old_cursor=old_cursor,
-    )
+    recent = item_ledger.where(f"posting_date >= {literal(earliest)} AND ({' OR '.join(beyond)})")
+    entries = _with_cursor(recent, old, "old_cursor").where("entry_no > old_cursor")
 
     stored = store.replace_partitions(LEDGER_TABLE, entries, "company", "old_cursor")
-    appended = stored.where(f"old_cursor = {old_cursor}")
-    new = last_entries(appended)
-    if new:
-        save_cursors(store, new)
-    log.info("Ledger cursors moved from %s to %s", old, {**old, **new})
-    return derive(appended, new_cursor=f"bigint({choose('company', new)})")
+    appended = _with_cursor(stored, old, "cursor").where("old_cursor = cursor").drop("cursor")
+    new = computed(last_entries(appended))
+    save_cursors(store, new)
+    log.info("Moved the ledger cursors of %d companies", new.count())
+    return _with_cursor(appended, new, "new_cursor")

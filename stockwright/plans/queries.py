@@ -12,13 +12,13 @@ from stockwright.config import COMPANIES, DEFAULT_AS_OF, LEDGER_YEARS
 from stockwright.functions import dates
 from stockwright.functions.sql import literal
 from stockwright.loading.feeds import HISTORY_FEEDS, ITEMS, LIVE_FEEDS
-from stockwright.operators.frames import collect_metadata, local_table, summarize
-from stockwright.plans import analysis, api_export, erp_export, refresh, rollup, stores
+from stockwright.operators.frames import local_table, summarize
+from stockwright.plans import analysis, api_export, api_refresh, erp_export, refresh, rollup, stores
 from stockwright.sinks.scratch import output_store
 from stockwright.sinks.store import Store
 from stockwright.sources.erp import ParquetErp
 from stockwright.sources.landing import LandedTable
-from stockwright.sources.tables import read_table
+from stockwright.sources.tables import read_table, read_tables
 
 
 def erp_extract_all(
@@ -54,15 +54,15 @@ def api_extract(
 def build_live(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the live store from the newest exports; per feed, rows read, rejected and stored."""
     landing = LandedTable(read_table(spark, data_dir, "export_rows"))
-    report = stores.build_live(landing, output_store(spark, output))
-    rows = []
-    for feed in LIVE_FEEDS:
-        file = report.file(feed, COMPANIES.live)
-        counts = (file.row_count, file.rows_rejected, report.sizes[feed.name])
-        rows.append((feed.name, file.folder, file.file_name, *counts))
-    schema = """feed STRING, folder STRING, file_name STRING, rows_read BIGINT,
-        rows_rejected BIGINT, rows_stored BIGINT"""
-    return local_table(spark, rows, schema)
+    return stores.build_live(landing, output_store(spark, output)).live_account(spark, COMPANIES.live)
+
+
+def api_store_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the live company's API pulls among the landed exports, and rebuild its store from all."""
+    pages, export_rows = read_tables(spark, data_dir, "api_pages", "export_rows")
+    root = output_store(spark, output).root
+    live = stores.Warehouse(spark, str(root)).live
+    return api_refresh.refresh_from_pages(pages, LandedTable(export_rows), str(root / "exports"), live)
 
 
 def build_historical(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def build_historical(spark: SparkSession, data_dir: str, output: str | None = No
     landing = LandedTable(read_table(spark, data_dir, "export_rows"))
     report = stores.build_history(landing, output_store(spark, output))
     first_seen = summarize(report.tables[ITEMS.name], ["company"], items="count(*)")
-    new_items = dict(collect_metadata(first_seen, "companies"))
+    new_items = dict(first_seen.collect())
     rows = []
     for company in COMPANIES.legacy:
         for feed in HISTORY_FEEDS:

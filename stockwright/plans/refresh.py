@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockwright.config import COMPANIES, Companies
 from stockwright.functions.dates import month_label, month_number
-from stockwright.functions.sql import as_decimal, total
+from stockwright.functions.sql import as_decimal, decimal_sum, total
 from stockwright.loading import feeds
 from stockwright.loading.feeds import HISTORY_FEEDS, Feed
 from stockwright.operators.frames import project, stack, summarize
@@ -83,7 +83,7 @@ def control_totals(store: Store) -> DataFrame:
 
     def totals(feed: Feed) -> DataFrame:
         column = CONTROL_COLUMNS.get(feed.name)
-        control = f"coalesce(sum({as_decimal(column)}), 0)" if column else "NULL"
+        control = f"coalesce({decimal_sum(column)}, 0)" if column else "NULL"
         return project(
             store.read(feed.table, f"{column} DOUBLE" if column else "item_no STRING"),
             f"'{feed.name}' AS feed, count(*) AS row_count, double({control}) AS control_total",

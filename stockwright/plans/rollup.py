@@ -27,8 +27,8 @@ _KEYS = {
 }
 _QUANTITIES = {"quantity": ("qty",)}
 _AMOUNTS = {
-    "cost_amount_actual": ("cost_amount",),
-    "sales_amount_actual": ("sales_amount",),
+    "cost_amount_actual": ("cost_amt_actual",),
+    "sales_amount_actual": ("sales_amt_actual",),
     "invoiced_quantity": ("valued_quantity",),
 }
 _OPTIONAL = {"company": "''", "sales_amount_actual": "0", "invoiced_quantity": "0"}
@@ -38,7 +38,7 @@ _REPORT = """table_name STRING, source_rows BIGINT, target_rows BIGINT, compress
 
 
 def _legacy_entries(table: DataFrame, measures: dict, live: str) -> DataFrame:
-    entries = conform(table, {**_KEYS, **measures}, _OPTIONAL)
+    entries = conform(table, {**_KEYS, **measures}, _OPTIONAL, exact=measures)
     return derive(
         entries.where(f"company != {literal(live)}"),
         posting_date="try_cast(posting_date AS DATE)",

@@ -11,13 +11,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.config import COMPANIES, PLANNING_DEFAULTS, Companies
+from stockwright.config import COMPANIES, Companies
 from stockwright.loading import enrichment, feeds
-from stockwright.loading.audit import FileAudit, quarantine_rejects
+from stockwright.loading.audit import FileAudit, ScreenedExports
 from stockwright.loading.feeds import HISTORY_FEEDS, LEDGER_FEEDS, LIVE_FEEDS, Feed
 from stockwright.loading.records import load_feed
 from stockwright.operators.frames import derive, local_table
 from stockwright.operators.upserts import insert_missing
+from stockwright.planning.state import seed_parameters, stored_parameters
 from stockwright.session import run_together
 from stockwright.sinks.store import METADATA_TABLE, Store, now
 from stockwright.sources.landing import Landing, of_companies
@@ -25,8 +26,6 @@ from stockwright.sources.landing import Landing, of_companies
 log = logging.getLogger(__name__)
 
 BUILD_MODES = ("historical", "live", "full", "merge")
-PARAMETERS_TABLE = "parameters"
-PARAMETERS_SCHEMA = "key STRING, value STRING, units STRING, notes STRING"
 
 
 class Warehouse:
@@ -52,6 +51,17 @@ class BuildReport:
         found = (f for f in self.files if (f.import_type, f.company) == (feed.name, company))
         return next(found, FileAudit(None, None, feed.name, company, None, 0, 0, 0))
 
+    def live_account(self, spark: SparkSession, company: str) -> DataFrame:
+        """Per feed of a live build, its file and the rows read, rejected and stored."""
+        rows = []
+        for feed in LIVE_FEEDS:
+            file = self.file(feed, company)
+            counts = (file.row_count, file.rows_rejected, self.sizes[feed.name])
+            rows.append((feed.name, file.folder, file.file_name, *counts))
+        schema = """feed STRING, folder STRING, file_name STRING, rows_read BIGINT,
+            rows_rejected BIGINT, rows_stored BIGINT"""
+        return local_table(spark, rows, schema)
+
 
 class _Build:
     """One run of loading the chosen exports of some companies into a store."""
@@ -77,15 +87,22 @@ class _Build:
         return table
 
     def run(self, kind: str, jobs: Sequence[Callable[[], object]]) -> BuildReport:
-        self.store.begin_rebuild()
-        audit = partial(quarantine_rejects, self.landing, self.exports, self.store)
-        self.report.files, *_ = run_together(self.store.spark, [audit, *jobs])
+        """Read the exports once, then let the ``jobs`` load their tables from what was accepted."""
+        with self.store.staging() as staging:
+            screened = ScreenedExports(self.landing, self.exports, staging)
+            self.landing = screened.accepted
+            self.store.begin_rebuild()
+            audit = partial(screened.quarantine_rejects, self.store)
+            self.report.files, *_ = run_together(self.store.spark, [audit, *jobs])
         self.store.write_metadata(built_at=now(), type=kind, companies=",".join(self.companies))
         return self.report
 
 
 def build_live(landing: Landing, store: Store, companies: Companies = COMPANIES) -> BuildReport:
-    """Replace the live company's twelve tables. A feed without an export leaves an empty one."""
+    """Replace the live company's twelve tables. A feed without an export leaves an empty one.
+
+    Planning parameters that were saved in the store stay, and all others get their defaults.
+    """
     build = _Build(landing, store, LIVE_FEEDS, [companies.live])
 
     def ledger_and_its_users() -> None:
@@ -104,12 +121,9 @@ def build_live(landing: Landing, store: Store, companies: Companies = COMPANIES)
         stock = build.write(feeds.STOCK)
         build.write(feeds.ITEMS, enrichment.push_stock(build.rows(feeds.ITEMS), stock))
 
-    def parameters() -> None:
-        defaults = local_table(store.spark, PLANNING_DEFAULTS.as_rows(), PARAMETERS_SCHEMA)
-        store.write(PARAMETERS_TABLE, defaults.coalesce(1))
-
     linked = (feeds.ITEM_LEDGER, feeds.LOCATIONS, feeds.LEAD_TIMES, feeds.STOCK, feeds.ITEMS)
     plain = [partial(build.write, feed) for feed in LIVE_FEEDS if feed not in linked]
+    parameters = partial(seed_parameters, store)
     return build.run("live", [ledger_and_its_users, stock_and_items, *plain, parameters])
 
 
@@ -133,19 +147,28 @@ def _merge_table(warehouse: Warehouse, feed: Feed) -> int:
 
 
 def _merge_ledger(warehouse: Warehouse, feed: Feed, parts: Sequence[str]) -> int:
+    """Replace these parts of a combined ledger, each with one folder per ``posting_month``."""
     live = warehouse.live.read(feed.table)
-    rows = derive(live, store="'live'")
-    if "history" in parts and warehouse.history.has(feed.table):
-        frozen = warehouse.history.read(feed.table, live.schema)
-        rows = rows.unionByName(derive(frozen, store="'history'"))
-    return warehouse.combined.replace_values(feed.table, rows, "store", parts).count()
+    has_history = "history" in parts and warehouse.history.has(feed.table)
+    frozen = warehouse.history.read(feed.table, live.schema) if has_history else live.limit(0)
+
+    def replace(part: str) -> None:
+        rows = derive(live if part == "live" else frozen, posting_month="trunc(posting_date, 'month')")
+        writer = rows.hint("rebalance", "posting_month").write.partitionBy("posting_month")
+        folder = warehouse.combined.path(feed.table) / f"store={part}"
+        writer.option("partitionOverwriteMode", "static").parquet(str(folder), mode="overwrite")
+        if not any(name.startswith("posting_month=") for name in folder.names()):
+            live.limit(0).write.parquet(str(folder / "posting_month=1970-01-01"))  # keeps the columns
+
+    run_together(warehouse.spark, [partial(replace, part) for part in parts])
+    return warehouse.combined.read(feed.table, live.schema).count()
 
 
 def merge_stores(warehouse: Warehouse) -> dict[str, int]:
     """Replace the combined store, and return the size of each feed's table.
 
     A live item or location hides the historical one, and the ledgers are appended to each other.
-    Their frozen part has its own partition, which is copied again only after a new history build.
+    They are partitioned by month, and their frozen part is copied again only after a new history build.
     """
     live, history, combined = warehouse.live, warehouse.history, warehouse.combined
     live_build, history_build, last_merge = run_together(
@@ -167,10 +190,9 @@ def merge_stores(warehouse: Warehouse) -> dict[str, int]:
         return _merge_table(warehouse, feed)
 
     combined.begin_rebuild()
-    parameters = live.read(PARAMETERS_TABLE, PARAMETERS_SCHEMA)
     jobs = [partial(merge, feed) for feed in LIVE_FEEDS]
     *sizes, _ = run_together(
-        warehouse.spark, [*jobs, partial(combined.write, PARAMETERS_TABLE, parameters)]
+        warehouse.spark, [*jobs, lambda: seed_parameters(combined, stored_parameters(live))]
     )
     combined.write_metadata(
         type="combined",

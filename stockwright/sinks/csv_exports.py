@@ -1,26 +1,29 @@
 """Writing feeds as CSV.
 
 An export is a folder of CSV pieces, each with the header, written by many tasks. It counts as
-published once it holds the success marker; loaders ignore it until then.
+published once it holds the success marker; loaders ignore it until then. It is written beside its
+place and moved there when it is whole. An export that it replaces moves to ``_withdrawn``.
 """
 
 import csv
 import io
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from stockwright.functions.sql import choose, identifier
+from stockwright.functions.sql import identifier, literal
 from stockwright.operators.frames import derive, local_table, summarize
 from stockwright.sinks.files import SharedPath
 
 log = logging.getLogger(__name__)
 
 EXPORT_ERRORS = (PySparkException, Py4JError, OSError, ValueError)
+WITHDRAWN_FOLDER = "_withdrawn"
 
 # Names are made from the data, so none may lead out of the folder or act as a pattern.
 _PATH_SYNTAX = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\^\[\]{}]""")
@@ -44,6 +47,10 @@ def as_csv_columns(layout: dict[str, str]) -> list[str]:
     return [f"string({value}) AS {identifier(header)}" for header, value in layout.items()]
 
 
+def is_plain_name(name: str) -> bool:
+    return not _PATH_SYNTAX.search(name)
+
+
 def csv_line(fields: Sequence[str]) -> str:
     """One CSV record, without its line end."""
     line = io.StringIO()
@@ -56,53 +63,60 @@ def write_exports(
     names: Sequence[str],
     rows_for: Callable[[Sequence[str]], DataFrame],
     order: Sequence[str] = (),
+    mark: str | None = None,
 ) -> dict[str, str]:
     """Write several exports of one feed, and return the errors of those that failed.
 
     ``rows_for(names)`` gives the rows of these exports, with the export's name in the column
     ``file_name``. Each piece is sorted by the ``order`` columns; neither they nor the name are
-    written. New exports share one pass over the source. An export is written on its own if it
-    replaces an earlier one, or if the shared pass failed and the culprit has to be found.
+    written. All exports share one pass over the source. Only if that fails is each written on its
+    own, to find the culprit. An export that fails leaves an earlier one of its name as it was.
+    Each gets an empty file named ``mark``, by which its writer can recognize it later.
     """
-    failures = {name: "Not a plain file name" for name in names if _PATH_SYNTAX.search(name)}
-    pending = [name for name in names if name not in failures]
-    new = [name for name in pending if not (folder / name).exists()]
-    if len(new) > 1:
-        try:
-            _write_together(folder, new, rows_for(new), order)
-            pending = [name for name in pending if name not in new]
-        except EXPORT_ERRORS as error:
-            log.warning("Writing %s together failed; trying one by one: %s", new, error)
-
-    for name in pending:
+    failures = {name: "Not a plain file name" for name in names if not is_plain_name(name)}
+    attempts = [[name for name in names if name not in failures]]
+    for pending in filter(None, attempts):
         try:
-            _write_alone(folder / name, rows_for([name]), order)
+            _publish(folder, pending, rows_for(pending), order, mark)
         except EXPORT_ERRORS as error:
-            failures[name] = f"{type(error).__name__}: {error}"
+            if len(pending) > 1:
+                log.warning("Writing %s together failed; trying one by one: %s", pending, error)
+                attempts += [[name] for name in pending]
+            else:
+                failures[pending[0]] = f"{type(error).__name__}: {error}"
     for name, reason in failures.items():
         log.error("Export %s failed: %s", name, reason)
     return failures
 
 
-def _write_alone(export: SharedPath, rows: DataFrame, order: Sequence[str]) -> None:
-    records = (rows.sortWithinPartitions(*order) if order else rows).drop("file_name", *order)
-    records.write.options(**CSV_DIALECT).csv(str(export), mode="overwrite")
-    export.mark_finished()
+def withdraw(folder: SharedPath, name: str) -> SharedPath:
+    """Take an export out of the loaders' sight, and return where it is kept. Nothing is deleted."""
+    kept = folder / WITHDRAWN_FOLDER / f"{name}.{uuid.uuid4().hex}"
+    (folder / WITHDRAWN_FOLDER).make_folder()
+    (folder / name).move_to(kept)
+    return kept
 
 
-def _write_together(
-    folder: SharedPath, names: Sequence[str], rows: DataFrame, order: Sequence[str]
+def _publish(
+    folder: SharedPath, names: Sequence[str], rows: DataFrame, order: Sequence[str], mark: str | None
 ) -> None:
-    numbers = {name: number for number, name in enumerate(names)}
-    numbered = derive(rows, export=choose("file_name", numbers))
+    numbered = derive(rows, export=f"array_position(array({', '.join(map(literal, names))}), file_name)")
     records = numbered.sortWithinPartitions("export", *order).drop("file_name", *order)
     with folder.staging_area() as staging:
         records.write.options(**CSV_DIALECT).partitionBy("export").csv(str(staging))
-        for name, number in numbers.items():
+        for number, name in enumerate(names, 1):
             pieces = staging / f"export={number}"
             if not pieces.exists():
                 (pieces / "part-00000.csv").create(csv_line(records.drop("export").columns) + "\n")
-            pieces.move_to(folder / name)
+            if mark:
+                (pieces / mark).create()
+            earlier = withdraw(folder, name) if (folder / name).exists() else None
+            try:
+                pieces.move_to(folder / name)
+            except EXPORT_ERRORS:
+                if earlier:
+                    earlier.move_to(folder / name)
+                raise
             (folder / name).mark_finished()
 
 

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.operators.frames import collect_up_to, local_table
 from stockwright.sinks.store import Store
 
 
@@ -41,3 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def computed(rows: DataFrame, local_rows: int = 1000) -> DataFrame:
+    """Compute narrow rows once. Up to ``local_rows`` become part of the plan; more are checkpointed."""
+    found = collect_up_to(rows, local_rows)
+    if found is None:
+        return checkpoint(rows)
+    return local_table(rows.sparkSession, found, rows.schema.toNullable().toDDL())

@@ -1,6 +1,7 @@
 """A folder of Parquet tables, and the ways in which jobs change them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from urllib.parse import quote, unquote
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from stockwright.functions.sql import columns, literal, one_of
-from stockwright.operators.frames import collect_metadata, local_table
+from stockwright.operators.frames import derive, local_table
 from stockwright.operators.upserts import keep_last
 from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
 
@@ -34,6 +35,12 @@ class Store:
     def has(self, table: str) -> bool:
         return self.path(table).exists()
 
+    @contextmanager
+    def staging(self) -> Iterator["Store"]:
+        """A hidden store inside this one, for tables that are needed only until the block ends."""
+        with self.root.staging_area() as folder:
+            yield Store(self.spark, str(folder))
+
     def tables(self) -> list[str]:
         names = self.root.names()
         return [name.removesuffix(TABLE_SUFFIX) for name in names if name.endswith(TABLE_SUFFIX)]
@@ -49,11 +56,23 @@ class Store:
         names = (f"coalesce({name}, '') AS {name}" if name in texts else name for name in schema.names)
         return self.read(table, schema).selectExpr(*names)
 
+    def read_values(self, table: str, schema: StructType, column: str, values: Iterable) -> DataFrame:
+        """The partitions of these numbers or dates, without listing any of the table's others."""
+        folders = (self.path(table) / f"{column}={value}" for value in values)
+        present = [str(folder) for folder in folders if folder.exists()]
+        if not present:
+            return local_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).option("basePath", str(self.path(table))).parquet(*present)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return it as stored."""
         rows.write.parquet(str(self.path(table)), mode="overwrite")
         return self.read(table, rows.schema)
 
+    def write_stamped(self, table: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`write`, and store with each row the time at which it was ``calculated_at``."""
+        return self.write(table, derive(rows, calculated_at="current_timestamp()")).drop("calculated_at")
+
     def write_measured(self, table: str, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
         """Like :meth:`write`, and compute aggregates of the written rows in the same pass."""
         observed, observation = measured(rows, **measures)
@@ -98,11 +117,11 @@ class Store:
         partition: str,
         keep: str = "true",
     ) -> DataFrame:
-        """Store per key the old or new row that comes last in ``order``, and return the table.
+        """Store per key the row that comes last in ``order``, else the new one, and return the table.
 
-        A key whose last row fails ``keep`` leaves the table. ``partition`` is a column with few
-        values that follows from the key; only the partitions that ``rows`` touch are read and
-        rewritten. Applying a batch again changes nothing.
+        A key whose last row fails ``keep`` leaves the table. ``partition`` is a column with a bounded
+        number of values that follows from the key; only the partitions that ``rows`` touch are read
+        and rewritten. Applying a batch again changes nothing.
 
         The old rows cannot be derived again, so the merged partitions are first saved beside the
         table. If a job stops while swapping them in, the next upsert finishes that swap.
@@ -110,8 +129,9 @@ class Store:
         pending = Store(self.spark, str(self.root / "_pending"))
         is_saved, is_applied = (pending.path(table) / name for name in (SUCCESS_MARKER, "_APPLIED"))
 
-        def latest(versions: DataFrame) -> DataFrame:
-            return keep_last(versions, keys, order).repartitionByRange(partition, *keys)
+        def latest(old: DataFrame) -> DataFrame:
+            versions = derive(rows, _is_new="true").unionByName(derive(old, _is_new="false"))
+            return keep_last(versions, keys, [*order, "_is_new"]).drop("_is_new").hint("rebalance", partition)
 
         def swap_in(merged: DataFrame, touched: list) -> DataFrame:
             swapped = self.replace_values(table, merged.where(keep), partition, touched)
@@ -119,13 +139,13 @@ class Store:
             return swapped
 
         if not self.has(table):
-            return self.replace_partitions(table, latest(rows).where(keep), partition)
+            return self.replace_partitions(table, latest(rows.limit(0)).where(keep), partition)
         if is_saved.exists() and not is_applied.exists():
             interrupted = pending.read(table)
             swap_in(interrupted, _partitions(interrupted, partition))
         touched = _partitions(rows, partition)
         stored = self.read_partitioned(table, rows.schema, partition).where(one_of(partition, touched))
-        merged = pending.write(table, latest(rows.unionByName(stored)))
+        merged = pending.write(table, latest(stored))
         pending.path(table).mark_finished()
         return swap_in(merged, touched)
 
@@ -144,8 +164,7 @@ class Store:
         """What the last build recorded; it has ``built_at`` only if that build finished."""
         if not self.has(METADATA_TABLE):
             return {}
-        entries = self.read(METADATA_TABLE, "key STRING, value STRING")
-        return dict(collect_metadata(entries, "metadata entries"))
+        return dict(self.read(METADATA_TABLE, "key STRING, value STRING").collect())
 
 
 def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
@@ -156,5 +175,5 @@ def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
 
 
 def _partitions(rows: DataFrame, column: str) -> list:
-    found = collect_metadata(rows.select(column).distinct(), f"partitions by {column}")
-    return [row[0] for row in found]
+    """The folders that the rows fall into. Spark holds the same list to commit a write of them."""
+    return [row[0] for row in rows.select(column).distinct().collect()]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stockwright.functions.sql import literal
 from stockwright.operators.frames import derive_once, summarize
 from stockwright.operators.joins import keep_matching
+from stockwright.sinks.scratch import computed
 
 PULL = ("source_system", "pull_date")
 PULL_SCHEMA = "source_system STRING, pull_date DATE"
@@ -109,9 +110,26 @@ def latest_whole_pulls(checked: DataFrame) -> DataFrame:
 
 
 def current_pulls(pages: DataFrame, endpoint: str) -> DataFrame:
-    """Each source's latest pull that has pages of the endpoint, all of them readable."""
-    parsed = parse_pages(pages.where(f"endpoint = {literal(endpoint)}"))
-    return latest_whole_pulls(parsed.selectExpr(*PULL, "records IS NOT NULL AS readable"))
+    """Each source's latest pull that has pages of the endpoint, all of them readable.
+
+    Pulls are listed without reading any body, and only each source's newest is parsed. Where that
+    turns out broken the search goes back, twice as far at each step.
+    """
+    own = pages.where(f"endpoint = {literal(endpoint)}")
+    answered = "array_except(collect_set(pull_date), collect_set(if(http_status = 200, NULL, pull_date)))"
+    search = summarize(own, ["source_system"], untried=f"sort_array({answered}, false)", found="date(NULL)")
+    search, depth = computed(search), 1
+    while not (pending := search.where("found IS NULL AND size(untried) > 0")).isEmpty():
+        tried = pending.selectExpr("source_system", f"explode(slice(untried, 1, {depth})) AS pull_date")
+        parsed = parse_pages(keep_matching(own, tried))
+        whole = latest_whole_pulls(parsed.selectExpr(*PULL, "records IS NOT NULL AS readable"))
+        search = search.join(whole, "source_system", "left").selectExpr(
+            "source_system",
+            f"slice(untried, {depth + 1}, size(untried)) AS untried",
+            "coalesce(found, pull_date) AS found",
+        )
+        search, depth = computed(search), 2 * depth
+    return search.where("found IS NOT NULL").selectExpr("source_system", "found AS pull_date")
 
 
 def current_pages(pages: DataFrame, endpoint: str = "sales_lines") -> DataFrame:

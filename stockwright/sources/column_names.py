@@ -1,7 +1,7 @@
 """Finding columns whose spelling drifts between exports."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +20,13 @@ def reduced_name(text: str) -> str:
     return f"lower(regexp_replace({text}, {literal(NOT_LETTER_OR_DIGIT)}, ''))"
 
 
-def find_column(available: Sequence[str], spellings: Sequence[str]) -> str | None:
-    """The column that best fits: an equal name beats a longer one that contains the spelling."""
+def find_column(available: Sequence[str], spellings: Sequence[str], loose: bool = True) -> str | None:
+    """The column with an equal name, or if ``loose`` a longer one that contains the spelling."""
     matches = [
         (reduce_name(name) != reduce_name(spelling), preference, position, name)
         for preference, spelling in enumerate(spellings)
         for position, name in enumerate(available)
-        if reduce_name(spelling) in reduce_name(name)
+        if reduce_name(spelling) in (reduce_name(name) if loose else [reduce_name(name)])
     ]
     return min(matches)[-1] if matches else None
 
@@ -41,14 +41,19 @@ def conform(
     table: DataFrame,
     spellings: Mapping[str, Sequence[str]],
     defaults: Mapping[str, str] | None = None,
+    exact: Collection[str] = (),
 ) -> DataFrame:
     """The table under the wanted column names, each found by itself or by its other spellings.
 
     A column that is not found takes its expression in ``defaults``. Without one it is required.
+    Those in ``exact`` never match a longer name: Invoiced Quantity is no spelling of Quantity.
     """
     defaults = defaults or {}
     available = table.columns
-    found = {name: find_column(available, [name, *other]) for name, other in spellings.items()}
+    found = {
+        name: find_column(available, [name, *others], loose=name not in exact)
+        for name, others in spellings.items()
+    }
     require_columns((name for name in found if not found[name] and name not in defaults), available)
     values = {name: identifier(source) if source else defaults[name] for name, source in found.items()}
     return table.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))

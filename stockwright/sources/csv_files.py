@@ -1,86 +1,175 @@
-"""Reading one CSV export, which is a single file or a folder of pieces, with many tasks."""
-
-import logging
-
+"""Reading CSV exports, each a single file or a folder of pieces, with any number of tasks.
+
+Files are read by lines, in the blocks that Spark cuts them into. A quoted field may hold line breaks,
+so a block cannot tell whether its first line starts a record. A first pass therefore works out where
+each block would end for either answer. Chaining those few figures gives every block its state and its
+first line number, and the second pass puts the records together. Only the records that lie across a
+cut are shuffled, and the same bytes give the same rows wherever the cuts fall.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from stockwright.functions.sql import literal
-from stockwright.operators.frames import derive, project, summarize
-from stockwright.operators.ordered import with_running_total
-from stockwright.sinks.csv_exports import CSV_DIALECT
+from stockwright.functions.sql import literal, one_of
+from stockwright.operators.frames import derive_once, project, stack, summarize
 from stockwright.sinks.files import SharedPath
-from stockwright.sources.csv_records import cells, split_header
+from stockwright.sources.csv_records import FIRST_RECORD
 
-log = logging.getLogger(__name__)
+_HEADER_STEP = 1 << 12
+_BLOCK = ["export", "file", "offset", "length"]
+_PARTS = "export INT, row_no BIGINT, line_no BIGINT, record STRING, is_whole BOOLEAN"
+_SPLIT_TARGET = "spark.sql.files.minPartitionNum"
 
-MAX_HEADER_BYTES = 1 << 16
-MAX_BYTES_PER_TASK = 1 << 30
-MAX_LINES_PER_RECORD = 10_000
+# A line that, read from the start of a record, leaves a quoted field open.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_WELL_FORMED_RECORD = rf"\A\ufeff?+{_FIELD}(?:,{_FIELD})*+\r?\z"
 
-
-def read_header(export: SharedPath) -> list[str]:
-    """The column captions of an export."""
+def read_header(export: SharedPath) -> str:
+    """The first record of an export, however long it is."""
     piece = export.first_file("part-") if export.is_folder() else export
-    return split_header(piece.head(MAX_HEADER_BYTES).decode(errors="replace")) if piece else []
+    size = _HEADER_STEP
+    while piece:
+        start = piece.head(size)
+        text = start.decode("utf-8-sig", errors="replace")
+        header = re.match(FIRST_RECORD, text)[0]
+        if len(header) < len(text) or len(start) < size:
+            return header.removesuffix("\r")
+        size *= 8
+    return ""
 
 
-def read_cells(export: SharedPath, width: int, max_bytes: int = MAX_BYTES_PER_TASK) -> DataFrame:
-    """The ``cells`` of each record after the header, and a ``row_no`` that rises in file order.
+def read_records(exports: Sequence[SharedPath]) -> DataFrame:
+    """The unchanged text of each ``record`` after the headers, and the position of its ``export``.
 
-    Since a quoted field may hold line breaks, Spark's CSV reader gives each file to one task. That
-    suits pieces and small files; a single file of more than ``max_bytes`` is read by its lines.
+    ``row_no`` is the number of lines before the record in its export. Empty lines are no records.
     """
-    if export.is_folder():
-        return _read_by_file(export, width, "bigint(regexp_extract(_metadata.file_name, '([0-9]+)'))")
-    records = _read_by_line(export) if export.size() > max_bytes else None
-    if records is None:
-        return _read_by_file(export, width, "0L")
-    return project(records, f"row_no, {cells('record')} AS cells")
-
-
-def _read_by_file(export: SharedPath, width: int, piece_number: str) -> DataFrame:
-    fields = [f"_{i}" for i in range(max(width, 1))]
-    reader = export.spark.read.schema(", ".join(f"{name} STRING" for name in fields))
-    row_in_task = "monotonically_increasing_id() % shiftleft(1L, 33)"
-    is_blank_line = rf"_0 <=> '\r' AND concat_ws('', {', '.join(fields)}) = '\r'"
-    records = reader.load(str(export), "csv", **CSV_DIALECT).where(f"NOT ({is_blank_line})")
-    return records.selectExpr(
-        f"shiftleft({piece_number}, 33) + {row_in_task} + 1 AS row_no",
-        f"array({', '.join(fields)}) AS cells",
+    lines = _lines(exports)
+    entries, cut_blocks = _chain_blocks(lines)
+    records = _assemble(lines, entries).where("is_whole")
+    if cut_blocks:
+        near_cuts = lines.where(one_of("concat(offset, ':', file)", cut_blocks))
+        joined = summarize(
+            _assemble(near_cuts, entries).where("NOT is_whole"),
+            ["export", "row_no"],
+            record=r"array_join(sort_array(collect_list(struct(line_no, record))).record, '\n')",
+        )
+        records = stack([records, joined])
+    bare = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
+    return project(records.where(r"record NOT IN ('', '\r')"), f"export, row_no, {bare} AS record")
+
+
+def _lines(exports: Sequence[SharedPath]) -> DataFrame:
+    """Each line with its block, and whether it ends inside quotes if it begins outside or inside."""
+    spark = exports[0].spark
+    # Both passes must cut alike, so the cuts may not follow the number of executors of the moment.
+    if spark.conf.get(_SPLIT_TARGET, None) is None:
+        spark.conf.set(_SPLIT_TARGET, spark.sparkContext.defaultParallelism)
+    lines = stack(
+        project(
+            spark.read.text(str(export), lineSep="\n"),
+            f"""{number} AS export, _metadata.file_name AS file, _metadata.file_block_start AS offset,
+            _metadata.file_block_length AS length, make_valid_utf8(value) AS line""",
+        )
+        for number, export in enumerate(exports)
+    )
+    has_quote, ends_in_quotes = """contains(line, '"')""", f"RLIKE {literal(_ENDS_IN_QUOTES)}"
+    return derive_once(
+        lines,
+        opens=f"{has_quote} AND line {ends_in_quotes}",
+        stays_open=f"""NOT {has_quote} OR '"' || line {ends_in_quotes}""",
     )
 
 
-def _read_by_line(file: SharedPath) -> DataFrame | None:
-    """The records of a file, put together from its lines; None if its quoting is broken.
+def _chain_blocks(lines: DataFrame) -> tuple[dict[tuple, tuple], list[str]]:
+    """How each block begins, and which blocks begin or end inside a record.
 
-    A line with an odd number of quotes opens a record of several lines, and the next such line
-    closes it. So counting the odd lines before a line tells which record it belongs to.
+    A beginning is three line numbers: of the block's first line, of the record that this continues
+    (None if it starts one), and of its file's header. One row per block is collected, as many as
+    Spark itself lists to plan the scan.
     """
-    lines = file.spark.read.text(str(file), lineSep="\n").selectExpr(
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_in_block",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS is_odd""",
+    turns = "sort_array(collect_list(if(opens OR NOT stays_open, struct(turn, opens, stays_open), NULL)))"
+    # The state is the turn at which the open record began: null for none, -1 for before the block.
+    step = """(began, line) -> CASE
+        WHEN began IS NULL AND line.opens THEN line.turn WHEN line.stays_open THEN began
+    END"""
+    blocks = summarize(
+        lines.selectExpr("*", "monotonically_increasing_id() AS turn"),
+        _BLOCK,
+        lines="count(*)",
+        from_outside=f"aggregate({turns}, bigint(NULL), {step}) - min(turn)",
+        from_inside=f"aggregate({turns}, -1L, {step}) - min(turn)",
     )
-    numbered = derive(
-        with_running_total(lines, [], ["block", "line_in_block"], "is_odd"),
-        long_record="if(is_odd = 1 OR weight_before % 2 = 1, weight_before DIV 2, NULL)",
-    )
-    parts = numbered.where("long_record IS NOT NULL")
-    joined = summarize(
-        parts,
-        ["long_record"],
-        position="min(position)",
-        line=r"array_join(sort_array(collect_list(struct(position, line))).line, '\n')",
-    )
-    too_long = summarize(parts, ["long_record"], n="count(*)").where(f"n > {MAX_LINES_PER_RECORD}")
-    malformed = joined.where(f"NOT line RLIKE {literal(_WELL_FORMED_RECORD)}")
-    if not (too_long.isEmpty() and malformed.isEmpty()):
-        log.warning("%s has stray quotes, so it can only be read from start to end", file)
-        return None
-    records = numbered.where("long_record IS NULL").select(joined.columns).unionByName(joined)
-    bare = project(records, r"position AS row_no, trim(TRAILING '\r' FROM line) AS record")
-    return bare.where("row_no > 1 AND trim(record) != ''")
+
+    def in_reading_order(block) -> tuple:
+        piece = re.sub("[0-9]+", lambda digits: digits[0].zfill(20), block.file)
+        return block.export, piece, block.offset
+
+    entries, cut_blocks, export = {}, [], None
+    for block in sorted(blocks.collect(), key=in_reading_order):
+        if block.export != export:
+            export, line_no = block.export, 0
+        if block.offset == 0:
+            continued, header_line = None, line_no
+        entries[block[: len(_BLOCK)]] = (line_no, continued, header_line)
+        began = block.from_outside if continued is None else block.from_inside
+        if (continued, began) != (None, None):
+            cut_blocks.append(f"{block.offset}:{block.file}")
+        if began is None or began >= 0:
+            continued = None if began is None else line_no + began
+        line_no += block.lines
+    return entries, cut_blocks
+
+
+def _assemble(lines: DataFrame, entries: dict[tuple, tuple]) -> DataFrame:
+    """Join each block's lines to records. One that a cut runs through gives a part on either side."""
+
+    def block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            changes = reduce(pc.or_, (pc.not_equal(batch[n][1:], batch[n][:-1]) for n in _BLOCK))
+            for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+                yield tuple(batch[name][start].as_py() for name in _BLOCK), batch[start:end]
+
+    def numbered(runs: Iterator[tuple], line_no: int, continued: int | None) -> Iterator[pa.Table]:
+        """Add each line's number, its record's, and whether it ends that record."""
+        for _, run in runs:
+            line_nos = line_no + np.arange(len(run))
+            opens, stays_open = (run[name].to_numpy(False) for name in ("opens", "stays_open"))
+            is_turn = opens | ~stays_open
+            states = [continued is not None]
+            for outcomes in zip(opens[is_turn].tolist(), stays_open[is_turn].tolist()):
+                states.append(outcomes[states[-1]])
+            is_open = np.array(states)[np.append(0, np.cumsum(is_turn))]
+            row_nos = np.maximum.accumulate(np.where(is_open[:-1], continued or 0, line_nos))
+            columns = [run["export"], row_nos, line_nos, run["line"], ~is_open[1:]]
+            yield pa.table(columns, names=["export", "row_no", "line_no", "record", "is_last"])
+            line_no, continued = line_no + len(run), row_nos[-1] if is_open[-1] else None
+
+    def joined(held: list[pa.Table], header_line: int) -> Iterator[pa.RecordBatch]:
+        lines = pa.concat_tables(held)
+        bounds = np.flatnonzero(np.diff(lines["row_no"].to_numpy(), prepend=-1, append=-2))
+        firsts, lasts = lines.drop_columns("record").take(bounds[:-1]), lines["is_last"].take(bounds[1:] - 1)
+        texts = pa.ListArray.from_arrays(bounds.astype(np.int32), lines["record"].combine_chunks())
+        is_whole = pc.and_(pc.equal(firsts["row_no"], firsts["line_no"]), lasts)
+        parts = firsts.set_column(3, "record", pc.binary_join(texts, "\n")).append_column("is_whole", is_whole)
+        yield from parts.filter(pc.not_equal(parts["row_no"], header_line)).to_batches()
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, runs in groupby(block_runs(batches), key=itemgetter(0)):
+            line_no, continued, header_line = entries[block]
+            held = []
+            for run in numbered(runs, line_no, continued):
+                if len(ends := np.flatnonzero(run["is_last"])):
+                    yield from joined([*held, run[: ends[-1] + 1]], header_line)
+                    held, run = [], run[ends[-1] + 1 :]
+                held.append(run)
+            yield from joined(held, header_line)
+
+    return lines.mapInArrow(assemble, _PARTS)

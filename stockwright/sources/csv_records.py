@@ -1,7 +1,6 @@
 """Reading raw CSV records by column name, each under its own header line."""
 
-import csv
-import io
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -16,27 +15,24 @@ BYTE_ORDER_MARK = "\ufeff"
 # With more different headers than this, each record's header is read in the tasks instead.
 MAX_PLANNED_HEADERS = 64
 
-# A comma and the field after it; group 1 is the field without its enclosing quotes.
-_FIELD = r'\G,"?((?<=")(?:[^"]++|"")*+|[^,]*+)(?:"\s*+)?(?=,|\z)'
-# A Unicode noncharacter, which stands in for the separating commas while quotes are resolved.
-_SEPARATOR = "\uffff"
+# A field is quoted if it starts with a quote. Anywhere else a quote, such as an inch mark, is an
+# ordinary character, and so is whatever follows the closing quote.
+_QUOTED_PART = r'"([^"]*(?:""[^"]*)*)"?'
+FIRST_RECORD = rf"(?:{_QUOTED_PART})?[^,\n]*(?:,(?:{_QUOTED_PART})?[^,\n]*)*"
+# The same for Java, which needs possessive repeats to get through a long field.
+_JAVA_QUOTED_PART = r'"(?:[^"]++|"")*+'
 
 
 def cells(record: str) -> str:
     """The fields of a CSV record as an array, however many there are."""
-    marked = f"regexp_replace(',' || {record}, {literal(_FIELD)}, {literal(_SEPARATOR + '$1')})"
-    quoted = f"""split(replace(substr({marked}, 2), '""', '"'), {literal(_SEPARATOR)})"""
+    field = literal(rf"\G,((?:{_JAVA_QUOTED_PART})?+[^,]*+)")
+    parts = literal(rf'(?s)\A({_JAVA_QUOTED_PART})"?+(.*+)')
+    inside, after = (f"regexp_extract(cell, {parts}, {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(cell, '"'), replace(substr({inside}, 2), '""', '"') || {after}, cell)"""
+    quoted = f"transform(regexp_extract_all(',' || {record}, {field}), cell -> {unquoted})"
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
-def record_text(records: DataFrame) -> str:
-    """The CSV text of these records; where only their ``cells`` are at hand, it is made anew."""
-    if "record" in records.columns:
-        return "record"
-    quoted = r"""if(cell RLIKE '[",\r\n]', '"' || replace(cell, '"', '""') || '"', cell)"""
-    return f"array_join(transform(cells, cell -> {quoted}), ',', '')"
-
-
 def column_names(header: str) -> str:
     """The reduced names in a header line, as an array."""
     bare = f"replace({header}, {literal(BYTE_ORDER_MARK)}, '')"
@@ -44,8 +40,9 @@ def column_names(header: str) -> str:
 
 
 def split_header(header: str) -> list[str]:
-    """The names in the first record of the text, as they are written."""
-    return next(csv.reader(io.StringIO(header.lstrip(BYTE_ORDER_MARK), newline="")), [])
+    """The names in a header, split as :func:`cells` splits a record."""
+    fields = re.findall(rf",(?:{_QUOTED_PART})?([^,]*)", "," + header.lstrip(BYTE_ORDER_MARK))
+    return [inside.replace('""', '"') + after for inside, after in fields]
 
 
 class Layouts:

@@ -1,40 +1,53 @@
-"""Where the ERP's tables come from: a Parquet replica or the database itself.
+"""Where the ERP's tables come from: a Parquet replica, or the ERP's own tables.
 
-A column that a source lacks reads as null. For a key column that would quietly empty every export,
-so it is an error instead.
+The ERP keeps a table per company, and per stage of a purchase or kind of card. Those are read from the
+database or from Parquet copies and put together into the common tables that all jobs use.
+
+A column that a source lacks reads as null. For a key, a quantity or a cost that would quietly empty or
+zero every export, so it is an error instead.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockwright.functions.sql import identifier, literal, one_of
-from stockwright.operators.frames import stack
+from stockwright.operators.frames import derive, stack, summarize
 from stockwright.sinks.store import Store
 from stockwright.sources.column_names import reduce_name, require_columns
 from stockwright.sources.tables import SCHEMAS, read_table
 
-KEY_COLUMNS = {
-    "item_ledger": ("entry_no", "item_no", "posting_date"),
-    "value_entries": ("entry_no", "item_no", "posting_date"),
-    "vendor_ledger": ("entry_no", "posting_date"),
-    "item_master": ("item_no", "blocked"),
-    "address_cards": ("code", "kind", "blocked"),
-    "purchase_headers": ("document_no", "stage"),
-    "purchase_lines": ("document_no", "stage", "line_no"),
-    "shipment_lines": ("shipment_no", "line_no", "posting_date"),
+STAGES = ("open", "archive", "receipt", "return")
+CATALOG_TABLE = "item_vendor"
+
+# The ERP's tables behind each common one, and the columns that tell them apart there.
+ERP_TABLES = {
+    "purchase_headers": {f"{stage}_header": {"stage": stage} for stage in STAGES},
+    "purchase_lines": {f"{stage}_line": {"stage": stage} for stage in STAGES},
+    "address_cards": {kind: {"kind": kind} for kind in ("customer", "vendor", "location")},
+    "item_master": {"item": {}},
+    **{name: {name: {}} for name in ("item_ledger", "value_entries", "vendor_ledger", "shipment_lines")},
 }
 
-# Indexed columns by whose ranges the large tables are fetched over several connections.
-RANGE_COLUMNS = {
-    "item_ledger": "entry_no",
-    "value_entries": "entry_no",
-    "vendor_ledger": "entry_no",
-    "shipment_lines": "posting_date",
+_DOCUMENT = ("document_no", "stage", "document_type", "occurrence", "version_no")
+# The first of each is indexed, and a database is read by its ranges over several connections.
+REQUIRED_COLUMNS = {
+    "item_ledger": ("entry_no", "item_no", "posting_date", "quantity"),
+    "value_entries": ("entry_no", "item_no", "posting_date", "cost_amount_actual"),
+    "vendor_ledger": ("entry_no", "posting_date", "amount"),
+    "item_master": ("item_no", "blocked", "unit_cost"),
+    CATALOG_TABLE: ("item_no", "vendor_no", "last_direct_cost"),
+    "address_cards": ("code", "kind", "blocked"),
+    "purchase_headers": _DOCUMENT,
+    "purchase_lines": (*_DOCUMENT, "line_no", "quantity", "direct_unit_cost"),
+    "shipment_lines": ("shipment_no", "line_no", "posting_date", "quantity"),
 }
+_REQUIRED_OF_OPEN_LINES = ("quantity_received", "quantity_invoiced", "outstanding_quantity")
 
 
 class ErpSource(Protocol):
@@ -53,46 +66,105 @@ class ParquetErp:
 
     def table(self, name: str, companies: Sequence[str]) -> DataFrame:
         stored = Store(self.spark, self.data_dir).read(name).columns
-        require_columns(["company", *KEY_COLUMNS[name]], stored)
+        require_columns(["company", *REQUIRED_COLUMNS[name]], stored)
         return read_table(self.spark, self.data_dir, name).where(one_of("company", companies))
 
 
-@dataclass(frozen=True)
-class JdbcErp:
-    """A database with one table or view per company, named by ``table_pattern``.
+@dataclass(frozen=True, kw_only=True)
+class SeparateTables(ABC):
+    """The ERP's own tables: those in ``ERP_TABLES``, and ``item_vendor``, once for each company.
 
-    Columns are matched without regard to case and punctuation, so ``Entry No_`` is ``entry_no``;
-    ``captions`` names the ones that differ by more. ``options`` go to Spark's JDBC reader, which
-    pushes filters and column choices down to the database.
+    ``table_names`` gives the ERP's name for any of them, and ``table_pattern`` adds the company.
+    Columns are matched without regard to case and punctuation, so ``Entry No_`` is ``entry_no``. Per
+    table, ``captions`` names the columns that differ by more, and ``constants`` gives values for those
+    that the ERP does not have, such as the ``version_no`` of a receipt.
     """
 
-    spark: SparkSession
-    options: Mapping[str, str]
-    table_pattern: str = "[{company}${table}]"
+    table_pattern: str = "{company}${table}"
+    table_names: Mapping[str, str] = field(default_factory=dict)
     captions: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
-    connections: int = 16
+    constants: Mapping[str, Mapping[str, object]] = field(default_factory=dict)
 
     def table(self, name: str, companies: Sequence[str]) -> DataFrame:
-        return stack(self._fetch(name, company) for company in companies)
+        schema = StructType.fromDDL(SCHEMAS[name])
+        rows = stack(
+            self._fetch(part, {"company": company, **tags}, schema, REQUIRED_COLUMNS[name])
+            for company in companies
+            for part, tags in ERP_TABLES[name].items()
+        )
+        return self._with_catalog(rows, companies) if name == "item_master" else rows
+
+    def _with_catalog(self, items: DataFrame, companies: Sequence[str]) -> DataFrame:
+        key, offer = ["company", "item_no"], items.schema["vendor_catalog"].dataType.elementType
+        schema = StructType([*items.select(*key).schema, *offer])
+        offers = stack(
+            self._fetch(CATALOG_TABLE, {"company": company}, schema, REQUIRED_COLUMNS[CATALOG_TABLE])
+            for company in companies
+        )
+        listed = summarize(offers, key, offers=f"sort_array(collect_list(struct({', '.join(offer.names)})))")
+        return derive(items.join(listed, key, "left"), vendor_catalog="coalesce(offers, array())").select(
+            items.columns
+        )
+
+    def _fetch(self, part: str, tags: dict, schema: StructType, required: Sequence[str]) -> DataFrame:
+        table = self.table_pattern.format(company=tags["company"], table=self.table_names.get(part, part))
+        whole = self._open(table)
+        stored = {reduce_name(column): column for column in whole.columns}
+        wanted = {c: reduce_name(self.captions.get(part, {}).get(c, c)) for c in schema.names}
+        found = {column: stored[key] for column, key in wanted.items() if key in stored}
+        values = {column: identifier(caption) for column, caption in found.items()}
+        values |= {column: literal(value) for column, value in {**self.constants.get(part, {}), **tags}.items()}
+        required = [*required, *(_REQUIRED_OF_OPEN_LINES if part == "open_line" else ())]
+        if missing := [column for column in required if column not in values]:
+            raise ValueError(f"{table} lacks the required columns {missing}; it has {whole.columns}")
+        rows = self._split(table, whole, found[required[0]])
+        return rows.selectExpr(*(f"{value} AS {column}" for column, value in values.items())).to(schema)
+
+    @abstractmethod
+    def _open(self, table: str) -> DataFrame:
+        """A table under the ERP's captions."""
+
+    def _split(self, table: str, whole: DataFrame, key: str) -> DataFrame:
+        """The same rows, for many tasks to read."""
+        return whole
+
 
-    def load(self, **options: str) -> DataFrame:
+@dataclass(frozen=True)
+class CopiedErp(SeparateTables):
+    """The ERP's own tables, each copied to a Parquet table of its name in one folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def _open(self, table: str) -> DataFrame:
+        return Store(self.spark, self.folder).read(table)
+
+
+@dataclass(frozen=True)
+class JdbcErp(SeparateTables):
+    """The ERP's database. ``options`` go to Spark's JDBC reader, which pushes filters and columns down."""
+
+    spark: SparkSession
+    options: Mapping[str, str]
+    table_pattern: str = field(default="[{company}${table}]", kw_only=True)
+    connections: int = 16
+
+    def load(self, predicates: Sequence[str] = (), **options: str) -> DataFrame:
         settings = {"fetchsize": "20000", **self.options, **options}
-        return self.spark.read.load(format="jdbc", **settings)
+        if not predicates:
+            return self.spark.read.load(format="jdbc", **settings)
+        url, table = settings.pop("url"), settings.pop("dbtable")
+        return self.spark.read.jdbc(url, table, predicates=list(predicates), properties=settings)
 
-    def _fetch(self, name: str, company: str) -> DataFrame:
-        table = self.table_pattern.format(company=company, table=name)
-        schema = StructType.fromDDL(SCHEMAS[name])
-        stored = {reduce_name(column): column for column in self.load(dbtable=table).columns}
-        wanted = {c: reduce_name(self.captions.get(name, {}).get(c, c)) for c in schema.names}
-        found = {c: stored[key] for c, key in wanted.items() if key in stored and c != "company"}
-        require_columns(KEY_COLUMNS[name], list(found))
+    def _open(self, table: str) -> DataFrame:
+        return self.load(dbtable=table)
 
-        ranges = self._ranges(table, found[RANGE_COLUMNS[name]]) if name in RANGE_COLUMNS else {}
-        renamed = (f"{identifier(source)} AS {column}" for column, source in found.items())
-        rows = self.load(dbtable=table, **ranges)
-        return rows.selectExpr(*renamed, f"{literal(company)} AS company").to(schema)
+    def _split(self, table: str, whole: DataFrame, key: str) -> DataFrame:
+        is_text = dict(whole.dtypes)[key] == "string"
+        ranges = self._text_ranges(table, key) if is_text else self._number_ranges(table, key)
+        return self.load(dbtable=table, **ranges)
 
-    def _ranges(self, table: str, column: str) -> dict[str, str]:
+    def _number_ranges(self, table: str, column: str) -> dict:
         bounds = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}'
         low, high = self.load(query=bounds).first()
         if low is None:
@@ -103,3 +175,14 @@ class JdbcErp:
             "upperBound": str(high),
             "numPartitions": str(self.connections),
         }
+
+    def _text_ranges(self, table: str, column: str) -> dict:
+        """The database picks the cuts, so that they are even and follow its own collation."""
+        key = f'"{column}"'
+        tiles = f"SELECT {key}, NTILE({self.connections}) OVER (ORDER BY {key}) AS tile FROM {table}"
+        firsts = self.load(query=f"SELECT tile, MIN({key}) AS low FROM ({tiles}) AS tiles GROUP BY tile")
+        cuts = ["N'" + low.replace("'", "''") + "'" for _, low in sorted(firsts.dropna().collect())[1:]]
+        if not cuts:
+            return {}
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return {"predicates": [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]}

@@ -1,25 +1,26 @@
 """Where CSV exports land: in folders, or record by record in a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.sql import choose, literal, one_of
-from stockwright.operators.frames import collect_metadata, derive, local_table, stack, summarize
-from stockwright.sinks.csv_exports import csv_line
-from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
-from stockwright.sources.csv_files import read_cells, read_header
-from stockwright.sources.csv_records import split_header
+from stockwright.operators.frames import derive, in_batches, local_table, stack, summarize
+from stockwright.sinks.files import SharedPath
+from stockwright.sources.csv_files import read_header, read_records
 from stockwright.sources.snapshots import FALLBACK, FORMER_FEED_NAMES, PRIMARY, rank_snapshots
 from stockwright.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
 class Export:
-    """One finished export. ``header`` is None if its records do not all share one."""
+    """One finished export. ``header`` is None if its records do not all share one.
+
+    ``layer`` is 1 for an export in the older part of a :class:`LayeredLanding`.
+    """
 
     folder: str
     file_name: str
@@ -28,6 +29,7 @@ class Export:
     stamp: date
     preference: int
     header: str | None
+    layer: int = 0
 
 
 def of_companies(exports: Sequence[Export], companies: Sequence[str]) -> list[Export]:
@@ -40,20 +42,25 @@ class Landing(ABC):
 
     spark: SparkSession
 
+    def candidates(self, feeds: Sequence[str], companies: Sequence[str] | None = None) -> DataFrame:
+        """All finished exports of these feeds and companies (None for all), as rows of :class:`Export`."""
+        wanted = rank_snapshots(self._files(feeds)).where(one_of("feed", feeds))
+        if companies is not None:
+            wanted = wanted.where(one_of("company", companies))
+        file = wanted.drop("header").columns
+        return summarize(wanted, file, header="if(count(*) = 1, min(header), NULL)")
+
+    def batches(self, candidates: DataFrame) -> Iterator[list[Export]]:
+        """Any number of :meth:`candidates`, in lists that are short enough to be read in one job."""
+        for rows in in_batches(candidates):
+            yield [self._described(Export(**row.asDict())) for row in sorted(rows)]
+
     def choose(
         self, feeds: Sequence[str], companies: Sequence[str] | None = None, newest: int = 1
     ) -> list[Export]:
         """The ``newest`` most preferred exports of each feed and company (None for all)."""
-        ranked = rank_snapshots(self._files(feeds))
-        wanted = ranked.where(f"preference <= {newest} AND {one_of('feed', feeds)}")
-        if companies is not None:
-            wanted = wanted.where(one_of("company", companies))
-        files = summarize(
-            wanted,
-            ["folder", "file_name", "feed", "company", "stamp", "preference"],
-            header="if(count(*) = 1, min(header), NULL)",
-        )
-        return [Export(**row.asDict()) for row in sorted(collect_metadata(files, "chosen exports"))]
+        chosen = self.candidates(feeds, companies).where(f"preference <= {newest}")
+        return [export for batch in self.batches(chosen) for export in batch]
 
     def records(self, exports: Sequence[Export]) -> DataFrame:
         """The records of these exports, with the export's place, feed, company and stamp."""
@@ -64,6 +71,10 @@ class Landing(ABC):
         rows = self._read(exports) if exports else local_table(self.spark, [], SCHEMAS["export_rows"])
         return rows.selectExpr("*", *described)
 
+    def _described(self, export: Export) -> Export:
+        """The export with its header, where finding that takes more than the listing."""
+        return export
+
     @abstractmethod
     def _files(self, feeds: Sequence[str]) -> DataFrame:
         """Each ``folder``, ``file_name`` and ``header`` of at least the files of these feeds."""
@@ -104,32 +115,40 @@ class ExportFolders(Landing):
             if not folder.is_folder():
                 raise FileNotFoundError(f"Export folder {folder} does not exist; run an export first")
 
-    def choose(
-        self, feeds: Sequence[str], companies: Sequence[str] | None = None, newest: int = 1
-    ) -> list[Export]:
-        chosen = super().choose(feeds, companies, newest)
-        return [replace(e, header=csv_line(read_header(self._path(e)))) for e in chosen]
+    def _described(self, export: Export) -> Export:
+        return replace(export, header=read_header(self._path(export)))
 
     def _files(self, feeds: Sequence[str]) -> DataFrame:
-        finished = [
-            (role, name, None)
-            for role, folder in self._folders.items()
-            for name in folder.names()
-            if (folder / name / SUCCESS_MARKER).exists() or not (folder / name).is_folder()
-        ]
+        finished = [(role, name, None) for role, at in self._folders.items() for name in at.finished()]
         schema = "folder STRING, file_name STRING, header STRING"
         return local_table(self.spark, finished, schema).coalesce(1)
 
     def _path(self, export: Export) -> SharedPath:
         return self._folders[export.folder] / export.file_name
 
+    def _read(self, exports: Sequence[Export]) -> DataFrame:
+        places = {
+            name: choose("export", {n: getattr(export, name) for n, export in enumerate(exports)})
+            for name in ("folder", "file_name", "header")
+        }
+        return derive(read_records([self._path(export) for export in exports]), **places).drop("export")
+
+
+class LayeredLanding(Landing):
+    """The exports of two landings. One in ``newer`` replaces that of its folder and name in ``older``."""
+
+    def __init__(self, newer: Landing, older: Landing):
+        self.spark, self._layers = newer.spark, (newer, older)
+
+    def _files(self, feeds: Sequence[str]) -> DataFrame:
+        newer, older = (derive(at._files(feeds), layer=str(n)) for n, at in enumerate(self._layers))
+        return newer.unionByName(older.join(newer, ["folder", "file_name"], "left_anti"))
+
+    def _described(self, export: Export) -> Export:
+        return self._layers[export.layer]._described(export)
+
     def _read(self, exports: Sequence[Export]) -> DataFrame:
         return stack(
-            derive(
-                read_cells(self._path(export), len(split_header(export.header))),
-                folder=literal(export.folder),
-                file_name=literal(export.file_name),
-                header=literal(export.header),
-            )
-            for export in exports
+            self._layers[layer]._read([export for export in exports if export.layer == layer])
+            for layer in sorted({export.layer for export in exports})
         )

@@ -1,17 +1,26 @@
 """Tables kept current from API pages as they land: the item ledger and the backlog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwright.backlog.lines import api_lines
+from stockwright.backlog.lines import PullRecords, api_lines, pull_records
 from stockwright.backlog.table import AMOUNT_IN_CENTS, BACKLOG_SCHEMA, BACKLOG_TABLE, replace_sources
 from stockwright.extracts.api_feeds import ledger_records, unreadable_pages
 from stockwright.functions.sql import one_of, total
-from stockwright.operators.frames import derive, summarize
+from stockwright.operators.frames import derive, in_batches, local_table, summarize
 from stockwright.operators.joins import keep_matching
 from stockwright.session import run_together
-from stockwright.sinks.store import Store, measured
-from stockwright.sources.api_pages import RECORD_ORDER, latest_whole_pulls, parse_pages, record_type
+from stockwright.sinks.store import Store
+from stockwright.sources.api_pages import (
+    PULL,
+    PULL_SCHEMA,
+    RECORD_ORDER,
+    latest_whole_pulls,
+    parse_pages,
+    record_type,
+)
 from stockwright.streaming.runner import entry_block, read_result, start
 
 LEDGER_TABLE = "api_ledger"
@@ -22,7 +31,8 @@ LEDGER_SCHEMA = """source_system STRING, entry_no BIGINT, posting_date DATE, ent
 PAGE_QUARANTINE_TABLE = "ledger_page_quarantine"
 RECORD_QUARANTINE_TABLE = "ledger_record_quarantine"
 
-BACKLOG_PAGES_TABLE = "backlog_pages"
+PULL_STATUS_TABLE = "backlog_pulls"
+RECORD_TABLES = tuple(f"pulled_{name}" for name in PullRecords._fields)
 BACKLOG_ENDPOINTS = (
     "sales_lines",
     "sales_orders",
@@ -61,26 +71,36 @@ def read_ledger(store: Store) -> DataFrame:
     return read_result(store, LEDGER_TABLE, LEDGER_SCHEMA)
 
 
-def write_backlog(store: Store, checked: DataFrame, batch_id: int) -> None:
-    """Keep the pages, and derive the backlog of the sources that they belong to afresh.
+def write_backlog(store: Store, pages: DataFrame, batch_id: int) -> None:
+    """Keep the batch's records, and derive afresh the backlog of the sources that they can change.
 
-    Any page can change which pull is current or add a header to old lines, so the lines cannot be
-    patched. Pages are checked once, on arrival; after that only the current pulls are parsed.
-    A batch that is applied again only repeats pages, and repeated pages count once.
+    A page is parsed in the batch that brings it and never again. A small table tells which pulls are
+    whole. A source is left alone if the batch has only pages from before its current pull; for the
+    others, only the records of that pull are read. A batch that is applied again only repeats
+    records, and repeated records count once.
     """
-    observed, observation = measured(checked, sources="collect_set(source_system)")
-    store.append(BACKLOG_PAGES_TABLE, observed, partition_by=["pull_date"])
-    sources = observation.get["sources"]
-    landed = store.read(BACKLOG_PAGES_TABLE, checked.schema).where(one_of("source_system", sources))
-    pulls = latest_whole_pulls(landed.where("endpoint = 'sales_lines'"))
-    replace_sources(store, api_lines(keep_matching(landed, pulls)), sources)
+    spark, arrived = store.spark, pull_records(pages)
+    checked = parse_pages(pages.where("endpoint = 'sales_lines'"))
+    status = summarize(checked, PULL, is_broken="bool_or(records IS NULL)", year="year(pull_date)")
+    appends = (partial(store.append, *table, ["pull_date"]) for table in zip(RECORD_TABLES, arrived))
+    status, *_ = run_together(
+        spark, [partial(store.upsert, PULL_STATUS_TABLE, status, PULL, ["is_broken"], "year"), *appends]
+    )
+    current = latest_whole_pulls(derive(status, readable="NOT is_broken"))
+    touched = summarize(pages, ["source_system"], newest="max(pull_date)").join(current, "source_system", "left")
+    for pulls in filter(None, in_batches(touched.where("pull_date IS NULL OR newest >= pull_date").select(*PULL))):
+        days, wanted = {pull.pull_date for pull in pulls}, local_table(spark, pulls, PULL_SCHEMA)
+        records = (
+            keep_matching(store.read_values(table, rows.schema, "pull_date", days), wanted)
+            for table, rows in zip(RECORD_TABLES, arrived)
+        )
+        replace_sources(store, api_lines(PullRecords(*records)), [pull.source_system for pull in pulls])
 
 
 def watch_backlog(pages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the backlog current, each source's newer whole pull replacing its older lines."""
-    parsed = parse_pages(pages.where(one_of("endpoint", BACKLOG_ENDPOINTS)))
-    checked = derive(parsed, readable="records IS NOT NULL").drop("records")
-    return start(BACKLOG_PAGES_TABLE, checked, store, write_backlog, every)
+    own = pages.where(one_of("endpoint", BACKLOG_ENDPOINTS))
+    return start(PULL_STATUS_TABLE, own, store, write_backlog, every)
 
 
 def read_backlog(store: Store) -> DataFrame:

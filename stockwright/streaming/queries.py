@@ -40,7 +40,7 @@ STREAMS = {
     "ledger": StreamJob(("api_pages",), pages.watch_ledger_pages, pages.read_ledger),
     "exports": StreamJob(("export_rows",), import_audit.watch_exports, import_audit.read_audit),
     "stock": StreamJob(("item_ledger",), totals.watch_stock, totals.BALANCES.read),
-    "spend": StreamJob(("value_entries",), totals.watch_spend, totals.read_spend),
+    "spend": StreamJob(("value_entries",), totals.watch_spend, totals.SPEND.read),
     "backlog": StreamJob(("api_pages",), pages.watch_backlog, pages.read_backlog),
     "receipts": StreamJob(
         ("item_ledger", "value_entries"), receipts.watch_receipts, receipts.read_matches

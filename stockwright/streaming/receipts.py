@@ -2,17 +2,17 @@
 
 A join of two streams would hold an unmatched receipt back until its sixty days are over, and drop
 whatever comes later than its watermark. Open receipts are the point of this table, so both sides
-are kept instead, by block of receipt number, and the blocks that a batch touches are matched anew.
+are kept instead, by block of receipt number, and the receipts that a batch touches are matched anew.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.functions import erp
-from stockwright.functions.sql import amount, one_of
+from stockwright.functions.sql import amount
 from stockwright.operators.frames import derive, project, stack, summarize
-from stockwright.operators.joins import lookup
-from stockwright.sinks.store import Store, measured
+from stockwright.operators.joins import keep_matching, lookup
+from stockwright.sinks.store import Store
 from stockwright.streaming.runner import entry_block, read_result, start
 
 INVOICE_WINDOW_DAYS = 60
@@ -31,12 +31,13 @@ def postings(item_ledger: DataFrame, value_entries: DataFrame) -> DataFrame:
     """Receipts and invoice postings as one table or stream, under the receipt's entry number."""
     receipts = project(
         item_ledger.where(f"{erp.IS_PURCHASE} AND quantity > 0"),
-        "company, entry_no, true AS is_receipt, created_at, quantity, item_no, source_no",
+        """company, entry_no, true AS is_receipt, entry_no AS posting_no, created_at, quantity, item_no,
+        source_no""",
     )
     invoices = project(
         value_entries.where("invoiced_quantity > 0 AND item_ledger_entry_no IS NOT NULL"),
-        """company, item_ledger_entry_no AS entry_no, false AS is_receipt, created_at,
-        invoiced_quantity AS quantity, cost_amount_actual AS cost""",
+        """company, item_ledger_entry_no AS entry_no, false AS is_receipt, entry_no AS posting_no,
+        created_at, invoiced_quantity AS quantity, cost_amount_actual AS cost""",
     )
     return derive(stack([receipts, invoices]), block=entry_block("entry_no"))
 
@@ -68,20 +69,19 @@ def match_invoices(posted: DataFrame) -> DataFrame:
 
 
 def write_matches(store: Store, arrived: DataFrame, batch_id: int) -> None:
-    """Postings are kept under their batch's number, so a repeated batch replaces its own."""
-    observed, observation = measured(
-        derive(arrived, batch_id=f"{batch_id}L"), blocks="collect_set(block)"
-    )
-    kept = store.replace_partitions(POSTINGS_TABLE, observed, "block", "batch_id")
-    matches = match_invoices(kept.where(one_of("block", observation.get["blocks"])))
-    store.replace_partitions(MATCH_TABLE, matches.hint("rebalance", "block"), "block")
+    """Both tables are upserted by key, so a repeated batch changes nothing and files never pile up."""
+    kept = store.upsert(POSTINGS_TABLE, arrived, [*_RECEIPT, "is_receipt", "posting_no"], [], "block")
+    nearby = keep_matching(kept, arrived.select("block").distinct())
+    touched = lookup(nearby, arrived.select(*_RECEIPT).distinct(), _RECEIPT, "left_semi")
+    store.upsert(MATCH_TABLE, match_invoices(touched), _RECEIPT, [], "block")
 
 
 def watch_receipts(
     item_ledger: DataFrame, value_entries: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep every receipt's invoiced and uninvoiced quantity current, whichever side comes first."""
-    return start(MATCH_TABLE, postings(item_ledger, value_entries), store, write_matches, every)
+    arriving = postings(item_ledger, value_entries)
+    return start(MATCH_TABLE, arriving, store, write_matches, every, cached=True)
 
 
 def read_matches(store: Store) -> DataFrame:

@@ -15,8 +15,8 @@ from stockwright.operators.frames import local_table
 from stockwright.sinks.store import Store
 
 # Entry numbers rise with time, so new entries fall into few blocks and the rest stay untouched.
-ENTRY_BLOCK_SIZE = 10_000_000
-ENTRY_BLOCKS = 4096
+ENTRY_BLOCK_SIZE = 1_000_000
+ENTRY_BLOCKS = 65_536
 
 BatchWriter = Callable[[Store, DataFrame, int], None]
 

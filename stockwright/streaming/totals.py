@@ -5,7 +5,6 @@ the totals that a batch changed are passed on to the table.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,56 +14,39 @@ from stockwright.functions import erp
 from stockwright.functions.dates import month_label, month_number
 from stockwright.functions.sql import total
 from stockwright.operators.frames import derive, project, summarize
-from stockwright.operators.upserts import keep_last
 from stockwright.sinks.store import Store
 from stockwright.streaming.runner import read_result, start
 
-# How many batches of a stream that keeps running share one rewrite of the table.
-BATCHES_PER_REWRITE = 60
-
 
 @dataclass(frozen=True)
 class TotalsTable:
-    """The latest total of each key that passes ``keep``.
+    """The latest total of each key that passes ``keep``, as plain Parquet that every batch updates.
 
-    Changed keys are scattered over the table, so a rewrite costs about the same however small the
-    batch. A stream that keeps running therefore appends its changes to a short log, which
-    :meth:`read` lays over the table, and folds them in now and then. A run that only catches up
-    folds every batch in, and leaves a plain table.
+    Keys are dealt into buckets by their hash, so no company, item or year makes a large one, and a
+    batch rewrites only the buckets of the keys that it changed. Their number is that of the shuffle
+    partitions at the first start, as it is for the state store, and is recorded beside the table.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
-    partition: str
     keep: str = "true"
 
-    @property
-    def _log(self) -> str:
-        return f"{self.name}_changes"
+    def _buckets(self, store: Store) -> int:
+        layout = store.root / "_buckets" / self.name
+        if not (layout.exists() and layout.names()):
+            (layout / store.spark.conf.get("spark.sql.shuffle.partitions")).create()
+        return int(*layout.names())
 
     def follow(self, totals: DataFrame, store: Store, every: str | None) -> StreamingQuery:
-        write = partial(self.write, batches_per_rewrite=BATCHES_PER_REWRITE if every else 1)
-        return start(self.name, totals, store, write, every, cached=True)
-
-    def write(self, store: Store, changed: DataFrame, batch_id: int, batches_per_rewrite: int) -> None:
-        rows = derive(changed, batch_id=f"{batch_id}L")
-        if batch_id % batches_per_rewrite:
-            store.append(self._log, rows)
-            return
-        has_log = store.has(self._log)
-        changes = rows.unionByName(store.read(self._log, rows.schema)) if has_log else rows
-        store.upsert(self.name, changes, self.keys, ["batch_id"], self.partition, self.keep)
-        if has_log:
-            store.write(self._log, rows.limit(0))
+        bucket = f"int(pmod(xxhash64({', '.join(self.keys)}), {self._buckets(store)}))"
+        return start(self.name, derive(totals, bucket=bucket), store, self.write, every, cached=True)
+
+    def write(self, store: Store, changed: DataFrame, batch_id: int) -> None:
+        store.upsert(self.name, changed, self.keys, [], "bucket", self.keep)
 
     def read(self, store: Store) -> DataFrame:
-        versioned = f"{self.schema}, batch_id BIGINT"
-        rows = read_result(store, self.name, versioned, self.partition)
-        if store.has(self._log):
-            versions = rows.unionByName(store.read(self._log, versioned))
-            rows = keep_last(versions, self.keys, ["batch_id"]).where(self.keep)
-        return rows.drop("batch_id")
+        return read_result(store, self.name, self.schema)
 
 
 BALANCES = TotalsTable(
@@ -72,15 +54,13 @@ BALANCES = TotalsTable(
     """company STRING, item_no STRING, location_code STRING, qty_on_hand DECIMAL(25, 2),
     entry_count BIGINT, last_posting_date DATE""",
     keys=("company", "item_no", "location_code"),
-    partition="company",
     keep="qty_on_hand != 0",
 )
 SPEND = TotalsTable(
     "vendor_spend",
     """vendor_no STRING, year_month STRING, spend DECIMAL(25, 2), entry_count BIGINT,
-    late_spend DECIMAL(25, 2), late_count BIGINT, year INT""",
+    late_spend DECIMAL(25, 2), late_count BIGINT""",
     keys=("vendor_no", "year_month"),
-    partition="year",
 )
 
 
@@ -100,17 +80,9 @@ def monthly_spend(value_entries: DataFrame) -> DataFrame:
         late_spend=total("cost_amount_actual", where=is_late),
         late_count=f"count_if({is_late})",
     )
-    return project(
-        months,
-        f"""vendor_no, {month_label("month")} AS year_month, * EXCEPT (vendor_no, month),
-        int(month DIV 12) AS year""",
-    )
+    return project(months, f"vendor_no, {month_label('month')} AS year_month, * EXCEPT (vendor_no, month)")
 
 
 def watch_spend(value_entries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep monthly vendor spend current, restating closed months for back-dated postings."""
     return SPEND.follow(monthly_spend(value_entries), store, every)
-
-
-def read_spend(store: Store) -> DataFrame:
-    return SPEND.read(store).drop("year")

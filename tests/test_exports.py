@@ -12,12 +12,24 @@ from stockwright.loading.records import load_feed
 from stockwright.plans.analysis import diagnose_spend
 from stockwright.plans.api_export import export_pages
 from stockwright.plans.erp_export import export_feeds, export_report
+from stockwright.plans.queries import api_store_refresh
 from stockwright.plans.stores import Warehouse, build
 from stockwright.sinks.files import SharedPath
 from stockwright.sources.erp import ParquetErp
 from stockwright.sources.landing import ExportFolders
 from tests.odd_rows import AWKWARD_TEXT
-from tests.support import AS_OF, assert_equals_sql, card, configured, frame, page, rows_of, write_tables
+from tests.support import (
+    AS_OF,
+    assert_equals_sql,
+    card,
+    configured,
+    export,
+    fingerprint,
+    frame,
+    page,
+    rows_of,
+    write_tables,
+)
 
 
 def read_export(folder: Path) -> list[dict]:
@@ -41,6 +53,7 @@ def test_text_survives_the_round_trip_and_a_rerun_replaces_the_export(spark, tmp
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == [
         "Items_ALDER_20250618.csv",
         "Items_MAIN_20250618.csv",
+        "_withdrawn",
     ]
     landing = ExportFolders(spark, tmp_path / "out")
     loaded = load_feed(landing, landing.choose(["Items"]), feeds.ITEMS)
@@ -48,7 +61,7 @@ def test_text_survives_the_round_trip_and_a_rerun_replaces_the_export(spark, tmp
     assert rows_of(loaded, "item_no description") == expected
 
 
-def test_a_failing_company_is_reported_and_the_others_go_on(spark, tmp_path):
+def test_a_failing_company_stops_no_other_and_keeps_its_earlier_export(spark, tmp_path):
     class Unreliable(ParquetErp):
         def table(self, name, companies):
             return super().table(name, companies).where("assert_true(company != 'BIRCH') IS NULL")
@@ -60,7 +73,12 @@ def test_a_failing_company_is_reported_and_the_others_go_on(spark, tmp_path):
     expected = [("ALDER", 0), ("BIRCH", None), ("CEDAR", 0), ("MAIN", 1)]
     assert rows_of(report, "company row_count") == expected
     published = ExportFolders(spark, tmp_path / "out").choose(["Items"])
-    assert {export.company for export in published} == {"ALDER", "CEDAR", "MAIN"}
+    assert {chosen.company for chosen in published} == {"ALDER", "CEDAR", "MAIN"}
+
+    export_feeds(ParquetErp(spark, tables), tmp_path / "out", AS_OF, ["Items"], ["BIRCH"])
+    assert export_feeds(Unreliable(spark, tables), tmp_path / "out", AS_OF, ["Items"], ["BIRCH"])[0].error
+    landing = ExportFolders(spark, tmp_path / "out")
+    assert rows_of(load_feed(landing, landing.choose(["Items"], ["BIRCH"]), feeds.ITEMS), "item_no") == [("B",)]
 
 
 def test_unknown_feeds_and_endpoints_are_refused(spark, tmp_path):
@@ -94,6 +112,54 @@ def test_api_exports_load_in_record_order_and_broken_pulls_stay_unpublished(spar
     assert rows_of(stock, "item_no location_code qty_on_hand") == [("A", "", 59)]
 
 
+def test_a_rerun_exports_only_changed_pulls_and_withdraws_one_that_broke(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stockwright.operators.frames.BATCH_ROWS", 2)
+    pages = [page("sku", [{"Item_No": "A"}], day=f"2025-06-{day}") for day in (15, 16, 17, 18)]
+    export_pages(frame(spark, "api_pages", pages), tmp_path)
+    untouched = fingerprint(tmp_path / "QoH_MAIN_2025_06_16.csv")
+    (tmp_path / "QoH_MAIN_2025_06_15.csv").rename(tmp_path / "elsewhere")
+
+    pages += [page("sku", [{"Item_No": "B"}], day="2025-06-17"), page("sku", None, http_status=408)]
+    assert rows_of(export_pages(frame(spark, "api_pages", pages), tmp_path), "file_name row_count") == [
+        ("QoH_MAIN_2025_06_15.csv", 1),
+        ("QoH_MAIN_2025_06_16.csv", 1),
+        ("QoH_MAIN_2025_06_17.csv", 2),
+        ("QoH_MAIN_2025_06_18.csv.partial", 1),
+    ]
+    assert fingerprint(tmp_path / "QoH_MAIN_2025_06_16.csv") == untouched
+    assert [e.stamp.day for e in ExportFolders(spark, tmp_path).choose(["QoH"], newest=9)] == [15, 16, 17]
+
+
+def test_a_refresh_from_the_api_replaces_whole_pulls_and_falls_back_on_broken_ones(spark, tmp_path):
+    stock = "Item No.,Qty on Hand"
+    folder = write_tables(
+        tmp_path / "tables",
+        export_rows=[
+            *export("QoH_MAIN_2025_06_18.csv", stock, "OLD,100", folder="api"),
+            *export("QoH_MAIN_2025_06_18.csv", stock, "FALLBACK,200"),
+            *export("Items_MAIN_2025_06_18.csv", "No.,Unit Cost", "A,2.5", folder="api"),
+            *export("Customers_MAIN_20250618.csv", "Customer No.,Credit Limit", "C,9"),
+        ],
+        api_pages=[
+            page("sku", [{"Item_No": "A", "Inventory": 1}, {"Item_No": "A", "Inventory": "1,200"}, {}]),
+            page("sku", [{"Item_No": "B", "Inventory": 5}], "CEDAR"),
+            page("item_list", [{"No": "B", "Type": "Inventory", "Blocked": False}]),
+            page("item_list", None, http_status=408),
+            page("customers", [], day="2025-06-01"),
+        ],
+    )
+    for _ in range(2):
+        account = api_store_refresh(spark, folder, str(tmp_path / "out"))
+        assert account.count() == 12
+        assert rows_of(account.where("control_total IS NOT NULL OR feed = 'PO'")) == [
+            ("Customers", "api", "Customers_MAIN_2025_06_01.csv", True, 2, 0, 0, 0, 0),
+            ("ILE", None, None, False, 0, 0, 0, 0, 0),
+            ("Items", "api", "Items_MAIN_2025_06_18.csv", False, 1, 1, 0, 1, 2.5),
+            ("PO", None, None, False, 0, 0, 0, 0, None),
+            ("QoH", "api", "QoH_MAIN_2025_06_18.csv", True, 2, 3, 1, 1, 1200),
+        ]
+
+
 def test_all_feeds_carry_their_data_through_export_and_load(spark, samples, tmp_path):
     erp = str(samples / "sf0.01")
     outcomes = export_feeds(ParquetErp(spark, erp), tmp_path / "out", AS_OF)

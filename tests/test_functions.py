@@ -1,13 +1,15 @@
 """The scalar rules, on literal values. The garbled inputs are made up for the tests."""
 
+import random
 from datetime import date, timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
 from stockwright.config import PlanningParameters
 from stockwright.functions import dates, erp, money, parsing
-from stockwright.functions.sql import literal, split_list
+from stockwright.functions.sql import decimal_sum, literal, split_list
 from stockwright.operators.frames import local_table
 
 
@@ -60,6 +62,30 @@ def test_half_cents_round_away_from_zero(spark):
     assert evaluate(spark, money.prorated("x", "0.7D", "1.4D"), cases, "DOUBLE") == cases
 
 
+def test_prorating_is_exact_at_any_number_of_digits(spark):
+    dice = random.Random(1)
+    cases = [(824.91, 0.2677727, 1.6066362), (0.01, 1e-30, 2e-30), (9e12, 1e200, -7e200), (1e-300, 1.0, 3.0)]
+    for _ in range(2000):
+        part = Decimal(dice.randrange(1, 10 ** dice.randint(1, 16))).scaleb(dice.randint(-20, 3))
+        cases.append((dice.randrange(-(10**7), 10**7) / 100, float(part), float(part * dice.choice([2, 6]))))
+
+    def in_cents(amount, part, whole):
+        share = 100 * Fraction(str(amount)) * Fraction(str(part)) / Fraction(str(whole))
+        return Decimal(int(share + Fraction(1 if share > 0 else -1, 2))).scaleb(-2)
+
+    table = local_table(spark, cases, "a DOUBLE, p DOUBLE, w DOUBLE")
+    found = [row[0] for row in table.selectExpr(money.prorated("a", "p", "w")).collect()]
+    assert found == [in_cents(*case) for case in cases]
+    assert found[0] == Decimal("137.49")
+
+
+def test_sums_of_loaded_numbers_are_decimal_and_lose_nothing(spark):
+    groups = {"tenths": [0.1, 0.2, -0.3], "huge": [1e30, 5.0], "tiny": [1e-20, 1e-20]}
+    table = local_table(spark, [(k, x) for k in groups for x in groups[k]], "name STRING, x DOUBLE")
+    sums = table.selectExpr("name", decimal_sum("x", "OVER (PARTITION BY name)"))
+    assert dict(sums.collect()) == {"tenths": 0, "huge": 1e30, "tiny": 2e-20}
+
+
 def test_working_days_equal_a_count_of_weekdays(spark):
     first = date(2024, 6, 1)
     days = [first + timedelta(days=n) for n in range(30)]

@@ -9,10 +9,11 @@ import pytest
 
 from stockwright.operators import outliers
 from stockwright.operators.closure import shortest_paths
-from stockwright.operators.frames import collect_metadata, local_table, summarize
+from stockwright.operators.frames import in_batches, local_table, summarize
 from stockwright.operators.joins import keep_matching, lookup
 from stockwright.operators.ordered import with_previous, with_running_total
 from stockwright.operators.upserts import insert_missing, keep_last, upsert_fields
+from stockwright.sinks.scratch import computed
 from tests.support import configured, plan_of, rows_of
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -108,9 +109,10 @@ def test_matching_by_filter_and_by_join_agree(spark, skewed, limit):
     assert rows_of(keep_matching(rows, keys, limit), "number") == expected
 
 
-def test_too_much_metadata_is_an_error_rather_than_cut_off(spark):
-    with pytest.raises(ValueError, match="more than 3 files"):
-        collect_metadata(spark.range(4), "files", limit=3)
+def test_any_number_of_rows_comes_in_batches(spark):
+    assert [len(batch) for batch in in_batches(spark.range(10_500), 5000)] == [5000, 5000, 500]
+    assert list(in_batches(spark.range(0))) == [[]]
+    assert rows_of(computed(spark.range(3), local_rows=2)) == rows_of(computed(spark.range(3)))
 
 
 def test_upserts(spark):

@@ -1,8 +1,9 @@
-"""Reading CSV records, export folders, the ERP database and the shared folder."""
+"""Reading CSV records, export folders, API records and the shared folder."""
 
 import csv
 import io
 import random
+from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +16,8 @@ from stockwright.operators.frames import local_table
 from stockwright.sinks.files import SharedPath
 from stockwright.sinks.scratch import shared_folder
 from stockwright.sources.column_names import conform
-from stockwright.sources.csv_files import read_cells
+from stockwright.sources.csv_files import read_header, read_records
 from stockwright.sources.csv_records import Layouts, cells
-from stockwright.sources.erp import JdbcErp
 from stockwright.sources.landing import ExportFolders, LandedTable
 from stockwright.sources.tables import read_table
 from tests.support import configured, export, frame, movement, page, plan_of, rows_of, write_tables
@@ -26,7 +26,7 @@ from tests.support import configured, export, frame, movement, page, plan_of, ro
 def test_cells_invert_the_standard_csv_writer(spark):
     dice = random.Random(4)
     rows = [
-        ["".join(dice.choices('ab ,""\n\r\\é😀', k=dice.randrange(5))) for _ in range(1 + n % 6)]
+        ["".join(dice.choices('ab ,""\n\r\\é😀\uffff', k=dice.randrange(5))) for _ in range(1 + n % 6)]
         for n in range(500)
     ] + [['"' * 20_000, "x" * 100_000]]
     records = []
@@ -85,24 +85,30 @@ def test_folders_offer_the_newest_finished_export(spark, tmp_path):
         ExportFolders(spark, tmp_path / "first", tmp_path / "nowhere")
 
 
-@pytest.mark.parametrize("stray_quotes", [False, True])
-def test_one_large_file_is_read_by_many_tasks_unless_its_quoting_is_broken(
-    spark, tmp_path, caplog, stray_quotes
-):
-    texts = ["plain", 'two\n"lines"', "a\r\n\nb,c\nd", '"']
-    rows = [[str(n), texts[n % 4], texts[n % 3]] for n in range(300)]
+@pytest.mark.parametrize("block_bytes", [61, 700, 1 << 20])
+def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, block_bytes):
+    # Made up for the test: inch marks, stray quotes, and line breaks that look like new records.
+    fields = ["plain", '1/2" tee', 'a""b', '"5" pipe', '"two\n""lines"""', '"a\r\n\nb,c\n"', '"\uffff,"', '""']
+    dice = random.Random(2)
+    records = [",".join(dice.choices(fields, k=dice.randint(1, 5))) for _ in range(60)]
+    records[20:20] = ["", "   ", '"' + "\n" * 400 + '",end']
+    header = '"No\n.",A,B'
     file = tmp_path / "large.csv"
-    with file.open("w", newline="", encoding="utf-8-sig") as out:
-        csv.writer(out).writerows([["No\n.", "A", "B"], *rows[:100], [], *rows[100:]])
-        if stray_quotes:
-            # Made up for the test: inch marks in fields that are not quoted.
-            rows += [["300", '1/2" tee', "x"], ["301", '3/4" tee', "x"]]
-            out.writelines(",".join(row) + "\n" for row in rows[-2:])
+    file.write_bytes("\r\n".join([header, *records]).encode("utf-8-sig"))
 
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = rows_of(read_cells(SharedPath(spark, str(file)), width=3, max_bytes=0))
-    assert [[cell.strip() for cell in found] for _, found in records] == rows
-    assert ("stray quotes" in caplog.text) == stray_quotes
+    line_numbers = accumulate(record.count("\n") + 1 for record in [header, *records])
+    expected = [(n, text, next(csv.reader([text]))) for n, text in zip(line_numbers, records) if text]
+    cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with configured(spark, cuts):
+        found = read_records([SharedPath(spark, str(file))]).selectExpr("row_no", "record", cells("record"))
+        assert rows_of(found) == expected
+    assert read_header(SharedPath(spark, str(file))) == header
+
+
+def test_a_header_of_any_length_is_read_to_its_end(spark, tmp_path):
+    (tmp_path / "QoH_MAIN_20250101.csv").write_text(f'Item No.,"{"x" * 300_000}",Qty on Hand\nA,,5\n')
+    landing = ExportFolders(spark, tmp_path)
+    assert rows_of(load_feed(landing, landing.choose(["QoH"]), feeds.STOCK), "qty_on_hand") == [(5,)]
 
 
 def test_columns_are_found_despite_drift(spark):
@@ -113,31 +119,6 @@ def test_columns_are_found_despite_drift(spark):
         conform(table, wanted)
 
 
-def test_database_ledgers_are_fetched_in_key_ranges_per_company(spark):
-    requests = []
-
-    class Recorded(JdbcErp):
-        def load(self, **options):
-            requests.append(options)
-            if "query" in options:
-                return local_table(spark, [(5, 900)], "low BIGINT, high BIGINT")
-            captions = "`Entry No_` INT, `No_` STRING, `Posting Date` DATE"
-            return local_table(spark, [(5, "A", None)], captions)
-
-    with pytest.raises(ValueError, match=r"\['item_no'\]"):
-        Recorded(spark, {}).table("item_ledger", ["MAIN"])
-    database = Recorded(spark, {}, captions={"item_ledger": {"item_no": "No_"}}, connections=4)
-    ledger = database.table("item_ledger", ["MAIN", "ALDER"])
-    assert rows_of(ledger, "company item_no quantity") == [("ALDER", "A", None), ("MAIN", "A", None)]
-    assert requests[-1] == {
-        "dbtable": "[ALDER$item_ledger]",
-        "partitionColumn": "Entry No_",
-        "lowerBound": "5",
-        "upperBound": "900",
-        "numPartitions": "4",
-    }
-
-
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

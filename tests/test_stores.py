@@ -6,6 +6,7 @@ import pytest
 
 from stockwright import cli
 from stockwright.functions.dates import period
+from stockwright.planning.state import save_settings, stored_parameters
 from stockwright.plans import analysis, ledger_pull, refresh, stores
 from stockwright.plans.rollup import roll_up_history
 from stockwright.sinks.store import Store
@@ -66,6 +67,7 @@ def test_the_daily_refresh_leaves_history_alone_and_stores_each_entry_once(spark
     ]
     assert rows_of(warehouse.combined.read("items"), "item_no unit_cost") == [("A", 2)]
     assert {"ILE_MAIN_20250611.csv", "ILE_MAIN_20250618.csv"} < {*Store(spark, places[1]).root.names()}
+    assert "posting_month=2015-03-01" in frozen[1].names()
     assert {"merged_at", "live_refreshed"} < warehouse.combined.metadata().keys()
     rejected = warehouse.live.read("quarantine").where("feed = 'ILE'").first()
     assert (rejected.reason, rejected.record[:20]) == ("missing_key", "2025-06-02,Sale,,, ,")
@@ -77,7 +79,7 @@ def test_analysis_runs_on_the_combined_store(spark, site):
     assert rows_of(diagnosis, "vendor_no receipt_rows ledger_text") == [("V1", 0, "$1.5K")]
 
     nothing = [frame(spark, table, []) for table in ("planner_edits", "app_settings")]
-    parameters = analysis.stored_parameters(warehouse.combined, {"ss_days_a": "7"})
+    parameters = stored_parameters(warehouse.combined, {"ss_days_a": "7"})
     sheet = analysis.plan(warehouse.combined, *nothing, date(2025, 6, 11), parameters)
     assert rows_of(sheet, "item_no abc_class ss_days qty_on_hand") == [("A", "A", 7, 16)]
 
@@ -107,7 +109,7 @@ def test_spikes_and_supplier_scores_come_from_the_loaded_feeds(spark, store):
     landed = [row for feed in files for row in export(f"{feed}_MAIN_20250618.csv", *files[feed])]
     stores.build_live(LandedTable(frame(spark, "export_rows", landed)), store)
 
-    spikes = analysis.log_spikes(store, AS_OF, analysis.stored_parameters(store))
+    spikes = analysis.log_spikes(store, AS_OF, stored_parameters(store))
     assert rows_of(spikes, "quantity customer_name order_no") == [(50, "Big Buyer", "SO9")]
     scores = analysis.score_suppliers(store)
     assert rows_of(scores, "location_code otd_pct fill_rate_pct return_pct") == [("01", 100, 80, 25)]
@@ -124,17 +126,45 @@ def test_the_rollup_reads_a_history_store_without_changing_it(site, store):
     assert store.metadata().keys() == {"source", "source_bytes", "built_at", "build_seconds"}
 
 
-def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path, store):
+@pytest.mark.parametrize(
+    "column", ["item_no", "location_code", "posting_date", "entry_type", "quantity", "cost_amount_actual"]
+)
+def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path, store, column):
     source = Store(spark, str(tmp_path / "source"))
-    source.write("item_ledger", frame(spark, "item_ledger", []).drop("posting_date"))
-    source.write("value_entries", frame(spark, "value_entries", []))
-    with pytest.raises(ValueError, match=r"\['posting_date'\].*available.*item_no"):
+    for table in ("item_ledger", "value_entries"):
+        source.write(table, frame(spark, table, []).drop(column))
+    with pytest.raises(ValueError, match=rf"\['{column}'\].*available.*entry_no"):
         roll_up_history(source, store)
     assert not store.root.exists()
     with pytest.raises(ValueError, match="store of its own"):
         roll_up_history(source, source)
 
 
+def test_the_rollup_finds_the_actual_cost_under_its_caption(spark, tmp_path, store):
+    source = Store(spark, str(tmp_path / "source"))
+    values = frame(spark, "value_entries", [value_entry("A", 30, company="ALDER", cost_amount_expected=7)])
+    source.write("item_ledger", frame(spark, "item_ledger", []))
+    source.write("value_entries", values.withColumnRenamed("cost_amount_actual", "Cost Amount (Actual)"))
+    assert rows_of(roll_up_history(source, store), "control_total") == [(0,), (30,)]
+
+
+def test_a_rebuild_keeps_saved_parameters_and_spend_keeps_all_its_digits(spark, tmp_path):
+    header = "Item No.,Vendor No.,Receipt No.,Actual Receipt Date,Actual Lead Time Days,Qty Received,Unit Cost"
+    records = ("A,FINE,R1,2025-05-05,9,0.004,1000", "A,HUGE,R2,2025-05-05,9,2e13,1")
+    landing = LandedTable(frame(spark, "export_rows", export("ObservedLT_MAIN_20250618.csv", header, *records)))
+    warehouse = stores.Warehouse(spark, str(tmp_path))
+    save_settings(warehouse.live, [("ss_days_a", 12), ("ss_days_b", 3), ("ss_days_a", 14)])
+    save_settings(warehouse.combined, [("ss_days_b", 4)])
+    with pytest.raises(ValueError, match="Unknown planning parameters"):
+        save_settings(warehouse.live, [("ss_days_c", 1), ("colour", "red")])
+    stores.build(landing, warehouse, "live")
+
+    parameters = stored_parameters(warehouse.combined)
+    assert (parameters.ss_days_a, parameters.ss_days_b, parameters.ss_days_c) == (14, 4, 20)
+    spend = analysis.reconcile_spend(warehouse.combined, period("ytd", AS_OF))
+    assert rows_of(spend, "vendor_no raw_spend") == [("FINE", 4), ("HUGE", 2e13)]
+
+
 def test_a_live_build_copes_with_missing_feeds_and_no_history(spark, tmp_path):
     landed = [
         *export("Items_MAIN_20250618.csv", "No.", "A", "B"),

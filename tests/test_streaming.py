@@ -9,7 +9,16 @@ import pytest
 from stockwright.definitions import load_definitions
 from stockwright.streaming import queries
 from stockwright.streaming.queries import STREAMS
-from tests.support import assert_equals_sql, fingerprint, land, movement, page, rows_of, sales_line
+from tests.support import (
+    assert_equals_sql,
+    fingerprint,
+    land,
+    movement,
+    page,
+    rows_of,
+    sales_line,
+    value_entry,
+)
 
 JOBS = {
     "ledger": queries.ledger_page_stream,
@@ -56,23 +65,44 @@ def test_a_balance_leaves_at_zero_and_returns_with_its_history(spark, tmp_path,
     assert after(2, "2019-01-01") == [(2, 3, "2025-06-02")]
 
 
-def test_a_running_stream_is_current_without_rewriting_its_table(spark, tmp_path, store):
-    job = STREAMS["stock"]
-    land(tmp_path, "item_ledger", [movement("A", 5), movement("B", 5)])
-    running = job.start(str(tmp_path), store, every="100 milliseconds")
+def test_a_running_stream_keeps_a_plain_table_current_and_rewrites_only_touched_buckets(spark, tmp_path, store):
+    land(tmp_path, "item_ledger", [movement(f"I{n}", 5) for n in range(100)])
+    running = STREAMS["stock"].start(str(tmp_path), store, every="100 milliseconds")
     try:
         running.processAllAvailable()
-        table = fingerprint(store.path("stock_balances"))
-        land(tmp_path, "item_ledger", [movement("A", -5), movement("C", 1), movement("D", 1)])
-        running.processAllAvailable()
+        for n in range(4):
+            before = fingerprint(store.path("stock_balances"))
+            land(tmp_path, "item_ledger", [movement(f"I{n}", -5)])
+            running.processAllAvailable()
+            after = fingerprint(store.path("stock_balances"))
+            changed = {file.parent for file, _ in before.items() ^ after.items() if file.suffix == ".parquet"}
+            assert len(changed) == 1 and len(after) == len(before) > 8
+            assert store.read("stock_balances").count() == 99 - n
     finally:
         running.stop()
-    assert rows_of(job.read(store), "item_no") == [("B",), ("C",), ("D",)]
-    assert fingerprint(store.path("stock_balances")) == table
 
-    land(tmp_path, "item_ledger", [movement("C", -1)])
-    assert rows_of(job.catch_up(str(tmp_path), store), "item_no") == [("B",), ("D",)]
-    assert rows_of(store.read("stock_balances"), "item_no") == [("B",), ("D",)]
+
+def test_receipt_tables_do_not_pile_up_files_or_touch_other_blocks(spark, tmp_path, store):
+    receipts = [movement("A", 10, entry_type=0, entry_no=number) for number in (1, 2, 5_000_000)]
+    land(tmp_path, "item_ledger", receipts)
+    sizes, far_block = set(), set()
+    for invoiced in (1, 2, 3, 4):
+        land(tmp_path, "value_entries", [value_entry("A", 7, item_ledger_entry_no=1, invoiced_quantity=1)])
+        matches = STREAMS["receipts"].catch_up(str(tmp_path), store)
+        assert rows_of(matches, "entry_no invoiced_qty") == [(1, invoiced), (2, 0), (5_000_000, 0)]
+        files = fingerprint(store.path("receipt_postings")) | fingerprint(store.path("receipt_matches"))
+        sizes.add(len(files))
+        far_block.add(frozenset(item for item in files.items() if item[0].parent.name == "block=5"))
+    assert len(sizes) == len(far_block) == 1 and all(far_block)
+
+
+def test_a_late_page_of_an_old_pull_leaves_the_backlog_untouched(spark, tmp_path, store):
+    states = []
+    for day in ("2025-06-18", "2025-06-17"):
+        land(tmp_path, "api_pages", [page("sales_lines", [sales_line(day)], day=day)])
+        assert rows_of(STREAMS["backlog"].catch_up(str(tmp_path), store), "document_no") == [("2025-06-18",)]
+        states.append(fingerprint(store.path("backlog")))
+    assert states[0] == states[1]
 
 
 def test_a_pull_that_turns_out_broken_gives_way_to_the_last_good_one(spark, tmp_path, store):
