@@ -108,16 +108,14 @@ def _archived_order_dates(headers: DataFrame) -> DataFrame:
     return lookup(versions.distinct(), last_use, ["company", "po_no", "occurrence"], "inner")
 
 
-def matched_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
-    """Two years of receipt lines, timed against the dates of their archived order.
+def matched_receipts(received: DataFrame, headers: DataFrame, as_of: date) -> DataFrame:
+    """Two years of :func:`received_lines`, timed against the dates of their archived order.
 
     A line comes once for each set of dates that the order had. Without a promise, ``on_time`` is
     null rather than false, so that such lines do not count against the vendor.
     """
-    received = received_lines(headers, lines).where(
-        within_years("receipt_date", PURCHASING_YEARS, as_of)
-    )
-    matched = lookup(received, _archived_order_dates(headers), ["company", "po_no"], "inner")
+    recent = received.where(within_years("receipt_date", PURCHASING_YEARS, as_of))
+    matched = lookup(recent, _archived_order_dates(headers), ["company", "po_no"], "inner")
     return derive(
         matched,
         promised_date=erp.promised_date(),
@@ -130,7 +128,7 @@ def matched_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataF
 
 def timed_receipts(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
     """The :func:`matched_receipts` that came between a day and a year after the order."""
-    return matched_receipts(headers, lines, as_of).where(IS_PLAUSIBLE)
+    return matched_receipts(received_lines(headers, lines), headers, as_of).where(IS_PLAUSIBLE)
 
 
 def observed_lead_times(headers: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:

@@ -1,8 +1,11 @@
 """The monthly series, run on a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.history import monthly
+from stockwright.config import DEFAULT_AS_OF
+from stockwright.history import monthly, turns
 from stockwright.sources.tables import read_table
 
 
@@ -24,3 +27,8 @@ def demand_history_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's purchase unit cost by month, and its change since the last purchase."""
     return monthly.purchase_cost_trend(read_table(spark, data_dir, "value_entries"))
+
+
+def inventory_turns(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each item ties up at each location, how often it turns in a year and what it earns."""
+    return turns.inventory_turns(read_table(spark, data_dir, "value_entries"), as_of)

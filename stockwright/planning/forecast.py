@@ -3,23 +3,36 @@
 Most items sell in few months and in lumps, where a mean overshoots nearly every month; a few sell
 all the time and follow their recent level and their season. So items are grouped by how many of the
 last twelve months had demand, several estimators are tried on the quarters just before the
-forecast, and each group takes the one that erred least. The result is a typical month rather than
-an average one, and so is 0 for an item that seldom sells.
+forecast, and each group takes the one that erred least. That gives a typical month, the best guess
+for a single item and month, and it is 0 for an item that seldom sells.
 
-All of it is aggregation: an item's history is one short array, and the model has thirteen rows.
+Typical months add up to far less than the business uses, so stock cannot be planned on them. The
+expected quantity is for that: the whole business's volume, carried on by its growth, and shared out by
+what each item used in the last year and in all its history. Both follow the seasons, which are learned
+from all years, legacy and live.
+
+All of it is aggregation: an item's history is one short array, and the model has a row per month.
 """
 
+from collections.abc import Mapping
 from datetime import date
+from statistics import fmean, median
 
 from pyspark.sql import DataFrame
 
 from stockwright.functions.dates import add_months, month_label, month_number
-from stockwright.functions.sql import amount, literal
+from stockwright.functions.sql import amount, literal, total
 from stockwright.operators.frames import derive, derive_once, project, summarize
 from stockwright.planning.usage import usage_entries
+from stockwright.sinks.scratch import checkpoint
 
 WINDOW = 12
 BACKTEST_ORIGINS = (3, 6, 9)
+SEASON_PRIOR_YEARS = 3
+# Much of one year's growth is large single orders, so only this share of it is carried on.
+GROWTH_DAMPING = 0.5
+# How much of an item's share of the business is judged by all its history, and not by its last year.
+HISTORY_WEIGHT = 0.5
 
 
 def _mean(array: str, first: int, last: int) -> str:
@@ -60,23 +73,63 @@ def _best_estimators(histories: DataFrame) -> DataFrame:
     return summarize(trials, ["active_months"], estimator=f"array_min(array({errors})).position")
 
 
+def _seasons(volumes: Mapping[int, float]) -> list[float]:
+    """How each of the next twelve months compares with an average one, from ``volumes`` by age.
+
+    Each past month is set against the year around it. Few years say little, so the median of those
+    ratios is drawn toward 1.
+    """
+    ratios = [[] for _ in range(WINDOW)]
+    for age, volume in volumes.items():
+        around = [volumes.get(age + step, 0) for step in range(-6, 7)]
+        if all(around):
+            ratios[-age % WINDOW].append(2 * volume / (fmean(around[1:]) + fmean(around[:-1])))
+    indexes = [1 + (median(own or [1]) - 1) * len(own) / (len(own) + SEASON_PRIOR_YEARS) for own in ratios]
+    return [index / fmean(indexes) for index in indexes]
+
+
+def _growth(volumes: Mapping[int, float], ahead: int) -> float:
+    """A coming month over the last year's mean, if the business keeps part of that year's growth."""
+    last, before = ([volumes.get(age, 0) for age in range(first, first + WINDOW)] for first in (1, 13))
+    if not all(last + before):
+        return 1.0
+    years_on = (ahead + (WINDOW + 1) / 2) / WINDOW
+    return min(max(sum(last) / sum(before), 0.5), 2) ** (GROWTH_DAMPING * years_on)
+
+
 def forecast_demand(item_ledger: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """Forecast ``months`` from ``first_month`` on, using only entries posted before it.
 
-    ``actual_qty`` is what the ledger has for the month, if it has come, and ``naive_qty`` is the
-    month before the forecast, as a yardstick.
+    ``forecast_qty`` is the typical quantity and ``expected_qty`` the expected one. ``actual_qty`` is what
+    the ledger has for the month, and ``naive_qty`` is the month before the forecast, as a yardstick.
     """
     origin = month_number(literal(first_month))
     end = add_months(first_month.replace(day=1), months)
     depth = WINDOW + max(BACKTEST_ORIGINS)
-    # Older months only show that the item exists, so they share one age.
-    monthly = summarize(
-        usage_entries(item_ledger).where(f"posting_date < {literal(end)}"),
-        ["item_no", f"least({origin} - {month_number('posting_date')}, {depth + 1}) AS age"],
-        used="sum(usage)",
+    monthly = checkpoint(
+        summarize(
+            usage_entries(item_ledger).where(f"posting_date < {literal(end)}"),
+            ["item_no", f"{origin} - {month_number('posting_date')} AS age"],
+            used="sum(usage)",
+        )
+    )
+    volumes = dict(summarize(monthly.where("age > 0"), ["age"], v="double(sum(greatest(used, 0)))").collect())
+    seasons = _seasons(volumes)
+    season, growth = (
+        f"double(array({', '.join(literal(float(factor(ahead))) for ahead in range(months))})[ahead])"
+        for factor in (lambda ahead: seasons[ahead % WINDOW], lambda ahead: _growth(volumes, ahead))
+    )
+    year_of_all = sum(volumes.get(age, 0) for age in range(1, WINDOW + 1)) / (sum(volumes.values()) or 1)
+    year_level = f"{1 - HISTORY_WEIGHT}D * last_year + {HISTORY_WEIGHT * year_of_all}D * all_years"
+
+    items = summarize(
+        monthly,
+        ["item_no"],
+        by_age=f"map_from_entries(collect_list(if(age <= {depth}, (age, used), NULL)))",
+        last_year=total("greatest(used, 0)", where=f"age BETWEEN 1 AND {WINDOW}"),
+        all_years=total("greatest(used, 0)", where="age > 0"),
+        oldest="max(age)",
     )
-    by_age = "map_from_entries(collect_list((age, used)))"
-    items = summarize(monthly, ["item_no"], by_age=by_age, oldest="max(age)")
     past = ", ".join(f"coalesce(double(by_age[{age}]), 0D)" for age in range(1, depth + 1))
     histories = derive_once(items.where("oldest > 0"), history=f"array({past})")
     model = _best_estimators(histories).hint("broadcast")
@@ -86,5 +139,6 @@ def forecast_demand(item_ledger: DataFrame, first_month: date, months: int = 3)
         f"""item_no, {month_label(f"({origin} + ahead)")} AS year_month,
         {amount("coalesce(by_age[-ahead], 0)")} AS actual_qty,
         {amount("coalesce(by_age[1], 0)")} AS naive_qty,
-        levels[coalesce(estimator, 0)] AS forecast_qty""",
+        levels[coalesce(estimator, 0)] * {season} AS forecast_qty,
+        ({year_level}) / {WINDOW} * {season} * {growth} AS expected_qty""",
     )

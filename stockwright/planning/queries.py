@@ -4,22 +4,32 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockwright.backlog.lines import open_lines, pull_records
 from stockwright.config import DEFAULT_AS_OF, PLANNING_DEFAULTS, PlanningParameters
+from stockwright.extracts.purchase_documents import open_order_lines
 from stockwright.functions.dates import add_months
-from stockwright.planning import classes, exclusions, replenishment, stocking, usage
+from stockwright.functions.sql import literal
+from stockwright.planning import classes, exclusions, reordering, replenishment, usage
 from stockwright.planning.cards import live_cards, pack_sizes
 from stockwright.planning.components import explode_components
 from stockwright.planning.forecast import forecast_demand
-from stockwright.planning.state import apply_saves
-from stockwright.planning.worksheet import PlanningInputs, write_worksheet
-from stockwright.sinks.scratch import checkpoint, output_store
-from stockwright.sources.tables import read_table, read_tables
+from stockwright.planning.state import apply_saves, stored_settings
+from stockwright.planning.worksheet import PlanningInputs, advise, write_worksheet
+from stockwright.sinks.scratch import output_store
+from stockwright.sinks.store import Store
+from stockwright.sources.api_pages import current_pages
+from stockwright.sources.tables import PURCHASE_DOCUMENTS, read_table, read_tables
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_cards(read_table(spark, data_dir, "item_master"))
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
+    ledger, edits = read_tables(spark, data_dir, "item_ledger", "planner_edits")
+    return PlanningInputs(ledger, _cards(spark, data_dir), edits, stored_settings(Store(spark, data_dir)))
+
+
 def _demand(
     spark: SparkSession, data_dir: str, as_of: date, parameters: PlanningParameters
 ) -> DataFrame:
@@ -40,7 +50,7 @@ def demand_summary(
 ) -> DataFrame:
     """Replace the demand summary: daily usage per item and location, without outliers."""
     summary = _demand(spark, data_dir, as_of, parameters)
-    return output_store(spark, output).write("demand_summary", summary)
+    return output_store(spark, output).write_stamped("demand_summary", summary)
 
 
 def abc_by_location(
@@ -74,7 +84,7 @@ def xyz_classification(
 ) -> DataFrame:
     """Replace the X, Y and Z classes, which tell steady demand from erratic demand."""
     xyz = classes.xyz_classes(read_table(spark, data_dir, "item_ledger"), as_of, parameters)
-    return output_store(spark, output).write("xyz_classification", xyz)
+    return output_store(spark, output).write_stamped("xyz_classification", xyz)
 
 
 def spike_log(
@@ -87,7 +97,7 @@ def spike_log(
     """Replace the log of unusually large demand, with the customer and sales order behind it."""
     tables = read_tables(spark, data_dir, "item_ledger", "address_cards", "shipment_lines")
     spikes = usage.spike_log(*tables, as_of, parameters)
-    return output_store(spark, output).write("spike_log", spikes)
+    return output_store(spark, output).write_stamped("spike_log", spikes)
 
 
 def usage_outlier_clipping(
@@ -119,7 +129,7 @@ def replenishment_plan(
     """Replace the plan: safety stock, reorder point, order quantities and bin system."""
     cover = _cover(_demand(spark, data_dir, as_of, parameters), _cards(spark, data_dir), parameters)
     plan = replenishment.replenishment_plan(cover, pack_size(spark, data_dir), parameters)
-    return output_store(spark, output).write("replenishment_plan", plan)
+    return output_store(spark, output).write_stamped("replenishment_plan", plan)
 
 
 def service_level_safety_stock(
@@ -170,13 +180,9 @@ def stocking_recommendation(
     as_of: date = DEFAULT_AS_OF,
     parameters: PlanningParameters = PLANNING_DEFAULTS,
 ) -> DataFrame:
-    """Whether to stock each item where it is in demand, with warnings and bin quantities."""
-    ledger, edits = read_tables(spark, data_dir, "item_ledger", "planner_edits")
-    cards = _cards(spark, data_dir)
-    demand = checkpoint(usage.demand_summary(ledger, as_of, parameters))
-    cover = _cover(demand, cards, parameters)
-    plan = replenishment.replenishment_plan(cover, pack_sizes(cards, edits), parameters)
-    return stocking.recommend(plan, demand, usage.customer_counts(ledger, as_of), cards, edits)
+    """Whether to stock each item at each location, with warnings and bin quantities."""
+    demand = _demand(spark, data_dir, as_of, parameters)
+    return advise(_inputs(spark, data_dir), demand, as_of, parameters)
 
 
 def item_calculator(
@@ -187,23 +193,55 @@ def item_calculator(
     output: str | None = None,
 ) -> DataFrame:
     """Replace the planner's worksheet: everything planning knows about each item and location."""
-    ledger, edits, settings = read_tables(
-        spark, data_dir, "item_ledger", "planner_edits", "app_settings"
+    return write_worksheet(_inputs(spark, data_dir), output_store(spark, output), as_of, parameters)
+
+
+def erp_planning_export(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    parameters: PlanningParameters = PLANNING_DEFAULTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Write the ERP's upload file: the reordering policy of each item and location still planned."""
+    store = output_store(spark, output)
+    policies = reordering.reordering_policies(_inputs(spark, data_dir), as_of, parameters)
+    policies = store.write_stamped("reordering_policies", policies.drop("lead_time_days"))
+    reordering.export_policies(policies, store.root, as_of)
+    return policies
+
+
+def purchase_proposals(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    parameters: PlanningParameters = PLANNING_DEFAULTS,
+) -> DataFrame:
+    """What to order today, from whom and at what cost, given stock, purchases and sales orders."""
+    inputs = _inputs(spark, data_dir)
+    headers, lines, pages = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS, "api_pages")
+    return reordering.purchase_proposals(
+        reordering.reordering_policies(inputs, as_of, parameters),
+        inputs.cards,
+        inputs.item_ledger,
+        open_order_lines(headers, lines, as_of),
+        open_lines(pull_records(current_pages(pages))),
+        as_of,
     )
-    inputs = PlanningInputs(ledger, _cards(spark, data_dir), edits, settings)
-    return write_worksheet(inputs, output_store(spark, output), as_of, parameters)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The last three full months per item as they would have been forecast, beside the outcome."""
     first_month = add_months(as_of.replace(day=1), -3)
-    return forecast_demand(read_table(spark, data_dir, "item_ledger"), first_month)
+    return forecast_demand(read_table(spark, data_dir, "item_ledger"), first_month).drop("expected_qty")
 
 
 def demand_outlook(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each item's forecast for this month and the next two, beside what has been used so far."""
-    months = forecast_demand(read_table(spark, data_dir, "item_ledger"), as_of.replace(day=1))
-    return months.selectExpr("item_no", "year_month", "forecast_qty", "actual_qty AS used_so_far")
+    posted = read_table(spark, data_dir, "item_ledger").where(f"posting_date <= {literal(as_of)}")
+    return forecast_demand(posted, as_of.replace(day=1)).selectExpr(
+        "item_no", "year_month", "expected_qty AS forecast_qty", "actual_qty AS used_so_far"
+    )
 
 
 def component_explosion(spark: SparkSession, data_dir: str) -> DataFrame:

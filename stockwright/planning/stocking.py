@@ -4,14 +4,18 @@ An item earns its place by being asked for often. It is risky if it cannot be se
 cancelled and few customers want it, unless a contract covers it. Planners have the last word.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from stockwright.operators.frames import derive, project
+from stockwright.functions import erp
+from stockwright.functions.sql import literal
+from stockwright.operators.frames import derive, project, stack, summarize
 from stockwright.planning.cards import with_card
 from stockwright.planning.usage import STOCK_KEY
 from stockwright.sources.settings import latest_saves
 
-STOCK, REVIEW, DO_NOT_STOCK = "Stock", "Review", "Do not stock"
+STOCK, REVIEW, DO_NOT_STOCK, EXCLUDED = "Stock", "Review", "Do not stock", "Excluded"
 
 # Usage entries in the lookback: about one a month is regular, and below three is occasional.
 REGULAR_ENTRIES, REPEATED_ENTRIES = 6, 3
@@ -25,9 +29,11 @@ TERMS = (
     "physical_space_available",
     "stocking_override",
 )
+_STOCK_OVERRIDE = "lower(trim(stocking_override)) = 'stock'"
 _FEW_CUSTOMERS = f"tx_count_mfg = 0 AND customer_count < {BROAD_CUSTOMER_BASE}"
 
 WARNINGS = {
+    "excluded": "excluded",
     "no item card": "blocked IS NULL",
     "blocked": "blocked OR purchasing_blocked",
     "non-cancellable": "nncr_flag",
@@ -41,12 +47,15 @@ WARNINGS = {
 
 # The first test that holds gives the recommendation and its reason.
 DECISIONS = (
-    ("lower(trim(stocking_override)) = 'stock'", STOCK, "planner override"),
+    (f"excluded AND {_STOCK_OVERRIDE}", REVIEW, "planner override, but excluded from planning"),
+    ("excluded", EXCLUDED, "excluded from planning"),
+    (_STOCK_OVERRIDE, STOCK, "planner override"),
     ("lower(trim(stocking_override)) = 'do not stock'", DO_NOT_STOCK, "planner override"),
     ("drop_ship_only", DO_NOT_STOCK, "ships straight from the vendor"),
     ("blocked OR purchasing_blocked", DO_NOT_STOCK, "cannot be bought"),
     ("customer_contract_flag AND NOT physical_space_available", REVIEW, "contract but no space"),
     ("customer_contract_flag", STOCK, "customer contract"),
+    ("tx_count = 0", DO_NOT_STOCK, "no recent demand"),
     ("adu = 0", DO_NOT_STOCK, "no net demand"),
     (f"tx_count < {REPEATED_ENTRIES}", DO_NOT_STOCK, "occasional demand"),
     ("blocked IS NULL", REVIEW, "demand but no item card"),
@@ -59,19 +68,39 @@ DECISIONS = (
 )
 
 
+def _terms(edits: DataFrame) -> DataFrame:
+    saves = latest_saves(edits, "item_supplement", *TERMS)
+    return saves.selectExpr("ref_no AS item_no", *TERMS)
+
+
+def complete_demand(demand: DataFrame, item_ledger: DataFrame, edits: DataFrame, as_of: date) -> DataFrame:
+    """The demand summary, with rows of zeros for the other items and locations that need advice.
+
+    Those are the ones with stock, and every location that ever had an item which planners want stocked
+    or have under contract. Such an item that never moved gets one row without a location.
+    """
+    wanted = _terms(edits).where(f"{_STOCK_OVERRIDE} OR customer_contract_flag")
+    moved = summarize(
+        item_ledger.where(f"posting_date <= {literal(as_of)}"), ["item_no", erp.LOCATION], held="sum(quantity)"
+    )
+    with_reason = with_card(moved, wanted, "true AS is_wanted").where("held > 0 OR is_wanted")
+    never_moved = wanted.join(moved.select("item_no").distinct(), "item_no", "left_anti")
+    keys = project(stack([with_reason, never_moved.select("item_no")]), f"item_no, {erp.LOCATION}")
+    return demand.join(keys, list(STOCK_KEY), "full").fillna(0)
+
+
 def recommend(
     plan: DataFrame, demand: DataFrame, customers: DataFrame, cards: DataFrame, edits: DataFrame
 ) -> DataFrame:
-    """Add the recommendation, its reason, warnings and bin quantities to a replenishment plan.
+    """Add the recommendation, its reason, warnings and bin quantities to a plan with its exclusions.
 
     Reordering starts when stock falls to ``bin1_trigger`` and brings ``bin2_replenish``. Both are
-    0 for an item that is not to be stocked.
+    0 for an item that is excluded or not to be stocked.
     """
-    terms = latest_saves(edits, "item_supplement", *TERMS).withColumnRenamed("ref_no", "item_no")
     entries = project(demand, "item_no, location_code, tx_count, tx_count_mfg, outliers_excluded")
     facts = plan.join(entries, list(STOCK_KEY))
     facts = with_card(facts, cards, "blocked, purchasing_blocked")
-    facts = with_card(facts, terms, ", ".join(TERMS))
+    facts = with_card(facts, _terms(edits), ", ".join(TERMS))
     facts = with_card(facts, customers, "customer_count_12m")
     facts = derive(facts, customer_count="coalesce(customer_count_12m, 0)")
 
@@ -80,7 +109,7 @@ def recommend(
         for test, verdict, why in DECISIONS
     )
     warnings = ", ".join(f"if({test}, '{name}', NULL)" for name, test in WARNINGS.items())
-    is_held = f"decision.stocking_recommendation != '{DO_NOT_STOCK}'"
+    is_held = f"NOT excluded AND decision.stocking_recommendation != '{DO_NOT_STOCK}'"
     return project(
         derive(facts, decision=f"CASE {decision} END"),
         f"""{", ".join(plan.columns)}, tx_count, customer_count, decision.*,

@@ -10,21 +10,13 @@ from stockwright.config import PLANNING_DEFAULTS, PlanningParameters
 from stockwright.planning import classes, exclusions, replenishment, stocking, usage
 from stockwright.planning.cards import pack_sizes
 from stockwright.session import run_together
+from stockwright.sinks.scratch import checkpoint
 from stockwright.sinks.store import Store
 
 WORKSHEET_TABLE = "item_calculator"
 
-# What holds for stock without recent demand, and for demand without stock.
-_DEFAULTS = {
-    "abc_class": "C",
-    "xyz_class": "Z",
-    "adu": 0.0,
-    "annualized_spend": 0.0,
-    "stocking_recommendation": stocking.DO_NOT_STOCK,
-    "stocking_reason": "no recent demand",
-    "aging_flag": False,
-    "overstock_flag": False,
-}
+# What holds without demand in the last twelve months, and without stock.
+_DEFAULTS = {"xyz_class": "Z", "aging_flag": False, "overstock_flag": False}
 
 
 class PlanningInputs(NamedTuple):
@@ -34,35 +26,46 @@ class PlanningInputs(NamedTuple):
     settings: DataFrame
 
 
+def advise(
+    inputs: PlanningInputs, demand: DataFrame, as_of: date, parameters: PlanningParameters = PLANNING_DEFAULTS
+) -> DataFrame:
+    """Class, plan, exclusion and stocking advice for every item and location that needs advice."""
+    ledger, cards, edits, settings = inputs
+    key = list(usage.STOCK_KEY)
+    demand = checkpoint(stocking.complete_demand(demand, ledger, edits, as_of))
+    abc = classes.abc_by_location(demand, cards, parameters)
+    cover = replenishment.cover_by_class(abc, cards, parameters)
+    plan = replenishment.replenishment_plan(cover, pack_sizes(cards, edits), parameters)
+    plan = exclusions.with_exclusion(plan, cards, edits, settings)
+    return (
+        stocking.recommend(plan, demand, usage.customer_counts(ledger, as_of), cards, edits)
+        .join(abc.selectExpr(*key, "annualized_spend", "abc_rank"), key)
+        .join(demand.selectExpr(*key, "std_dev", "adu_sales", "adu_mfg"), key)
+    )
+
+
 def write_worksheet(
     inputs: PlanningInputs,
     store: Store,
     as_of: date,
     parameters: PlanningParameters = PLANNING_DEFAULTS,
 ) -> DataFrame:
-    """Replace the worksheet, which has a row for each item and location with demand or stock.
+    """Replace the worksheet, which adds steadiness and aging to the rows of :func:`advise`.
 
     The demand summary and XYZ classes are stored on the way, so the steps that build on them read
     these small tables instead of the ledger.
     """
-    ledger, cards, edits, settings = inputs
-    key = list(usage.STOCK_KEY)
+    ledger, key = inputs.item_ledger, list(usage.STOCK_KEY)
     steps = {
         "demand_summary": usage.demand_summary(ledger, as_of, parameters),
         "xyz_classification": classes.xyz_classes(ledger, as_of, parameters),
     }
-    demand, xyz = run_together(store.spark, [partial(store.write, *step) for step in steps.items()])
-
-    abc = classes.abc_by_location(demand, cards, parameters)
-    cover = replenishment.cover_by_class(abc, cards, parameters)
-    plan = replenishment.replenishment_plan(cover, pack_sizes(cards, edits), parameters)
-    held = replenishment.aging_and_overstock(ledger, demand, cards, as_of, parameters)
+    writes = [partial(store.write_stamped, *step) for step in steps.items()]
+    demand, xyz = run_together(store.spark, writes)
+    held = replenishment.aging_and_overstock(ledger, demand, inputs.cards, as_of, parameters)
     sheet = (
-        stocking.recommend(plan, demand, usage.customer_counts(ledger, as_of), cards, edits)
-        .join(abc.selectExpr(*key, "annualized_spend", "abc_rank"), key)
-        .join(demand.selectExpr(*key, "std_dev", "adu_sales", "adu_mfg"), key)
-        .join(held, key, "full")
+        advise(inputs, demand, as_of, parameters)
+        .join(held, key, "left")
         .join(xyz.selectExpr(*key, "xyz_class", "cov"), key, "left")
-        .fillna(_DEFAULTS)
     )
-    return store.write(WORKSHEET_TABLE, exclusions.with_exclusion(sheet, cards, edits, settings))
+    return store.write_stamped(WORKSHEET_TABLE, sheet.fillna(_DEFAULTS))

@@ -7,7 +7,7 @@ collapses them to one row per receipt and item.
 from pyspark.sql import DataFrame
 
 from stockwright.extracts.masters import catalog_entries
-from stockwright.extracts.purchase_documents import at_stage, received_lines
+from stockwright.extracts.purchase_documents import at_stage
 from stockwright.functions import erp
 from stockwright.functions.sql import amount, ratio, total
 from stockwright.operators.frames import derive, project, stack, summarize
@@ -43,8 +43,8 @@ def receipt_locations(receipts: DataFrame, item_ledger: DataFrame) -> DataFrame:
     )
 
 
-def fill_rates(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """How much of each order's last archived version has arrived.
+def fill_rates(headers: DataFrame, lines: DataFrame, received: DataFrame) -> DataFrame:
+    """How much of each order's last archived version has arrived in the ``received`` lines.
 
     Items are capped one by one, so a surplus of one does not make up for a lack of another.
     """
@@ -59,7 +59,7 @@ def fill_rates(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
     ordered = lookup(order_lines, orders, [*_ORDER, *version], "left_semi")
     items = summarize(
-        stack([ordered, received_lines(headers, lines)]).where("item_no != ''"),
+        stack([ordered, received]).where("item_no != ''"),
         [*_ORDER, "item_no"],
         ordered=total("ordered"),
         received=total("qty_received"),
@@ -87,11 +87,19 @@ def scorecard(
         quantity="max(qty_received)",
         variance="max(days_variance)",
     )
+    sent_back = project(
+        returns,
+        """company, return_no AS receipt_no, item_no, posting_date AS receipt_date, vendor_no,
+        quantity AS returned""",
+    )
+    # Receipts and returns go on together, so that the ledger is searched for locations only once.
+    documents = stack([derive(lines, is_receipt="true"), sent_back])
     orders = summarize(
-        _with_posted_location(lines, "receipt_no", item_ledger),
+        _with_posted_location(documents, "receipt_no", item_ledger),
         ["vendor_no", erp.LOCATION, "trunc(receipt_date, 'month') AS period_start", *_ORDER],
-        lines="count(*)",
+        lines="count(is_receipt)",
         quantity="sum(quantity)",
+        returned="sum(returned)",
         promised="count(variance)",
         punctual="count_if(variance <= 0)",
         variance_sum="sum(variance)",
@@ -99,24 +107,16 @@ def scorecard(
     scores = summarize(
         lookup(orders, project(fills, "company, po_no, fill_pct"), _ORDER),
         cell,
-        total_orders="count(*)",
+        total_orders="count_if(lines > 0)",
         on_time_orders="count_if(promised > 0 AND punctual = promised)",
         total_lines="sum(lines)",
         otd_pct=ratio("100 * sum(punctual)", "sum(promised)"),
         avg_days_variance=ratio("sum(variance_sum)", "sum(promised)"),
         fill_rate_pct="avg(fill_pct)",
-        received="sum(quantity)",
-    )
-    returned = summarize(
-        _with_posted_location(returns, "return_no", item_ledger),
-        ["vendor_no", erp.LOCATION, "trunc(posting_date, 'month') AS period_start"],
-        returned="sum(quantity)",
+        return_qty=total("returned"),
+        return_pct=ratio("100 * coalesce(sum(returned), 0)", "sum(quantity)"),
     )
-    return derive(
-        scores.join(returned, cell, "left"),
-        return_qty=amount("coalesce(returned, 0)"),
-        return_pct=ratio("100 * coalesce(returned, 0)", "received"),
-    ).drop("received", "returned")
+    return scores.where("total_lines > 0")
 
 
 def _deliveries(receipts: DataFrame) -> DataFrame:

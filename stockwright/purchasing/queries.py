@@ -13,8 +13,6 @@ from stockwright.purchasing import crosschecks, delivery, kpis, lateness, spend
 from stockwright.sinks.scratch import output_store
 from stockwright.sources.tables import PURCHASE_DOCUMENTS, read_table, read_tables
 
-DEFAULT_VENDORS = ("v0000001", "V0000002", "v0000005", "nosuch")
-
 
 def _timed_receipts(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return documents.timed_receipts(*read_tables(spark, data_dir, *PURCHASE_DOCUMENTS), as_of)
@@ -37,12 +35,11 @@ def spend_diagnosis(
 
 
 def spend_selected_vendors(
-    spark: SparkSession,
-    data_dir: str,
-    as_of: date = DEFAULT_AS_OF,
-    vendors: Sequence[str] = DEFAULT_VENDORS,
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, vendors: Sequence[str] = ()
 ) -> DataFrame:
     """The spend diagnosis of the named vendors in all four standard periods, ready for display."""
+    if not vendors:
+        raise ValueError("Name at least one vendor")
     headers, lines, values = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS, "value_entries")
     periods = [dates.period(name, as_of) for name in dates.PERIOD_NAMES]
     lead_times = documents.observed_lead_times(headers, lines, as_of)
@@ -88,7 +85,8 @@ def receipt_location_backfill(
 
 def order_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each purchase order's last archived version has been received."""
-    return delivery.fill_rates(*read_tables(spark, data_dir, *PURCHASE_DOCUMENTS))
+    headers, lines = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS)
+    return delivery.fill_rates(headers, lines, documents.received_lines(headers, lines))
 
 
 def supplier_scorecard(
@@ -96,13 +94,16 @@ def supplier_scorecard(
 ) -> DataFrame:
     """Replace the scorecard: punctuality, fill rate and returns by vendor, location and month."""
     headers, lines, ledger = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS, "item_ledger")
-    scores = delivery.scorecard(
-        documents.timed_receipts(headers, lines, as_of),
-        delivery.fill_rates(headers, lines),
-        documents.returned_lines(headers, lines, as_of),
-        ledger,
-    )
-    return output_store(spark, output).write("supplier_scorecard", scores)
+    store = output_store(spark, output)
+    with store.staging() as staging:
+        received = staging.write("received", documents.received_lines(headers, lines))
+        scores = delivery.scorecard(
+            documents.matched_receipts(received, headers, as_of).where(documents.IS_PLAUSIBLE),
+            delivery.fill_rates(headers, lines, received),
+            documents.returned_lines(headers, lines, as_of),
+            ledger,
+        )
+        return store.write_stamped("supplier_scorecard", scores)
 
 
 def vendor_lead_time_gap(
@@ -132,12 +133,13 @@ def kpi_snapshot(
 
 def late_receipt_model(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """This year's deliveries with their chance of being late, as learned from earlier years."""
-    receipts = documents.matched_receipts(*read_tables(spark, data_dir, *PURCHASE_DOCUMENTS), as_of)
+    headers, lines = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS)
+    receipts = documents.matched_receipts(documents.received_lines(headers, lines), headers, as_of)
     return lateness.backtest(receipts, date(as_of.year, 1, 1))
 
 
 def open_order_late_risk(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Outstanding purchase order lines with their chance of coming late, to know which to chase."""
     headers, lines = read_tables(spark, data_dir, *PURCHASE_DOCUMENTS)
-    receipts = documents.matched_receipts(headers, lines, as_of)
+    receipts = documents.matched_receipts(documents.received_lines(headers, lines), headers, as_of)
     return lateness.score_open_orders(receipts, documents.open_order_lines(headers, lines, as_of), as_of)

@@ -1,5 +1,6 @@
 """Planning results that are worked out by hand."""
 
+import csv
 import math
 
 import pytest
@@ -9,7 +10,7 @@ from stockwright.planning import queries
 from stockwright.planning.state import apply_saves, apply_settings
 from stockwright.sources.settings import budget_map
 from stockwright.sources.tables import read_table
-from tests.support import card, edit, frame, movement, rows_of, write_tables
+from tests.support import card, edit, frame, movement, page, rows_of, sales_line, write_tables
 
 WORKING_DAYS = 182 * 252 / 365
 
@@ -84,6 +85,117 @@ def test_stocking_weighs_demand_against_risk_and_obeys_planners(spark, tmp_path)
     assert found["banned"].bin1_trigger == found["banned"].bin2_replenish == 0
 
 
+@pytest.mark.parametrize("job", [queries.stocking_recommendation, queries.item_calculator])
+def test_planners_are_obeyed_without_recent_demand_too(spark, tmp_path, job):
+    idle = ("forced", "contract", "plain", "left out", "disputed")
+    folder = write_tables(
+        tmp_path,
+        item_ledger=[
+            *(movement(item, 4, "2020-01-01", entry_type=0) for item in idle),
+            movement("forced", 0, "2020-01-01", location_code="002"),
+            *sales("busy but left out", 9),
+        ],
+        item_master=[card(item) for item in (*idle, "busy but left out")],
+        planner_edits=[
+            *(terms(item, stocking_override="Stock") for item in ("forced", "never moved", "disputed")),
+            terms("contract", customer_contract_flag=True),
+            *(
+                edit("item_exclusion", item, excluded=True, location_code="001")
+                for item in ("left out", "busy but left out", "disputed")
+            ),
+        ],
+    )
+    assert rows_of(job(spark, folder), "item_no location_code stocking_recommendation bin2_replenish") == [
+        ("busy but left out", "001", "Excluded", 0),
+        ("contract", "001", "Stock", 1),
+        ("disputed", "001", "Review", 0),
+        ("forced", "001", "Stock", 1),
+        ("forced", "002", "Stock", 1),
+        ("left out", "001", "Excluded", 0),
+        ("never moved", "", "Stock", 1),
+        ("plain", "001", "Do not stock", 0),
+    ]
+
+
+@pytest.mark.parametrize("batch_rows", [1000, 3])
+def test_the_first_matching_rule_excludes_and_a_planner_comes_before_it(spark, tmp_path, monkeypatch, batch_rows):
+    monkeypatch.setattr("stockwright.operators.frames.BATCH_ROWS", batch_rows)
+    rules = [
+        ("description", "contains", "", False),
+        ("colour", "=", "", True),
+        ("description", "contains", "50%", True),
+        ("item_no", "starts_with", "X-", True),
+        ("vendor_no", "in", "v1, V2", True),
+        ("unit_cost", "<", "0.01", True),
+        ("unit_cost", ">", "many", True),
+    ]
+    cards = [
+        card("x-1", description="50% off"),
+        card("x-2", description="500"),
+        card("listed", vendor_no="v2"),
+        card("cheap", unit_cost=0.0099),
+        card("on the limit", unit_cost=0.01),
+        card("x-by hand"),
+    ]
+    fields = ("field_name", "operator", "field_value", "is_active")
+    folder = write_tables(
+        tmp_path,
+        item_ledger=[movement(item, 1) for item in (*(c["item_no"] for c in cards), "x-no card")],
+        item_master=cards,
+        planner_edits=[edit("item_exclusion", "x-by hand", excluded=True, location_code="001")],
+        app_settings=[
+            {"kind": "exclusion_rule", "code": f"R{n}", "rule": dict(zip(fields, rule))}
+            for n, rule in enumerate(rules)
+        ],
+    )
+    assert dict(rows_of(queries.item_exclusions(spark, folder), "item_no excluded_by")) == {
+        "x-1": "R2",
+        "x-2": "R3",
+        "listed": "R4",
+        "cheap": "R5",
+        "on the limit": None,
+        "x-by hand": "manual",
+        "x-no card": None,
+    }
+
+
+def test_the_upload_and_the_proposals_round_and_compare_exactly(spark, tmp_path):
+    parameters = PlanningParameters(ile_lookback_days=365, working_days_year=200, default_resch_period="1M")
+    offers = [{"vendor_no": vendor, "last_direct_cost": cost} for vendor, cost in (("V", 0), ("V", 3), ("W", 1))]
+    items = ("at the point", "above", "sold ahead", "cannot be bought", "unwanted", "blocked")
+    folder = write_tables(
+        tmp_path,
+        # Each uses 20.1 in 200 days, alone at its location: 1.005 in 10 days and 1.5075 in 15.
+        item_ledger=[
+            *(movement(item, -20.1, location_code=item) for item in items),
+            *(movement(item, 21.61, entry_type=0, location_code=item) for item in items),
+            movement("above", 0.01, entry_type=0, location_code="above"),
+        ],
+        item_master=[
+            card(item, unit_cost=5, vendor_no="V", vendor_catalog=offers if item == "sold ahead" else None)
+            | {"blocked": item == "blocked", "purchasing_blocked": item == "cannot be bought"}
+            for item in items
+        ],
+        planner_edits=[terms("unwanted", stocking_override="Do not stock")],
+        api_pages=[
+            page("sales_lines", [sales_line(f"S{n}", No="sold ahead", Location_Code="sold ahead", Drop_Shipment=not n)])
+            for n in range(3)
+        ],
+    )
+    policies = queries.erp_planning_export(spark, folder, parameters=parameters, output=str(tmp_path / "out"))
+    pieces = (tmp_path / "out/ItemPlanning_MAIN_20250618.csv").glob("part-*")
+    written = [row for piece in pieces for row in csv.reader(piece.read_text("utf-8").splitlines()[1:])]
+    policy = ["V", "5D", "Fixed Reorder Qty", "10D", "1M", "1.01", "1.51", "2.00", "3.51"]
+    assert sorted(written) == [[item, item, *policy] for item in sorted(items[:4])]
+    assert [list(map(str, row)) for row in rows_of(policies)] == sorted(written)
+
+    proposals = queries.purchase_proposals(spark, folder, parameters=parameters)
+    assert rows_of(proposals, "item_no net_position order_qty order_value day(expected_receipt_date)") == [
+        ("at the point", 1.51, 2, 10, 23),
+        ("sold ahead", -2.49, 6, 18, 23),
+    ]
+
+
 def test_the_worksheet_has_a_row_for_all_demand_and_all_stock(spark, tmp_path):
     folder = write_tables(
         tmp_path,
@@ -100,7 +212,7 @@ def test_the_worksheet_has_a_row_for_all_demand_and_all_stock(spark, tmp_path):
     columns = "item_no abc_class stocking_recommendation stock_value aging_flag excluded"
     assert rows_of(queries.item_calculator(spark, folder), columns) == [
         ("busy", "A", "Stock", 80, False, False),
-        ("dusty", "C", "Do not stock", 12, True, True),
+        ("dusty", "C", "Excluded", 12, True, True),
         ("sold out", "C", "Do not stock", None, False, False),
     ]
 

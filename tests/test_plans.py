@@ -1,6 +1,7 @@
 """The physical plans that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from stockwright import catalog
 from tests.support import configured, plan_of
 
 JOBS = catalog.jobs()
+JOBS["spend_selected_vendors"] = partial(JOBS["spend_selected_vendors"], vendors=["V1", "V2"])
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "500"}
 
 
