@@ -90,9 +90,11 @@ def _mark_shard(phrases: Phrases, texts: pa.Array, earlier_spans: pa.ListArray)
     old_starts, old_ends = (edge.to_numpy() + shifts for edge in earlier_spans.flatten().flatten())
     starts, ends = merge_ranges(np.append(starts, old_starts), np.append(ends, old_ends))
     rows = row_at(starts)
+    spans = nest(rows, len(texts), records(start=starts - origins[rows], end=ends - origins[rows]))
     return records(
         n_words=np.diff(words.bounds),
-        spans=nest(rows, len(texts), records(start=starts - origins[rows], end=ends - origins[rows])),
+        spans=spans,
+        remainder=cut_words(texts, spans, ALPHANUMERIC),
         found=nest(item_rows, len(texts), phrases.item_ids.take(items)),
     )
 
@@ -111,7 +113,7 @@ def _marked(rows: DataFrame, benchmark: DataFrame, window_words: int, block_byte
                 rows = work.result(rows) if number == n_blocks - 1 else work.step(rows)
             block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number)
             make_kernel = partial(partial, _mark_shard, _phrases(block.toArrow(), window_words))
-            schema = f"n_words BIGINT, spans {_SPANS}, found ARRAY<STRING>"
+            schema = f"n_words BIGINT, spans {_SPANS}, remainder STRING, found ARRAY<STRING>"
             rows = annotate(rows, [valid_text(), F.col("spans")], make_kernel, schema, SHARD_BYTES)
             item_ids = F.array_sort(F.array_union("item_ids", F.array_compact("found")))
             rows = rows.withColumn("item_ids", item_ids).drop("found")
@@ -134,6 +136,7 @@ def find_contamination(
     - ``spans``: the merged occurrences of windows, as word numbers with the end exclusive;
     - ``n_hit``: the words in them, and ``contaminated``: whether those are some, and at least
       ``percent`` of all;
+    - ``remainder``: the text without the spans, null if there are none;
     - ``item_ids``: the items whose windows occur, as sorted distinct strings;
     - ``original``: the input row as a struct, whatever its other columns are called.
 
@@ -154,11 +157,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFram
 
     See :func:`find_contamination` for ``settings`` and odd rows. Rows without spans stay as they are.
     """
-
-    def cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-        return records(remainder=cut_words(texts, spans, ALPHANUMERIC))
-
     kept = find_contamination(docs, benchmark, **settings).where("NOT contaminated")
-    affected_text = F.when(F.col("n_hit") > 0, valid_text("original.text"))
-    kept = annotate(kept, [affected_text, F.col("spans")], lambda: cut, "remainder STRING")
     return restore(kept, F.coalesce("remainder", "original.text"))

@@ -10,6 +10,7 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -52,7 +53,7 @@ _NAME_PART = re.compile(r"(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)[0-9]*|.{1,3}")
 _NAME_SEPARATOR = re.compile(r"[/_+=-]")
 _DIGEST_LABEL = re.compile(r"(?i)(?:base64,|(?:md5|sha-?[0-9]+|checksum|digest|etag|h1)\W{1,4})$")
 _LABEL_CHARS = 16
-_FINDINGS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
+_FINDINGS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, redacted STRING"
 
 
 def is_digest_or_identifier(candidate: str, preceding: str = "") -> bool:
@@ -62,11 +63,11 @@ def is_digest_or_identifier(candidate: str, preceding: str = "") -> bool:
 
 
 class _Scanner:
-    def __init__(self, rank_file: bytes, max_chars_per_token: float):
+    def __init__(self, rank_file: bytes, max_chars_per_token: float, replacement: str):
         entries = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._encoding = Encoding("scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._max_chars_per_token = max_chars_per_token
+        self._max_chars_per_token, self._replacement = max_chars_per_token, replacement
 
     def _looks_random(self, text: str, start: int, end: int) -> bool:
         candidate = text[start:end]
@@ -80,26 +81,38 @@ class _Scanner:
             pattern, least = PATTERNS[kind]
             for match in re.finditer(pattern, text, re.ASCII):
                 start, end = match.span(1)
-                if end - start < least:
+                if end - start < least or kind not in BASE_KINDS and is_found[start:end].all():
                     continue
-                if kind in BASE_KINDS or not is_found[start:end].all() and self._looks_random(text, start, end):
+                if kind in BASE_KINDS or self._looks_random(text, start, end):
                     is_found[start:end] = True
                     yield kind, start, end
 
+    def _redact(self, text: str, findings: list[tuple[str, int, int]]) -> str:
+        parts, done = [], 0
+        for _, start, end in findings:
+            if start >= done:
+                parts += [text[done:start], self._replacement]
+            done = max(done, end)
+        return "".join([*parts, text[done:]])
+
     def __call__(self, texts: pa.Array) -> pa.StructArray:
         # Arrow's automata tell in one pass which texts are worth searching for places.
         tests = [pc.match_substring_regex(texts, pattern) for pattern, _ in PATTERNS.values()]
         has_kind = np.column_stack([test.fill_null(False).to_numpy(False) for test in tests])
-        findings = [[] for _ in range(len(texts))]
+        findings, redacted = [[]] * len(texts), [None] * len(texts)
         for row in np.flatnonzero(has_kind.any(axis=1)):
-            kinds = [kind for kind, occurs in zip(PATTERNS, has_kind[row]) if occurs]
-            findings[row] = sorted(self._scan(texts[row].as_py(), kinds), key=lambda span: span[1])
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        return records(secrets=pa.array(findings, pa.list_(span)))
+            text, kinds = texts[row].as_py(), list(compress(PATTERNS, has_kind[row]))
+            if found := sorted(self._scan(text, kinds), key=lambda finding: finding[1]):
+                findings[row], redacted[row] = found, self._redact(text, found)
+        finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+        return records(secrets=pa.array(findings, pa.list_(finding)), redacted=pa.array(redacted, pa.string()))
 
 
 def find_secrets(
-    docs: DataFrame, rank_file: str, max_chars_per_token: float = MAX_CHARS_PER_TOKEN
+    docs: DataFrame,
+    rank_file: str,
+    max_chars_per_token: float = MAX_CHARS_PER_TOKEN,
+    replacement: str = REDACTION,
 ) -> DataFrame:
     """``docs`` with ``secrets``: the (kind, start, end) of each finding in ``text``, by start.
 
@@ -107,30 +120,17 @@ def find_secrets(
     password, ``access`` a cloud access key, ``hex`` a long run of lower-case hex digits; these may
     overlap. ``random`` is any string they do not cover that has at most ``max_chars_per_token`` under
     the tiktoken vocabulary in ``rank_file``. A run of letters in one case counts as a word, however odd.
+    ``redacted`` is the text with one ``replacement`` for each stretch of findings, null if it has none.
 
     A null or empty text has no findings, and texts of any length are scanned whole. Every row is
-    scanned on its own, so repeated rows, null ids and an empty table pass through. A column already
-    named ``secrets`` is replaced, and all others stay.
+    scanned on its own, so repeated rows, null ids and an empty table pass through. Columns that already
+    have the two names are replaced, and all others stay.
     """
-    make_scanner = partial(_Scanner, Path(rank_file).read_bytes(), max_chars_per_token)
+    make_scanner = partial(_Scanner, Path(rank_file).read_bytes(), max_chars_per_token, replacement)
     return annotate(docs, [valid_text()], make_scanner, _FINDINGS)
 
 
 def redact_secrets(docs: DataFrame, rank_file: str, replacement: str = REDACTION, **settings) -> DataFrame:
-    """``docs``, in all rows and columns, with one ``replacement`` for each stretch of findings."""
-
-    def redact(text: str | None, findings: list[dict]) -> str | None:
-        parts, done = [], 0
-        for finding in findings:
-            if finding["start"] >= done:
-                parts += [text[done : finding["start"]], replacement]
-            done = max(done, finding["end"])
-        return "".join([*parts, text[done:]]) if findings else None
-
-    def kernel(texts: pa.Array, findings: pa.Array) -> pa.StructArray:
-        return records(redacted=pa.array(map(redact, texts.to_pylist(), findings.to_pylist()), pa.string()))
-
-    found = find_secrets(enclose(docs, "text"), rank_file, **settings)
-    affected_text = F.when(F.size("secrets") > 0, valid_text())
-    redacted = annotate(found, [affected_text, F.col("secrets")], lambda: kernel, "redacted STRING")
-    return restore(redacted, F.coalesce("redacted", "original.text"))
+    """``docs``, in all rows and columns, with the texts that :func:`find_secrets` has redacted."""
+    found = find_secrets(enclose(docs, "text"), rank_file, replacement=replacement, **settings)
+    return restore(found, F.coalesce("redacted", "original.text"))

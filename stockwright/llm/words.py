@@ -90,11 +90,11 @@ def shingle_hashes(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray
 
 
 def cut_words(texts: pa.Array, spans: pa.ListArray, word_bytes: bytes) -> pa.Array:
-    """The texts without their ascending, disjoint (start, end) spans of words.
+    """The texts without their ascending, disjoint (start, end) spans of words; null if none.
 
     What stood between the words of a span goes with it; what stands around it stays.
     """
-    result = texts.to_numpy(False)
+    result = np.full(len(texts), None)
     rows = np.flatnonzero(spans.value_lengths().fill_null(0).to_numpy())
     affected = texts.take(rows)
     data, bounds = text_bytes(affected)

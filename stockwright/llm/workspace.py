@@ -16,7 +16,11 @@ from stockwright.sinks.scratch import scratch_folder
 
 MAX_BROADCAST_KEYS = 500_000
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The session's settings while a table is computed; they are put back afterwards.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Workspace:
@@ -42,12 +46,14 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
 
 def _stored(rows: DataFrame, path: SharedPath) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
     try:
+        for setting in _STEP_SETTINGS.items():
+            spark.conf.set(*setting)
         rows.write.option("parquet.block.size", 16 << 20).parquet(str(path), compression="zstd")
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
     return spark.read.schema(rows.schema).parquet(str(path))
 
 
