@@ -190,7 +190,7 @@ def _joined_ranges(texts: DataFrame, work: Workspace, settings: PassageSettings)
         schema = "min_hash BIGINT, doc_id BIGINT, first INT, n_runs INT, lead INT"
         windows = early.step(flat_map(texts, partial(_windows, settings), schema))
         repeated = early.step(windows.groupBy("min_hash").count().where("count > 1").drop("count"))
-        windows = work.step(restrict(windows, repeated))
+        windows = work.step(windows.join(repeated, "min_hash", "left_semi"))
     earliest = windows.groupBy("min_hash").agg(
         F.expr("min(struct(doc_id, first + lead AS centre)) AS source"), F.max("doc_id").alias("last_id")
     )
