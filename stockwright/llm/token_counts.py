@@ -17,6 +17,7 @@ from stockwright.llm.tokenization import (
     BYTE_SPLITTING,
     ChunkMemo,
     load_tokenizer,
+    plain_pre_token,
     read_definition,
     split_chunks,
     splits_like,
@@ -43,11 +44,10 @@ class _Counter:
         return 1 if pre_token in self._whole else len(self._merge(pre_token))
 
     def _count_chunk(self, chunk: str) -> int:
+        if pre_token := plain_pre_token(chunk):
+            return self._count_pre_token(pre_token)
         if any(map(chunk.__contains__, self._added)):
             return len(self._tokenizer.encode(chunk, add_special_tokens=False))
-        if chunk.isascii() and chunk.removeprefix(" ").isalpha():
-            # One pre-token. Byte-level vocabularies write a space as U+0120 and letters as they are.
-            return self._count_pre_token(chunk.replace(" ", "Ġ"))
         return sum(self._count_pre_token(pre_token) for pre_token, _ in self._split(chunk))
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:

@@ -6,9 +6,11 @@ cut at places where a pre-token is sure to end, and each task tokenizes a chunk
 
 import json
 import os
+import re
 import string
+from codecs import charmap_decode
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +54,12 @@ _SPACE = bytes(chr(byte) in " \n" for byte in range(256))
 # Bytes that start neither a special token, such as <|endoftext|>, nor any of Unicode's spaces.
 _SOLID = bytes(byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256))
 
+# A word of Latin-1 letters is one pre-token under either way of splitting, and NFC leaves it as it is.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write a visible byte as its Latin-1 character, and the others from U+0100 on.
+_INVISIBLE_BYTES = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
+_BYTE_ALPHABET = "".join(chr(_INVISIBLE_BYTES.get(byte, byte)) for byte in range(256))
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -105,6 +113,11 @@ def splits_like(definition: str, splitting: dict) -> bool:
     )
 
 
+def plain_pre_token(chunk: str) -> str | None:
+    """A chunk that is one ordinary word, as the vocabulary spells it; None for any other chunk."""
+    return charmap_decode(chunk.encode(), None, _BYTE_ALPHABET)[0] if _PLAIN_WORD.fullmatch(chunk) else None
+
+
 class ChunkMemo:
     """Results by chunk for the length of a task; it starts afresh when it has grown too large."""
 
@@ -124,14 +137,28 @@ class ChunkMemo:
 
 
 class Encoder:
-    """Token ids of texts, exactly as the tokenizer gives them without added special tokens."""
+    """Token ids of texts, exactly as the tokenizer gives them without added special tokens.
+
+    ``by_chunks`` is for tokenizers that split in one of the two known ways. Ordinary words then go
+    straight to the merges, since normalizing and splitting would cost more than those.
+    """
 
     def __init__(self, definition: str, by_chunks: bool):
         self._tokenizer = load_tokenizer(definition)
-        self._memo = ChunkMemo(self._encode) if by_chunks else None
+        self._memo = ChunkMemo(self._encode_chunks) if by_chunks else None
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        merge, drops_case_and_space = self._tokenizer.model.tokenize, self._tokenizer.normalizer is not None
+        words = [chunk.lstrip(" ").lower() for chunk in chunks] if drops_case_and_space else chunks
+        pre_tokens = list(map(plain_pre_token, words))
+        others = iter(self._encode([chunk for chunk, plain in zip(chunks, pre_tokens) if not plain]))
+        return self._packed([[t.id for t in merge(plain)] if plain else next(others) for plain in pre_tokens])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _packed(ids: list[list[int]]) -> list[bytes]:
         packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
         edges = (4 * bounds_of(np.fromiter(map(len, ids), np.int64))).tolist()
         return [packed[start:end] for start, end in zip(edges, edges[1:])]
@@ -143,6 +170,6 @@ class Encoder:
             packed, edges = text_bytes(pa.array(self._memo(chunks), pa.large_binary()).take(codes))
             edges = edges[bounds]
         else:
-            encoded = self._encode(texts.fill_null("").to_pylist())
+            encoded = self._packed(self._encode(texts.fill_null("").to_pylist()))
             packed, edges = text_bytes(pa.array(encoded, pa.large_binary()))
         return np.frombuffer(packed, "<u4"), edges // 4
