@@ -33,7 +33,7 @@ FAN_IN = 8
 FULL_SHARE = 0.998
 
 _PIECES = "pieces ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
-_PLACEMENTS = "item BIGINT, bin BIGINT, offset BIGINT, passed_on BIGINT"
+_PLACEMENTS = "group BIGINT, item BIGINT, bin BIGINT, offset BIGINT, passed_on BIGINT"
 
 
 class _Cutter:
@@ -90,27 +90,29 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_level(items: DataFrame, n_groups: int, capacity: int, full: float, quota: int) -> DataFrame:
-    """Place items (item, length) into bins, each named after its first item.
+def _pack_level(items: DataFrame, capacity: int, full: float, quota: int) -> DataFrame:
+    """Place items (group, item, length) into bins, each named after its first item.
 
-    That item's row also has ``passed_on``, the bin's fill, if the bin goes up a level. A group passes
-    on its emptiest ``quota`` bins, which bounds the groups above; any others are final as they are.
+    A group passes on its emptiest ``quota`` underfull bins, which bounds the groups above; any others
+    are final as they are. Such a bin goes up in two halves, since few gaps would take it whole. The row
+    of a half's first item has its fill as ``passed_on``.
     """
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("item", "ascending")])
         item, length = group["item"].to_numpy(), group["length"].to_numpy()
         bins, offsets = map(np.array, best_fit(length.tolist(), capacity))
-        fills = np.bincount(bins, length).astype(np.int64)
-        first_items = np.unique(bins, return_index=True)[1]
+        fills = np.bincount(bins, length)
         emptiest = np.argsort(fills, kind="stable")[:quota]
-        stays = np.ones(len(item), bool)
-        stays[first_items[emptiest[fills[emptiest] < full]]] = False
-        columns = [item, item[first_items[bins]], offsets, pa.array(fills[bins], mask=stays)]
-        return pa.table(columns, names=["item", "bin", "offset", "passed_on"])
+        goes_up = np.isin(bins, emptiest[fills[emptiest] < full])
+        in_second_half = goes_up & (2 * offsets + length > fills[bins])
+        _, first_items, bins = np.unique(2 * bins + in_second_half, return_index=True, return_inverse=True)
+        first, fill = first_items[bins], np.bincount(bins, length).astype(np.int64)[bins]
+        passed_on = pa.array(fill, mask=~goes_up | (item != item[first]))
+        columns = [group["group"], item, item[first], offsets - offsets[first], passed_on]
+        return pa.table(columns, names=["group", "item", "bin", "offset", "passed_on"])
 
-    dealt = items.withColumn("group", F.pmod(F.xxhash64("item", F.lit(n_groups)), F.lit(n_groups)))
-    return dealt.groupBy("group").applyInArrow(pack, _PLACEMENTS)
+    return items.groupBy("group").applyInArrow(pack, _PLACEMENTS)
 
 
 def pack_pieces(
@@ -139,14 +141,16 @@ def pack_pieces(
     )
     with workspace(pieces.sparkSession, "packing") as work:
         numbered = work.result(numbered)
-        items, n_groups, levels = numbered.select("item", "length"), 0, []
-        while n_groups != 1:
-            n_groups = -(-n_groups // fan_in) or numbered.count() // group_items + 1
-            level = _pack_level(items, n_groups, capacity, full_share * capacity, group_items // fan_in)
+        n_groups, levels = numbered.count() // group_items + 1, []
+        items = numbered.selectExpr(f"pmod(xxhash64(item), {n_groups}) AS group", "item", "length")
+        while n_groups > 1:
+            level = _pack_level(items, capacity, full_share * capacity, group_items // (2 * fan_in))
             levels.append(work.step(level))
-            items = levels[-1].where("passed_on IS NOT NULL").selectExpr("item", "passed_on AS length")
+            underfull = levels[-1].where("passed_on IS NOT NULL")
+            items = underfull.selectExpr(f"group DIV {fan_in} AS group", "item", "passed_on AS length")
+            n_groups = -(-n_groups // fan_in)
 
-        places = levels.pop().drop("passed_on")
+        places = _pack_level(items, capacity, full=0, quota=0).select("item", "bin", "offset")
         for level in reversed(levels):
             moves = places.selectExpr("item AS bin", "bin AS outer_bin", "offset AS shift")
             places = level.join(moves, "bin", "left").selectExpr(
