@@ -77,7 +77,11 @@ def _verify(width: int, percent: int, both_texts, splits, lefts, rights) -> pa.S
 
 
 class _Linker:
-    """Finds the links between ``nodes``, the distinct non-empty shingle sets of ``texts``."""
+    """Finds the links between ``nodes``, the distinct non-empty shingle sets of ``texts``.
+
+    Only nodes that share a bucket are looked at again. The more company a node has in all its buckets,
+    its ``weight``, the more central it is.
+    """
 
     def __init__(self, work: Workspace, texts: DataFrame, nodes: DataFrame, width: int, percent: int):
         self.work, self.width, self.percent = work, width, percent
@@ -85,19 +89,21 @@ class _Linker:
         shared = entries.groupBy("bucket").count().where("count > 1")
         self.members = work.step(lookup(entries, shared, ["bucket"], "inner"))
         weights = self.members.groupBy("node").agg(F.sum("count").alias("weight"))
-        self.weights = work.step(nodes.select("node", *ROW_KEY).join(weights, "node"))
+        self.weights = work.step(nodes.select("node", "n_shingles", *ROW_KEY).join(weights, "node"))
         needed = restrict(texts, self.weights.select(*ROW_KEY)).dropDuplicates(ROW_KEY)
         self.texts = work.step(needed.join(self.weights, ROW_KEY).select("node", "text"))
 
     def components(self) -> DataFrame:
         """The ``component`` of each ``node`` that has a link."""
-        weighted = lookup(self.members, self.weights, ["node"])
-        centres = weighted.groupBy("bucket").agg(
-            F.max_by("node", F.struct("weight", *ROW_KEY)).alias("centre")
+        members = self.work.step(lookup(self.members, self.weights, ["node"]))
+        centres = members.groupBy("bucket").agg(
+            F.max_by(F.struct("node", "n_shingles"), F.struct("weight", *ROW_KEY)).alias("centre")
         )
-        others = lookup(self.members, centres, ["bucket"], "inner").where("node != centre")
-        others = self.work.step(others.select("bucket", "node", "centre"))
-        links = self._confirmed(others.select("node", "centre"))
+        others = lookup(members, centres, ["bucket"], "inner").where("node != centre.node")
+        others = self.work.step(others.select("bucket", "node", "n_shingles", "centre"))
+        sizes = "n_shingles, centre.n_shingles"
+        alike_in_size = others.where(f"100 * least({sizes}) >= {self.percent} * greatest({sizes})")
+        links = self._confirmed(alike_in_size.selectExpr("node", "centre.node AS centre"))
         components = connected_components(links, self.work)
 
         grouped = lookup(others, components, ["node"])
@@ -105,7 +111,7 @@ class _Linker:
         is_mixed = F.min("component") != F.max("component")
         mixed = grouped.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
         unsettled = lookup(grouped, mixed, ["bucket"], "left_semi").select("node", "component")
-        more_links = self._confirmed(self._prefix_candidates(unsettled.distinct()))
+        more_links = self._confirmed(self._prefix_candidates(self._prefixes(unsettled.distinct())))
         return connected_components(links.union(more_links), self.work)
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
@@ -119,8 +125,8 @@ class _Linker:
         verify = partial(_verify, self.width, self.percent)
         return self.work.step(flat_map(pairs, verify, "left BIGINT, right BIGINT"))
 
-    def _prefix_candidates(self, nodes: DataFrame) -> DataFrame:
-        """All pairs of ``nodes`` from different components that could be similar enough.
+    def _prefixes(self, nodes: DataFrame) -> DataFrame:
+        """The shingles that can be the first that a node shares with a similar one of another component.
 
         Put each set in one common order, rare shingles first. Two sets share at most what is left of
         either from their first common shingle on, so only shingles with a long enough ``rest`` count.
@@ -133,22 +139,31 @@ class _Linker:
             )
         )
         spread = shingles.groupBy("shingle").agg(
-            F.count("*").alias("frequency"), (F.min("component") != F.max("component")).alias("crosses")
+            F.expr("count(*) AS frequency"), F.expr("min(component) != max(component) AS crosses")
         )
         frequent_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
-        prefixes = self.work.step(
+        return self.work.step(
             lookup(shingles, spread.where("crosses"), ["shingle"], "inner")
             .select(*shingles.columns, F.row_number().over(frequent_first).cast("long").alias("rest"))
             .where(f"100 * rest >= {self.percent} * size")
         )
 
-        # Nodes of a shingle's largest component are joined with the outsiders only, in salted parts.
-        shares = prefixes.groupBy("shingle", "component").count()
+    def _prefix_candidates(self, prefixes: DataFrame) -> DataFrame:
+        """All pairs of nodes from different components that their ``prefixes`` allow to be similar.
+
+        Nodes of a shingle's largest component are joined with the outsiders only, in salted parts.
+        """
+
+        def is_enough(rest: str, sizes: str) -> str:
+            return f"{100 + self.percent} * {rest} >= {self.percent} * ({sizes})"
+
+        shares = prefixes.groupBy("shingle", "component").agg(F.expr("count(*) n"), F.expr("min(size) size"))
         crowds = shares.groupBy("shingle").agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil(F.sum("count") / _MEMBERS_PER_SALT).alias("salts"),
+            F.expr("max_by(component, struct(n, component)) AS largest"),
+            F.expr("min(size) AS least_size"),
+            F.expr(f"ceil(sum(n) / {_MEMBERS_PER_SALT}) AS salts"),
         )
-        prefixes = lookup(prefixes, crowds, ["shingle"], "inner")
+        prefixes = lookup(prefixes, crowds, ["shingle"], "inner").where(is_enough("rest", "size + least_size"))
         entry = "struct(node, component, size, rest, component = largest AS is_insider)"
         outsiders = prefixes.where("component != largest").selectExpr(
             "shingle", "explode(sequence(0, salts - 1)) AS salt", f"{entry} AS a"
@@ -157,7 +172,7 @@ class _Linker:
         return (
             outsiders.join(everyone, ["shingle", "salt"])
             .where("b.is_insider OR a.component < b.component")
-            .where(f"{100 + self.percent} * least(a.rest, b.rest) >= {self.percent} * (a.size + b.size)")
+            .where(is_enough("least(a.rest, b.rest)", "a.size + b.size"))
             .selectExpr("a.node AS one", "b.node AS other")
         )
 
@@ -179,7 +194,7 @@ def _grouped_rows(
 
     precedence = [F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "doc_id"]
     sets = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = sets.agg(F.min(F.struct(*precedence, "node", "buckets")).alias("first"))
+    nodes = sets.agg(F.min(F.struct(*precedence, "node", "n_shingles", "buckets")).alias("first"))
     nodes = work.step(nodes.select("digest", "first.*"))
 
     components = _Linker(work, texts, nodes, shingle_words, percent).components()

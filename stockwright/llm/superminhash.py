@@ -20,17 +20,15 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     All permutations are drawn in step, one Fisher-Yates swap per rank. A set stops early once all its
     slots are taken, since no offer of a later rank can win; long sets stop after the first rank.
     """
-    owner = owners_of(bounds)
+    owner, origin, permutations = owners_of(bounds), np.zeros(len(elements), np.int64), None
     slots = np.full((len(bounds) - 1, size), _UNSET)
-    # A permutation is held as what each place differs from the identity by, so it starts as zeros.
-    shuffled = np.zeros(len(elements) * size, np.min_scalar_type(size))
-    origin = np.arange(len(elements)) * size
     open_sets = np.flatnonzero(np.diff(bounds))
     for rank in range(size):
         draw = scramble(elements, rank)
-        pick = rank + ((draw & np.uint64(2**24 - 1)).astype(np.int64) * (size - rank) >> 24)
-        slot = shuffled[origin + pick] ^ pick
-        shuffled[origin + pick] = shuffled[origin + rank] ^ rank ^ pick
+        slot = pick = rank + ((draw & np.uint64(2**24 - 1)).astype(np.int64) * (size - rank) >> 24)
+        if rank:
+            slot = permutations[origin + pick]
+            permutations[origin + pick] = permutations[origin + rank]
         offer = np.uint64(rank) << _FRACTION_BITS | draw >> np.uint64(24)
         np.minimum.at(slots.reshape(-1), owner * size + slot, offer)
 
@@ -39,8 +37,13 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
             break
         if len(still_open) < len(open_sets):
             goes_on = np.isin(owner, still_open, kind="table")
-            elements, owner, origin = elements[goes_on], owner[goes_on], origin[goes_on]
+            elements, owner, origin, pick = (own[goes_on] for own in (elements, owner, origin, pick))
             open_sets = still_open
+        if not rank:
+            # Only now are permutations written out, so a long set, which has stopped, never has any.
+            permutations = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
+            origin = np.arange(len(elements)) * size
+            permutations[origin + pick] = 0
     return slots
 
 
