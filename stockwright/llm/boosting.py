@@ -9,6 +9,8 @@ from stockwright.llm.arrays import sigmoid
 
 _BINS = 32
 _RIDGE = 1.0
+# Splits are judged with far less shrinkage than leaves get, or a few clear examples would count for nothing.
+_SPLIT_RIDGE = 0.1
 
 
 class BoostedTrees(NamedTuple):
@@ -58,7 +60,7 @@ def _best_splits(bins, node, n_nodes: int, gradient, hessian, min_gain: float):
         for weights in (gradient, hessian)
     )
     right_g, right_h = left_g[..., -1:] - left_g, left_h[..., -1:] - left_h
-    gain = left_g**2 / (left_h + _RIDGE) + right_g**2 / (right_h + _RIDGE)
+    gain = left_g**2 / (left_h + _SPLIT_RIDGE) + right_g**2 / (right_h + _SPLIT_RIDGE)
     gain[..., -1] += min_gain
     return np.divmod(gain.transpose(1, 0, 2).reshape(n_nodes, -1).argmax(axis=1), _BINS)
 

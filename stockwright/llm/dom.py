@@ -114,7 +114,9 @@ class Forest:
             self.link_chars[node] += n_chars
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        traits = _TAG_TRAITS.get(tag, 0) | (_attribute_traits(attributes) if attributes else 0)
+        traits = _TAG_TRAITS.get(tag, 0)
+        if attributes and traits != TRAITS["page_tag"]:
+            traits |= _attribute_traits(attributes)
         if tag not in _BLOCKS:
             self._push(tag, traits | TRAITS["inline"])
             return

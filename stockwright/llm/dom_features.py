@@ -52,7 +52,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
     size, parent, is_child = len(nodes.end), nodes.parent, nodes.depth > 0
     chars = nodes.below(nodes.own_chars)
     link_density = _share(nodes.below(nodes.link_chars), chars)
-    is_furniture = nodes.has(FURNITURE) & ~nodes.has(TRAITS["page_tag"])
+    is_furniture = nodes.has(FURNITURE)
     in_furniture = nodes.above(is_furniture)
     is_free = in_furniture == 0
     own_prose = (nodes.own_chars - nodes.link_chars) * is_free
@@ -77,7 +77,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
     is_article, is_title = nodes.has(TRAITS["article_tag"]), nodes.has(TRAITS["title_tag"])
     is_main, is_named = nodes.has(TRAITS["main_tag"]), nodes.has(TRAITS["content_token"])
     is_densest = (gathered == nodes.page_max(gathered)) & (gathered > 0)
-    is_story = is_main | (is_article | is_named) & ~is_furniture & (nodes.below(is_title) > 0)
+    is_story = is_main | (is_article | is_named & ~is_furniture) & (nodes.below(is_title) > 0)
     before = bounds_of(nodes.own_chars)[:-1]
     place = [
         nodes.depth,

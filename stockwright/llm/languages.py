@@ -23,9 +23,10 @@ from stockwright.operators.frames import local_table
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 200
+MAX_LANGUAGES = 100
+MAX_UNLISTED_FAMILY = 12
 
-# ISO 639-1 codes of languages that are easily confused with each other. All others form one family.
+# ISO 639-1 codes of languages that are easily confused with each other.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv",
     "romance": "ca es fr gl it la oc pt ro",
@@ -142,6 +143,17 @@ def _fit_duel(examples: pa.Table) -> pa.Table:
     return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
 
 
+def _grouped(languages: list[str], families: Mapping[str, str]) -> list[list[str]]:
+    """The languages by family. Unlisted ones form small families, which keeps the duels few."""
+    family_of = {code: family for family, codes in families.items() for code in codes.split()}
+    unlisted = [language for language in languages if language not in family_of]
+    family_of |= {language: n // MAX_UNLISTED_FAMILY for n, language in enumerate(unlisted)}
+    grouped = {}
+    for language in languages:
+        grouped.setdefault(family_of[language], []).append(language)
+    return list(grouped.values())
+
+
 def fit_languages(
     labelled: DataFrame,
     families: Mapping[str, str] = FAMILIES,
@@ -152,17 +164,13 @@ def fit_languages(
 
     The sample is bounded: at most ``per_language`` distinct texts, chosen by their hash, of each of the
     ``max_languages`` most frequent languages. Each serves whole and through three short fragments,
-    which teach the model short texts. Other columns are ignored.
+    which teach the model short texts. A family gets as many texts as one language. Other columns are ignored.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), _lettered_text().alias("text")).dropna()
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
     counts = dict(counts.orderBy(F.desc("n_texts"), "lang").take(max_languages))
-    family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    grouped = {}
-    for language in sorted(counts):
-        grouped.setdefault(family_of.get(language), []).append(language)
-    groups = list(grouped.values())
+    groups = _grouped(sorted(counts), families)
     duels = list(combinations(map(tuple, groups), 2))
     duels += [((one,), (other,)) for members in groups for one, other in combinations(members, 2)]
 
@@ -175,19 +183,20 @@ def fit_languages(
     fragments = [F.array_join(F.slice("words", start, n_words), " ") for n_words in _FRAGMENT_WORDS]
     texts = (
         sample.withColumn("words", F.split("text", r"\s+"))
-        .select("lang", F.explode(F.array_distinct(F.array("text", *fragments))).alias("text"))
+        .select("lang", "place", F.explode(F.array_distinct(F.array("text", *fragments))).alias("text"))
         .withColumn("order", F.xxhash64("text"))
     )
     schema = "features ARRAY<INT>, values ARRAY<FLOAT>"
     examples = annotate(texts, [F.col("text")], lambda: _example_lists, schema, 1 << 19).drop("text")
 
     roles = [
-        (language, number, sign)
+        (language, number, sign, -(-per_language // len(side)))
         for number, duel in enumerate(duels)
         for side, sign in zip(duel, (1, -1))
         for language in side
     ]
-    cast = examples.join(F.broadcast(local_table(spark, roles, "lang STRING, duel INT, sign INT")), "lang")
+    roles = local_table(spark, roles, "lang STRING, duel INT, sign INT, quota INT")
+    cast = examples.join(F.broadcast(roles), "lang").where("place <= quota")
     fitted = cast.groupBy("duel").applyInArrow(_fit_duel, "duel INT, weights BINARY").collect()
     return LanguageModel(groups, {duels[n]: np.frombuffer(weights, np.float32) for n, weights in fitted})
 

@@ -79,8 +79,11 @@ class Layout:
             return _element(self.random.choice(["nav", "aside", "footer", "form"]), self._rich_furniture())
         names = [self._class("furniture_token"), f"id=post {self._class('furniture_token')}", "hidden"]
         name = self.random.choices(names, [8, 2, 1])[0]
-        tag = self.random.choices(["div", "article", "ul", "p", "span"], [12, 1, 1, 2, 1])[0]
-        return _element(tag, self._prose(_OTHER) if tag in ("p", "span") else self._rich_furniture(), name)
+        tag = self.random.choices(["div", "article", "ul", "p", "span", "button"], [12, 1, 1, 2, 1, 1])[0]
+        if tag in ("div", "ul"):
+            return _element(tag, self._rich_furniture(), name)
+        inner = self._block(_OTHER) if tag == "article" else self._prose(_OTHER)
+        return _element(tag, inner, name * (tag != "button"))
 
     def _beside(self, unmarked: list) -> str:
         """Furniture for one side of the article; some of it is made by ``unmarked`` and has no hint."""
@@ -104,7 +107,8 @@ class Layout:
 
         unmarked = [self._plain_furniture] * (kind != "bare")
         if kind in ("article", "main"):
-            html = _element(kind, html, self.random.choice(["", "", self._class("content_token")]))
+            names = ["", self._class("content_token"), self._class("furniture_token") * has_title]
+            html = _element(kind, html, self.random.choices(names, [6, 3, 1])[0])
             unmarked.append(lambda: self._some(lambda: _element("p", self._prose(_OTHER)), 1, 4))
         elif kind != "bare":
             name = self._class("content_token") * (kind == "named")

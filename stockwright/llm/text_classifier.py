@@ -133,8 +133,9 @@ def fit_classifier(sample: DataFrame) -> TextClassifier:
         return records(features=pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]))
 
     described = annotate(sample, [F.col("text")], lambda: describe, "features ARRAY<FLOAT>")
-    table = described.select("features", "label", F.xxhash64("text").alias("order")).toArrow().sort_by("order")
+    table = described.selectExpr("features", "label", "xxhash64(text) AS turn").toArrow().sort_by("turn")
     matrix = pc.list_flatten(table["features"]).to_numpy().reshape(len(table), -1 if len(table) else 0)
     # Only clearly significant splits are made: evidence that rests on noise would drown the site priors.
-    trees = fit_trees(matrix, table["label"].to_numpy(), 100, 3, rate=0.15, min_gain=12, feature_share=0.5)
+    settings = {"rate": 0.15, "min_gain": 1.5 * log(len(table) + 1), "feature_share": 0.5}
+    trees = fit_trees(matrix, table["label"].to_numpy(), n_trees=100, depth=3, **settings)
     return TextClassifier(cues, trees)
