@@ -9,7 +9,7 @@ per token.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from stockwright.llm.arrays import merge_ranges, starts_run
+from stockwright.llm.arrays import merge_ranges, scramble, starts_run
 
 _LOW_BITS = np.uint64(2**32 - 1)
 _SPREAD = 0x9E3779B1
@@ -55,6 +55,14 @@ def covered(firsts: np.ndarray, ends: np.ndarray, times: int) -> tuple[np.ndarra
     return merge_ranges(firsts[firsts < ends], ends[firsts < ends])
 
 
+def fingerprints(tokens: np.ndarray, runs: np.ndarray, width: int) -> np.ndarray:
+    """A signed 64-bit hash of all tokens of each run, in their order."""
+    sums = np.zeros(len(runs), np.uint64)
+    for step, factor in enumerate(scramble(np.arange(width, dtype=np.uint64)) | np.uint64(1)):
+        sums += tokens[step:][runs] * factor
+    return sums.view(np.int64)
+
+
 def compare_runs(
     own: np.ndarray, other: np.ndarray, runs: np.ndarray, width: int, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ from stockwright.llm.arrays import (
     unnest,
 )
 from stockwright.llm.batches import annotate, flat_map, valid_text
-from stockwright.llm.compact_windows import compact_windows, compare_runs, covered
+from stockwright.llm.compact_windows import compact_windows, compare_runs, covered, fingerprints
 from stockwright.llm.documents import enclose, restore, split_repeated_ids
 from stockwright.llm.words import (
     NOT_SPACE,
@@ -128,59 +128,74 @@ def _token_blocks(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array)
     return records(source_id=doc_ids.take(row), block=block, tokens=blocks)
 
 
-def _review(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array, ranges) -> pa.StructArray:
-    """Verify candidates. Returns passages, and without a source the fingerprints of shared runs."""
-    tokens, bounds = settings.tokens(texts)
-    row, ranges = unnest(ranges)
-    *numbers, excerpts = ranges.flatten()
-    kind, source, shift, first, end = (column.to_numpy() for column in numbers)
-    width, origin = settings.width, bounds[row] + first
-
-    data, edges = text_bytes(excerpts)
-    theirs, edges = np.frombuffer(data, np.uint64), edges // 8
-    places = expand_ranges(origin, np.diff(edges))
-    n_runs = np.maximum(np.diff(edges) - width + 1, 0)
-    runs, owner = expand_ranges(edges[:-1], n_runs), owners_of(bounds_of(n_runs))
-    is_same, begin, stop = compare_runs(tokens[places], theirs, runs, width, settings.percent)
-
-    # Similar runs, trimmed to what they share, make a passage if they still span enough words.
-    start = places[runs] - bounds[row[owner]]
-    low, high = (start + begin)[stop > 0], (start + stop)[stop > 0] + settings.shingle_words - 1
-    owner = owner[stop > 0]
-    low, high = merge_ranges(owner * _LINE + low, owner * _LINE + high)
-    owner, low, high = low // _LINE, low % _LINE, high % _LINE
-    pair = number_groups(row, source)[0][owner] * _LINE
-    spans = np.array(merge_ranges(pair + low, pair + high))
-    is_long = overlaps(pair + low, pair + high, spans[:, spans[1] - spans[0] >= settings.min_words])
-    owner, low, high = owner[is_long], low[is_long], high[is_long]
-    passages = {
-        "doc_id": doc_ids.take(row[owner]),
-        "start": low,
-        "end": high,
-        "source_id": source[owner],
-        "source_start": low + shift[owner],
-    }
-
-    def flag(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        flags = np.zeros(len(tokens), bool)
-        flags[expand_ranges(starts, np.maximum(lengths, 0))] = True
-        return flags
-
-    is_open, is_seen = (flag(origin[kind == k], (end - first)[kind == k]) for k in (_SHARED, _SEEN))
-    is_open[places[runs[is_same]]] = False
-    is_removed = flag(bounds[row[owner]] + low, high - low - settings.min_words + 1)
-    runs = np.flatnonzero(is_open)
-    fingerprints = np.zeros(len(runs), np.uint64)
-    for step, factor in enumerate(scramble(np.arange(width, dtype=np.uint64)) | np.uint64(1)):
-        fingerprints += tokens[step:][runs] * factor
-    run_row = np.searchsorted(bounds, runs, "right") - 1
-    leftovers = {
-        "doc_id": doc_ids.take(run_row),
-        "start": runs - bounds[run_row],
-        "fingerprint": fingerprints.view(np.int64),
-        "is_unexplained": (is_seen & ~is_removed)[runs],
-    }
-    both = pa.concat_tables([pa.table(passages), pa.table(leftovers)], promote_options="default")
+class _Review:
+    """A slice of documents with their ranges of runs, of which each candidate has its source's tokens."""
+
+    def __init__(self, settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array, ranges: pa.ListArray):
+        self.settings, self.doc_ids = settings, doc_ids
+        self.tokens, self.bounds = settings.tokens(texts)
+        self.row, ranges = unnest(ranges)
+        *numbers, self.excerpts = ranges.flatten()
+        self.kind, self.source, self.shift, self.first, self.end = (c.to_numpy() for c in numbers)
+        # Flags by run: it equals its source's token by token; all its words lie in a passage.
+        self.is_verbatim, self.is_removed = np.zeros((2, len(self.tokens)), bool)
+
+    def _places(self, ranges, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The positions among all tokens of stretches within the documents of some ranges."""
+        return expand_ranges(self.bounds[self.row[ranges]] + first, np.maximum(end - first, 0))
+
+    def _similar_stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each candidate's similar runs, trimmed to what they share and merged: range, start, end."""
+        width = self.settings.width
+        data, edges = text_bytes(self.excerpts)
+        theirs, edges = np.frombuffer(data, np.uint64), edges // 8
+        places = self._places(slice(None), self.first, self.first + np.diff(edges))
+        n_runs = np.maximum(np.diff(edges) - width + 1, 0)
+        runs, owner = expand_ranges(edges[:-1], n_runs), owners_of(bounds_of(n_runs))
+        is_same, begin, stop = compare_runs(self.tokens[places], theirs, runs, width, self.settings.percent)
+        self.is_verbatim[places[runs[is_same]]] = True
+
+        on_line = owner * _LINE + places[runs] - self.bounds[self.row[owner]]
+        last_words = self.settings.shingle_words - 1
+        low, high = merge_ranges((on_line + begin)[stop > 0], (on_line + stop + last_words)[stop > 0])
+        return low // _LINE, low % _LINE, high % _LINE
+
+    def passages(self) -> pa.Table:
+        """The similar stretches that, together with others from the same source, span enough words."""
+        min_words = self.settings.min_words
+        owner, start, end = self._similar_stretches()
+        pair = number_groups(self.row, self.source)[0][owner] * _LINE
+        spans = np.array(merge_ranges(pair + start, pair + end))
+        is_long = overlaps(pair + start, pair + end, spans[:, spans[1] - spans[0] >= min_words])
+        owner, start, end = owner[is_long], start[is_long], end[is_long]
+        self.is_removed[self._places(owner, start, end - min_words + 1)] = True
+        columns = [self.doc_ids.take(self.row[owner]), start, end, self.source[owner], start + self.shift[owner]]
+        return pa.table(columns, names=["doc_id", "start", "end", "source_id", "source_start"])
+
+    def leftovers(self) -> pa.Table:
+        """After :meth:`passages`, the fingerprints of the shared runs that have no verbatim source yet.
+
+        Among them is the first copy of every repeated run.
+        """
+        is_shared, is_seen = np.zeros((2, len(self.tokens)), bool)
+        for flags, own in ((is_shared, self.kind == _SHARED), (is_seen, self.kind == _SEEN)):
+            flags[self._places(own, self.first[own], self.end[own])] = True
+        runs = np.flatnonzero(is_shared & ~self.is_verbatim)
+        row = np.searchsorted(self.bounds, runs, "right") - 1
+        return pa.table(
+            {
+                "doc_id": self.doc_ids.take(row),
+                "start": runs - self.bounds[row],
+                "fingerprint": fingerprints(self.tokens, runs, self.settings.width),
+                "is_unexplained": (is_seen & ~self.is_removed)[runs],
+            }
+        )
+
+
+def _review(settings: PassageSettings, *columns: pa.Array) -> pa.StructArray:
+    """Passages and leftovers as rows of one shape, since a single pass over the texts yields both."""
+    review = _Review(settings, *columns)
+    both = pa.concat_tables([review.passages(), review.leftovers()], promote_options="default")
     return records(**{name: both[name].combine_chunks() for name in both.column_names})
 
 
@@ -292,8 +307,9 @@ def mark_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
     with workspace(docs.sparkSession, "passages") as work:
         unique, chosen = _texts_by_id(docs, work)
         both_sides = _passages(unique.union(chosen), work, settings).selectExpr(
-            """stack(2, doc_id, start, end, true, source_id, source_start, source_start + end - start, false)
-               AS (marked_id, start, end, is_copy)"""
+            """stack(
+                2, doc_id, start, end, true, source_id, source_start, source_start + end - start, false
+            ) AS (marked_id, start, end, is_copy)"""
         )
         # One mark per word and side is left, however many documents copy from this one.
         longest = both_sides.groupBy("marked_id", "start", "is_copy").agg(F.max("end").alias("end"))

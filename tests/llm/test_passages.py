@@ -60,6 +60,17 @@ def test_near_copies_count_and_short_or_loose_ones_do_not(spark):
     assert spans_by_id(mark_repeats(table(spark, docs))) == {1: [(25, 226)], 4: [(25, 75)]}
 
 
+def test_nearly_all_short_passages_with_an_edit_in_the_middle_are_found(spark):
+    docs = []
+    for n in range(300):
+        words = prose(n, 60).split()
+        changed = [*words[:30], *[["new"], [], ["one", "more"]][n % 3], *words[31:]]
+        docs += [(n, " ".join(words)), (1000 + n, " ".join(["opening"] * 9 + changed + ["closing"] * 9))]
+    found = spans_by_id(mark_repeats(table(spark, docs)))
+    assert min(found) >= 1000
+    assert sum(end - start >= 55 for (start, end), in found.values()) >= 290
+
+
 def test_earlier_fragments_and_repetitive_text_hide_no_exact_repeat(spark):
     words = PASSAGE.split()
     docs = [(n, " ".join(words[n : n + 5] * 30)) for n in range(56)]
