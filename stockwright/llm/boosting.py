@@ -9,7 +9,7 @@ from stockwright.llm.arrays import sigmoid
 
 _BINS = 32
 _RIDGE = 1.0
-# Splits are judged with far less shrinkage than leaves get, or a few clear examples would count for nothing.
+# Splits are judged with less shrinkage than leaves get, so that a few clear examples count.
 _SPLIT_RIDGE = 0.1
 
 
@@ -96,7 +96,9 @@ def fit_trees(
         share = np.minimum(weight * rows_per_tree / weight.sum() + rows_per_tree / len(labels) / 4, 1)
         drawn = np.flatnonzero(random.random(len(labels)) < share)
         offered = random.permutation(len(bins))[: ceil(feature_share * len(bins))]
-        drawn_bins, steps = bins[offered][:, drawn], ((gradient / share)[drawn], (hessian / share)[drawn])
+        drawn_bins, steps = bins[offered][:, drawn], (
+            (gradient / share)[drawn], (hessian / share)[drawn]
+        )
         node = np.zeros(len(labels), np.int64)
         for n_nodes in 1 << np.arange(depth):
             choice, cut = _best_splits(drawn_bins, node[drawn], n_nodes, *steps, min_gain)

@@ -112,12 +112,14 @@ def _marked(rows: DataFrame, benchmark: DataFrame, window_words: int, block_byte
             if number:
                 rows = work.result(rows) if number == n_blocks - 1 else work.step(rows)
             block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number)
-            make_kernel = partial(partial, _mark_shard, _phrases(block.toArrow(), window_words))
+            mark = partial(_mark_shard, _phrases(block.toArrow(), window_words))
             schema = f"n_words BIGINT, spans {_SPANS}, remainder STRING, found ARRAY<STRING>"
-            rows = annotate(rows, [valid_text(), F.col("spans")], make_kernel, schema, SHARD_BYTES)
+            rows = annotate(rows, [valid_text(), F.col("spans")], lambda: mark, schema, SHARD_BYTES)
             item_ids = F.array_sort(F.array_union("item_ids", F.array_compact("found")))
             rows = rows.withColumn("item_ids", item_ids).drop("found")
-    return rows.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)"))
+    return rows.withColumn(
+        "n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.end - span.start)")
+    )
 
 
 def find_contamination(

@@ -9,11 +9,13 @@ WITH worded AS (
           UNION ALL SELECT 'item', item_id, text FROM benchmark)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS width, unnest(
-        [array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase
+        [array_to_string(words[i : i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]
+    ) AS phrase
     FROM worded WHERE side = 'item' AND len(words) > 0
 ), runs AS (
     SELECT id, width, unnest(range(1, len(words) - width + 2)) AS place, unnest(
-        [array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+        [array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+    ) AS phrase
     FROM worded, (SELECT DISTINCT width FROM windows) WHERE side = 'document'
 ), hits AS (
     SELECT id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
@@ -36,7 +38,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

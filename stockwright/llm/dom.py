@@ -36,7 +36,9 @@ TRAITS = {name: 1 << n for n, name in enumerate([*TAG_GROUPS, *ATTRIBUTE_TOKENS,
 FURNITURE = TRAITS["furniture_tag"] | TRAITS["form_tag"] | TRAITS["furniture_token"] | TRAITS["hidden"]
 
 _TAG_TRAITS = {tag: TRAITS[group] for group, tags in TAG_GROUPS.items() for tag in tags.split()}
-_TOKEN_TRAITS = {word: TRAITS[group] for group, words in ATTRIBUTE_TOKENS.items() for word in words.split()}
+_TOKEN_TRAITS = {
+    word: TRAITS[group] for group, words in ATTRIBUTE_TOKENS.items() for word in words.split()
+}
 _BLOCKS = _TAG_TRAITS.keys() - {"button", "label"}
 _VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 _UNSHOWN = {
@@ -51,8 +53,12 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--.*?(?:-->|\Z)|[!?/][^>]*>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*) >?  # a tag
+      | !--.*?(?:-->|\Z)                                                          # a comment
+      | [!?/][^>]*>?                                                              # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")

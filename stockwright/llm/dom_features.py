@@ -37,7 +37,7 @@ class Nodes:
         return np.maximum.reduceat(values, self.roots)[self.page]
 
     def relation_to(self, landmarks: np.ndarray) -> np.ndarray:
-        """0 beside a page's landmarks, 1 if it has none, 2 around one, 3 for one itself, 4 inside one."""
+        """0 beside a page's landmarks, 1 if it has none, 2 around one, 3 for one, 4 inside one."""
         inside, around = self.above(landmarks), self.below(landmarks)
         cases = [inside > landmarks, landmarks, around > 0, around[self.root] == 0]
         return np.select(cases, [4, 3, 2, 1], 0)
@@ -98,7 +98,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
         _share(of_children(nodes.has(TRAITS["prose_tag"])), n_children)[parent],
         _share(of_children(is_furniture), n_children)[parent],
     ]
-    return np.column_stack([*density, *place, *siblings, *map(nodes.has, TRAITS.values())]).astype(np.float32)
+    traits = map(nodes.has, TRAITS.values())
+    return np.column_stack([*density, *place, *siblings, *traits]).astype(np.float32)
 
 
 def decode(nodes: Nodes, log_chances: np.ndarray) -> np.ndarray:

@@ -59,7 +59,9 @@ def gram_features(texts: pa.Array) -> Grams:
     data, bounds = text_bytes(pc.binary_join_element_wise(" ", lowered, "   ", ""))
     letters = np.frombuffer(data.translate(_LETTERS_ONLY), np.uint8).astype(np.uint32)
     row_keys = np.arange(len(texts)) << _FEATURE_BITS
-    row_keys = np.repeat(row_keys.astype(np.min_scalar_type(len(texts) << _FEATURE_BITS)), np.diff(bounds))
+    row_keys = np.repeat(
+        row_keys.astype(np.min_scalar_type(len(texts) << _FEATURE_BITS)), np.diff(bounds)
+    )
     inside = np.ones(len(letters), bool)
     inside[(bounds[1:, None] - np.arange(1, max(_GRAM_BYTES))).ravel()] = False
     grams, keys = letters, []
@@ -70,7 +72,9 @@ def gram_features(texts: pa.Array) -> Grams:
     keys, counts = count_distinct(np.concatenate(keys))
     rows = (keys >> _FEATURE_BITS).astype(np.int64)
     totals = len(_GRAM_BYTES) * (np.diff(bounds) - max(_GRAM_BYTES) + 1)
-    return Grams(rows, (keys & (1 << _FEATURE_BITS) - 1).astype(np.int32), np.sqrt(counts / totals[rows]))
+    return Grams(
+        rows, (keys & (1 << _FEATURE_BITS) - 1).astype(np.int32), np.sqrt(counts / totals[rows])
+    )
 
 
 def fit_svm(features: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
@@ -95,7 +99,7 @@ class LanguageModel(NamedTuple):
     machines: dict  # weights by (languages of the positive side, languages of the negative side)
 
     def _vote(self, sides: list[tuple], grams: Grams, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-        """The side that wins most duels, ties to the better worst duel, and a confidence from that duel."""
+        """The side with most wins, then with the better worst duel, and that duel's confidence."""
         wins, worst = np.zeros((len(sides), n_rows)), np.full((len(sides), n_rows), np.inf)
         for one, other in combinations(range(len(sides)), 2):
             weights = self.machines[sides[one], sides[other]]
@@ -113,7 +117,8 @@ class LanguageModel(NamedTuple):
             grams = gram_features(texts)
             family, family_score = self._vote(list(map(tuple, self.families)), grams, len(texts))
             for number in np.unique(family):
-                members, chosen = self.families[number], (family == number) & texts.is_valid().to_numpy(False)
+                members = self.families[number]
+                chosen = (family == number) & texts.is_valid().to_numpy(False)
                 is_own = chosen[grams.rows]
                 own = Grams(*(column[is_own] for column in grams))
                 winner, confidence = self._vote([(member,) for member in members], own, len(texts))
@@ -129,7 +134,8 @@ def _lettered_text() -> Column:
 def _example_lists(texts: pa.Array) -> pa.StructArray:
     rows, features, values = gram_features(texts)
     return records(
-        features=nest(rows, len(texts), features), values=nest(rows, len(texts), values.astype(np.float32))
+        features=nest(rows, len(texts), features),
+        values=nest(rows, len(texts), values.astype(np.float32)),
     )
 
 
@@ -162,9 +168,10 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows that lack a language or a letter are passed over.
 
-    The sample is bounded: at most ``per_language`` distinct texts, chosen by their hash, of each of the
-    ``max_languages`` most frequent languages. Each serves whole and through three short fragments,
-    which teach the model short texts. A family gets as many texts as one language. Other columns are ignored.
+    The sample is bounded: at most ``per_language`` distinct texts, chosen by their hash, of each of
+    the ``max_languages`` most frequent languages. Each serves whole and through three short fragments,
+    which teach the model short texts. A family gets as many texts as one language. Other columns are
+    ignored.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), _lettered_text().alias("text")).dropna()

@@ -70,7 +70,9 @@ class Extractor(NamedTuple):
         return records(text=pa.array([" ".join(text.split()) for text in texts], pa.string()))
 
 
-def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> Extractor:
+def fit_extractor(
+    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS
+) -> Extractor:
     """Learn from the ``html`` of at most ``sample_pages`` pages, and about ``layouts`` rearrangements.
 
     Each of those gives at most ``NODES_PER_PAGE`` examples. See ``page_layouts`` for their labels.

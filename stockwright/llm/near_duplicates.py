@@ -34,6 +34,7 @@ BANDS = 40
 BAND_SLOTS = 5
 
 _MEMBERS_PER_SALT = 1000
+_SLICE_BYTES = 1 << 19
 
 
 def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:
@@ -57,7 +58,9 @@ def _list_shingles(width: int, texts: pa.Array, nodes: pa.Array, components: pa.
     sizes = np.fromiter(map(len, sets), np.int64)
     row = owners_of(bounds_of(sizes))
     shingles = np.concatenate(sets).view(np.int64)
-    return records(shingle=shingles, node=nodes.take(row), component=components.take(row), size=sizes[row])
+    return records(
+        shingle=shingles, node=nodes.take(row), component=components.take(row), size=sizes[row]
+    )
 
 
 def _verify(width: int, percent: int, both_texts, splits, lefts, rights) -> pa.StructArray:
@@ -157,13 +160,17 @@ class _Linker:
         def is_enough(rest: str, sizes: str) -> str:
             return f"{100 + self.percent} * {rest} >= {self.percent} * ({sizes})"
 
-        shares = prefixes.groupBy("shingle", "component").agg(F.expr("count(*) n"), F.expr("min(size) size"))
+        shares = prefixes.groupBy("shingle", "component").agg(
+            F.expr("count(*) n"), F.expr("min(size) size")
+        )
         crowds = shares.groupBy("shingle").agg(
             F.expr("max_by(component, struct(n, component)) AS largest"),
             F.expr("min(size) AS least_size"),
             F.expr(f"ceil(sum(n) / {_MEMBERS_PER_SALT}) AS salts"),
         )
-        prefixes = lookup(prefixes, crowds, ["shingle"], "inner").where(is_enough("rest", "size + least_size"))
+        prefixes = lookup(prefixes, crowds, ["shingle"], "inner").where(
+            is_enough("rest", "size + least_size")
+        )
         entry = "struct(node, component, size, rest, component = largest AS is_insider)"
         outsiders = prefixes.where("component != largest").selectExpr(
             "shingle", "explode(sequence(0, salts - 1)) AS salt", f"{entry} AS a"
@@ -187,9 +194,9 @@ def _grouped_rows(
 ) -> DataFrame:
     """Per row: doc_id, the row key, n_shingles, and the ``first`` row of its group (null if none)."""
     texts = with_row_key(docs.select("doc_id", "text"), "text").withColumn("text", valid_text())
-    make_kernel = partial(partial, _sketch, shingle_words, bands, band_slots)
+    sketch = partial(_sketch, shingle_words, bands, band_slots)
     schema = "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>"
-    sketches = annotate(texts, [F.col("text")], make_kernel, schema, slice_bytes=1 << 19).drop("text")
+    sketches = annotate(texts, [F.col("text")], lambda: sketch, schema, _SLICE_BYTES).drop("text")
     sketches = work.step(sketches.withColumn("node", F.monotonically_increasing_id()))
 
     precedence = [F.isnull("doc_id").alias("lacks_id"), *ROW_KEY, "doc_id"]

@@ -35,7 +35,8 @@ class SearchSettings(NamedTuple):
 _MIN_LEAF_POINTS = 16
 _NUMBERS_AT_ONCE = 2_000_000
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, leaf INT"
-_RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, leaf_visits INT, calibrated_recall DOUBLE"
+_RESULT = """query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, leaf_visits INT,
+    calibrated_recall DOUBLE"""
 
 
 def _unpack(rows) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +100,9 @@ def _sample(rows: DataFrame, size: int, work: Workspace) -> pa.StructArray:
 
 def _place(tree: KMeansTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        leaves = pa.FixedSizeListArray.from_arrays(tree.leaves_of(_unpack(batch.to_struct_array())[1]), 1)
+        leaves = pa.FixedSizeListArray.from_arrays(
+            tree.leaves_of(_unpack(batch.to_struct_array())[1]), 1
+        )
         yield batch.append_column("leaves", leaves.cast(pa.list_(pa.int32())))
 
 
@@ -130,7 +133,8 @@ def _blocks(rows: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, Dat
     """Each leaf's rows as lists ``name`` of about ``block_rows``, and the numbers of those blocks."""
     counts = rows.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     number = F.pmod(F.xxhash64("vec_id", "leaf"), F.col("n_blocks")).alias(f"{name}_block")
-    blocks = rows.join(F.broadcast(counts), "leaf").groupBy("leaf", number)  # the sample bounds the leaves
+    # The tree's sample bounds the number of leaves.
+    blocks = rows.join(F.broadcast(counts), "leaf").groupBy("leaf", number)
     return (
         blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name)),
         counts.selectExpr("leaf", f"explode(sequence(0, n_blocks - 1)) AS {name}_block"),
@@ -190,7 +194,9 @@ def nearest_neighbours(
         index, index_blocks = _blocks(placed, block_rows, "members")
         index = work.step(index)
 
-        visits, recall = calibrate(tree, sizes, trial, _nearest(index, k, trial).toArrow(), settings.recall)
+        visits, recall = calibrate(
+            tree, sizes, trial, _nearest(index, k, trial).toArrow(), settings.recall
+        )
         routed = _by_leaf(queries, partial(_route, tree, sizes, visits, k), work)
         asking, asking_blocks = _blocks(routed, block_rows, "queries")
         tile = ["leaf", "members_block", "queries_block"]

@@ -106,7 +106,9 @@ def _pack_level(items: DataFrame, capacity: int, full: float, quota: int) -> Dat
         emptiest = np.argsort(fills, kind="stable")[:quota]
         goes_up = np.isin(bins, emptiest[fills[emptiest] < full])
         in_second_half = goes_up & (2 * offsets + length > fills[bins])
-        _, first_items, bins = np.unique(2 * bins + in_second_half, return_index=True, return_inverse=True)
+        _, first_items, bins = np.unique(
+            2 * bins + in_second_half, return_index=True, return_inverse=True
+        )
         first, fill = first_items[bins], np.bincount(bins, length).astype(np.int64)[bins]
         passed_on = pa.array(fill, mask=~goes_up | (item != item[first]))
         columns = [group["group"], item, item[first], offsets - offsets[first], passed_on]
@@ -161,7 +163,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: sequence_id, length, ids, and doc_ids with their offsets."""
+    """One row per packed sequence: sequence_id, length, ids, and doc_ids with their offsets."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

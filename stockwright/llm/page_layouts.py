@@ -76,10 +76,13 @@ class Layout:
 
     def _marked_furniture(self) -> str:
         if self.random.random() < 0.45:
-            return _element(self.random.choice(["nav", "aside", "footer", "form"]), self._rich_furniture())
+            return _element(
+                self.random.choice(["nav", "aside", "footer", "form"]), self._rich_furniture()
+            )
         names = [self._class("furniture_token"), f"id=post {self._class('furniture_token')}", "hidden"]
         name = self.random.choices(names, [8, 2, 1])[0]
-        tag = self.random.choices(["div", "article", "ul", "p", "span", "button"], [12, 1, 1, 2, 1, 1])[0]
+        tags = ["div", "article", "ul", "p", "span", "button"]
+        tag = self.random.choices(tags, [12, 1, 1, 2, 1, 1])[0]
         if tag in ("div", "ul"):
             return _element(tag, self._rich_furniture(), name)
         inner = self._block(_OTHER) if tag == "article" else self._prose(_OTHER)

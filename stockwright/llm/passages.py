@@ -112,8 +112,12 @@ def _join_intervals(settings: PassageSettings, batches) -> Iterator[pa.RecordBat
         ):
             low, high = join(among, group, times)
             one = members[low // _LINE]
-            columns = [doc[one], np.full(len(one), kind), source[one], shift[one], low % _LINE, high % _LINE]
-            yield pa.record_batch(columns, names=["doc_id", "kind", "source_id", "shift", "first", "end"])
+            columns = [
+                doc[one], np.full(len(one), kind), source[one], shift[one], low % _LINE, high % _LINE
+            ]
+            yield pa.record_batch(
+                columns, names=["doc_id", "kind", "source_id", "shift", "first", "end"]
+            )
 
 
 def _token_blocks(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array) -> pa.StructArray:
@@ -129,9 +133,11 @@ def _token_blocks(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array)
 
 
 class _Review:
-    """A slice of documents with their ranges of runs, of which each candidate has its source's tokens."""
+    """A slice of documents with their ranges of runs; each candidate has its source's tokens."""
 
-    def __init__(self, settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array, ranges: pa.ListArray):
+    def __init__(
+        self, settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array, ranges: pa.ListArray
+    ):
         self.settings, self.doc_ids = settings, doc_ids
         self.tokens, self.bounds = settings.tokens(texts)
         self.row, ranges = unnest(ranges)
@@ -152,7 +158,9 @@ class _Review:
         places = self._places(slice(None), self.first, self.first + np.diff(edges))
         n_runs = np.maximum(np.diff(edges) - width + 1, 0)
         runs, owner = expand_ranges(edges[:-1], n_runs), owners_of(bounds_of(n_runs))
-        is_same, begin, stop = compare_runs(self.tokens[places], theirs, runs, width, self.settings.percent)
+        is_same, begin, stop = compare_runs(
+            self.tokens[places], theirs, runs, width, self.settings.percent
+        )
         self.is_verbatim[places[runs[is_same]]] = True
 
         on_line = owner * _LINE + places[runs] - self.bounds[self.row[owner]]
@@ -169,7 +177,9 @@ class _Review:
         is_long = overlaps(pair + start, pair + end, spans[:, spans[1] - spans[0] >= min_words])
         owner, start, end = owner[is_long], start[is_long], end[is_long]
         self.is_removed[self._places(owner, start, end - min_words + 1)] = True
-        columns = [self.doc_ids.take(self.row[owner]), start, end, self.source[owner], start + self.shift[owner]]
+        columns = [
+            self.doc_ids.take(self.row[owner]), start, end, self.source[owner], start + self.shift[owner]
+        ]
         return pa.table(columns, names=["doc_id", "start", "end", "source_id", "source_start"])
 
     def leftovers(self) -> pa.Table:
@@ -223,7 +233,10 @@ def _with_excerpts(
     sources = work.step(candidates.selectExpr("source_id AS doc_id").distinct())
     schema = "source_id BIGINT, block BIGINT, tokens BINARY"
     blocks = flat_map(restrict(texts, sources), partial(_token_blocks, settings), schema)
-    numbers = f"sequence(greatest(first + shift, 0) DIV {_BLOCK_RUNS}, (end + shift - 1) DIV {_BLOCK_RUNS})"
+    low, high = (
+        f"{run} DIV {_BLOCK_RUNS}" for run in ("greatest(first + shift, 0)", "(end + shift - 1)")
+    )
+    numbers = f"sequence({low}, {high})"
     parts = candidates.where("end + shift > 0").selectExpr("*", f"explode({numbers}) AS block")
     origin = F.col("block") * _BLOCK_RUNS - F.col("shift")
     first, end = F.greatest("first", origin), F.least("end", origin + _BLOCK_RUNS)
@@ -260,7 +273,9 @@ def _passages(texts: DataFrame, work: Workspace, settings: PassageSettings) -> D
 
 
 def _texts_by_id(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    return split_repeated_ids(docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")), work)
+    return split_repeated_ids(
+        docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")), work
+    )
 
 
 def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -313,16 +328,26 @@ def mark_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
         )
         # One mark per word and side is left, however many documents copy from this one.
         longest = both_sides.groupBy("marked_id", "start", "is_copy").agg(F.max("end").alias("end"))
-        marks = longest.groupBy("marked_id").agg(F.expr("collect_list(struct(start, end, is_copy)) marks"))
+        marks = longest.groupBy("marked_id").agg(
+            F.expr("collect_list(struct(start, end, is_copy)) marks")
+        )
         searched = chosen.selectExpr("doc_id AS marked_id", "xxhash64(text) AS text_hash")
         marks = work.result(marks.join(searched, "marked_id", "left"))
     rows = enclose(docs).join(marks, F.col("original.doc_id") == F.col("marked_id"), "left")
     text = valid_text("original.text")
     own_marks = F.when(F.isnull("text_hash") | (F.col("text_hash") == F.xxhash64(text)), F.col("marks"))
-    schema = "n_repeated BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
-    marked = annotate(rows, [F.when(own_marks.isNotNull(), text), own_marks], lambda: _apply_marks, schema)
+    schema = """n_repeated BIGINT, n_removed BIGINT, spans ARRAY<STRUCT<start: INT, end: INT>>,
+        text STRING"""
+    marked = annotate(
+        rows, [F.when(own_marks.isNotNull(), text), own_marks], lambda: _apply_marks, schema
+    )
     return marked.selectExpr(
-        "original.doc_id", "n_repeated", "n_removed", "spans", "coalesce(text, original.text) text", "original"
+        "original.doc_id",
+        "n_repeated",
+        "n_removed",
+        "spans",
+        "coalesce(text, original.text) text",
+        "original",
     )
 
 

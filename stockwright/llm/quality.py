@@ -34,7 +34,8 @@ def _located(docs: DataFrame) -> DataFrame:
     url_host = F.lower(F.try_parse_url(source, F.lit("HOST")))
     first_folder = F.regexp_extract(F.try_parse_url(source, F.lit("PATH")), "^/([^/]*)/", 1)
     path = F.when(url_host.isNull(), F.col("lang").cast("string")).otherwise(first_folder)
-    place = F.coalesce(url_host, source, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path")
+    host = F.coalesce(url_host, source, F.lit(""))
+    place = host.alias("host"), F.coalesce(path, F.lit("")).alias("path")
     return with_row_key(enclose(docs, "doc_id", "text", *place), "text", "host", "path")
 
 
@@ -45,10 +46,14 @@ def _has_words() -> Column:
 def _fit(texts: DataFrame, labels: DataFrame, names: list[str], limit: int, work: Workspace):
     """One classifier per label, from at most ``limit`` labelled documents, chosen by their id's hash."""
     votes = labels.join(texts.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id")
-    verdicts = [(F.nullif(F.avg(F.col(name).cast("int")), F.lit(0.5)) > 0.5).alias(name) for name in names]
+    verdicts = [
+        (F.nullif(F.avg(F.col(name).cast("int")), F.lit(0.5)) > 0.5).alias(name) for name in names
+    ]
     chosen = votes.agg(*verdicts).dropna("all", subset=names).orderBy(F.xxhash64("doc_id")).limit(limit)
     sample = texts.where(_has_words()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("doc_id", *names).agg(F.min("text").alias("text"), F.max("text").alias("last"))
+    sample = sample.groupBy("doc_id", *names).agg(
+        F.min("text").alias("text"), F.max("text").alias("last")
+    )
     sample = sample.where("text = last").groupBy("text")
     sample = work.step(sample.agg(*(F.min_by(name, "doc_id").alias(name) for name in names)))
     return [fit_classifier(sample.select("text", F.col(name).alias("label")).dropna()) for name in names]
@@ -75,7 +80,8 @@ def _prior_weight(groups: DataFrame, parent: list[str], noise: float) -> float:
         F.expr("count(*) - 1 AS freedom"),
         F.expr("sum(n) - sum(n * n) / sum(n) AS exposure"),
     )
-    excess, exposure = siblings.agg(F.sum("spread") - noise * F.sum("freedom"), F.sum("exposure")).first()
+    beyond_chance = F.sum("spread") - noise * F.sum("freedom")
+    excess, exposure = siblings.agg(beyond_chance, F.sum("exposure")).first()
     if not excess or excess < 1e-9:
         return _NO_DIFFERENCE
     return min(max(noise * exposure / excess, 1.0), _NO_DIFFERENCE)
@@ -90,7 +96,9 @@ def with_site_priors(rows: DataFrame, chance: Column, fallback: float, work: Wor
     paths = work.step(
         rows.dropna(subset="chance")
         .groupBy("host", "path")
-        .agg(F.expr("double(count(*)) n"), F.expr("sum(chance) total"), F.expr("var_pop(chance) variance"))
+        .agg(
+            F.expr("double(count(*)) n"), F.expr("sum(chance) total"), F.expr("var_pop(chance) variance")
+        )
     )
     noise = paths.agg(F.expr("try_divide(sum(n * variance), sum(n - 1))")).first()[0]
     noise = fallback * (1 - fallback) if noise is None else noise
@@ -117,7 +125,9 @@ def with_site_priors(rows: DataFrame, chance: Column, fallback: float, work: Wor
     host_total = F.col("host_total") - told_to_host(n, total) + told_to_host(other_n, other_total)
     host_rate = (host_total + host_weight * overall) / (host_n + host_weight)
     path_rate = (other_total + path_weight * host_rate) / (other_n + path_weight)
-    return joined.select(*rows.drop("chance").columns, host_rate.alias("host_rate"), path_rate.alias("path_rate"))
+    return joined.select(
+        *rows.drop("chance").columns, host_rate.alias("host_rate"), path_rate.alias("path_rate")
+    )
 
 
 def _chance(log_odds: Column) -> Column:

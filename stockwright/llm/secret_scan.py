@@ -30,7 +30,9 @@ REDACTION = "[REDACTED]"
 # Each kind's pattern, whose last group is the secret, and the secret's least length. Findings that
 # start together are listed in this order. Strings of the last kind must also pass the token test.
 PATTERNS = {
-    "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12),
+    "assign": (
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 12
+    ),
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
     "random": (r"([A-Za-z0-9+/_-]{20,}={0,2})", 20),
@@ -66,14 +68,18 @@ class _Scanner:
     def __init__(self, rank_file: bytes, max_chars_per_token: float, replacement: str):
         entries = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._encoding = Encoding("scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = Encoding(
+            "scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._max_chars_per_token, self._replacement = max_chars_per_token, replacement
 
     def _looks_random(self, text: str, start: int, end: int) -> bool:
         candidate = text[start:end]
         if is_digest_or_identifier(candidate, text[max(start - _LABEL_CHARS, 0) : start]):
             return False
-        return len(candidate) <= self._max_chars_per_token * len(self._encoding.encode_ordinary(candidate))
+        return len(candidate) <= self._max_chars_per_token * len(
+            self._encoding.encode_ordinary(candidate)
+        )
 
     def _scan(self, text: str, kinds: list[str]) -> Iterator[tuple[str, int, int]]:
         is_found = np.zeros(len(text), bool)
@@ -105,7 +111,9 @@ class _Scanner:
             if found := sorted(self._scan(text, kinds), key=lambda finding: finding[1]):
                 findings[row], redacted[row] = found, self._redact(text, found)
         finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        return records(secrets=pa.array(findings, pa.list_(finding)), redacted=pa.array(redacted, pa.string()))
+        return records(
+            secrets=pa.array(findings, pa.list_(finding)), redacted=pa.array(redacted, pa.string())
+        )
 
 
 def find_secrets(
@@ -130,7 +138,9 @@ def find_secrets(
     return annotate(docs, [valid_text()], make_scanner, _FINDINGS)
 
 
-def redact_secrets(docs: DataFrame, rank_file: str, replacement: str = REDACTION, **settings) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, rank_file: str, replacement: str = REDACTION, **settings
+) -> DataFrame:
     """``docs``, in all rows and columns, with the texts that :func:`find_secrets` has redacted."""
     found = find_secrets(enclose(docs, "text"), rank_file, replacement=replacement, **settings)
     return restore(found, F.coalesce("redacted", "original.text"))

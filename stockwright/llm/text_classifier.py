@@ -75,7 +75,9 @@ def _style(texts: pa.Array, words: Words) -> list[np.ndarray]:
         np.bincount(distinct_pairs >> 40, pair_counts - 1, n_texts),
         most_frequent - (n_words > 0),
     ]
-    return [np.log1p(n_words), *(mix / np.maximum(np.diff(bounds), 1)), *(per_word / np.maximum(n_words, 1))]
+    return [
+        np.log1p(n_words), *(mix / np.maximum(np.diff(bounds), 1)), *(per_word / np.maximum(n_words, 1))
+    ]
 
 
 def text_features(texts: pa.Array, cue_lists: list[Cues]) -> list[np.ndarray]:

@@ -115,7 +115,9 @@ def splits_like(definition: str, splitting: dict) -> bool:
 
 def plain_pre_token(chunk: str) -> str | None:
     """A chunk that is one ordinary word, as the vocabulary spells it; None for any other chunk."""
-    return charmap_decode(chunk.encode(), None, _BYTE_ALPHABET)[0] if _PLAIN_WORD.fullmatch(chunk) else None
+    if not _PLAIN_WORD.fullmatch(chunk):
+        return None
+    return charmap_decode(chunk.encode(), None, _BYTE_ALPHABET)[0]
 
 
 class ChunkMemo:
@@ -148,11 +150,14 @@ class Encoder:
         self._memo = ChunkMemo(self._encode_chunks) if by_chunks else None
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        merge, drops_case_and_space = self._tokenizer.model.tokenize, self._tokenizer.normalizer is not None
+        merge = self._tokenizer.model.tokenize
+        drops_case_and_space = self._tokenizer.normalizer is not None
         words = [chunk.lstrip(" ").lower() for chunk in chunks] if drops_case_and_space else chunks
         pre_tokens = list(map(plain_pre_token, words))
         others = iter(self._encode([chunk for chunk, plain in zip(chunks, pre_tokens) if not plain]))
-        return self._packed([[t.id for t in merge(plain)] if plain else next(others) for plain in pre_tokens])
+        return self._packed(
+            [[t.id for t in merge(plain)] if plain else next(others) for plain in pre_tokens]
+        )
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -11,8 +11,8 @@ from stockwright.operators.frames import local_table
 DOCUMENTS = "doc_id BIGINT, text STRING"
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """id row_hash original text_hash node component bucket count first start end spans found marks
-    host path chance keep secrets pieces item n_words weight a.b""".split()
+CLASHING = """id row_hash original text_hash node component bucket count first start end spans found
+    marks host path chance keep secrets pieces item n_words weight a.b""".split()
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -44,7 +44,9 @@ def bag(rows) -> Counter:
 
 
 def sample_rows(folder, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
+    return list(
+        zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values())
+    )
 
 
 def run_sql(folder, statement: str) -> list[tuple]:

@@ -62,9 +62,12 @@ def test_the_index_finds_every_occurrence(symbols, data):
 def test_odd_rows_equal_brute_force_in_one_block_or_several(spark, block_bytes):
     docs, benchmark = with_clashing_columns(table(spark, DOCS)), table(spark, BENCHMARK, ITEMS)
     found = find_contamination(docs, benchmark, block_bytes=block_bytes)
-    found = bag(found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated"))
+    found = bag(
+        found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')", "contaminated")
+    )
     assert found == bag((doc_id, *brute_force(text)) for doc_id, text in DOCS)
-    assert {(4, 260, 13, "2", True), (5, 261, 13, "2", False), (1, 110, 30, "10,9", True)} <= found.keys()
+    by_hand = {(4, 260, 13, "2", True), (5, 261, 13, "2", False), (1, 110, 30, "10,9", True)}
+    assert by_hand <= found.keys()
 
 
 def test_contaminated_documents_go_and_traces_are_cut(spark):

@@ -28,7 +28,9 @@ def written_in(language: str, seed: int, n_words: int = 30) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, written_in(language, seed), language) for language in SYLLABLES for seed in range(40)]
-    rows += [(1, written_in("da", 0), "da")] * 300 + [(2, None, "xx"), (3, "123", "yy"), (4, "words", None)]
+    rows += [(1, written_in("da", 0), "da")] * 300 + [
+        (2, None, "xx"), (3, "123", "yy"), (4, "words", None)
+    ]
     return fit_languages(with_clashing_columns(table(spark, rows, LABELLED)), per_language=30)
 
 
@@ -36,7 +38,8 @@ def test_families_come_first_and_relatives_are_told_apart(spark, model):
     assert model.families == [["da", "nb", "sv"], ["es", "pt"], ["zz"]]
     assert len(model.machines) == 3 + 3 + 1
     unseen = [(n, written_in(language, n), language) for language in SYLLABLES for n in range(100, 150)]
-    assert identify_languages(table(spark, unseen, LABELLED), model).where("lang != lang_pred").count() <= 3
+    predicted = identify_languages(table(spark, unseen, LABELLED), model)
+    assert predicted.where("lang != lang_pred").count() <= 3
 
 
 def test_odd_rows(spark, model):

@@ -16,23 +16,30 @@ PAGES = "page_id BIGINT, html STRING"
 
 # Made-up pages, each in a way of building sites that the sample pages do not show.
 ONE = "The harbour was dredged last spring, and ships of twice the draught can now reach the old quay."
-TWO = "Pilots say that the new channel silts up faster than the engineers had promised, and ask for buoys."
-CHAT = "I have lived here for forty years and never saw such nonsense in print, nor did my neighbours. " * 4
+TWO = "Pilots say that the new channel silts up faster than the engineers had promised, "
+TWO += "and ask for buoys."
+CHAT = 4 * (
+    "I have lived here for forty years and never saw such nonsense in print, nor did my neighbours. "
+)
 STORY, TEXT = f"<h1>Harbour news</h1><p>{ONE}</p><p>{TWO}</p>", f"Harbour news {ONE} {TWO}"
-MENU = '<ul><li><a href="/">Home</a><li><a href="/sport">Sport</a><li><a href="/weather">Weather</a></ul>'
+MENU = '<ul><li><a href="/">Home</a><li><a href="/s">Sport</a><li><a href="/w">Weather</a></ul>'
 LAYOUTS = {
-    "semantic": f"""<header><h1>The Gazette</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>
+    "semantic": f"""<header><h1>The Gazette</h1><nav>{MENU}</nav></header>
+        <main><article>{STORY}</article>
         <section id="comments"><h2>Comments</h2><article><p>{CHAT}</p></article></section></main>
         <aside><p>{CHAT}</p></aside><footer>Imprint</footer>""",
     "classes": f"""<div id="top-menu">{MENU}</div><div class="cookieNotice">We use cookies.</div>
-        <div class="row"><div class="entry-content">{STORY}</div><div class="sidebar"><p>{CHAT}</p></div></div>
+        <div class="row"><div class="entry-content">{STORY}</div>
+        <div class="sidebar"><p>{CHAT}</p></div></div>
         <div class="comment-list"><div class="comment-body"><p>{CHAT}</p><p>{CHAT}</p></div></div>""",
-    "no hints": f'<div class="a1">{MENU}</div><div class="b2">{STORY}</div><div>All rights reserved</div>',
+    "no hints": f"""<div class="a1">{MENU}</div><div class="b2">{STORY}</div>
+        <div>All rights reserved</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Page 3 of 9</table>",
     "inserts": f"""<article><h1>Harbour news</h1><div class="share">Share this</div><p>{ONE}</p>
         <div class="ad-slot"><p>{CHAT}</p></div><p>{TWO}<span class="sponsored">Buy now</span></p>
         <p hidden>Draft</p><form><label>Mail</label><button>Send</button></form></article>""",
-    "one big form": f'<form id="all"><nav>{MENU}</nav><article>{STORY}</article><footer>Us</footer></form>',
+    "one big form": f"""<form id="all"><nav>{MENU}</nav><article>{STORY}</article>
+        <footer>Us</footer></form>""",
     "misleading wrapper": f'<div class="has-sidebar"><main>{STORY}</main><aside>{MENU}</aside></div>',
     "long unmarked neighbour": f"<article>{STORY}</article><div><p>{CHAT}</p><p>{CHAT}</p></div>",
     "bare": f"<nav>{MENU}</nav>{STORY}<footer>Imprint</footer>",
@@ -67,7 +74,9 @@ def test_decoding_finds_the_best_roles_that_do_not_contradict():
 
 
 def test_layouts_that_the_corpus_never_showed(spark, extractor):
-    pages = [f"<html><head><title>Gazette</title></head><body>{body}</body>" for body in LAYOUTS.values()]
+    pages = [
+        f"<html><head><title>Gazette</title></head><body>{body}</body>" for body in LAYOUTS.values()
+    ]
     assert dict(zip(LAYOUTS, texts_of(spark, extractor, pages))) == dict.fromkeys(LAYOUTS, TEXT)
 
 

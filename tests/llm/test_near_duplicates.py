@@ -63,7 +63,8 @@ def test_stopping_early_changes_no_signature(n_elements):
 def test_signatures_are_unbiased_and_vary_less_than_minhash():
     elements = scramble(np.arange(1000 * 80, dtype=np.uint64)).reshape(1000, 80)
     one, other = (
-        signatures(part.ravel(), bounds_of([70] * 1000), 200) for part in (elements[:, :70], elements[:, 10:])
+        signatures(part.ravel(), bounds_of([70] * 1000), 200)
+        for part in (elements[:, :70], elements[:, 10:])
     )
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.75, abs=0.005)
@@ -73,8 +74,9 @@ def test_signatures_are_unbiased_and_vary_less_than_minhash():
 def test_components_of_a_chain_and_a_hub_over_several_passes(spark):
     chain = Random(1).sample(range(-500, 500), 150)
     links = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (2000, 2001)]
+    graph = table(spark, links, "left BIGINT, right BIGINT")
     with workspace(spark, "test") as work:
-        found = connected_components(table(spark, links, "left BIGINT, right BIGINT"), work, 60).collect()
+        found = connected_components(graph, work, 60).collect()
     groups = {frozenset(r.node for r in found if r.component == name) for name in {r[1] for r in found}}
     assert groups == {frozenset(chain), frozenset(range(1000, 1100)), frozenset([2000, 2001])}
 

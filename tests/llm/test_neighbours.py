@@ -12,7 +12,8 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<FLOAT>"
 def clustered(n_points: int) -> np.ndarray:
     random = np.random.default_rng(1)
     centres = 4 * random.normal(size=(40, 12))
-    return (centres[random.integers(40, size=n_points)] + random.normal(size=(n_points, 12))).astype("f4")
+    points = centres[random.integers(40, size=n_points)] + random.normal(size=(n_points, 12))
+    return points.astype(np.float32)
 
 
 def recall_against_brute_force(result, points: np.ndarray) -> float:
@@ -26,7 +27,9 @@ def recall_against_brute_force(result, points: np.ndarray) -> float:
         assert [row.rank for row in rows] == list(range(1, 11))
         assert rows == sorted(rows, key=lambda row: (row.score, row.vec_id))
         assert [row.score for row in rows] == pytest.approx([distances[r.vec_id] for r in rows], 1e-12)
-        shares.append(len({r.vec_id for r in rows} & set(np.argsort(distances, kind="stable")[:10])) / 10)
+        shares.append(
+            len({r.vec_id for r in rows} & set(np.argsort(distances, kind="stable")[:10])) / 10
+        )
     return np.mean(shares)
 
 
@@ -43,7 +46,9 @@ def test_few_leaves_reach_the_recall_on_queries_beyond_the_calibration(spark):
     points = clustered(6000)
     points[::3] = points[0]
     vectors = table(spark, enumerate(points.tolist()), VECTORS)
-    small = SearchSettings(leaf_rows=30, sample_numbers=40_000, calibration_queries=100, block_numbers=600)
+    small = SearchSettings(
+        leaf_rows=30, sample_numbers=40_000, calibration_queries=100, block_numbers=600
+    )
     result = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), small).collect()
     assert len(result) == 6000 and result[0].leaf_visits < 20
     assert recall_against_brute_force([row for row in result if row.query_id % 3], points) >= 0.9

@@ -56,7 +56,9 @@ def test_near_copies_count_and_short_or_loose_ones_do_not(spark):
     near = [*words[:60], "new", *words[61:130], "extra", *words[130:]]
     loose = [word if at % 20 else "other" for at, word in enumerate(words)]
     inserts = [words, near, loose, words[10:59], words[10:60], prose(3, 60).split() * 3]
-    docs = [(n, " ".join([prose(10 + n, 25), *part, prose(20 + n, 25)])) for n, part in enumerate(inserts)]
+    docs = [
+        (n, " ".join([prose(10 + n, 25), *part, prose(20 + n, 25)])) for n, part in enumerate(inserts)
+    ]
     assert spans_by_id(mark_repeats(table(spark, docs))) == {1: [(25, 226)], 4: [(25, 75)]}
 
 

@@ -19,7 +19,11 @@ def corpus(samples, tmp_path_factory) -> str:
     tables = {name: pq.read_table(samples / "sf0.01" / f"{name}.parquet") for name in TABLES}
     docs, labels = (pq.read_table(samples / "sf0.1" / f"{name}.parquet") for name in TABLES[:2])
     rows = docs.join(labels, "doc_id").sort_by("doc_id").to_pylist()
-    good = [r["text"] for r in rows[5000:] if (r["quality"], r["toxic"]) == (1, 0) and 1500 < r["n_chars"] < 2000]
+    good = [
+        r["text"]
+        for r in rows[5000:]
+        if (r["quality"], r["toxic"]) == (1, 0) and 1500 < r["n_chars"] < 2000
+    ]
     item = max(tables["benchmark"]["text"].to_pylist(), key=len)
     texts = ["BUY!! " * 200, None, good[0] + " again", good[0], f"{good[1]} {item}"]
     texts.append(f"{good[2]} password=not-a-real-password")  # a credential made up for the test
@@ -49,7 +53,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus, tmp_pa
 
 def test_an_empty_corpus_passes_all_stages(spark, samples, tmp_path):
     for name in TABLES:
-        pq.write_table(pq.read_table(samples / "sf0.001" / f"{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(samples / "sf0.001" / f"{name}.parquet")[:0], tmp_path / f"{name}.parquet"
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 

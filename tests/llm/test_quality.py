@@ -22,7 +22,9 @@ def test_sparse_sites_shrink_toward_their_host_and_the_whole(spark):
     random, rows = Random(1), []
     for host, rate in enumerate([0.15, 0.85] * 4):
         for path, change in enumerate([-0.1, 0, 0.1]):
-            rows += [(f"h{host}", f"p{path}", float(random.random() < rate + change)) for _ in range(400)]
+            rows += [
+                (f"h{host}", f"p{path}", float(random.random() < rate + change)) for _ in range(400)
+            ]
     rows += [("h0", "new", 1.0), ("h1", "new", 1.0), ("lone", "p0", 1.0), ("other", "p0", 0.0)]
     rates = site_rates(spark, [*rows, ("h1", "blank", None)])
     assert rates["h0", "p0", 0] == pytest.approx(0.05, abs=0.03)
@@ -44,10 +46,14 @@ def test_the_same_doubtful_text_is_judged_by_its_company(spark):
     for n in range(400):
         is_good, is_doubtful = n % 2, n % 10 < 2
         text = prose(n, 3) if is_doubtful else prose(n, 80) if is_good else f"BUY{n}!! " * 80
-        docs.append((n, text, "en", f"https://{'Good' if is_good else 'spam'}.example/s{n % 3}/{n}.html"))
+        docs.append(
+            (n, text, "en", f"https://{'Good' if is_good else 'spam'}.example/s{n % 3}/{n}.html")
+        )
         labels.append((n, n // 10 % 2 if is_doubtful else is_good, 0))
     doubtful = prose(999, 3)
-    docs += [(-1, doubtful, "en", "https://good.example/new/a"), (-2, doubtful, "en", "http://spam.example")]
+    docs += [
+        (-1, doubtful, "en", "https://good.example/new/a"), (-2, doubtful, "en", "http://spam.example")
+    ]
     scored = score_quality(table(spark, docs, DOCS), table(spark, labels, LABELS)).where("doc_id < 0")
     expected = [(-1, "good.example", "new", True), (-2, "spam.example", "", False)]
     assert bag(scored.select("doc_id", "host", "path", "keep")) == bag(expected)
@@ -56,7 +62,9 @@ def test_the_same_doubtful_text_is_judged_by_its_company(spark):
 def test_odd_rows(spark):
     good = [(n, prose(n, 20 + n), "en", "site") for n in range(60)]
     junk = [(n, f"BUY{n}!! " * 50, "en", "site") for n in range(60, 100)]
-    labels = [(n, int(n < 60), None) for n in range(100)] + [(1, 0, 0), (2, 1, 0), (None, 0, 1), (999, 0, 1)]
+    labels = [(n, int(n < 60), None) for n in range(100)] + [
+        (1, 0, 0), (2, 1, 0), (None, 0, 1), (999, 0, 1)
+    ]
     good += [(None, prose(200, 50), None, None), (200, prose(201, 400_000), "en", "::"), good[5]]
     junk += [(201, None, None, None), (202, " \n", "en", "site"), (6, "BUY!! " * 50, "en", "site")]
     docs = with_clashing_columns(table(spark, good + junk, DOCS))
@@ -73,8 +81,12 @@ def test_empty_tables(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
-    docs, labels = (spark.read.parquet(f"{samples}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
-    scored = score_quality(docs, labels.where("doc_id % 3 != 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    docs, labels = (
+        spark.read.parquet(f"{samples}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    scored = score_quality(docs, labels.where("doc_id % 3 != 0")).join(
+        labels.where("doc_id % 3 = 0"), "doc_id"
+    )
     accuracies = (f"avg(int(int({name}_score > 0.5) = {name}))" for name in ("quality", "toxic"))
     quality, toxic = scored.selectExpr(*accuracies).first()
     assert quality > 0.98 and toxic > 0.95

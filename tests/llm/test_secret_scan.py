@@ -32,8 +32,11 @@ HARMLESS = [
 
 
 def pattern_findings(text: str) -> list[tuple]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12]
+    name = "(password|passwd|secret|token|api_?key)"
+    assignment = rf"""{name}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [
+        ("assign", *m.span(2)) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
     return sorted(found, key=lambda finding: finding[1])
@@ -55,14 +58,17 @@ def test_random_strings_are_found_but_not_digests_or_names(spark):
     keys = ["".join(random.choices(alphabet, k=random.randint(20, 60))) for _ in range(300)]
     found = findings(spark, [*HARMLESS, *(f"use {key}." for key in keys)])
     assert found[: len(HARMLESS)] == [[]] * len(HARMLESS)
-    assert sum(own == [("random", 4, 4 + len(key))] for own, key in zip(found[len(HARMLESS) :], keys)) >= 294
+    by_key = zip(keys, found[len(HARMLESS) :])
+    assert sum(own == [("random", 4, 4 + len(key))] for key, own in by_key) >= 294
 
 
 def test_redaction_of_odd_rows(spark):
     long = prose(1, 500_000)
     clean = [(1, None), (2, ""), (3, "a" + "Z" * 100_000)]
     leaking = [(4, BY_PATTERN[0])] * 2 + [(None, f"{long} {KEY}")]
-    docs = with_clashing_columns(table(spark, clean + leaking).selectExpr("*", "length(text) AS n_chars"))
+    docs = with_clashing_columns(
+        table(spark, clean + leaking).selectExpr("*", "length(text) AS n_chars")
+    )
     redacted = redact_secrets(docs, RANKS, "*")
     assert redacted.dtypes == docs.dtypes
     expected = clean + [(4, '😀 API_KEY" : "*" * AKIAEXAMPLEEXAMPL')] * 2 + [(None, f"{long} *")]

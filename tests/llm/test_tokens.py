@@ -20,7 +20,15 @@ BYTES, WORDS = map(tokenizer_path, (queries.COUNTING_TOKENIZER, queries.PACKING_
 # Bits of text at which splitting and normalizing are easy to get wrong.
 AWKWARD = [" ", " ", "\n", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", " ", " ", "　", "\x00"]
 AWKWARD += [*"aZ7'.,!#<>|éİΣ中😀̸́﻿", "the", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"]
-ODD = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, prose(1, 60_000)), (5, "é" * 9000)]
+ODD = [
+    (1, None),
+    (2, ""),
+    (3, "twice"),
+    (3, "twice"),
+    (None, "no id"),
+    (4, prose(1, 60_000)),
+    (5, "é" * 9000),
+]
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -29,7 +37,9 @@ def awkward_texts(count: int) -> list[str]:
 
 
 def library_ids(path: str, texts) -> list[list[int]]:
-    encoded = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(path).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [one.ids for one in encoded]
 
 
@@ -60,7 +70,9 @@ def test_an_entry_that_merging_never_reaches_is_no_whole_token():
 
 def test_counts_of_odd_rows_equal_the_library(spark):
     docs = ODD + list(enumerate(awkward_texts(5000), 10))
-    counted = count_tokens(with_clashing_columns(table(spark, docs)).selectExpr("*", "'x' N_Tokens"), BYTES)
+    counted = count_tokens(
+        with_clashing_columns(table(spark, docs)).selectExpr("*", "'x' N_Tokens"), BYTES
+    )
     ids, texts = zip(*docs)
     expected = [(doc_id, len(own), "mine") for doc_id, own in zip(ids, library_ids(BYTES, texts))]
     assert bag(counted.select("doc_id", "n_tokens", "`a.b`")) == bag(expected)
@@ -116,7 +128,9 @@ def test_the_packing_job_is_exact_and_tight(spark, samples):
     expected = []
     for doc_id, ids in zip(doc_ids, library_ids(WORDS, texts)):
         pieces = np.split(np.array([*ids, 1], "<u4"), range(4096, len(ids) + 1, 4096))
-        expected += [(doc_id, n, 4096 * n, len(piece), zlib.crc32(piece)) for n, piece in enumerate(pieces)]
+        expected += [
+            (doc_id, n, 4096 * n, len(piece), zlib.crc32(piece)) for n, piece in enumerate(pieces)
+        ]
     placed = queries.packed_pieces(spark, str(samples / "sf0.01")).collect()
     assert bag(row[:5] for row in placed) == bag(expected)
     fills = fills_of(placed)
