@@ -130,12 +130,20 @@ def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], k: Fraction) -> DataF
                 squares -= values[i] ** 2 * weights[i]
 
     histograms = summarize(
-        counts, keys, size="sum(weight)", bins="sort_array(collect_list(struct(value, weight)))"
+        counts, keys, n="sum(weight)", bins="sort_array(collect_list(struct(value, weight)))"
     )
     result = "rounds INT, kept BIGINT, kept_sum STRING, least BIGINT, greatest BIGINT"
     in_batches = F.udf(clip, result, useArrow=True)
     clipped = in_batches("bins.value", "bins.weight").cast(f"STRUCT<{_CLIPPED}>")
-    return histograms.withColumn("clipped", clipped).selectExpr(*keys, "size", "clipped.*")
+    bins_sum = f"aggregate(bins, CAST(0 AS {_WHOLE}), (so_far, bin) -> so_far + bin.value * bin.weight)"
+    extent = "bins[0].value, element_at(bins, -1).value"
+    as_they_are = f"CAST((0, n, {bins_sum}, {extent}) AS STRUCT<{_CLIPPED}>)"
+    # A group that is too small to have an outlier, as most are, does not go through Python.
+    parts = [
+        histograms.where(can_have_outliers(k)).withColumn("clipped", clipped),
+        derive(histograms.where(f"NOT ({can_have_outliers(k)})"), clipped=as_they_are),
+    ]
+    return stack(parts).selectExpr(*keys, "n AS size", "clipped.*")
 
 
 def _clip_wide_groups(

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.config import COMPANIES, Companies
+from stockwright.functions.sql import columns
 from stockwright.loading import enrichment, feeds
 from stockwright.loading.audit import FileAudit, ScreenedExports
 from stockwright.loading.feeds import HISTORY_FEEDS, LEDGER_FEEDS, LIVE_FEEDS, Feed
@@ -26,6 +27,8 @@ from stockwright.sources.landing import Landing, of_companies
 log = logging.getLogger(__name__)
 
 BUILD_MODES = ("historical", "live", "full", "merge")
+# Each month of a ledger is written in one more piece for every so many bytes of the whole ledger.
+LEDGER_BYTES_PER_PIECE = 2 << 30
 
 
 class Warehouse:
@@ -149,12 +152,16 @@ def _merge_table(warehouse: Warehouse, feed: Feed) -> int:
 def _merge_ledger(warehouse: Warehouse, feed: Feed, parts: Sequence[str]) -> int:
     """Replace these parts of a combined ledger, each with one folder per ``posting_month``."""
     live = warehouse.live.read(feed.table)
-    has_history = "history" in parts and warehouse.history.has(feed.table)
-    frozen = warehouse.history.read(feed.table, live.schema) if has_history else live.limit(0)
+    n_tasks = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def replace(part: str) -> None:
-        rows = derive(live if part == "live" else frozen, posting_month="trunc(posting_date, 'month')")
-        writer = rows.hint("rebalance", "posting_month").write.partitionBy("posting_month")
+        source = getattr(warehouse, part)
+        is_built = source.has(feed.table)
+        rows = source.read(feed.table, live.schema) if is_built else live.limit(0)
+        pieces = 1 + (source.path(feed.table).size() // LEDGER_BYTES_PER_PIECE if is_built else 0)
+        piece = columns("posting_month", f"pmod(hash(row_no), {pieces})")
+        rows = derive(rows, posting_month="trunc(posting_date, 'month')").repartition(n_tasks, *piece)
+        writer = rows.write.partitionBy("posting_month")
         folder = warehouse.combined.path(feed.table) / f"store={part}"
         writer.option("partitionOverwriteMode", "static").parquet(str(folder), mode="overwrite")
         if not any(name.startswith("posting_month=") for name in folder.names()):
