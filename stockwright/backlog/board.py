@@ -47,10 +47,14 @@ def review_backlog(
     A source comes from its spreadsheet drop if it is among ``spreadsheet_sources`` or has no whole API
     pull. Reviews are only read, so they carry over from day to day.
     """
-    _, pulls = table.refresh_from_api(pages.where(f"NOT {one_of('source_system', spreadsheet_sources)}"), store)
+    _, pulls = table.refresh_from_api(
+        pages.where(f"NOT {one_of('source_system', spreadsheet_sources)}"), store
+    )
     backlog = table.import_spreadsheets(landing, store, skip=pulls, in_cents=True)
     grid = store.write(GRID_TABLE, order_grid(backlog, edits, as_of))
-    today = store.write_snapshot(PROJECTION_TABLE, pacing.month_end_projection(grid, settings, as_of), as_of)
+    today = store.write_snapshot(
+        PROJECTION_TABLE, pacing.month_end_projection(grid, settings, as_of), as_of
+    )
     groups = budget_map(settings).join(today, "budget_group", "left")
     return project(
         lookup(grid, groups, ["location_code"]),

@@ -106,7 +106,9 @@ def purchase_due_dates(lines: DataFrame, purchases: DataFrame, as_of: date) -> D
     )
     so_far = decimal_sum("incoming", f"OVER (PARTITION BY {', '.join(SUPPLY_KEY)} ORDER BY due)")
     schedules = summarize(
-        derive(days, arrived=so_far), SUPPLY_KEY, schedule="sort_array(collect_list(struct(due, arrived)))"
+        derive(days, arrived=so_far),
+        SUPPLY_KEY,
+        schedule="sort_array(collect_list(struct(due, arrived)))",
     )
     need = decimal_net("outstanding_quantity", "-greatest(qty_on_hand, 0)")
     waiting = project(

@@ -150,7 +150,9 @@ def save(spark: SparkSession, args: Arguments) -> None:
 def replan(spark: SparkSession, args: Arguments) -> DataFrame:
     """Plan the tables in DATA by a store's saved settings, and value the plan per budget group."""
     ledger, items, edits = read_tables(spark, args.data, "item_ledger", "item_master", "planner_edits")
-    return replanning.replan(Store(spark, args.store), ledger, live_cards(items, args.live), edits, args.as_of)
+    return replanning.replan(
+        Store(spark, args.store), ledger, live_cards(items, args.live), edits, args.as_of
+    )
 
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -84,7 +84,9 @@ def _seasons(volumes: Mapping[int, float]) -> list[float]:
         around = [volumes.get(age + step, 0) for step in range(-6, 7)]
         if all(around):
             ratios[-age % WINDOW].append(2 * volume / (fmean(around[1:]) + fmean(around[:-1])))
-    indexes = [1 + (median(own or [1]) - 1) * len(own) / (len(own) + SEASON_PRIOR_YEARS) for own in ratios]
+    indexes = [
+        1 + (median(own or [1]) - 1) * len(own) / (len(own) + SEASON_PRIOR_YEARS) for own in ratios
+    ]
     return [index / fmean(indexes) for index in indexes]
 
 
@@ -100,8 +102,9 @@ def _growth(volumes: Mapping[int, float], ahead: int) -> float:
 def forecast_demand(item_ledger: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """Forecast ``months`` from ``first_month`` on, using only entries posted before it.
 
-    ``forecast_qty`` is the typical quantity and ``expected_qty`` the expected one. ``actual_qty`` is what
-    the ledger has for the month, and ``naive_qty`` is the month before the forecast, as a yardstick.
+    ``forecast_qty`` is the typical quantity and ``expected_qty`` the expected one. ``actual_qty`` is
+    what the ledger has for the month, and ``naive_qty`` is the month before the forecast, as a
+    yardstick.
     """
     origin = month_number(literal(first_month))
     end = add_months(first_month.replace(day=1), months)
@@ -113,7 +116,9 @@ def forecast_demand(item_ledger: DataFrame, first_month: date, months: int = 3)
             used="sum(usage)",
         )
     )
-    volumes = dict(summarize(monthly.where("age > 0"), ["age"], v="double(sum(greatest(used, 0)))").collect())
+    volumes = dict(
+        summarize(monthly.where("age > 0"), ["age"], v="double(sum(greatest(used, 0)))").collect()
+    )
     seasons = _seasons(volumes)
     season, growth = (
         f"double(array({', '.join(literal(float(factor(ahead))) for ahead in range(months))})[ahead])"

@@ -27,7 +27,9 @@ def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str) -> PlanningInputs:
     ledger, edits = read_tables(spark, data_dir, "item_ledger", "planner_edits")
-    return PlanningInputs(ledger, _cards(spark, data_dir), edits, stored_settings(Store(spark, data_dir)))
+    return PlanningInputs(
+        ledger, _cards(spark, data_dir), edits, stored_settings(Store(spark, data_dir))
+    )
 
 
 def _demand(

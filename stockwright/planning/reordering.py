@@ -42,7 +42,9 @@ def reordering_policies(
     """
     ledger, cards, edits, settings = inputs
     abc = classes.abc_by_location(usage.demand_summary(ledger, as_of, parameters), cards, parameters)
-    cover = replenishment.cover_by_class(abc.where("used > 0 AND location_code != ''"), cards, parameters)
+    cover = replenishment.cover_by_class(
+        abc.where("used > 0 AND location_code != ''"), cards, parameters
+    )
     planned = replenishment.with_order_quantity(cover, pack_sizes(cards, edits), parameters)
     overrides = derive(latest_saves(edits, "item_supplement", "stocking_override"), item_no="ref_no")
     planned = with_card(with_card(planned, cards, "blocked"), overrides, "stocking_override")
@@ -67,7 +69,9 @@ def reordering_policies(
     )
 
 
-def export_policies(policies: DataFrame, folder: SharedPath, as_of: date, live: str = COMPANIES.live) -> None:
+def export_policies(
+    policies: DataFrame, folder: SharedPath, as_of: date, live: str = COMPANIES.live
+) -> None:
     """Publish the upload of the day. An earlier one of that day stays until the new one is whole."""
     name = f"{POLICY_FEED}_{live}_{as_of:%Y%m%d}.csv"
     rows = policies.selectExpr(*as_csv_columns(UPLOAD_LAYOUT), f"{literal(name)} AS file_name")
@@ -93,7 +97,9 @@ def purchase_proposals(
     is_for_shelf = "outstanding_quantity > 0 AND {} IS NOT TRUE"
     flows = [
         derive(item_ledger.where(f"posting_date <= {literal(as_of)}"), held="quantity"),
-        derive(purchase_lines.where(is_for_shelf.format("drop_shipment")), due_in="outstanding_quantity"),
+        derive(
+            purchase_lines.where(is_for_shelf.format("drop_shipment")), due_in="outstanding_quantity"
+        ),
         derive(sales_lines.where(is_for_shelf.format("is_drop_ship")), due_out="outstanding_quantity"),
     ]
     positions = summarize(
@@ -107,7 +113,8 @@ def purchase_proposals(
         policies.join(positions, list(usage.STOCK_KEY)),
         net="qty_on_hand + qty_on_purch_order - promised",
     ).where("net <= reorder_point")
-    offers = "filter(vendor_catalog, v -> v.vendor_no = nullif(vendor_no, '') AND v.last_direct_cost > 0)"
+    is_usable = "offer.vendor_no = nullif(vendor_no, '') AND offer.last_direct_cost > 0"
+    offers = f"filter(vendor_catalog, offer -> {is_usable})"
     return project(
         with_card(short, cards, "unit_cost AS card_cost, vendor_catalog, purchasing_blocked").where(
             "purchasing_blocked IS NOT TRUE"

@@ -12,7 +12,9 @@ from stockwright.sinks.store import Store
 from stockwright.sources.settings import with_budget_group
 
 
-def replan(store: Store, item_ledger: DataFrame, cards: DataFrame, edits: DataFrame, as_of: date) -> DataFrame:
+def replan(
+    store: Store, item_ledger: DataFrame, cards: DataFrame, edits: DataFrame, as_of: date
+) -> DataFrame:
     """Replace the store's demand summary and replenishment plan, using its stored parameters.
 
     Returns the plan's rows and the value of their safety stock and reorder points, per ABC class and
@@ -20,7 +22,9 @@ def replan(store: Store, item_ledger: DataFrame, cards: DataFrame, edits: DataFr
     """
     parameters = stored_parameters(store)
     demand = store.write_stamped("demand_summary", usage.demand_summary(item_ledger, as_of, parameters))
-    cover = replenishment.cover_by_class(classes.abc_by_location(demand, cards, parameters), cards, parameters)
+    cover = replenishment.cover_by_class(
+        classes.abc_by_location(demand, cards, parameters), cards, parameters
+    )
     plan = replenishment.replenishment_plan(cover, pack_sizes(cards, edits), parameters)
     plan = store.write_stamped("replenishment_plan", plan)
     costed = with_card(plan, cards, "double(unit_cost) AS unit_cost")

@@ -35,11 +35,15 @@ def apply_settings(store: Store, settings: DataFrame) -> DataFrame:
 def stored_settings(store: Store) -> DataFrame:
     """The settings that were saved in the store, in the shape of the input table."""
     schema = SCHEMAS[SETTINGS_TABLE]
-    return store.read(SETTINGS_TABLE, schema) if store.has(SETTINGS_TABLE) else local_table(store.spark, [], schema)
+    return store.read(SETTINGS_TABLE, schema) if store.has(SETTINGS_TABLE) else local_table(
+        store.spark, [], schema
+    )
 
 
 def save_settings(
-    store: Store, parameters: Iterable[tuple[str, str]] = (), budget_groups: Iterable[tuple[str, str]] = ()
+    store: Store,
+    parameters: Iterable[tuple[str, str]] = (),
+    budget_groups: Iterable[tuple[str, str]] = (),
 ) -> None:
     """Save (parameter, value) and (location, budget group) pairs; the last one of a key wins.
 
@@ -51,7 +55,9 @@ def save_settings(
     rows += [("budget_map", location, group, None) for location, group in dict(budget_groups).items()]
     schema = "kind STRING, code STRING, budget_group STRING, label STRING"
     apply_settings(store, local_table(store.spark, rows, schema))
-    seed_parameters(store, stored_parameters(store) if store.has(PARAMETERS_TABLE) else PLANNING_DEFAULTS)
+    seed_parameters(
+        store, stored_parameters(store) if store.has(PARAMETERS_TABLE) else PLANNING_DEFAULTS
+    )
 
 
 def seed_parameters(store: Store, defaults: PlanningParameters = PLANNING_DEFAULTS) -> None:

@@ -73,7 +73,9 @@ def _terms(edits: DataFrame) -> DataFrame:
     return saves.selectExpr("ref_no AS item_no", *TERMS)
 
 
-def complete_demand(demand: DataFrame, item_ledger: DataFrame, edits: DataFrame, as_of: date) -> DataFrame:
+def complete_demand(
+    demand: DataFrame, item_ledger: DataFrame, edits: DataFrame, as_of: date
+) -> DataFrame:
     """The demand summary, with rows of zeros for the other items and locations that need advice.
 
     Those are the ones with stock, and every location that ever had an item which planners want stocked
@@ -81,7 +83,9 @@ def complete_demand(demand: DataFrame, item_ledger: DataFrame, edits: DataFrame,
     """
     wanted = _terms(edits).where(f"{_STOCK_OVERRIDE} OR customer_contract_flag")
     moved = summarize(
-        item_ledger.where(f"posting_date <= {literal(as_of)}"), ["item_no", erp.LOCATION], held="sum(quantity)"
+        item_ledger.where(f"posting_date <= {literal(as_of)}"),
+        ["item_no", erp.LOCATION],
+        held="sum(quantity)",
     )
     with_reason = with_card(moved, wanted, "true AS is_wanted").where("held > 0 OR is_wanted")
     never_moved = wanted.join(moved.select("item_no").distinct(), "item_no", "left_anti")

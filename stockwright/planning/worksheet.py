@@ -27,7 +27,10 @@ class PlanningInputs(NamedTuple):
 
 
 def advise(
-    inputs: PlanningInputs, demand: DataFrame, as_of: date, parameters: PlanningParameters = PLANNING_DEFAULTS
+    inputs: PlanningInputs,
+    demand: DataFrame,
+    as_of: date,
+    parameters: PlanningParameters = PLANNING_DEFAULTS,
 ) -> DataFrame:
     """Class, plan, exclusion and stocking advice for every item and location that needs advice."""
     ledger, cards, edits, settings = inputs

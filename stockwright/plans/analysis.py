@@ -51,14 +51,18 @@ def _order_lines(store: Store) -> DataFrame:
 def _value_entries(store: Store, period: Period) -> DataFrame:
     entries = store.read(feeds.VALUE_ENTRIES.table)
     if "posting_month" in entries.columns:
-        entries = entries.where(period._replace(first=period.first.replace(day=1)).contains("posting_month"))
+        entries = entries.where(
+            period._replace(first=period.first.replace(day=1)).contains("posting_month")
+        )
     return derive(entries, entry_type=_ENTRY_TYPE, cost_amount_actual=as_decimal("cost_amount_actual"))
 
 
 def diagnose_spend(store: Store, period: Period, vendors: Sequence[str] = ()) -> DataFrame:
     """The spend diagnosis of the named vendors, or of the top twenty."""
     if vendors:
-        return spend.diagnose_vendors(_lead_times(store), _value_entries(store, period), [period], vendors)
+        return spend.diagnose_vendors(
+            _lead_times(store), _value_entries(store, period), [period], vendors
+        )
     return spend.diagnose_top_vendors(_lead_times(store), _value_entries(store, period), period)
 
 

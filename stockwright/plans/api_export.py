@@ -134,7 +134,10 @@ def _export_batch(pages: DataFrame, target: SharedPath, batch: Sequence[Row]) ->
     failed = set().union(*errors)
     outcomes = local_table(
         spark,
-        [(*pull[:4], pull.feed, name, pull.broke_at is None, name in failed) for name, pull in pulls.items()],
+        [
+            (*pull[:4], pull.feed, name, pull.broke_at is None, name in failed)
+            for name, pull in pulls.items()
+        ],
         f"{_OUTCOME}, failed BOOLEAN",
     )
     counts = count_records(target, [name for name in pulls if name not in failed])

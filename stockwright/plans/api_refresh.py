@@ -41,7 +41,9 @@ def refresh_from_pages(
     )
     candidates = landing.candidates(feeds.names(LIVE_FEEDS), [companies.live])
     totals = stack(
-        project(report.tables[feed], f"'{feed}' AS feed, coalesce({decimal_sum(column)}, 0) AS control_total")
+        project(
+            report.tables[feed], f"'{feed}' AS feed, coalesce({decimal_sum(column)}, 0) AS control_total"
+        )
         for feed, column in CONTROL_COLUMNS.items()
     )
     return project(

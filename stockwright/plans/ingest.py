@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +29,9 @@ def purchasing_totals(target: Store, companies: Sequence[str]) -> DataFrame:
     headers, lines, items = (target.read(name, SCHEMAS[name]) for name in PURCHASING_TABLES)
     parts = [
         project(headers, "company, stage || '_header' AS source_table, document_no AS number"),
-        project(lines, "company, stage || '_line' AS source_table, document_no AS number, quantity AS value"),
+        project(
+            lines, "company, stage || '_line' AS source_table, document_no AS number, quantity AS value"
+        ),
         project(items, "company, 'item' AS source_table, item_no AS number, unit_cost AS value"),
         project(
             catalog_entries(items),
@@ -36,11 +39,15 @@ def purchasing_totals(target: Store, companies: Sequence[str]) -> DataFrame:
         ),
     ]
     key = ["company", "source_table"]
-    found = summarize(stack(parts), key, n="count(*)", numbers="count(DISTINCT number)", total="sum(value)")
+    found = summarize(
+        stack(parts), key, n="count(*)", numbers="count(DISTINCT number)", total="sum(value)"
+    )
     names = [*(part for name in PURCHASING_TABLES for part in ERP_TABLES[name]), CATALOG_TABLE]
-    expected = [(company, name) for company in companies for name in names]
+    expected = local_table(
+        target.spark, product(companies, names), "company STRING, source_table STRING"
+    )
     return project(
-        local_table(target.spark, expected, "company STRING, source_table STRING").join(found, key, "left"),
+        expected.join(found, key, "left"),
         """company, source_table, coalesce(n, 0) AS row_count, coalesce(numbers, 0) AS distinct_numbers,
         CAST(if(endswith(source_table, '_header'), NULL, coalesce(total, 0)) AS DECIMAL(27, 4))
             AS control_total""",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwright.config import COMPANIES, DEFAULT_AS_OF, LEDGER_YEARS
 from stockwright.functions import dates
 from stockwright.functions.sql import literal
-from stockwright.loading.feeds import HISTORY_FEEDS, ITEMS, LIVE_FEEDS
+from stockwright.loading.feeds import HISTORY_FEEDS, ITEMS
 from stockwright.operators.frames import local_table, summarize
 from stockwright.plans import analysis, api_export, api_refresh, erp_export, refresh, rollup, stores
 from stockwright.sinks.scratch import output_store

@@ -131,7 +131,8 @@ class Store:
 
         def latest(old: DataFrame) -> DataFrame:
             versions = derive(rows, _is_new="true").unionByName(derive(old, _is_new="false"))
-            return keep_last(versions, keys, [*order, "_is_new"]).drop("_is_new").hint("rebalance", partition)
+            last = keep_last(versions, keys, [*order, "_is_new"])
+            return last.drop("_is_new").hint("rebalance", partition)
 
         def swap_in(merged: DataFrame, touched: list) -> DataFrame:
             swapped = self.replace_values(table, merged.where(keep), partition, touched)

@@ -103,9 +103,14 @@ def endpoint_records(pages: DataFrame, endpoint: str) -> DataFrame:
     return explode_records(parse_pages(own, record_type(endpoint)))
 
 
+def _dates_where_all(is_good: str) -> str:
+    """The aggregate of the pull dates on which every page is good."""
+    return f"array_except(collect_set(pull_date), collect_set(if({is_good}, NULL, pull_date)))"
+
+
 def latest_whole_pulls(checked: DataFrame) -> DataFrame:
     """Each source's latest pull in which all of these pages are ``readable``."""
-    whole = "array_except(collect_set(pull_date), collect_set(if(readable, NULL, pull_date)))"
+    whole = _dates_where_all("readable")
     return summarize(checked, ["source_system"], pull_date=f"array_max({whole})").dropna()
 
 
@@ -116,8 +121,10 @@ def current_pulls(pages: DataFrame, endpoint: str) -> DataFrame:
     turns out broken the search goes back, twice as far at each step.
     """
     own = pages.where(f"endpoint = {literal(endpoint)}")
-    answered = "array_except(collect_set(pull_date), collect_set(if(http_status = 200, NULL, pull_date)))"
-    search = summarize(own, ["source_system"], untried=f"sort_array({answered}, false)", found="date(NULL)")
+    answered = _dates_where_all("http_status = 200")
+    search = summarize(
+        own, ["source_system"], untried=f"sort_array({answered}, false)", found="date(NULL)"
+    )
     search, depth = computed(search), 1
     while not (pending := search.where("found IS NULL AND size(untried) > 0")).isEmpty():
         tried = pending.selectExpr("source_system", f"explode(slice(untried, 1, {depth})) AS pull_date")

@@ -95,7 +95,8 @@ def _chain_blocks(lines: DataFrame) -> tuple[dict[tuple, tuple], list[str]]:
     (None if it starts one), and of its file's header. One row per block is collected, as many as
     Spark itself lists to plan the scan.
     """
-    turns = "sort_array(collect_list(if(opens OR NOT stays_open, struct(turn, opens, stays_open), NULL)))"
+    turning_line = "if(opens OR NOT stays_open, struct(turn, opens, stays_open), NULL)"
+    turns = f"sort_array(collect_list({turning_line}))"
     # The state is the turn at which the open record began: null for none, -1 for before the block.
     step = """(began, line) -> CASE
         WHEN began IS NULL AND line.opens THEN line.turn WHEN line.stays_open THEN began
@@ -155,10 +156,13 @@ def _assemble(lines: DataFrame, entries: dict[tuple, tuple]) -> DataFrame:
     def joined(held: list[pa.Table], header_line: int) -> Iterator[pa.RecordBatch]:
         lines = pa.concat_tables(held)
         bounds = np.flatnonzero(np.diff(lines["row_no"].to_numpy(), prepend=-1, append=-2))
-        firsts, lasts = lines.drop_columns("record").take(bounds[:-1]), lines["is_last"].take(bounds[1:] - 1)
+        firsts, lasts = lines.drop_columns("record").take(bounds[:-1]), lines["is_last"].take(
+            bounds[1:] - 1
+        )
         texts = pa.ListArray.from_arrays(bounds.astype(np.int32), lines["record"].combine_chunks())
         is_whole = pc.and_(pc.equal(firsts["row_no"], firsts["line_no"]), lasts)
-        parts = firsts.set_column(3, "record", pc.binary_join(texts, "\n")).append_column("is_whole", is_whole)
+        parts = firsts.set_column(3, "record", pc.binary_join(texts, "\n"))
+        parts = parts.append_column("is_whole", is_whole)
         yield from parts.filter(pc.not_equal(parts["row_no"], header_line)).to_batches()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -101,19 +101,24 @@ class SeparateTables(ABC):
             self._fetch(CATALOG_TABLE, {"company": company}, schema, REQUIRED_COLUMNS[CATALOG_TABLE])
             for company in companies
         )
-        listed = summarize(offers, key, offers=f"sort_array(collect_list(struct({', '.join(offer.names)})))")
-        return derive(items.join(listed, key, "left"), vendor_catalog="coalesce(offers, array())").select(
-            items.columns
+        listed = summarize(
+            offers, key, offers=f"sort_array(collect_list(struct({', '.join(offer.names)})))"
         )
+        cards = derive(items.join(listed, key, "left"), vendor_catalog="coalesce(offers, array())")
+        return cards.select(items.columns)
 
     def _fetch(self, part: str, tags: dict, schema: StructType, required: Sequence[str]) -> DataFrame:
-        table = self.table_pattern.format(company=tags["company"], table=self.table_names.get(part, part))
+        table = self.table_pattern.format(
+            company=tags["company"], table=self.table_names.get(part, part)
+        )
         whole = self._open(table)
         stored = {reduce_name(column): column for column in whole.columns}
         wanted = {c: reduce_name(self.captions.get(part, {}).get(c, c)) for c in schema.names}
         found = {column: stored[key] for column, key in wanted.items() if key in stored}
         values = {column: identifier(caption) for column, caption in found.items()}
-        values |= {column: literal(value) for column, value in {**self.constants.get(part, {}), **tags}.items()}
+        values |= {
+            column: literal(value) for column, value in {**self.constants.get(part, {}), **tags}.items()
+        }
         required = [*required, *(_REQUIRED_OF_OPEN_LINES if part == "open_line" else ())]
         if missing := [column for column in required if column not in values]:
             raise ValueError(f"{table} lacks the required columns {missing}; it has {whole.columns}")
@@ -142,7 +147,7 @@ class CopiedErp(SeparateTables):
 
 @dataclass(frozen=True)
 class JdbcErp(SeparateTables):
-    """The ERP's database. ``options`` go to Spark's JDBC reader, which pushes filters and columns down."""
+    """The ERP's database. ``options`` go to Spark's JDBC reader, which pushes filters down."""
 
     spark: SparkSession
     options: Mapping[str, str]

@@ -43,7 +43,7 @@ class Landing(ABC):
     spark: SparkSession
 
     def candidates(self, feeds: Sequence[str], companies: Sequence[str] | None = None) -> DataFrame:
-        """All finished exports of these feeds and companies (None for all), as rows of :class:`Export`."""
+        """All finished exports of these feeds and companies (None for all), one row each."""
         wanted = rank_snapshots(self._files(feeds)).where(one_of("feed", feeds))
         if companies is not None:
             wanted = wanted.where(one_of("company", companies))
@@ -135,7 +135,7 @@ class ExportFolders(Landing):
 
 
 class LayeredLanding(Landing):
-    """The exports of two landings. One in ``newer`` replaces that of its folder and name in ``older``."""
+    """Two landings as one. An export in ``newer`` hides that of its folder and name in ``older``."""
 
     def __init__(self, newer: Landing, older: Landing):
         self.spark, self._layers = newer.spark, (newer, older)

@@ -80,7 +80,9 @@ def monthly_spend(value_entries: DataFrame) -> DataFrame:
         late_spend=total("cost_amount_actual", where=is_late),
         late_count=f"count_if({is_late})",
     )
-    return project(months, f"vendor_no, {month_label('month')} AS year_month, * EXCEPT (vendor_no, month)")
+    return project(
+        months, f"vendor_no, {month_label('month')} AS year_month, * EXCEPT (vendor_no, month)"
+    )
 
 
 def watch_spend(value_entries: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -28,7 +28,9 @@ def test_a_source_is_replaced_as_a_whole_unless_its_pull_failed(spark, store):
 def test_older_pulls_are_read_only_where_newer_ones_are_broken(spark):
     # The cut-off bodies are made up for the test.
     pages = [page("sales_lines", [], "WHOLE", f"2025-06-{day}") for day in (17, 18)]
-    pages += [page("sales_lines", "{" if day > 12 else [], "BROKEN", f"2025-06-{day}") for day in range(11, 19)]
+    pages += [
+        page("sales_lines", "{" if day > 12 else [], "BROKEN", f"2025-06-{day}") for day in range(11, 19)
+    ]
     pages += [page("sales_lines", "{", "NEVER")]
     must_not_read = "source_system = 'WHOLE' AND day(pull_date) = 17 OR day(pull_date) = 11"
     guarded = frame(spark, "api_pages", pages).repartition(2).selectExpr(
@@ -60,11 +62,22 @@ def test_a_line_waits_for_the_purchase_that_completes_its_quantity(spark, tmp_pa
 
 def test_shortages_are_netted_exactly_and_name_the_next_purchase(spark, tmp_path):
     wanted = [("A", 0.1, 0), ("A", 0.2, 0.1), ("B", 10, 2), ("C", 1e30, 0)]
-    lines = [sales_line(f"S{n}", No=i, Outstanding_Quantity=q, Inventory=s) for n, (i, q, s) in enumerate(wanted)]
+    lines = [
+        sales_line(f"S{n}", No=i, Outstanding_Quantity=q, Inventory=s)
+        for n, (i, q, s) in enumerate(wanted)
+    ]
     purchases = [purchase("A", 0.1, "2025-06-18")] * 2 + [purchase("B", 0, "2025-01-01", "P0")]
-    purchases += [purchase("B", 1, None), purchase("B", 1, "2025-06-17", "P3"), purchase("B", 1, "2025-06-17", "P2")]
-    folder = write_tables(tmp_path, api_pages=[page("sales_lines", lines), page("purchase_lines", purchases)])
-    assert rows_of(queries.backlog_shortage(spark, folder), "item_no total_po shortage po_number po_late") == [
+    purchases += [
+        purchase("B", 1, None),
+        purchase("B", 1, "2025-06-17", "P3"),
+        purchase("B", 1, "2025-06-17", "P2"),
+    ]
+    folder = write_tables(
+        tmp_path, api_pages=[page("sales_lines", lines), page("purchase_lines", purchases)]
+    )
+    assert rows_of(
+        queries.backlog_shortage(spark, folder), "item_no total_po shortage po_number po_late"
+    ) == [
         ("A", 0.2, 0, "P1", False),
         ("B", 3, 5, "P2", True),
         ("C", 0, 1e30, None, False),
@@ -75,16 +88,23 @@ def test_the_board_and_the_projection_cover_api_and_spreadsheet_sources(spark, t
     def setting(kind, code, day=None, **fields):
         return {"kind": kind, "code": code, "budget_group": "North", "on_date": day, **fields}
 
-    header = "Document No.,Line No.,Location Code,Outstanding Quantity,Outstanding Amount,Buyer Name,Vendor Name"
+    header = "Document No.,Line No.,Location Code,Outstanding Quantity,Outstanding Amount"
+    header += ",Buyer Name,Vendor Name"
     folder = write_tables(
         tmp_path,
-        api_pages=[page("sales_lines", [sales_line("S1"), sales_line("S2")], name) for name in ("MAIN", "DELTA")],
+        api_pages=[
+            page("sales_lines", [sales_line("S1"), sales_line("S2")], name) for name in ("MAIN", "DELTA")
+        ],
         export_rows=[
-            *export("OpenOrders_DELTA_20250618.csv", header, "D1,2,002,1,1.005,ann,", "D1,1,001,1,2.675,Bo,V"),
+            *export(
+                "OpenOrders_DELTA_20250618.csv", header, "D1,2,002,1,1.005,ann,", "D1,1,001,1,2.675,Bo,V"
+            ),
             *export("OpenOrders_EAST_20250618.csv", header, "E1,1,009,1,4,,"),
             *export("OpenOrders_MAIN_20250618.csv", header, "IGNORED,1,001,1,4,,"),
         ],
-        planner_edits=[edit("order_review", name, ship_this_month=" yes") for name in ("S1", "D1", "E1")],
+        planner_edits=[
+            edit("order_review", name, ship_this_month=" yes") for name in ("S1", "D1", "E1")
+        ],
         app_settings=[
             setting("budget_map", "001"),
             setting("pacing", "a", "2025-06-01", amount=1, shipped_not_invoiced=1),
@@ -95,7 +115,8 @@ def test_the_board_and_the_projection_cover_api_and_spreadsheet_sources(spark, t
         ],
     )
     board = queries.backlog_review_board(spark, folder, output=str(store.root))
-    columns = "document_no origin buyer_names vendor_names string(total_amount) string(group_projected_month_end)"
+    columns = "document_no origin buyer_names vendor_names string(total_amount)"
+    columns += " string(group_projected_month_end)"
     assert rows_of(board, columns) == [
         ("D1", "spreadsheet", "Bo; ann", "V", "3.69", "1113.69"),
         ("E1", "spreadsheet", "", "", "4.00", None),
@@ -104,7 +125,9 @@ def test_the_board_and_the_projection_cover_api_and_spreadsheet_sources(spark, t
     ]
     assert rows_of(store.read("backlog"), "round(sum(outstanding_amount),6)") == [(27.69,)]
     by_api_only = queries.month_end_projection(spark, folder)
-    assert rows_of(by_api_only.drop("snapshot_date")) == [("North", 2000, 0, 1000, 100, 20, 1120, 1120, -880)]
+    assert rows_of(by_api_only.drop("snapshot_date")) == [
+        ("North", 2000, 0, 1000, 100, 20, 1120, 1120, -880)
+    ]
 
 
 def test_a_snapshot_replaces_its_own_day_only(spark, store):

@@ -22,22 +22,29 @@ def copies(spark, data_dir, tmp_path_factory) -> Store:
     headers, lines, items = read_tables(spark, data_dir, *PURCHASING_TABLES)
     tables = {"item": items.withColumnRenamed("item_no", "no"), "item_vendor": catalog_entries(items)}
     for stage in STAGES:
-        tables[f"{stage}_header"], tables[f"{stage}_line"] = (t.where(t.stage == stage) for t in (headers, lines))
+        tables[f"{stage}_header"], tables[f"{stage}_line"] = (
+            t.where(t.stage == stage) for t in (headers, lines)
+        )
     for name, rows in tables.items():
         own = rows.where("company = 'MAIN'").drop("company", "stage", "vendor_catalog")
-        erp.write(f"MAIN${name}", own.toDF(*(column.replace("_", " ").title() for column in own.columns)))
+        erp.write(
+            f"MAIN${name}", own.toDF(*(column.replace("_", " ").title() for column in own.columns))
+        )
     return erp
 
 
 def test_the_common_tables_come_back_row_for_row(spark, data_dir, copies, tmp_path):
     (tmp_path / "layout.json").write_text(json.dumps({"captions": {"item": {"item_no": "No_"}}}))
     before = fingerprint(copies.root)
-    options = ["--layout", str(tmp_path / "layout.json"), "--companies", "MAIN", "--tables", *PURCHASING_TABLES]
+    options = [
+        "--layout", str(tmp_path / "layout.json"), "--companies", "MAIN", "--tables", *PURCHASING_TABLES
+    ]
     assert cli.main(["ingest", str(copies.root), str(tmp_path), *options]) == 0
 
     assert fingerprint(copies.root) == before
     for name in PURCHASING_TABLES:
-        given, rebuilt = read_table(spark, data_dir, name).where("company = 'MAIN'"), read_table(spark, tmp_path, name)
+        given = read_table(spark, data_dir, name).where("company = 'MAIN'")
+        rebuilt = read_table(spark, tmp_path, name)
         if name == "item_master":
             tidy = "sort_array(array_compact(coalesce(vendor_catalog, array())))"
             given = given.selectExpr("* EXCEPT (vendor_catalog)", tidy)
@@ -71,9 +78,13 @@ def test_database_ledgers_are_fetched_in_key_ranges_per_company(spark):
     with pytest.raises(ValueError, match=r"\['item_no', 'quantity'\]"):
         Recorded(spark, {}).table("item_ledger", ["MAIN"])
     captions = {"item_ledger": {"item_no": "No_", "quantity": "Qty"}}
-    database = Recorded(spark, {}, captions=captions, table_names={"item_ledger": "Entries"}, connections=4)
+    database = Recorded(
+        spark, {}, captions=captions, table_names={"item_ledger": "Entries"}, connections=4
+    )
     ledger = database.table("item_ledger", ["MAIN", "ALDER"])
-    assert rows_of(ledger, "company item_no quantity order_no") == [("ALDER", "A", 2, None), ("MAIN", "A", 2, None)]
+    assert rows_of(ledger, "company item_no quantity order_no") == [
+        ("ALDER", "A", 2, None), ("MAIN", "A", 2, None)
+    ]
     assert requests[-1] == {
         "dbtable": "[ALDER$Entries]",
         "partitionColumn": "Entry No_",
@@ -84,16 +95,21 @@ def test_database_ledgers_are_fetched_in_key_ranges_per_company(spark):
 
 
 def test_ranges_of_a_text_key_are_even_and_hold_every_row_once(spark):
-    numbers = """(SELECT if(n > 0, 'O' || chr(39) || (n // 3), NULL) AS "Document No_" FROM range(400) AS t (n))"""
+    awkward = "if(n > 0, 'O' || chr(39) || (n // 3), NULL)"
+    numbers = f'(SELECT {awkward} AS "Document No_" FROM range(400) AS t (n))'
     shares = []
 
     class Answering(JdbcErp):
         def load(self, predicates=(), **options):
             if "query" in options:
-                return local_table(spark, duckdb.sql(options["query"]).fetchall(), "tile INT, low STRING")
+                return local_table(
+                    spark, duckdb.sql(options["query"]).fetchall(), "tile INT, low STRING"
+                )
             for predicate in predicates:
                 shares.append(len(duckdb.sql(f"FROM {numbers} WHERE {predicate}").fetchall()))
-            return local_table(spark, [], "`Document No_` STRING, DocumentType INT, Occurrence INT, VersionNo INT")
+            return local_table(
+                spark, [], "`Document No_` STRING, DocumentType INT, Occurrence INT, VersionNo INT"
+            )
 
     Answering(spark, {}, table_pattern=numbers, connections=4).table("purchase_headers", ["MAIN"])
     assert len(shares) == 4 * len(STAGES) and sum(shares) == 400 * len(STAGES) and max(shares) < 105

@@ -76,9 +76,11 @@ def test_a_failing_company_stops_no_other_and_keeps_its_earlier_export(spark, tm
     assert {chosen.company for chosen in published} == {"ALDER", "CEDAR", "MAIN"}
 
     export_feeds(ParquetErp(spark, tables), tmp_path / "out", AS_OF, ["Items"], ["BIRCH"])
-    assert export_feeds(Unreliable(spark, tables), tmp_path / "out", AS_OF, ["Items"], ["BIRCH"])[0].error
+    [rerun] = export_feeds(Unreliable(spark, tables), tmp_path / "out", AS_OF, ["Items"], ["BIRCH"])
+    assert rerun.error
     landing = ExportFolders(spark, tmp_path / "out")
-    assert rows_of(load_feed(landing, landing.choose(["Items"], ["BIRCH"]), feeds.ITEMS), "item_no") == [("B",)]
+    items = load_feed(landing, landing.choose(["Items"], ["BIRCH"]), feeds.ITEMS)
+    assert rows_of(items, "item_no") == [("B",)]
 
 
 def test_unknown_feeds_and_endpoints_are_refused(spark, tmp_path):
@@ -127,7 +129,8 @@ def test_a_rerun_exports_only_changed_pulls_and_withdraws_one_that_broke(spark,
         ("QoH_MAIN_2025_06_18.csv.partial", 1),
     ]
     assert fingerprint(tmp_path / "QoH_MAIN_2025_06_16.csv") == untouched
-    assert [e.stamp.day for e in ExportFolders(spark, tmp_path).choose(["QoH"], newest=9)] == [15, 16, 17]
+    loadable = ExportFolders(spark, tmp_path).choose(["QoH"], newest=9)
+    assert [chosen.stamp.day for chosen in loadable] == [15, 16, 17]
 
 
 def test_a_refresh_from_the_api_replaces_whole_pulls_and_falls_back_on_broken_ones(spark, tmp_path):

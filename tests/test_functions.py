@@ -64,10 +64,14 @@ def test_half_cents_round_away_from_zero(spark):
 
 def test_prorating_is_exact_at_any_number_of_digits(spark):
     dice = random.Random(1)
-    cases = [(824.91, 0.2677727, 1.6066362), (0.01, 1e-30, 2e-30), (9e12, 1e200, -7e200), (1e-300, 1.0, 3.0)]
+    cases = [
+        (824.91, 0.2677727, 1.6066362), (0.01, 1e-30, 2e-30), (9e12, 1e200, -7e200), (1e-300, 1.0, 3.0)
+    ]
     for _ in range(2000):
         part = Decimal(dice.randrange(1, 10 ** dice.randint(1, 16))).scaleb(dice.randint(-20, 3))
-        cases.append((dice.randrange(-(10**7), 10**7) / 100, float(part), float(part * dice.choice([2, 6]))))
+        cases.append(
+            (dice.randrange(-(10**7), 10**7) / 100, float(part), float(part * dice.choice([2, 6])))
+        )
 
     def in_cents(amount, part, whole):
         share = 100 * Fraction(str(amount)) * Fraction(str(part)) / Fraction(str(whole))

@@ -85,7 +85,9 @@ def test_forecasts_use_only_the_past(spark):
 def test_the_outlook_starts_with_the_running_month_and_ignores_later_postings(spark, tmp_path):
     year = [movement("A", -10, f"{2024 + (month < 6)}-{month:02}-15") for month in range(1, 13)]
     later = [movement("A", -7, day) for day in ("2025-06-19", "2025-07-01")]
-    folder = write_tables(tmp_path, item_ledger=[*year, movement("A", -500), movement("new", -1), *later])
+    folder = write_tables(
+        tmp_path, item_ledger=[*year, movement("A", -500), movement("new", -1), *later]
+    )
     assert rows_of(demand_outlook(spark, folder)) == [
         ("A", "2025-06", 10, 500),
         ("A", "2025-07", 10, 0),
@@ -98,15 +100,20 @@ def test_expected_demand_follows_the_growth_and_the_seasons_of_all_years(spark):
         return round(100 * 1.2 ** (year - 2015 + month / 12) * (2 if month == 2 else 1))
 
     months = [(year, month) for year in range(2015, 2025) for month in range(1, 13)]
-    ledger = frame(spark, "item_ledger", [movement("A", -usage(y, m), f"{y}-{m:02}-09") for y, m in months])
-    expected = [row[1] for row in rows_of(forecast_demand(ledger, date(2025, 1, 1)), "year_month expected_qty")]
+    ledger = frame(
+        spark, "item_ledger", [movement("A", -usage(y, m), f"{y}-{m:02}-09") for y, m in months]
+    )
+    expected = [
+        row[1] for row in rows_of(forecast_demand(ledger, date(2025, 1, 1)), "year_month expected_qty")
+    ]
     assert expected == pytest.approx([usage(2025, month) for month in (1, 2, 3)], rel=0.15)
 
 
 @pytest.mark.parametrize("first_month", [add_months(date(2024, 3, 1), 3 * n) for n in range(5)])
 def test_expected_demand_adds_up_to_what_the_business_used(spark, samples, first_month):
     months = forecast_demand(spark.read.parquet(str(samples / "sf0.1/item_ledger.parquet")), first_month)
-    assert months.selectExpr("sum(expected_qty) / sum(actual_qty)").first()[0] == pytest.approx(1, abs=0.2)
+    [share] = months.selectExpr("sum(expected_qty) / sum(actual_qty)").first()
+    assert share == pytest.approx(1, abs=0.2)
 
 
 def test_every_promised_open_line_gets_a_risk(spark, data_dir):

@@ -105,7 +105,8 @@ def test_planners_are_obeyed_without_recent_demand_too(spark, tmp_path, job):
             ),
         ],
     )
-    assert rows_of(job(spark, folder), "item_no location_code stocking_recommendation bin2_replenish") == [
+    found = rows_of(job(spark, folder), "item_no location_code stocking_recommendation bin2_replenish")
+    assert found == [
         ("busy but left out", "001", "Excluded", 0),
         ("contract", "001", "Stock", 1),
         ("disputed", "001", "Review", 0),
@@ -118,7 +119,9 @@ def test_planners_are_obeyed_without_recent_demand_too(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("batch_rows", [1000, 3])
-def test_the_first_matching_rule_excludes_and_a_planner_comes_before_it(spark, tmp_path, monkeypatch, batch_rows):
+def test_the_first_matching_rule_excludes_and_a_planner_comes_before_it(
+    spark, tmp_path, monkeypatch, batch_rows
+):
     monkeypatch.setattr("stockwright.operators.frames.BATCH_ROWS", batch_rows)
     rules = [
         ("description", "contains", "", False),
@@ -160,8 +163,13 @@ def test_the_first_matching_rule_excludes_and_a_planner_comes_before_it(spark, t
 
 
 def test_the_upload_and_the_proposals_round_and_compare_exactly(spark, tmp_path):
-    parameters = PlanningParameters(ile_lookback_days=365, working_days_year=200, default_resch_period="1M")
-    offers = [{"vendor_no": vendor, "last_direct_cost": cost} for vendor, cost in (("V", 0), ("V", 3), ("W", 1))]
+    parameters = PlanningParameters(
+        ile_lookback_days=365, working_days_year=200, default_resch_period="1M"
+    )
+    offers = [
+        {"vendor_no": vendor, "last_direct_cost": cost}
+        for vendor, cost in (("V", 0), ("V", 3), ("W", 1))
+    ]
     items = ("at the point", "above", "sold ahead", "cannot be bought", "unwanted", "blocked")
     folder = write_tables(
         tmp_path,
@@ -172,17 +180,24 @@ def test_the_upload_and_the_proposals_round_and_compare_exactly(spark, tmp_path)
             movement("above", 0.01, entry_type=0, location_code="above"),
         ],
         item_master=[
-            card(item, unit_cost=5, vendor_no="V", vendor_catalog=offers if item == "sold ahead" else None)
+            card(
+                item, unit_cost=5, vendor_no="V", vendor_catalog=offers if item == "sold ahead" else None
+            )
             | {"blocked": item == "blocked", "purchasing_blocked": item == "cannot be bought"}
             for item in items
         ],
         planner_edits=[terms("unwanted", stocking_override="Do not stock")],
         api_pages=[
-            page("sales_lines", [sales_line(f"S{n}", No="sold ahead", Location_Code="sold ahead", Drop_Shipment=not n)])
+            page(
+                "sales_lines",
+                [sales_line(f"S{n}", No="sold ahead", Location_Code="sold ahead", Drop_Shipment=not n)],
+            )
             for n in range(3)
         ],
     )
-    policies = queries.erp_planning_export(spark, folder, parameters=parameters, output=str(tmp_path / "out"))
+    policies = queries.erp_planning_export(
+        spark, folder, parameters=parameters, output=str(tmp_path / "out")
+    )
     pieces = (tmp_path / "out/ItemPlanning_MAIN_20250618.csv").glob("part-*")
     written = [row for piece in pieces for row in csv.reader(piece.read_text("utf-8").splitlines()[1:])]
     policy = ["V", "5D", "Fixed Reorder Qty", "10D", "1M", "1.01", "1.51", "2.00", "3.51"]
@@ -190,7 +205,8 @@ def test_the_upload_and_the_proposals_round_and_compare_exactly(spark, tmp_path)
     assert [list(map(str, row)) for row in rows_of(policies)] == sorted(written)
 
     proposals = queries.purchase_proposals(spark, folder, parameters=parameters)
-    assert rows_of(proposals, "item_no net_position order_qty order_value day(expected_receipt_date)") == [
+    found = rows_of(proposals, "item_no net_position order_qty order_value day(expected_receipt_date)")
+    assert found == [
         ("at the point", 1.51, 2, 10, 23),
         ("sold ahead", -2.49, 6, 18, 23),
     ]

@@ -40,7 +40,8 @@ def test_lead_times_count_from_one_day_to_a_year_against_the_last_use_of_a_numbe
         ],
         purchase_lines=[line("receipt", name, "A", 1) for name in (*days, "no promise")],
     )
-    assert rows_of(observed_lead_times(spark, folder), "receipt_no actual_days days_variance on_time") == [
+    found = rows_of(observed_lead_times(spark, folder), "receipt_no actual_days days_variance on_time")
+    assert found == [
         ("a year", 365, 355, False),
         ("as promised", 10, 0, True),
         ("next day", 1, -9, True),
@@ -53,12 +54,27 @@ def test_an_open_line_is_late_from_the_day_after_its_promise(spark, tmp_path):
     folder = write_tables(
         tmp_path,
         purchase_headers=[
-            header("open", "due", order_date="2023-06-18", expected_receipt_date="2025-06-18", vendor_order_no=" "),
-            header("open", "late", order_date="2025-06-01", requested_receipt_date="2025-06-17", vendor_order_no="7"),
+            header(
+                "open",
+                "due",
+                order_date="2023-06-18",
+                expected_receipt_date="2025-06-18",
+                vendor_order_no=" ",
+            ),
+            header(
+                "open",
+                "late",
+                order_date="2025-06-01",
+                requested_receipt_date="2025-06-17",
+                vendor_order_no="7",
+            ),
             header("open", "too old", order_date="2023-06-17"),
         ],
         purchase_lines=[
-            *(line("open", name, "open", 1, outstanding_quantity=1) for name in ("due", "late", "too old")),
+            *(
+                line("open", name, "open", 1, outstanding_quantity=1)
+                for name in ("due", "late", "too old")
+            ),
             line("open", "late", "received", 5, direct_unit_cost=0, unit_cost_lcy=4, **received),
             line("open", "late", "freight", 1, line_type=1),
         ],
@@ -82,7 +98,10 @@ def test_a_surplus_of_one_item_does_not_fill_another(spark, tmp_path):
         purchase_lines=[
             line("archive", "P1", "A", 99, version_no=1),
             *(line("archive", "P1", item, 10, version_no=2) for item in "AB"),
-            *(line("receipt", "R1", *given) for given in (("A", 30), ("B", 2), ("B", 3), ("B", -4), ("C", 7))),
+            *(
+                line("receipt", "R1", *given)
+                for given in (("A", 30), ("B", 2), ("B", 3), ("B", -4), ("C", 7))
+            ),
         ],
     )
     fills = rows_of(order_fill_rate(spark, folder), "po_no ordered_qty filled_qty fill_pct")
@@ -113,12 +132,16 @@ def test_values_follow_their_movement_within_one_company(spark, tmp_path):
 
 def test_a_measure_equal_to_its_goal_is_on_target(spark, tmp_path):
     def order(number, buyer, promise):
-        return header("open", number, order_date="2025-01-01", purchaser_code=buyer, expected_receipt_date=promise)
+        return header(
+            "open", number, order_date="2025-01-01", purchaser_code=buyer, expected_receipt_date=promise
+        )
 
     uninvoiced = {"quantity_received": 3, "quantity_invoiced": 1, "direct_unit_cost": 4}
     folder = write_tables(
         tmp_path,
-        purchase_headers=[order("P1", "B1", "2025-06-17"), order("P2", "B1", None), order("P3", "B2", None)],
+        purchase_headers=[
+            order("P1", "B1", "2025-06-17"), order("P2", "B1", None), order("P3", "B2", None)
+        ],
         purchase_lines=[
             *(line("open", number, "A", 1, outstanding_quantity=1) for number in ("P1", "P2")),
             line("open", "P3", "A", 3, outstanding_quantity=0, **uninvoiced),
@@ -140,8 +163,12 @@ def test_a_measure_equal_to_its_goal_is_on_target(spark, tmp_path):
 
 
 def test_named_vendors_get_every_period_even_without_spend(spark, tmp_path):
-    entries = [value_entry("A", 1000, day, source_no="V1") for day in ("2024-06-17", "2024-06-18", "2025-12-31")]
-    spend = spend_selected_vendors(spark, write_tables(tmp_path, value_entries=entries), vendors=["v1", "none"])
+    entries = [
+        value_entry("A", 1000, day, source_no="V1") for day in ("2024-06-17", "2024-06-18", "2025-12-31")
+    ]
+    spend = spend_selected_vendors(
+        spark, write_tables(tmp_path, value_entries=entries), vendors=["v1", "none"]
+    )
     assert rows_of(spend.where("vendor_no = 'NONE'"), "ledger_text") == [("—",)] * 4
     assert rows_of(spend.where("vendor_no = 'V1'"), "period ledger_text") == [
         ("calendar_year", "$1.0K"),

@@ -88,7 +88,9 @@ def test_folders_offer_the_newest_finished_export(spark, tmp_path):
 @pytest.mark.parametrize("block_bytes", [61, 700, 1 << 20])
 def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, block_bytes):
     # Made up for the test: inch marks, stray quotes, and line breaks that look like new records.
-    fields = ["plain", '1/2" tee', 'a""b', '"5" pipe', '"two\n""lines"""', '"a\r\n\nb,c\n"', '"\uffff,"', '""']
+    fields = [
+        "plain", '1/2" tee', 'a""b', '"5" pipe', '"two\n""lines"""', '"a\r\n\nb,c\n"', '"\uffff,"', '""'
+    ]
     dice = random.Random(2)
     records = [",".join(dice.choices(fields, k=dice.randint(1, 5))) for _ in range(60)]
     records[20:20] = ["", "   ", '"' + "\n" * 400 + '",end']
@@ -98,9 +100,14 @@ def test_a_file_gives_the_same_records_however_it_is_cut(spark, tmp_path, block_
 
     line_numbers = accumulate(record.count("\n") + 1 for record in [header, *records])
     expected = [(n, text, next(csv.reader([text]))) for n, text in zip(line_numbers, records) if text]
-    cuts = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    cuts = {
+        "spark.sql.files.maxPartitionBytes": block_bytes,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
     with configured(spark, cuts):
-        found = read_records([SharedPath(spark, str(file))]).selectExpr("row_no", "record", cells("record"))
+        found = read_records([SharedPath(spark, str(file))]).selectExpr(
+            "row_no", "record", cells("record")
+        )
         assert rows_of(found) == expected
     assert read_header(SharedPath(spark, str(file))) == header
 

@@ -127,7 +127,8 @@ def test_the_rollup_reads_a_history_store_without_changing_it(site, store):
 
 
 @pytest.mark.parametrize(
-    "column", ["item_no", "location_code", "posting_date", "entry_type", "quantity", "cost_amount_actual"]
+    "column",
+    ["item_no", "location_code", "posting_date", "entry_type", "quantity", "cost_amount_actual"],
 )
 def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path, store, column):
     source = Store(spark, str(tmp_path / "source"))
@@ -142,16 +143,21 @@ def test_the_rollup_stops_before_writing_if_a_column_is_missing(spark, tmp_path,
 
 def test_the_rollup_finds_the_actual_cost_under_its_caption(spark, tmp_path, store):
     source = Store(spark, str(tmp_path / "source"))
-    values = frame(spark, "value_entries", [value_entry("A", 30, company="ALDER", cost_amount_expected=7)])
+    values = frame(
+        spark, "value_entries", [value_entry("A", 30, company="ALDER", cost_amount_expected=7)]
+    )
     source.write("item_ledger", frame(spark, "item_ledger", []))
     source.write("value_entries", values.withColumnRenamed("cost_amount_actual", "Cost Amount (Actual)"))
     assert rows_of(roll_up_history(source, store), "control_total") == [(0,), (30,)]
 
 
 def test_a_rebuild_keeps_saved_parameters_and_spend_keeps_all_its_digits(spark, tmp_path):
-    header = "Item No.,Vendor No.,Receipt No.,Actual Receipt Date,Actual Lead Time Days,Qty Received,Unit Cost"
+    header = "Item No.,Vendor No.,Receipt No.,Actual Receipt Date,Actual Lead Time Days"
+    header += ",Qty Received,Unit Cost"
     records = ("A,FINE,R1,2025-05-05,9,0.004,1000", "A,HUGE,R2,2025-05-05,9,2e13,1")
-    landing = LandedTable(frame(spark, "export_rows", export("ObservedLT_MAIN_20250618.csv", header, *records)))
+    landing = LandedTable(
+        frame(spark, "export_rows", export("ObservedLT_MAIN_20250618.csv", header, *records))
+    )
     warehouse = stores.Warehouse(spark, str(tmp_path))
     save_settings(warehouse.live, [("ss_days_a", 12), ("ss_days_b", 3), ("ss_days_a", 14)])
     save_settings(warehouse.combined, [("ss_days_b", 4)])

@@ -65,7 +65,9 @@ def test_a_balance_leaves_at_zero_and_returns_with_its_history(spark, tmp_path,
     assert after(2, "2019-01-01") == [(2, 3, "2025-06-02")]
 
 
-def test_a_running_stream_keeps_a_plain_table_current_and_rewrites_only_touched_buckets(spark, tmp_path, store):
+def test_a_running_stream_keeps_a_plain_table_current_and_rewrites_only_touched_buckets(
+    spark, tmp_path, store
+):
     land(tmp_path, "item_ledger", [movement(f"I{n}", 5) for n in range(100)])
     running = STREAMS["stock"].start(str(tmp_path), store, every="100 milliseconds")
     try:
@@ -75,7 +77,9 @@ def test_a_running_stream_keeps_a_plain_table_current_and_rewrites_only_touched_
             land(tmp_path, "item_ledger", [movement(f"I{n}", -5)])
             running.processAllAvailable()
             after = fingerprint(store.path("stock_balances"))
-            changed = {file.parent for file, _ in before.items() ^ after.items() if file.suffix == ".parquet"}
+            changed = {
+                file.parent for file, _ in before.items() ^ after.items() if file.suffix == ".parquet"
+            }
             assert len(changed) == 1 and len(after) == len(before) > 8
             assert store.read("stock_balances").count() == 99 - n
     finally:
@@ -87,7 +91,9 @@ def test_receipt_tables_do_not_pile_up_files_or_touch_other_blocks(spark, tmp_pa
     land(tmp_path, "item_ledger", receipts)
     sizes, far_block = set(), set()
     for invoiced in (1, 2, 3, 4):
-        land(tmp_path, "value_entries", [value_entry("A", 7, item_ledger_entry_no=1, invoiced_quantity=1)])
+        land(
+            tmp_path, "value_entries", [value_entry("A", 7, item_ledger_entry_no=1, invoiced_quantity=1)]
+        )
         matches = STREAMS["receipts"].catch_up(str(tmp_path), store)
         assert rows_of(matches, "entry_no invoiced_qty") == [(1, invoiced), (2, 0), (5_000_000, 0)]
         files = fingerprint(store.path("receipt_postings")) | fingerprint(store.path("receipt_matches"))
@@ -100,7 +106,8 @@ def test_a_late_page_of_an_old_pull_leaves_the_backlog_untouched(spark, tmp_path
     states = []
     for day in ("2025-06-18", "2025-06-17"):
         land(tmp_path, "api_pages", [page("sales_lines", [sales_line(day)], day=day)])
-        assert rows_of(STREAMS["backlog"].catch_up(str(tmp_path), store), "document_no") == [("2025-06-18",)]
+        backlog = STREAMS["backlog"].catch_up(str(tmp_path), store)
+        assert rows_of(backlog, "document_no") == [("2025-06-18",)]
         states.append(fingerprint(store.path("backlog")))
     assert states[0] == states[1]
 
