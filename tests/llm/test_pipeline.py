@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stockwright.llm.__main__ import JOBS, main
 from stockwright.llm.workspace import workspace
 from tests.llm.support import bag
 
@@ -59,6 +60,13 @@ def test_an_empty_corpus_passes_all_stages(spark, samples, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_the_command_line_offers_every_operator_and_stores_a_result(spark, samples, tmp_path):
+    assert len(JOBS) == 10
+    main(["document_quality", str(samples / "sf0.001"), str(tmp_path / "scores")])
+    decisions = pq.read_table(tmp_path / "scores")["keep"].to_pylist()
+    assert len(decisions) == 200 and 100 < sum(decisions) < 200
+
+
 def test_a_workspace_keeps_only_its_results(spark):
     with workspace(spark, "test") as work:
         step = work.step(spark.range(5))
