@@ -72,7 +72,7 @@ def import_spreadsheets(
     Sources that are a ``source_system`` in ``skip`` are left alone. Amounts are stored as they came,
     or rounded ``in_cents``.
     """
-    drops = landing.candidates([SPREADSHEET_FEED]).where("preference = 1")
+    drops = landing.candidates([SPREADSHEET_FEED], newest=1)
     if skip is not None:
         drops = drops.join(skip.selectExpr("source_system AS company"), "company", "left_anti")
     for exports in landing.batches(drops):

@@ -98,8 +98,9 @@ def spike_log(
 ) -> DataFrame:
     """Replace the log of unusually large demand, with the customer and sales order behind it."""
     tables = read_tables(spark, data_dir, "item_ledger", "address_cards", "shipment_lines")
-    spikes = usage.spike_log(*tables, as_of, parameters)
-    return output_store(spark, output).write_stamped("spike_log", spikes)
+    store = output_store(spark, output)
+    with store.staging() as staging:
+        return store.write_stamped("spike_log", usage.spike_log(*tables, staging, as_of, parameters))
 
 
 def usage_outlier_clipping(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stockwright.config import COMPANIES, PLANNING_DEFAULTS, PlanningParameters
-from stockwright.functions.sql import amount, as_decimal, literal, total
+from stockwright.functions.sql import amount, as_decimal, decimal_sum, literal, total
 from stockwright.operators.frames import derive, project, stack, summarize
 from stockwright.planning import classes, exclusions, replenishment, usage
 from stockwright.planning.cards import pack_sizes, with_card
@@ -107,11 +107,11 @@ def purchase_proposals(
         usage.STOCK_KEY,
         qty_on_hand=total("held"),
         qty_on_purch_order=total("due_in"),
-        promised=f"coalesce(sum({as_decimal('due_out')}), 0)",
+        qty_on_sales_order=f"coalesce({decimal_sum('due_out')}, 0)",
     )
     short = derive(
         policies.join(positions, list(usage.STOCK_KEY)),
-        net="qty_on_hand + qty_on_purch_order - promised",
+        net=f"qty_on_hand + qty_on_purch_order - {as_decimal('qty_on_sales_order')}",
     ).where("net <= reorder_point")
     is_usable = "offer.vendor_no = nullif(vendor_no, '') AND offer.last_direct_cost > 0"
     offers = f"filter(vendor_catalog, offer -> {is_usable})"
@@ -120,8 +120,7 @@ def purchase_proposals(
             "purchasing_blocked IS NOT TRUE"
         ),
         f"""item_no, location_code, vendor_no, qty_on_hand, qty_on_purch_order,
-        double(promised) AS qty_on_sales_order, double(net) AS net_position, reorder_point,
-        reorder_quantity,
+        qty_on_sales_order, double(net) AS net_position, reorder_point, reorder_quantity,
         {amount("((reorder_point - net) DIV reorder_quantity + 1) * reorder_quantity")} AS order_qty,
         coalesce(array_min({offers}.last_direct_cost), card_cost) AS unit_cost,
         double(order_qty * unit_cost) AS order_value,

@@ -15,7 +15,7 @@ from stockwright.functions.sql import amount, exact, total
 from stockwright.operators import outliers
 from stockwright.operators.frames import derive, project, summarize
 from stockwright.operators.joins import lookup
-from stockwright.sinks.scratch import scratch_store
+from stockwright.sinks.store import Store
 
 STOCK_KEY = ("item_no", "location_code")
 
@@ -80,20 +80,21 @@ def spike_log(
     item_ledger: DataFrame,
     address_cards: DataFrame,
     shipment_lines: DataFrame,
+    staging: Store,
     as_of: date,
     parameters: PlanningParameters = PLANNING_DEFAULTS,
 ) -> DataFrame:
     """The unusually large entries of the lookback; a sale names its customer and sales order.
 
-    The spikes are stored first. Spark then knows their size, and can use them to thin out the far
-    more numerous shipments before any shuffle.
+    The spikes are first stored in ``staging``. Spark then knows their size, and can use them to thin out
+    the far more numerous shipments before any shuffle.
     """
     found = project(
         _recent_usage(item_ledger, as_of, parameters).where("value > highest"),
         """company, entry_no, item_no, location_code, posting_date, entry_type, document_no, order_no,
         source_no, usage, value, mean, std_dev""",
     )
-    spikes = scratch_store(item_ledger.sparkSession, "spikes").write("spikes", found)
+    spikes = staging.write("spikes", found)
     shipment = ["company", "document_no", "item_no"]
     shipped = derive(shipment_lines.where("order_no != ''"), document_no="shipment_no")
     behind_spikes = lookup(shipped, spikes.selectExpr(*shipment).distinct(), shipment, "left_semi")

@@ -83,7 +83,7 @@ def score_suppliers(store: Store, live: str = COMPANIES.live) -> DataFrame:
     returns = derive(store.read(feeds.RETURNS.table), company=literal(live))
     receipts = _lead_times(store, live).where("receipt_date IS NOT NULL")
     scores = delivery.scorecard(receipts, fills, returns, _item_ledger(store))
-    return store.write("supplier_scorecard", scores)
+    return store.write_stamped("supplier_scorecard", scores)
 
 
 def log_spikes(
@@ -94,8 +94,9 @@ def log_spikes(
         store.read(feeds.CUSTOMERS.table), company=literal(live), kind="'customer'", code="customer_no"
     )
     shipments = derive(store.read(feeds.SHIPMENTS.table), order_no="so_no")
-    spikes = spike_log(_item_ledger(store), customers, shipments, as_of, parameters)
-    return store.write("spike_log", spikes)
+    with store.staging() as staging:
+        spikes = spike_log(_item_ledger(store), customers, shipments, staging, as_of, parameters)
+        return store.write_stamped("spike_log", spikes)
 
 
 def plan(

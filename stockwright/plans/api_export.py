@@ -173,7 +173,7 @@ def export_pages(
         return keep_last(entries, _EXPORTED_PULL, ["written_at"])
 
     if journal.has("exports"):
-        present = local_table(spark, zip(target.finished()), "file_name STRING")
+        present = local_table(spark, zip(target.names()), "file_name STRING")
         done = last_outcomes().where("row_count IS NOT NULL").join(present, "file_name")
         pending = computed(landed.join(done, landed.columns, "left_anti"))
     for batch in in_batches(_checked_pulls(pages, pending)):

@@ -16,7 +16,7 @@ from stockwright.sources.tables import SCHEMAS
 
 def land_exports(landing: Landing, feeds: Sequence[str], tables: Store) -> int:
     """Add each company's current export of these feeds to ``export_rows``; count the new ones."""
-    new, n_landed = landing.candidates(feeds).where("preference = 1"), 0
+    new, n_landed = landing.candidates(feeds, newest=1), 0
     if tables.has("export_rows"):
         known = tables.read("export_rows", "folder STRING, file_name STRING").distinct()
         new = new.join(known, known.columns, "left_anti")

@@ -1,6 +1,5 @@
 """Paths on whatever file system the cluster uses, through Hadoop's client."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,13 +42,6 @@ class SharedPath:
         """The names inside this folder, sorted."""
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
-    def finished(self) -> list[str]:
-        """The names of the files in this folder, and of its folders that hold the success marker."""
-        files = (item.getPath() for item in self._file_system.listStatus(self._path) if item.isFile())
-        escaped = SharedPath(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location))
-        markers = self._file_system.globStatus((escaped / "*" / SUCCESS_MARKER)._path)
-        return [path.getName() for path in (*files, *(item.getPath().getParent() for item in markers))]
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

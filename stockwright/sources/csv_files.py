@@ -130,7 +130,10 @@ def _chain_blocks(lines: DataFrame) -> tuple[dict[tuple, tuple], list[str]]:
 
 
 def _assemble(lines: DataFrame, entries: dict[tuple, tuple]) -> DataFrame:
-    """Join each block's lines to records. One that a cut runs through gives a part on either side."""
+    """Join each block's lines to records. One that a cut runs through gives a part on either side.
+
+    The steps are defined in here so that they travel with the tasks, and executors need no package.
+    """
 
     def block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
         for batch in filter(len, batches):
@@ -156,11 +159,10 @@ def _assemble(lines: DataFrame, entries: dict[tuple, tuple]) -> DataFrame:
     def joined(held: list[pa.Table], header_line: int) -> Iterator[pa.RecordBatch]:
         lines = pa.concat_tables(held)
         bounds = np.flatnonzero(np.diff(lines["row_no"].to_numpy(), prepend=-1, append=-2))
-        firsts, lasts = lines.drop_columns("record").take(bounds[:-1]), lines["is_last"].take(
-            bounds[1:] - 1
-        )
+        firsts = lines.drop_columns("record").take(bounds[:-1])
+        has_ended = lines["is_last"].take(bounds[1:] - 1)
         texts = pa.ListArray.from_arrays(bounds.astype(np.int32), lines["record"].combine_chunks())
-        is_whole = pc.and_(pc.equal(firsts["row_no"], firsts["line_no"]), lasts)
+        is_whole = pc.and_(pc.equal(firsts["row_no"], firsts["line_no"]), has_ended)
         parts = firsts.set_column(3, "record", pc.binary_join(texts, "\n"))
         parts = parts.append_column("is_whole", is_whole)
         yield from parts.filter(pc.not_equal(parts["row_no"], header_line)).to_batches()

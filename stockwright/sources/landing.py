@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.functions.sql import choose, literal, one_of
 from stockwright.operators.frames import derive, in_batches, local_table, stack, summarize
-from stockwright.sinks.files import SharedPath
+from stockwright.sinks.files import SUCCESS_MARKER, SharedPath
+from stockwright.sinks.scratch import computed
 from stockwright.sources.csv_files import read_header, read_records
 from stockwright.sources.snapshots import FALLBACK, FORMER_FEED_NAMES, PRIMARY, rank_snapshots
 from stockwright.sources.tables import SCHEMAS
@@ -42,13 +43,25 @@ class Landing(ABC):
 
     spark: SparkSession
 
-    def candidates(self, feeds: Sequence[str], companies: Sequence[str] | None = None) -> DataFrame:
-        """All finished exports of these feeds and companies (None for all), one row each."""
-        wanted = rank_snapshots(self._files(feeds)).where(one_of("feed", feeds))
-        if companies is not None:
-            wanted = wanted.where(one_of("company", companies))
-        file = wanted.drop("header").columns
-        return summarize(wanted, file, header="if(count(*) = 1, min(header), NULL)")
+    def candidates(
+        self, feeds: Sequence[str], companies: Sequence[str] | None = None, newest: int | None = None
+    ) -> DataFrame:
+        """The ``newest`` most preferred finished exports of each feed and company; None means all.
+
+        Exports are ranked by their names, and only those that would be returned are looked into.
+        """
+        wanted = [one_of("feed", feeds)]
+        wanted += [] if companies is None else [one_of("company", companies)]
+        wanted += [] if newest is None else [f"preference <= {newest}"]
+        unfinished = []
+        while True:
+            ranked = rank_snapshots(self._files(feeds, unfinished)).where(" AND ".join(wanted))
+            file = ranked.drop("header").columns
+            found = computed(summarize(ranked, file, header="if(count(*) = 1, min(header), NULL)"))
+            exports = (Export(**row.asDict()) for rows in in_batches(found) for row in rows)
+            if not (passed_over := [export for export in exports if not self._is_finished(export)]):
+                return found
+            unfinished += passed_over
 
     def batches(self, candidates: DataFrame) -> Iterator[list[Export]]:
         """Any number of :meth:`candidates`, in lists that are short enough to be read in one job."""
@@ -58,9 +71,9 @@ class Landing(ABC):
     def choose(
         self, feeds: Sequence[str], companies: Sequence[str] | None = None, newest: int = 1
     ) -> list[Export]:
-        """The ``newest`` most preferred exports of each feed and company (None for all)."""
-        chosen = self.candidates(feeds, companies).where(f"preference <= {newest}")
-        return [export for batch in self.batches(chosen) for export in batch]
+        """The :meth:`candidates` as one list."""
+        batches = self.batches(self.candidates(feeds, companies, newest))
+        return [export for batch in batches for export in batch]
 
     def records(self, exports: Sequence[Export]) -> DataFrame:
         """The records of these exports, with the export's place, feed, company and stamp."""
@@ -75,9 +88,12 @@ class Landing(ABC):
         """The export with its header, where finding that takes more than the listing."""
         return export
 
+    def _is_finished(self, export: Export) -> bool:
+        return True
+
     @abstractmethod
-    def _files(self, feeds: Sequence[str]) -> DataFrame:
-        """Each ``folder``, ``file_name`` and ``header`` of at least the files of these feeds."""
+    def _files(self, feeds: Sequence[str], unfinished: Sequence[Export]) -> DataFrame:
+        """Each ``folder``, ``file_name`` and ``header`` of these feeds, but for the ``unfinished``."""
 
     @abstractmethod
     def _read(self, exports: Sequence[Export]) -> DataFrame:
@@ -91,7 +107,7 @@ class LandedTable(Landing):
         self.spark = export_rows.sparkSession
         self._rows = export_rows
 
-    def _files(self, feeds: Sequence[str]) -> DataFrame:
+    def _files(self, feeds: Sequence[str], unfinished: Sequence[Export]) -> DataFrame:
         names = [*feeds, *(old for old, new in FORMER_FEED_NAMES.items() if new in feeds)]
         prefixes = " OR ".join(f"startswith(file_name, {literal(name + '_')})" for name in names)
         return self._rows.where(prefixes).selectExpr("folder", "file_name", "header").distinct()
@@ -118,10 +134,14 @@ class ExportFolders(Landing):
     def _described(self, export: Export) -> Export:
         return replace(export, header=read_header(self._path(export)))
 
-    def _files(self, feeds: Sequence[str]) -> DataFrame:
-        finished = [(role, name, None) for role, at in self._folders.items() for name in at.finished()]
-        schema = "folder STRING, file_name STRING, header STRING"
-        return local_table(self.spark, finished, schema).coalesce(1)
+    def _files(self, feeds: Sequence[str], unfinished: Sequence[Export]) -> DataFrame:
+        passed_over = {(export.folder, export.file_name) for export in unfinished}
+        listed = {(role, name) for role, folder in self._folders.items() for name in folder.names()}
+        files = local_table(self.spark, listed - passed_over, "folder STRING, file_name STRING")
+        return derive(files, header="string(NULL)").coalesce(1)
+
+    def _is_finished(self, export: Export) -> bool:
+        return (self._path(export) / SUCCESS_MARKER).exists() or not self._path(export).is_folder()
 
     def _path(self, export: Export) -> SharedPath:
         return self._folders[export.folder] / export.file_name
@@ -140,13 +160,19 @@ class LayeredLanding(Landing):
     def __init__(self, newer: Landing, older: Landing):
         self.spark, self._layers = newer.spark, (newer, older)
 
-    def _files(self, feeds: Sequence[str]) -> DataFrame:
-        newer, older = (derive(at._files(feeds), layer=str(n)) for n, at in enumerate(self._layers))
+    def _files(self, feeds: Sequence[str], unfinished: Sequence[Export]) -> DataFrame:
+        newer, older = (
+            derive(landing._files(feeds, [e for e in unfinished if e.layer == layer]), layer=str(layer))
+            for layer, landing in enumerate(self._layers)
+        )
         return newer.unionByName(older.join(newer, ["folder", "file_name"], "left_anti"))
 
     def _described(self, export: Export) -> Export:
         return self._layers[export.layer]._described(export)
 
+    def _is_finished(self, export: Export) -> bool:
+        return self._layers[export.layer]._is_finished(export)
+
     def _read(self, exports: Sequence[Export]) -> DataFrame:
         return stack(
             self._layers[layer]._read([export for export in exports if export.layer == layer])

@@ -87,12 +87,10 @@ def write_backlog(store: Store, pages: DataFrame, batch_id: int) -> None:
         spark, [partial(store.upsert, PULL_STATUS_TABLE, status, PULL, ["is_broken"], "year"), *appends]
     )
     current = latest_whole_pulls(derive(status, readable="NOT is_broken"))
-    touched = summarize(pages, ["source_system"], newest="max(pull_date)").join(
-        current, "source_system", "left"
-    )
-    for pulls in filter(
-        None, in_batches(touched.where("pull_date IS NULL OR newest >= pull_date").select(*PULL))
-    ):
+    newest = summarize(pages, ["source_system"], newest="max(pull_date)")
+    touched = newest.join(current, "source_system", "left")
+    affected = touched.where("pull_date IS NULL OR newest >= pull_date").select(*PULL)
+    for pulls in filter(None, in_batches(affected)):
         days, wanted = {pull.pull_date for pull in pulls}, local_table(spark, pulls, PULL_SCHEMA)
         records = (
             keep_matching(store.read_values(table, rows.schema, "pull_date", days), wanted)
