@@ -16,7 +16,7 @@ All of it is aggregation: an item's history is one short array, and the model ha
 
 from collections.abc import Mapping
 from datetime import date
-from statistics import fmean, median
+from statistics import fmean, median, variance
 
 from pyspark.sql import DataFrame
 
@@ -28,7 +28,6 @@ from stockwright.sinks.scratch import checkpoint
 
 WINDOW = 12
 BACKTEST_ORIGINS = (3, 6, 9)
-SEASON_PRIOR_YEARS = 3
 # Much of one year's growth is large single orders, so only this share of it is carried on.
 GROWTH_DAMPING = 0.5
 # How much of an item's share of the business is judged by all its history, and not by its last year.
@@ -76,18 +75,20 @@ def _best_estimators(histories: DataFrame) -> DataFrame:
 def _seasons(volumes: Mapping[int, float]) -> list[float]:
     """How each of the next twelve months compares with an average one, from ``volumes`` by age.
 
-    Each past month is set against the year around it. Few years say little, so the median of those
-    ratios is drawn toward 1.
+    Each past month is set against the year around it. The median of those ratios is drawn toward 1, as
+    far as the years' disagreement can explain the differences between months.
     """
     ratios = [[] for _ in range(WINDOW)]
     for age, volume in volumes.items():
         around = [volumes.get(age + step, 0) for step in range(-6, 7)]
         if all(around):
             ratios[-age % WINDOW].append(2 * volume / (fmean(around[1:]) + fmean(around[:-1])))
-    indexes = [
-        1 + (median(own or [1]) - 1) * len(own) / (len(own) + SEASON_PRIOR_YEARS) for own in ratios
-    ]
-    return [index / fmean(indexes) for index in indexes]
+    if min(map(len, ratios)) < 2:
+        return [1.0] * WINDOW
+    medians = list(map(median, ratios))
+    by_chance, observed = fmean(variance(own) / len(own) for own in ratios), variance(medians)
+    trust = max(1 - by_chance / observed, 0) if observed else 0
+    return [1 + trust * (middle / fmean(medians) - 1) for middle in medians]
 
 
 def _growth(volumes: Mapping[int, float], ahead: int) -> float:
