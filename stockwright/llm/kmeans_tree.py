@@ -49,6 +49,15 @@ class KMeansTree:
             self.children.append(range(first, len(centres)))
         self.centres = np.array(centres)
 
+    def leaves(self) -> Iterator[int]:
+        """All leaves, depth first, so that those of one branch follow each other."""
+        pending = [0]
+        while pending:
+            node = pending.pop()
+            pending.extend(reversed(self.children[node]))
+            if not self.children[node]:
+                yield node
+
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(points), np.int32), [(0, np.arange(len(points)))]

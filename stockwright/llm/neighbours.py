@@ -2,9 +2,11 @@
 
 The tree is fitted on a bounded sample, and every row is stored under its leaf. Some queries are then
 answered by brute force, and the number of leaves to visit is widened until they reach the wanted
-recall. Each query walks the tree best bin first and is sent to that many leaves. Leaves and their
-queries are both cut into blocks, so that a task's work is bounded even where one vector fills a third
-of the table.
+recall. Each query walks the tree best bin first to that many leaves.
+
+Neighbouring leaves are stored together as a shard, and a query travels once to each shard, with the
+list of the leaves that it visits there. Shards and their queries are both cut into blocks, so that a
+task's work is bounded even where one vector fills a third of the table.
 """
 
 from collections.abc import Iterator
@@ -16,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stockwright.llm.arrays import nest, number_groups, unnest
 from stockwright.llm.documents import split_repeated_ids
 from stockwright.llm.kmeans_tree import KMeansTree, squared_distances
 from stockwright.llm.workspace import Workspace, restrict, workspace
@@ -29,7 +33,7 @@ class SearchSettings(NamedTuple):
     leaf_rows: int = 256  # leaves grow beyond this once the sample is too thin to split them
     sample_numbers: int = 2_000_000  # the tree is fitted on at most this many components
     calibration_queries: int = 256
-    block_numbers: int = 100_000  # the components in one block of vectors or queries
+    block_numbers: int = 500_000  # the components in one block of vectors or queries
 
 
 _MIN_LEAF_POINTS = 16
@@ -40,8 +44,8 @@ _RESULT = """query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE, leaf_visits
 
 
 def _unpack(rows) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and a matrix of doubles, from a non-empty array of (id, vector) structs."""
-    ids, vectors = rows.flatten()
+    """Ids and a matrix of doubles, from a non-empty array of structs that begin with id and vector."""
+    ids, vectors, *_ = rows.flatten()
     return ids.to_numpy(), vectors.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
 
 
@@ -51,10 +55,18 @@ def _first_per_query(found: pa.Table, k: int) -> pa.Table:
     return found.filter(np.arange(len(found)) - np.searchsorted(query_ids, query_ids) < k)
 
 
-def _search_block(leaf: int, members, queries, k: int) -> Iterator[pa.Table]:
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors the ``k`` + 1 with the smallest ids, since the others lose every tie."""
+    _, value = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, value))
+    rows = order[np.arange(len(order)) - np.searchsorted(value[order], value[order]) <= k]
+    return ids[rows], vectors[rows]
+
+
+def _search_leaf(leaf: int, members, queries, k: int) -> Iterator[pa.Table]:
     """Shortlist by a matrix product, with room for its rounding, and measure the shortlist directly."""
-    ids, vectors = _unpack(members)
-    step = max(_NUMBERS_AT_ONCE // vectors.size, 1)
+    ids, vectors = _contenders(*_unpack(members), k)
+    step = max(_NUMBERS_AT_ONCE // len(ids), 1)
     for start in range(0, len(queries), step):
         query_ids, points = _unpack(queries[start : start + step])
         rough = squared_distances(points, vectors)
@@ -62,22 +74,38 @@ def _search_block(leaf: int, members, queries, k: int) -> Iterator[pa.Table]:
         last = min(k, len(ids)) - 1
         slack = 1e-10 * (np.square(points).sum(axis=1) + np.square(vectors).sum(axis=1).max())
         limits = np.partition(rough, last)[:, last] + slack
-        query, member = np.nonzero((rough <= limits[:, None]) & (rough < np.inf))
-        scores = np.sqrt(np.square(points[query] - vectors[member]).sum(axis=1))
-        columns = [query_ids[query], ids[member], scores, np.full(len(query), leaf, np.int32)]
-        yield _first_per_query(pa.table(columns, names=["query_id", "vec_id", "score", "leaf"]), k)
+        shortlist = np.argwhere((rough <= limits[:, None]) & (rough < np.inf))
+        for part in np.array_split(shortlist, len(shortlist) * points.shape[1] // _NUMBERS_AT_ONCE + 1):
+            query, member = part.T
+            scores = np.sqrt(np.square(points[query] - vectors[member]).sum(axis=1))
+            columns = [query_ids[query], ids[member], scores, np.full(len(query), leaf, np.int32)]
+            yield _first_per_query(pa.table(columns, names=["query_id", "vec_id", "score", "leaf"]), k)
+
+
+def _per_leaf(rows: pa.StructArray) -> Iterator[tuple[int, pa.StructArray]]:
+    """Each leaf with the rows that have it among their ``leaves``."""
+    row, leaves = unnest(rows.field("leaves"))
+    order = np.argsort(leaves.to_numpy())
+    distinct, firsts = np.unique(leaves.to_numpy()[order], return_index=True)
+    return zip(distinct.tolist(), map(rows.take, np.split(row[order], firsts[1:])))
 
 
 def _nearest(blocks: DataFrame, k: int, queries: pa.StructArray | None = None) -> DataFrame:
-    """Each query's ``k`` nearest in the blocks (leaf, members, queries), or ``queries``' in all."""
+    """The ``k`` nearest members for the blocks' queries in their leaves, or for ``queries`` in all."""
+
+    def visits(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.StructArray, pa.StructArray]]:
+        for row in range(len(batch)):
+            members = dict(_per_leaf(batch["members"][row].values))
+            if queries is None:
+                asked = _per_leaf(batch["queries"][row].values)
+            else:
+                asked = ((leaf, queries) for leaf in members)
+            yield from ((leaf, members[leaf], asking) for leaf, asking in asked if leaf in members)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = []
-            for row, leaf in enumerate(batch["leaf"].to_pylist()):
-                asking = batch["queries"][row].values if queries is None else queries
-                found.extend(_search_block(leaf, batch["members"][row].values, asking, k))
-            yield from _first_per_query(pa.concat_tables(found), k).to_batches()
+        for batch in batches:
+            if found := [part for visit in visits(batch) for part in _search_leaf(*visit, k)]:
+                yield from _first_per_query(pa.concat_tables(found), k).to_batches()
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return blocks.mapInArrow(search, _FOUND).withColumn("rank", rank).where(F.col("rank") <= k)
@@ -98,16 +126,25 @@ def _sample(rows: DataFrame, size: int, work: Workspace) -> pa.StructArray:
     return pa.StructArray.from_arrays([c.combine_chunks() for c in sample.columns], sample.column_names)
 
 
+def _shards(tree: KMeansTree, sizes: dict, shard_rows: int) -> np.ndarray:
+    """By node, the shard of each leaf. Neighbours share one while they fit; a large leaf has its own."""
+    shards, shard, filled = np.zeros(len(tree.centres), np.int32), 0, 0
+    for leaf in filter(sizes.__contains__, tree.leaves()):
+        if filled + sizes[leaf] > shard_rows:
+            shard, filled = shard + 1, 0
+        shards[leaf], filled = shard, filled + sizes[leaf]
+    return shards
+
+
 def _place(tree: KMeansTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        leaves = pa.FixedSizeListArray.from_arrays(
-            tree.leaves_of(_unpack(batch.to_struct_array())[1]), 1
-        )
-        yield batch.append_column("leaves", leaves.cast(pa.list_(pa.int32())))
+        yield batch.append_column("leaf", pa.array(tree.leaves_of(_unpack(batch.to_struct_array())[1])))
 
 
-def _route(tree: KMeansTree, sizes: dict, visits: int, k: int, batches) -> Iterator[pa.RecordBatch]:
-    """Add each query's first ``visits`` leaves, and more while they hold too few rows."""
+def _route(
+    tree: KMeansTree, sizes: dict, shards: np.ndarray, visits: int, k: int, batches
+) -> Iterator[pa.RecordBatch]:
+    """A row per query and shard: its first ``visits`` leaves, and more while they hold too few rows."""
 
     def leaves_for(query: np.ndarray) -> list[int]:
         leaves, n_rows = [], 0
@@ -118,26 +155,32 @@ def _route(tree: KMeansTree, sizes: dict, visits: int, k: int, batches) -> Itera
                 break
         return leaves
 
-    for batch in filter(len, batches):
-        leaves = map(leaves_for, _unpack(batch.to_struct_array())[1])
-        yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int32())))
+    step = max(_NUMBERS_AT_ONCE // (visits * tree.centres.shape[1]), 1)
+    for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
+        walks = map(leaves_for, _unpack(batch.to_struct_array())[1])
+        query, leaves = unnest(pa.array(walks, pa.list_(pa.int32())))
+        shard = shards[leaves.to_numpy()]
+        trip, firsts = number_groups(query, shard)
+        order = np.argsort(trip)
+        trips = batch.take(query[firsts]).append_column("shard", pa.array(shard[firsts]))
+        yield trips.append_column("leaves", nest(trip[order], len(firsts), leaves.take(order)))
 
 
-def _by_leaf(rows: DataFrame, add_leaves, work: Workspace) -> DataFrame:
-    schema = rows.select("*", F.lit(None).cast("ARRAY<INT>").alias("leaves")).schema.toNullable()
-    routed = work.step(rows.mapInArrow(add_leaves, schema))
-    return routed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
+def _extended(rows: DataFrame, extend, columns: str, work: Workspace) -> DataFrame:
+    """Store what ``extend`` makes of the rows' batches, which have the further ``columns``."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)]).toNullable()
+    return work.step(rows.mapInArrow(extend, schema))
 
 
 def _blocks(rows: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Each leaf's rows as lists ``name`` of about ``block_rows``, and the numbers of those blocks."""
-    counts = rows.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    number = F.pmod(F.xxhash64("vec_id", "leaf"), F.col("n_blocks")).alias(f"{name}_block")
-    # The tree's sample bounds the number of leaves.
-    blocks = rows.join(F.broadcast(counts), "leaf").groupBy("leaf", number)
+    """Each shard's rows as lists ``name`` of about ``block_rows``, and the numbers of those blocks."""
+    counts = rows.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    number = F.pmod(F.xxhash64("vec_id", "shard"), F.col("n_blocks")).alias(f"{name}_block")
+    # The tree's sample bounds the number of leaves, and so of shards.
+    blocks = rows.join(F.broadcast(counts), "shard").groupBy("shard", number)
     return (
-        blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias(name)),
-        counts.selectExpr("leaf", f"explode(sequence(0, n_blocks - 1)) AS {name}_block"),
+        blocks.agg(F.collect_list(F.struct("vec_id", "embedding", "leaves")).alias(name)),
+        counts.selectExpr("shard", f"explode(sequence(0, n_blocks - 1)) AS {name}_block"),
     )
 
 
@@ -189,17 +232,20 @@ def nearest_neighbours(
         leaf_points = max(settings.leaf_rows * len(points) / n_rows, _MIN_LEAF_POINTS)
         tree = KMeansTree(points, settings.branching, leaf_points)
         block_rows = max(settings.block_numbers // dimension, 1)
-        placed = _by_leaf(vectors, partial(_place, tree), work)
+        placed = _extended(vectors, partial(_place, tree), "leaf INT", work)
         sizes = dict(placed.groupBy("leaf").count().collect())
+        shards = _shards(tree, sizes, block_rows)
+        placed = placed.withColumns({"shard": F.lit(shards)[F.col("leaf")], "leaves": F.array("leaf")})
         index, index_blocks = _blocks(placed, block_rows, "members")
         index = work.step(index)
 
         visits, recall = calibrate(
             tree, sizes, trial, _nearest(index, k, trial).toArrow(), settings.recall
         )
-        routed = _by_leaf(queries, partial(_route, tree, sizes, visits, k), work)
+        route = partial(_route, tree, sizes, shards, visits, k)
+        routed = _extended(queries, route, "shard INT, leaves ARRAY<INT>", work)
         asking, asking_blocks = _blocks(routed, block_rows, "queries")
-        tile = ["leaf", "members_block", "queries_block"]
-        tiles = index.join(asking_blocks, "leaf").join(asking.join(index_blocks, "leaf"), tile)
+        tile = ["shard", "members_block", "queries_block"]
+        tiles = index.join(asking_blocks, "shard").join(asking.join(index_blocks, "shard"), tile)
         tuning = F.lit(visits).alias("leaf_visits"), F.lit(recall).alias("calibrated_recall")
         return work.result(_nearest(tiles, k).select("query_id", "rank", "vec_id", "score", *tuning))

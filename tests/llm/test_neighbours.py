@@ -39,7 +39,7 @@ def test_the_walk_starts_at_the_own_leaf_and_reaches_each_leaf_once():
     leaves = tree.leaves_of(points)
     for point, leaf in zip(points[:20], leaves):
         order = list(tree.best_bins(point))
-        assert order[0] == leaf and sorted(order) == sorted(set(leaves))
+        assert order[0] == leaf and sorted(order) == sorted(set(leaves)) == sorted(tree.leaves())
 
 
 def test_few_leaves_reach_the_recall_on_queries_beyond_the_calibration(spark):
@@ -55,6 +55,17 @@ def test_few_leaves_reach_the_recall_on_queries_beyond_the_calibration(spark):
     assert recall_against_brute_force([row for row in result if not row.query_id % 3], points) == 1
 
 
+def test_the_size_of_shards_and_blocks_changes_no_result(spark):
+    points = clustered(1500)
+    points[::3] = points[0]
+    vectors = table(spark, enumerate(points.tolist()), VECTORS)
+    settings = (SearchSettings(leaf_rows=20, block_numbers=numbers) for numbers in (120, 2400, 10**6))
+    split, shared, whole = (
+        bag(nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), own)) for own in settings
+    )
+    assert split == shared == whole and whole.total() == 1500
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [1.0, 0.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [1.0, 0.0, 0.0]]
