@@ -5,14 +5,18 @@
 3. Each node is verified, on the full sets, against the most central node of each of its buckets.
 4. Union-find groups the confirmed links.
 5. That settles a bucket unless its other nodes are still in several groups. The nodes of such buckets
-   go through an exact prefix filter (Xiao et al., 2008), which finds every link left among them.
+   are dealt into blocks of bounded size, and an exact prefix filter (Xiao et al., 2008) tells which
+   blocks each of them has to meet.
+6. Where two blocks meet, a matrix product gives all intersections at once. Only links that unite two
+   groups are confirmed and leave the task.
 
 So no bucket is capped and none is expanded into all its pairs. A bucket of many near copies is
 settled in step 4. One that is large through shared boilerplate dissolves in step 5, where frequent
-shingles come last and start no candidates.
+shingles come last and start no candidates. In a crowd spun from one template, whose pairs all lie
+around the threshold, a text travels once per block and not once per partner.
 """
 
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +24,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from stockwright.llm.arrays import bounds_of, owners_of, records, starts_run
+from stockwright.llm.arrays import bounds_of, owners_of, records
 from stockwright.llm.batches import annotate, flat_map, valid_text
 from stockwright.llm.components import connected_components
 from stockwright.llm.documents import ROW_KEY, enclose, restore, with_row_key
+from stockwright.llm.shingle_sets import are_similar, shingle_sets, spanning_links, word_shingles
 from stockwright.llm.superminhash import band_keys, signatures
-from stockwright.llm.words import SHINGLE_WORDS, shingle_hashes, split_words
+from stockwright.llm.words import SHINGLE_WORDS
 from stockwright.llm.workspace import Workspace, restrict, workspace
 from stockwright.operators.joins import lookup
 
 SIMILAR_PERCENT = 75
 BANDS = 40
 BAND_SLOTS = 5
+BLOCK_NODES = 1000
+BLOCK_SHINGLES = 300_000
 
+_LINKS = "left BIGINT, right BIGINT"
 _MEMBERS_PER_SALT = 1000
 _SLICE_BYTES = 1 << 19
 
 
-def _shingle_sets(width: int, texts: pa.Array) -> list[np.ndarray]:
-    hashes, bounds = shingle_hashes(split_words(texts), width)
-    return [own[starts_run(own)] for own in map(np.sort, np.split(hashes, bounds[1:-1]))]
-
-
 def _sketch(width: int, bands: int, band_slots: int, texts: pa.Array) -> pa.StructArray:
-    sets = _shingle_sets(width, texts)
+    sets = shingle_sets(width, texts)
     sizes = np.fromiter(map(len, sets), np.int64)
     keys = band_keys(signatures(np.concatenate(sets), bounds_of(sizes), bands * band_slots), bands)
     return records(
@@ -54,7 +57,7 @@ def _sketch(width: int, bands: int, band_slots: int, texts: pa.Array) -> pa.Stru
 
 
 def _list_shingles(width: int, texts: pa.Array, nodes: pa.Array, components: pa.Array) -> pa.StructArray:
-    sets = _shingle_sets(width, texts)
+    sets = shingle_sets(width, texts)
     sizes = np.fromiter(map(len, sets), np.int64)
     row = owners_of(bounds_of(sizes))
     shingles = np.concatenate(sets).view(np.int64)
@@ -64,19 +67,22 @@ def _list_shingles(width: int, texts: pa.Array, nodes: pa.Array, components: pa.
 
 
 def _verify(width: int, percent: int, both_texts, splits, lefts, rights) -> pa.StructArray:
-    """The pairs that are similar enough, judged on their words and not on hashes."""
-
-    def shingles(text: bytes) -> set[tuple]:
-        words = text.lower().split()
-        return set(zip(*(words[step:] for step in range(width)))) or {tuple(words)}
+    """The pairs that are similar enough. A centre's set is built once for all its pairs in the slice."""
+    shingles = cache(partial(word_shingles, width))
+    pairs = zip(both_texts.cast(pa.binary()).to_pylist(), splits.to_pylist())
+    similar = (are_similar(percent, shingles(both[:at]), shingles(both[at:])) for both, at in pairs)
+    return records(left=lefts, right=rights).filter(pa.array(similar, pa.bool_()))
 
-    def is_similar(both: bytes, split: int) -> bool:
-        one, other = shingles(both[:split]), shingles(both[split:])
-        shared = len(one & other)
-        return 100 * shared >= percent * (len(one) + len(other) - shared)
 
-    similar = map(is_similar, both_texts.cast(pa.binary()).to_pylist(), splits.to_pylist())
-    return records(left=lefts, right=rights).filter(pa.array(similar, pa.bool_()))
+def _link_blocks(width: int, percent: int, meeting: pa.Table) -> pa.Table:
+    """The links that unite components across the blocks ``low`` and ``high``, which may be one."""
+    block, node, component = (meeting[name].to_numpy() for name in ("block", "node", "component"))
+    sides = [np.flatnonzero(block == meeting[side][0].as_py()) for side in ("low", "high")]
+    links = []
+    if all(map(len, sides)):
+        links = list(spanning_links(width, percent, meeting["text"].combine_chunks(), component, *sides))
+    left, right = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"left": node[left], "right": node[right]})
 
 
 class _Linker:
@@ -103,7 +109,7 @@ class _Linker:
             F.max_by(F.struct("node", "n_shingles"), F.struct("weight", *ROW_KEY)).alias("centre")
         )
         others = lookup(members, centres, ["bucket"], "inner").where("node != centre.node")
-        others = self.work.step(others.select("bucket", "node", "n_shingles", "centre"))
+        others = self.work.step(others.select("bucket", "count", "node", "n_shingles", "centre"))
         sizes = "n_shingles, centre.n_shingles"
         alike_in_size = others.where(f"100 * least({sizes}) >= {self.percent} * greatest({sizes})")
         links = self._confirmed(alike_in_size.selectExpr("node", "centre.node AS centre"))
@@ -113,20 +119,34 @@ class _Linker:
         grouped = grouped.withColumn("component", F.coalesce("component", "node"))
         is_mixed = F.min("component") != F.max("component")
         mixed = grouped.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-        unsettled = lookup(grouped, mixed, ["bucket"], "left_semi").select("node", "component")
-        more_links = self._confirmed(self._prefix_candidates(self._prefixes(unsettled.distinct())))
+        unsettled = self._in_blocks(lookup(grouped, mixed, ["bucket"], "left_semi"))
+        if unsettled.isEmpty():
+            return components
+        more_links = self._links_at(self._meetings(self._prefixes(unsettled)))
         return connected_components(links.union(more_links), self.work)
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         ordered = F.least(*pairs.columns).alias("left"), F.greatest(*pairs.columns).alias("right")
-        pairs = pairs.select(*ordered).distinct()
+        # Pairs are tiny until they get their texts, and would be gathered into too few tasks.
+        n_tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = pairs.select(*ordered).repartition(n_tasks, "left", "right").distinct()
         for side in pairs.columns:
             pairs = lookup(pairs, self.texts.toDF(side, f"{side}_text"), [side], "inner")
         pairs = pairs.selectExpr(
             "concat(left_text, right_text) AS texts", "octet_length(left_text) AS split", "left", "right"
         )
         verify = partial(_verify, self.width, self.percent)
-        return self.work.step(flat_map(pairs, verify, "left BIGINT, right BIGINT"))
+        return self.work.step(flat_map(pairs, verify, _LINKS, _SLICE_BYTES))
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Each node once, with a ``block`` that it shares with others of the same largest bucket."""
+        nodes = members.groupBy("node", "component", "n_shingles").agg(
+            F.expr("max_by(bucket, struct(count, bucket)) AS home")
+        )
+        parts = f"greatest(count(*) / {BLOCK_NODES}, sum(n_shingles) / {BLOCK_SHINGLES})"
+        homes = nodes.groupBy("home").agg(F.expr(f"ceil({parts}) AS parts"))
+        block = "xxhash64(home, pmod(xxhash64(node), parts)) AS block"
+        return self.work.step(lookup(nodes, homes, ["home"]).selectExpr("node", "component", block))
 
     def _prefixes(self, nodes: DataFrame) -> DataFrame:
         """The shingles that can be the first that a node shares with a similar one of another component.
@@ -149,12 +169,15 @@ class _Linker:
             lookup(shingles, spread.where("crosses"), ["shingle"], "inner")
             .select(*shingles.columns, F.row_number().over(frequent_first).cast("long").alias("rest"))
             .where(f"100 * rest >= {self.percent} * size")
+            .join(nodes.select("node", "block"), "node")
         )
 
-    def _prefix_candidates(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs of nodes from different components that their ``prefixes`` allow to be similar.
+    def _meetings(self, prefixes: DataFrame) -> DataFrame:
+        """Each node with every ``other`` block in which ``prefixes`` allow it a link to a new component.
 
-        Nodes of a shingle's largest component are joined with the outsiders only, in salted parts.
+        A block answers for a shingle with the longest rest and the least size among its nodes. Nodes of
+        the shingle's largest component, the insiders, ask only blocks of outsiders. Both kinds are split
+        by salts, the insiders by negative ones.
         """
 
         def is_enough(rest: str, sizes: str) -> str:
@@ -166,22 +189,40 @@ class _Linker:
         crowds = shares.groupBy("shingle").agg(
             F.expr("max_by(component, struct(n, component)) AS largest"),
             F.expr("min(size) AS least_size"),
-            F.expr(f"ceil(sum(n) / {_MEMBERS_PER_SALT}) AS salts"),
+            F.expr(f"ceil(max(n) / {_MEMBERS_PER_SALT}) AS inner_salts"),
+            F.expr(f"ceil((sum(n) - max(n)) / {_MEMBERS_PER_SALT}) AS outer_salts"),
         )
-        prefixes = lookup(prefixes, crowds, ["shingle"], "inner").where(
-            is_enough("rest", "size + least_size")
+        prefixes = (
+            lookup(prefixes, crowds.where("outer_salts > 0"), ["shingle"], "inner")
+            .where(is_enough("rest", "size + least_size"))
+            .withColumn("is_insider", F.expr("component = largest"))
         )
-        entry = "struct(node, component, size, rest, component = largest AS is_insider)"
-        outsiders = prefixes.where("component != largest").selectExpr(
-            "shingle", "explode(sequence(0, salts - 1)) AS salt", f"{entry} AS a"
+        best = """struct(block, max(rest) AS rest, min(size) AS size,
+            if(min(component) = max(component), min(component), NULL) AS component) AS answer"""
+        salts = "explode(sequence(if(is_insider, 0, -inner_salts), outer_salts - 1)) AS salt"
+        answers = (
+            prefixes.groupBy("shingle", "block", "is_insider", "inner_salts", "outer_salts")
+            .agg(F.expr(best))
+            .selectExpr("shingle", salts, "answer")
         )
-        everyone = prefixes.selectExpr("shingle", "pmod(xxhash64(node), salts) AS salt", f"{entry} AS b")
+        salt = "if(is_insider, -1 - pmod(hash(node), inner_salts), pmod(hash(node), outer_salts))"
         return (
-            outsiders.join(everyone, ["shingle", "salt"])
-            .where("b.is_insider OR a.component < b.component")
-            .where(is_enough("least(a.rest, b.rest)", "a.size + b.size"))
-            .selectExpr("a.node AS one", "b.node AS other")
+            prefixes.withColumn("salt", F.expr(salt))
+            .join(answers, ["shingle", "salt"])
+            .where("component IS DISTINCT FROM answer.component")
+            .where(is_enough("least(rest, answer.rest)", "size + answer.size"))
+            .selectExpr("node", "component", "block", "answer.block AS other")
+            .distinct()
+        )
+
+    def _links_at(self, meetings: DataFrame) -> DataFrame:
+        """Bring the texts of each two blocks that meet to one task, and link them there."""
+        link = partial(_link_blocks, self.width, self.percent)
+        guests = lookup(meetings, self.texts, ["node"], "inner").withColumns(
+            {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         )
+        links = guests.groupBy("low", "high").applyInArrow(lambda meeting: link(meeting), _LINKS)
+        return self.work.step(links)
 
 
 def _grouped_rows(

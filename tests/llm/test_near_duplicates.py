@@ -2,12 +2,14 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockwright.llm import definitions, queries
 from stockwright.llm.arrays import bounds_of, scramble
 from stockwright.llm.components import connected_components
 from stockwright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from stockwright.llm.shingle_sets import shared_counts, spanning_links
 from stockwright.llm.superminhash import signatures
 from stockwright.llm.workspace import workspace
 from tests.llm.support import bag, edited, prose, run_sql, table, with_clashing_columns
@@ -93,6 +95,29 @@ def test_crowds_chains_and_boilerplate_equal_brute_force(spark):
     assert expected[-4][2] == expected[-3][2] and expected[-2][2] != expected[-1][2]
 
 
+def test_intersections_by_matrix_products_are_exact(monkeypatch):
+    monkeypatch.setattr("stockwright.llm.shingle_sets._CELLS_AT_ONCE", 100)
+    random = np.random.default_rng(1)
+    sets = [np.unique(scramble(random.integers(90, size=size, dtype=np.uint64))) for size in range(40)]
+    expected = [[len(set(one) & set(other)) for other in sets[25:]] for one in sets[:30]]
+    assert shared_counts(sets[:30], sets[25:]).tolist() == expected
+    assert shared_counts(sets[:1], sets[1:3]).tolist() == [[0, 0]]
+
+
+def test_a_block_of_similar_texts_gives_one_link_less_than_it_has_components():
+    texts, rows = pa.array(f"{TEXT} end{number}" for number in range(60)), np.arange(60)
+    assert len(list(spanning_links(5, 75, texts, rows // 3, rows, rows))) == 19
+
+
+def test_a_crowd_around_the_threshold_over_many_blocks_and_salts_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("stockwright.llm.near_duplicates.BLOCK_NODES", 15)
+    monkeypatch.setattr("stockwright.llm.near_duplicates._MEMBERS_PER_SALT", 20)
+    docs = [(seed, edited(TEXT, seed, 2 + seed % 3)) for seed in range(500)]
+    expected = brute_force(docs)
+    assert 50 < sum(kept for *_, kept in expected) < 450
+    assert bag(group_near_duplicates(table(spark, docs))) == bag(expected)
+
+
 def test_odd_rows(spark):
     result = group_near_duplicates(with_clashing_columns(table(spark, ODD)))
     assert bag(result.where("doc_id < 7").select("n_shingles")) == {(0,): 3, (1,): 3}
