@@ -9,7 +9,11 @@ The tokens of a text are its word shingles, and a run is the tokens of ``min_wor
 4. These are verified against the source's tokens, and merged into passages.
 5. Earlier fragments of a passage can draw its windows to different sources. So the runs that collide
    under all hashes and are still unexplained are matched by their whole content. No word-for-word
-   repeat is ever missed; near repeats are found with high probability.
+   repeat is ever missed.
+6. They can hide the source of a near repeat too. So the runs that collide under enough hashes, with
+   whichever documents, and are still unexplained go on to all other colliding runs that hold one of
+   their rarest tokens, until a source verifies or none is left. Only whether a near repeat collides
+   under enough hashes is left to chance.
 """
 
 from collections.abc import Iterator
@@ -31,11 +35,13 @@ from stockwright.llm.arrays import (
     owners_of,
     records,
     scramble,
+    true_ranges,
     unnest,
 )
 from stockwright.llm.batches import annotate, flat_map, valid_text
 from stockwright.llm.compact_windows import compact_windows, compare_runs, covered, fingerprints
 from stockwright.llm.documents import enclose, restore, split_repeated_ids
+from stockwright.llm.run_probes import least_sizes, prefixes, run_sizes, runs_of
 from stockwright.llm.words import (
     NOT_SPACE,
     SHINGLE_WORDS,
@@ -65,11 +71,17 @@ class PassageSettings(NamedTuple):
 
 
 # What the interval joins say of a range of runs: it meets one source often enough; all its min-hashes
-# occur in other documents; all of them occur in earlier documents.
-_CANDIDATE, _SHARED, _SEEN = range(3)
+# occur in other documents; all of them occur in earlier documents; and the last two for enough of them.
+_CANDIDATE, _SHARED, _SEEN, _PARTLY_SHARED, _PARTLY_SEEN = range(5)
 _BLOCK_RUNS = 256
+_WAVE = 16  # about so many holders of a token are tried first, and each wave has that many times more
 _LINE = 1 << 32  # intervals of different groups are laid this far apart on one number line
 _PASSAGES = "doc_id BIGINT, start INT, end INT, source_id BIGINT, source_start INT"
+_LEFTOVERS = "fingerprint BIGINT, is_unexplained BOOLEAN"
+_POOL = "n_runs INT, is_open BOOLEAN, tokens ARRAY<BIGINT>, least ARRAY<INT>"
+_PENDING = """doc_id BIGINT, start INT, n_runs INT, tokens ARRAY<BIGINT>,
+    seen ARRAY<STRUCT<at: INT, n_holders: BIGINT, least: INT>>,
+    probes ARRAY<STRUCT<token: BIGINT, place: BIGINT>>"""
 
 
 def _windows(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array) -> pa.StructArray:
@@ -92,7 +104,7 @@ def _windows(settings: PassageSettings, texts: pa.Array, doc_ids: pa.Array) -> p
 
 
 def _join_intervals(settings: PassageSettings, batches) -> Iterator[pa.RecordBatch]:
-    """From each document's collisions to its ranges of runs of the three kinds."""
+    """From each document's collisions to its ranges of runs of each kind."""
     for batch in batches:
         row, collisions = unnest(batch["collisions"])
         doc = batch["doc_id"].to_numpy()[row]
@@ -105,10 +117,13 @@ def _join_intervals(settings: PassageSettings, batches) -> Iterator[pa.RecordBat
         pair, _ = number_groups(row, source)
         enough = join(has_source, pair, settings.min_collisions)
         is_candidate = overlaps(pair * _LINE + first, pair * _LINE + end, enough)
+        every, by_row = np.ones(len(row), bool), number_groups(row)
         for kind, among, (group, members), times in (
             (_CANDIDATE, is_candidate, number_groups(pair, shift), 1),
-            (_SHARED, np.ones(len(row), bool), number_groups(row), settings.hashes),
-            (_SEEN, has_source, number_groups(row), settings.hashes),
+            (_SHARED, every, by_row, settings.hashes),
+            (_SEEN, has_source, by_row, settings.hashes),
+            (_PARTLY_SHARED, every, by_row, settings.min_collisions),
+            (_PARTLY_SEEN, has_source, by_row, settings.min_collisions),
         ):
             low, high = join(among, group, times)
             one = members[low // _LINE]
@@ -150,6 +165,12 @@ class _Review:
         """The positions among all tokens of stretches within the documents of some ranges."""
         return expand_ranges(self.bounds[self.row[ranges]] + first, np.maximum(end - first, 0))
 
+    def _flags(self, kind: int) -> np.ndarray:
+        """Flags the runs in ranges of one kind."""
+        flags, own = np.zeros(len(self.tokens), bool), self.kind == kind
+        flags[self._places(own, self.first[own], self.end[own])] = True
+        return flags
+
     def _similar_stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each candidate's similar runs, trimmed to what they share and merged: range, start, end."""
         width = self.settings.width
@@ -187,26 +208,87 @@ class _Review:
 
         Among them is the first copy of every repeated run.
         """
-        is_shared, is_seen = np.zeros((2, len(self.tokens)), bool)
-        for flags, own in ((is_shared, self.kind == _SHARED), (is_seen, self.kind == _SEEN)):
-            flags[self._places(own, self.first[own], self.end[own])] = True
-        runs = np.flatnonzero(is_shared & ~self.is_verbatim)
+        runs = np.flatnonzero(self._flags(_SHARED) & ~self.is_verbatim)
         row = np.searchsorted(self.bounds, runs, "right") - 1
         return pa.table(
             {
                 "doc_id": self.doc_ids.take(row),
                 "start": runs - self.bounds[row],
                 "fingerprint": fingerprints(self.tokens, runs, self.settings.width),
-                "is_unexplained": (is_seen & ~self.is_removed)[runs],
+                "is_unexplained": (self._flags(_SEEN) & ~self.is_removed)[runs],
+            }
+        )
+
+    def pool(self, is_open: bool) -> pa.Table:
+        """After :meth:`passages`, the stretches of colliding runs that still seek a source, or the others.
+
+        Verbatim copies are left out, since their sources stand for them. ``n_runs`` is the document's.
+        """
+        width = self.settings.width
+        seeks = self._flags(_PARTLY_SEEN) & ~self.is_removed
+        first, end = true_ranges(self._flags(_PARTLY_SHARED) & ~self.is_verbatim & (seeks == is_open))
+        row, lengths = np.searchsorted(self.bounds, first, "right") - 1, end - first + width - 1
+        tokens, bounds = self.tokens[expand_ranges(first, lengths)].view(np.int64), bounds_of(lengths)
+        as_lists = partial(pa.ListArray.from_arrays, bounds.astype(np.int32))
+        return pa.table(
+            {
+                "doc_id": self.doc_ids.take(row),
+                "start": first - self.bounds[row],
+                "n_runs": np.diff(self.bounds)[row] - width + 1,
+                "is_open": np.full(len(row), is_open),
+                "tokens": as_lists(tokens),
+                "least": as_lists(least_sizes(tokens, bounds, width)),
             }
         )
 
 
 def _review(settings: PassageSettings, *columns: pa.Array) -> pa.StructArray:
-    """Passages and leftovers as rows of one shape, since a single pass over the texts yields both."""
+    """Passages, leftovers and pool as rows of one shape, since one pass over the texts yields all."""
     review = _Review(settings, *columns)
-    both = pa.concat_tables([review.passages(), review.leftovers()], promote_options="default")
-    return records(**{name: both[name].combine_chunks() for name in both.column_names})
+    return _stacked(review.passages(), review.leftovers(), review.pool(True), review.pool(False))
+
+
+def _verify(settings: PassageSettings, *columns: pa.Array) -> pa.StructArray:
+    return _stacked(_Review(settings, *columns).passages())
+
+
+def _stacked(*tables: pa.Table) -> pa.StructArray:
+    rows = pa.concat_tables(tables, promote_options="default")
+    return records(**{name: rows[name].combine_chunks() for name in rows.column_names})
+
+
+def _choose_probes(settings: PassageSettings, n_tried: int, batches) -> Iterator[pa.RecordBatch]:
+    """The open stretches in which a further source could remove words, with the tokens to seek it by.
+
+    Tokens with up to ``n_tried`` holders are spent. So once the rare words around a frequent line or
+    passage have led nowhere, its many holders are not searched.
+    """
+    width, percent = settings.width, settings.percent
+    for batch in batches:
+        row, tokens = unnest(batch["tokens"])
+        tokens, bounds = tokens.to_numpy(), np.searchsorted(row, np.arange(len(batch) + 1))
+        on_line = row * _LINE + (batch["start"].to_numpy() - bounds[:-1])[row] + np.arange(len(row))
+        owner, seen = unnest(batch["seen"])
+        at, *facts = (column.to_numpy() for column in seen.flatten())
+        n_holders, least = np.zeros((2, len(tokens)), np.int64)
+        n_holders[bounds[owner] + at], least[bounds[owner] + at] = facts
+        n_holders[n_holders <= n_tried] = 0
+        owner, removed = unnest(batch["removed"])
+        removed = merge_ranges(*(owner * _LINE + column.to_numpy() for column in removed.flatten()))
+
+        # At most, a run gives the words from its first to its last token that has holders left.
+        runs, live = runs_of(bounds, width), np.flatnonzero(n_holders)
+        low, high = np.searchsorted(live, [runs, runs + width])
+        enough = 100 * (high - low) >= percent * run_sizes(tokens, runs, width)
+        start, end = on_line[live[low[enough]]], on_line[live[high[enough] - 1]] + settings.shingle_words
+        gains = np.searchsorted(removed[0], start, "right") <= np.searchsorted(removed[1], end, "left")
+        run, place = prefixes(tokens, n_holders, least, runs[enough][gains], width, percent)
+        start, end = start[gains][run], end[gains][run]
+        spans = np.array(merge_ranges(np.append(start, removed[0]), np.append(end, removed[1])))
+        is_long = overlaps(start, end, spans[:, spans[1] - spans[0] >= settings.min_words])
+        place = np.unique(place[is_long])
+        probes = nest(row[place], len(batch), records(token=tokens[place], place=on_line[place] % _LINE))
+        yield batch.drop_columns("removed").append_column("probes", probes).take(np.unique(row[place]))
 
 
 def _joined_ranges(texts: DataFrame, work: Workspace, settings: PassageSettings) -> DataFrame:
@@ -245,6 +327,73 @@ def _with_excerpts(
     return joined.withColumns({"first": first, "end": end, "excerpt": excerpt}).drop("block", "tokens")
 
 
+def _pending(
+    stretches: DataFrame, passages: DataFrame, n_tried: int, settings: PassageSettings
+) -> DataFrame:
+    removed = (
+        passages.join(stretches, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_set(struct(start, end)) AS removed"))
+    )
+    reach = f"start + size(tokens) + {settings.shingle_words}"
+    nearby = f"filter(removed, span -> span.end >= start AND span.start <= {reach}) AS removed"
+    rows = stretches.join(removed, "doc_id", "left")
+    rows = rows.selectExpr("doc_id", "start", "n_runs", "tokens", "seen", nearby)
+    return rows.mapInArrow(partial(_choose_probes, settings, n_tried), _PENDING)
+
+
+def _with_hidden_sources(
+    passages: DataFrame, pool: DataFrame, texts: DataFrame, work: Workspace, settings: PassageSettings
+) -> DataFrame:
+    """Step 6. Holders take turns in growing waves, so that a crowd of copies is not tried in pairs."""
+    places = pool.selectExpr("*", "posexplode(arrays_zip(tokens, least)) AS (at, own)").selectExpr(
+        "own.tokens AS token", "doc_id", "start", "at", "own.least", "is_open"
+    )
+    facts = ("min(doc_id) first_id", "max(doc_id) last_id", "count(*) n_holders", "min(least) least")
+    shared = work.step(places.groupBy("token").agg(*map(F.expr, facts)).where("first_id < last_id"))
+    seen = (
+        lookup(places.where("is_open").drop("least"), shared, ["token"], "inner")
+        .where("first_id < doc_id")
+        .groupBy("doc_id", "start")
+        .agg(F.expr("collect_list(struct(at, n_holders, least)) AS seen"))
+    )
+    stretches = pool.where("is_open").join(work.step(seen), ["doc_id", "start"])
+    pending = work.step(_pending(stretches, passages, 0, settings))
+    if pending.isEmpty():
+        return passages
+
+    sought = work.step(pending.selectExpr("explode(probes.token) AS token").distinct())
+    turn = f"pmod(xxhash64(doc_id), {_LINE}) / {_LINE} * n_holders AS turn"
+    holders = lookup(restrict(places, sought), restrict(shared, sought), ["token"], "inner")
+    holders = work.step(holders.selectExpr("token", "doc_id AS source_id", "start + at AS target", turn))
+    involved = pending.select("doc_id").union(holders.select("source_id")).distinct()
+    texts = work.step(restrict(texts, work.step(involved)))
+    n_tried, limit = 0, _WAVE
+    while not pending.isEmpty():
+        probes = pending.selectExpr("doc_id", "start", "n_runs", "inline(probes)")
+        pairs = lookup(probes, holders.where(f"{n_tried} <= turn AND turn < {limit}"), ["token"], "inner")
+        # The runs around a probe's own are verified too, since they count towards a passage's length.
+        candidates = work.step(
+            pairs.where("source_id < doc_id")
+            .groupBy("doc_id", "start", "source_id", F.expr("target - place AS shift"))
+            .agg(
+                F.expr(f"greatest(min(place) + 1 - {settings.width + settings.min_words}, 0) AS first"),
+                F.expr(f"least(max(place) + 1 + {settings.min_words}, max(n_runs)) AS end"),
+            )
+        )
+        one_range = f"struct({_CANDIDATE}, source_id, shift, first, end, excerpt)"
+        to_verify = (
+            _with_excerpts(candidates, texts, work, settings)
+            .groupBy("doc_id", F.pmod(F.hash("source_id"), F.lit(limit // _WAVE)))
+            .agg(F.expr(f"collect_list({one_range}) AS ranges"))
+        )
+        to_verify = texts.join(to_verify, "doc_id").select("text", "doc_id", "ranges")
+        passages = passages.union(work.step(flat_map(to_verify, partial(_verify, settings), _PASSAGES)))
+        n_tried, limit = limit, limit * _WAVE
+        pending = work.step(_pending(pending, passages, n_tried, settings))
+    return passages
+
+
 def _passages(texts: DataFrame, work: Workspace, settings: PassageSettings) -> DataFrame:
     texts = texts.select("text", "doc_id")
     ranges = _joined_ranges(texts, work, settings)
@@ -259,17 +408,23 @@ def _passages(texts: DataFrame, work: Workspace, settings: PassageSettings) -> D
         flat_map(
             needed.join(to_review, "doc_id").select("text", "doc_id", "ranges"),
             partial(_review, settings),
-            f"{_PASSAGES}, fingerprint BIGINT, is_unexplained BOOLEAN",
+            f"{_PASSAGES}, {_LEFTOVERS}, {_POOL}",
         )
     )
-    passages = reviewed.where("source_id IS NOT NULL").drop("fingerprint", "is_unexplained")
+    passages = reviewed.where("source_id IS NOT NULL").select(
+        "doc_id", "start", "end", "source_id", "source_start"
+    )
 
     unexplained = reviewed.where("is_unexplained")
     copies = restrict(reviewed, work.step(unexplained.select("fingerprint").distinct()))
     earliest = copies.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "start")).alias("source"))
     explained = lookup(unexplained, earliest, ["fingerprint"], "inner").where("source.doc_id < doc_id")
-    end = F.col("start") + settings.min_words
-    return passages.union(explained.select("doc_id", "start", end, "source.doc_id", "source.start"))
+    end = f"start + {settings.min_words} AS end"
+    verbatim = explained.selectExpr(
+        "doc_id", "start", end, "source.doc_id AS source_id", "source.start AS source_start"
+    )
+    pool = reviewed.where("is_open IS NOT NULL")
+    return _with_hidden_sources(passages.union(work.step(verbatim)), pool, texts, work, settings)
 
 
 def _texts_by_id(docs: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:

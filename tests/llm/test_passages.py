@@ -1,11 +1,14 @@
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwright.llm import queries
-from stockwright.llm.arrays import bounds_of, scramble
+from stockwright.llm.arrays import bounds_of, scramble, true_ranges
 from stockwright.llm.compact_windows import compact_windows, covered
-from stockwright.llm.passages import mark_repeats, remove_repeats, repeated_passages
+from stockwright.llm.passages import PassageSettings, mark_repeats, remove_repeats, repeated_passages
 from tests.llm.support import bag, prose, sample_rows, table, with_clashing_columns
 
 PASSAGE = prose(1, 60)
@@ -22,6 +25,36 @@ def words_seen_before(docs, width: int) -> dict[int, set[int]]:
     return result
 
 
+def words_nearly_seen_before(docs) -> dict[int, set[int]]:
+    """Per document, its words in near repeats, from comparing each run with every earlier one."""
+    earlier, result = [], {}
+    for doc_id, text in sorted(docs):
+        words, result[doc_id] = text.split(), set()
+        tokens = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        runs = [set(tokens[at : at + 46]) for at in range(len(tokens) - 45)]
+        for source_tokens, source_runs in earlier:
+            if source_tokens.isdisjoint(tokens):
+                continue
+            flags = np.zeros(len(words), bool)
+            for (start, run), other in product(enumerate(runs), source_runs):
+                if 4 * len(run & other) >= 3 * len(run | other):
+                    shared = [at for at in range(start, start + 46) if tokens[at] in other]
+                    flags[shared[0] : shared[-1] + 5] = True
+            for start, end in zip(*true_ranges(flags)):
+                result[doc_id].update(range(start, end) if end - start >= 50 else ())
+        earlier.append((set(tokens), runs))
+    return {doc_id: words for doc_id, words in result.items() if words}
+
+
+def filled(text: str, filling: str, *places: int) -> str:
+    return " ".join(f"{filling}at{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
+def removed_words(spark, docs) -> dict[int, set[int]]:
+    found = spans_by_id(mark_repeats(table(spark, docs)))
+    return {n: {at for span in spans for at in range(*span)} for n, spans in found.items()}
+
+
 def spans_by_id(marked) -> dict:
     return {row.doc_id: list(map(tuple, row.spans)) for row in marked.collect() if row.spans}
 
@@ -80,6 +113,35 @@ def test_earlier_fragments_and_repetitive_text_hide_no_exact_repeat(spark):
     assert spans_by_id(mark_repeats(table(spark, docs))) == {101: [(7, 67)], 103: [(0, 3000)]}
 
 
+def collide_throughout(one: str, other: str) -> bool:
+    """Whether all runs at the same places of two equally long texts share enough min-hashes."""
+    defaults = PassageSettings()
+    tokens = defaults.tokens(pa.array([one, other]))[0].reshape(2, -1)
+    runs = np.lib.stride_tricks.sliding_window_view(tokens, defaults.width, axis=1)
+    n_equal = sum(np.equal(*scramble(runs, seed).min(axis=2)) for seed in range(defaults.hashes))
+    return n_equal.min() >= defaults.min_collisions
+
+
+def test_near_copies_behind_other_fillings_of_a_template_equal_brute_force(spark):
+    docs, colliding = [], set()
+    for n in range(40):
+        fillings = [filled(prose(n, 60), f"name{k}", 18, 40) for k in range(8)]
+        docs += enumerate([*fillings, filled(fillings[-1], "edit", 29)], 10 * n)
+        if collide_throughout(fillings[-1], docs[-1][1]):
+            colliding.add(docs[-1][0])
+    expected, found = words_nearly_seen_before(docs), removed_words(spark, docs)
+    assert len(expected) == 40 and len(colliding) >= 36
+    assert [n for n in sorted(colliding) if found.get(n) != expected[n]] == []
+    assert all(words <= expected.get(n, set()) for n, words in found.items())
+
+
+def test_one_source_is_found_among_many_holders_of_each_shared_token(spark):
+    decoys = [filled(PASSAGE, f"name{n}", *[(14, 36), (22, 44)][n % 2], 29) for n in range(600)]
+    docs = [*enumerate(decoys), (600, filled(PASSAGE, "one", 29)), (601, filled(PASSAGE, "other", 29))]
+    found = removed_words(spark, docs)
+    assert found == words_nearly_seen_before(docs[-6:]) == {601: set(range(60))}
+
+
 def test_odd_rows(spark):
     long = prose(6, 200_000)
     untouched = [(1, None), (2, ""), (3, f"{long} {PASSAGE}"), (None, PASSAGE), (6, f"a {PASSAGE}")]
