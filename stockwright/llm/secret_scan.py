@@ -35,7 +35,7 @@ PATTERNS = {
     ),
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
-    "random": (r"([A-Za-z0-9+/_-]{20,}={0,2})", 20),
+    "random": (r"([A-Za-z0-9+/_-]{16,}={0,2})", 16),
 }
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -52,16 +52,25 @@ _KNOWN_VALUE = re.compile(
     re.VERBOSE,
 )
 _NAME_PART = re.compile(r"(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)[0-9]*|.{1,3}")
+_LONG_ONE_CASE = re.compile(r"[a-z]{16}|^(?=.{16})(?:[a-z]+|[A-Z]+)[0-9]*$")
+_MIN_DISTINCT_CHARS = 8  # 16 random letters hardly ever have fewer, but gene sequences and drawls do
 _NAME_SEPARATOR = re.compile(r"[/_+=-]")
 _DIGEST_LABEL = re.compile(r"(?i)(?:base64,|(?:md5|sha-?[0-9]+|checksum|digest|etag|h1)\W{1,4})$")
 _LABEL_CHARS = 16
 _FINDINGS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, redacted STRING"
 
 
+def _is_name_part(part: str) -> bool:
+    """Its shape does not tell whether a long run in one case is a word, so the tokenizer must."""
+    if not _NAME_PART.fullmatch(part):
+        return False
+    return len(set(part)) < _MIN_DISTINCT_CHARS or not _LONG_ONE_CASE.search(part)
+
+
 def is_digest_or_identifier(candidate: str, preceding: str = "") -> bool:
-    """Whether a string is labelled as a digest, or consists of digests, numbers and words."""
+    """Whether a string is labelled as a digest, or consists of digests, numbers and short words."""
     parts = _NAME_SEPARATOR.split(_KNOWN_VALUE.sub("", candidate))
-    return bool(_DIGEST_LABEL.search(preceding)) or all(map(_NAME_PART.fullmatch, parts))
+    return bool(_DIGEST_LABEL.search(preceding)) or all(map(_is_name_part, parts))
 
 
 class _Scanner:
@@ -126,8 +135,9 @@ def find_secrets(
 
     Places are code points, the end exclusive. ``assign`` is the value given to a name such as
     password, ``access`` a cloud access key, ``hex`` a long run of lower-case hex digits; these may
-    overlap. ``random`` is any string they do not cover that has at most ``max_chars_per_token`` under
-    the tiktoken vocabulary in ``rank_file``. A run of letters in one case counts as a word, however odd.
+    overlap. ``random`` is any string of 16 or more characters that they do not cover and that has at
+    most ``max_chars_per_token`` under the tiktoken vocabulary in ``rank_file``. That includes runs in
+    one case with eight or more distinct characters, so a very odd long word may be taken for a key.
     ``redacted`` is the text with one ``replacement`` for each stretch of findings, null if it has none.
 
     A null or empty text has no findings, and texts of any length are scanned whole. Every row is

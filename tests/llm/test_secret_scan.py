@@ -3,6 +3,9 @@ import re
 import string
 from random import Random
 
+import pytest
+from tokenizers import Tokenizer
+
 from stockwright.llm import queries
 from stockwright.llm.secret_scan import find_secrets, redact_secrets
 from stockwright.llm.tokenization import tokenizer_path
@@ -62,6 +65,28 @@ def test_random_strings_are_found_but_not_digests_or_names(spark):
     assert sum(own == [("random", 4, 4 + len(key))] for key, own in by_key) >= 294
 
 
+@pytest.mark.parametrize(
+    "alphabet, lengths, ending",
+    [
+        (string.ascii_lowercase, [32], ""),
+        (string.ascii_uppercase, [32], ""),
+        (string.ascii_lowercase, [30], "42"),
+        (string.ascii_letters + string.digits, range(16, 20), ""),
+    ],
+    ids=["lower", "upper", "numbered", "short"],
+)
+def test_one_case_and_short_keys_are_judged_by_their_tokens(spark, alphabet, lengths, ending):
+    # Keys and harmless strings made up for the test.
+    random = Random(2)
+    keys = ["".join(random.choices(alphabet, k=random.choice(lengths))) + ending for _ in range(200)]
+    words = "incomprehensibilities INTERNATIONALIZATION getElementsByName GATTACAGCTTAGCGTACGT"
+    clean, *found = findings(spark, [words, *(f"use {key}." for key in keys)])
+    assert clean == []
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.COUNTING_TOKENIZER))
+    dense = {key for key in keys if len(key) <= 1.9 * len(tokenizer.encode(key))}
+    assert dense and found == [[("random", 4, 4 + len(key))] * (key in dense) for key in keys]
+
+
 def test_redaction_of_odd_rows(spark):
     long = prose(1, 500_000)
     clean = [(1, None), (2, ""), (3, "a" + "Z" * 100_000)]
