@@ -23,7 +23,7 @@ from stockwright.operators.frames import local_table
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1000
-MAX_LANGUAGES = 100
+SAMPLE_TEXTS = 100_000
 MAX_UNLISTED_FAMILY = 12
 
 # ISO 639-1 codes of languages that are easily confused with each other.
@@ -164,19 +164,22 @@ def fit_languages(
     labelled: DataFrame,
     families: Mapping[str, str] = FAMILIES,
     per_language: int = SAMPLE_PER_LANGUAGE,
-    max_languages: int = MAX_LANGUAGES,
+    sample_texts: int = SAMPLE_TEXTS,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows that lack a language or a letter are passed over.
 
-    The sample is bounded: at most ``per_language`` distinct texts, chosen by their hash, of each of
-    the ``max_languages`` most frequent languages. Each serves whole and through three short fragments,
-    which teach the model short texts. A family gets as many texts as one language. Other columns are
-    ignored.
+    Every language is learned, from at most ``per_language`` distinct texts, chosen by their hash. If
+    that could exceed ``sample_texts`` in all, the languages share those equally, with at least one each.
+    Each text serves whole and through three short fragments, which teach the model short texts. A family
+    gets as many texts as one language. Other columns are ignored.
+
+    The model takes 128 KiB for each pair of families and each pair of languages within a family.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), _lettered_text().alias("text")).dropna()
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
-    counts = dict(counts.orderBy(F.desc("n_texts"), "lang").take(max_languages))
+    counts = dict(counts.collect())
+    per_language = min(per_language, max(sample_texts // max(len(counts), 1), 1))
     groups = _grouped(sorted(counts), families)
     duels = list(combinations(map(tuple, groups), 2))
     duels += [((one,), (other,)) for members in groups for one, other in combinations(members, 2)]

@@ -42,6 +42,16 @@ def test_families_come_first_and_relatives_are_told_apart(spark, model):
     assert predicted.where("lang != lang_pred").count() <= 3
 
 
+def test_rare_languages_are_learned_among_more_than_a_hundred(spark):
+    # Made-up languages, each with a letter of its own; the last five have a single text.
+    texts = {f"x{n:03}": f"{chr(0x4E00 + 67 * n) * 3} " for n in range(105)}
+    rows = [(n, text * 8, language) for n, (language, text) in enumerate(texts.items())]
+    rows += [(n, text * 2, language) for n, text, language in rows[:100]]
+    model = fit_languages(table(spark, rows, LABELLED))
+    unseen = table(spark, [(0, text * 5, language) for language, text in texts.items()], LABELLED)
+    assert identify_languages(unseen, model).where("lang = lang_pred").count() == 105
+
+
 def test_odd_rows(spark, model):
     mostly_swedish = f"{written_in('es', 1, 5000)} {written_in('sv', 1, 200_000)}"
     letterless = [(1, None), (2, ""), (3, "12 + 3 — ½ 😀")]
