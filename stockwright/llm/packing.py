@@ -2,8 +2,8 @@
 
 Pieces are dealt at random into groups of bounded size, and each group is packed by best fit in
 decreasing order (Ding et al., 2024). Nearly full bins are final. The underfull bins of several groups
-meet one level up as items, are packed again, and so on up a tree until one group is left. Only
-lengths travel through these levels; the tokens move once, to their final place.
+meet one level up as items, are packed again, and so on up a tree until one group is left or hardly any
+bins fill up. Only lengths travel through these levels; the tokens move once, to their final place.
 """
 
 from bisect import bisect_left, insort
@@ -32,6 +32,7 @@ GROUP_ITEMS = 50_000
 FAN_IN = 8
 FULL_SHARE = 0.998
 
+_STALLED_SHARE = 0.95
 _PIECES = "pieces ARRAY<STRUCT<piece: INT, start: BIGINT, length: BIGINT, ids: BINARY>>"
 _PLACEMENTS = "group BIGINT, item BIGINT, bin BIGINT, offset BIGINT, passed_on BIGINT"
 
@@ -90,12 +91,11 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_level(items: DataFrame, capacity: int, full: float, quota: int) -> DataFrame:
+def _pack_level(items: DataFrame, capacity: int, full: float) -> DataFrame:
     """Place items (group, item, length) into bins, each named after its first item.
 
-    A group passes on its emptiest ``quota`` underfull bins, which bounds the groups above; any others
-    are final as they are. Such a bin goes up in two halves, since few gaps would take it whole. The row
-    of a half's first item has its fill as ``passed_on``.
+    Every bin with less than ``full`` is passed on. It goes up in two halves, since few gaps would take
+    it whole. The row of a half's first item has its fill as ``passed_on``.
     """
 
     def pack(group: pa.Table) -> pa.Table:
@@ -103,8 +103,7 @@ def _pack_level(items: DataFrame, capacity: int, full: float, quota: int) -> Dat
         item, length = group["item"].to_numpy(), group["length"].to_numpy()
         bins, offsets = map(np.array, best_fit(length.tolist(), capacity))
         fills = np.bincount(bins, length)
-        emptiest = np.argsort(fills, kind="stable")[:quota]
-        goes_up = np.isin(bins, emptiest[fills[emptiest] < full])
+        goes_up = fills[bins] < full
         in_second_half = goes_up & (2 * offsets + length > fills[bins])
         _, first_items, bins = np.unique(
             2 * bins + in_second_half, return_index=True, return_inverse=True
@@ -131,7 +130,9 @@ def pack_pieces(
     lengths in the order in which they were read; an empty table stays empty.
 
     A task packs about ``group_items`` items, whatever the size of the corpus. A bin is final from
-    ``full_share`` of the capacity, and each level has ``fan_in`` times fewer groups than the last.
+    ``full_share`` of the capacity, and all others go up. A level has as many groups as their number
+    needs, and at most ``fan_in`` times fewer than the last. Some pieces can never fill a bin, so a
+    level that gets over 95 percent of the items of the last is the top, with however many groups.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -143,16 +144,20 @@ def pack_pieces(
     )
     with workspace(pieces.sparkSession, "packing") as work:
         numbered = work.result(numbered)
-        n_groups, levels = numbered.count() // group_items + 1, []
+        n_items, levels = numbered.count(), []
+        n_groups = n_items // group_items + 1
         items = numbered.selectExpr(f"pmod(xxhash64(item), {n_groups}) AS group", "item", "length")
         while n_groups > 1:
-            level = _pack_level(items, capacity, full_share * capacity, group_items // (2 * fan_in))
-            levels.append(work.step(level))
+            levels.append(work.step(_pack_level(items, capacity, full_share * capacity)))
             underfull = levels[-1].where("passed_on IS NOT NULL")
-            items = underfull.selectExpr(f"group DIV {fan_in} AS group", "item", "passed_on AS length")
-            n_groups = -(-n_groups // fan_in)
-
-        places = _pack_level(items, capacity, full=0, quota=0).select("item", "bin", "offset")
+            n_below, n_items = n_items, underfull.count()
+            n_groups = max(n_items // group_items + 1, -(-n_groups // fan_in))
+            group = f"pmod(xxhash64(item, {len(levels)}), {n_groups}) AS group"
+            items = underfull.selectExpr(group, "item", "passed_on AS length")
+            if n_items > _STALLED_SHARE * n_below:
+                break
+
+        places = _pack_level(items, capacity, full=0).select("item", "bin", "offset")
         for level in reversed(levels):
             moves = places.selectExpr("item AS bin", "bin AS outer_bin", "offset AS shift")
             places = level.join(moves, "bin", "left").selectExpr(

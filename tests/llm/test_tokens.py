@@ -103,6 +103,21 @@ def test_underfull_bins_are_merged_up_the_tree(spark):
     assert max(fills) <= 256 and len(fills) <= sum(lengths) / 256 + 5
 
 
+def test_all_underfull_bins_of_long_pieces_get_another_chance(spark):
+    lengths = [150, 106] * 600
+    pieces = table(spark, enumerate(lengths), "item BIGINT, length INT")
+    placed = pack_pieces(pieces, capacity=256, group_items=100).collect()
+    fills = fills_of(placed)
+    assert bag((row.item, row.length) for row in placed) == bag(enumerate(lengths))
+    # A group's surplus of one length finds its partners only in other groups.
+    assert fills == [256] * 600
+
+
+def test_packing_ends_when_no_bins_can_be_merged(spark):
+    pieces = table(spark, [(129,)] * 300, "length INT")
+    assert fills_of(pack_pieces(pieces, capacity=256, group_items=60).collect()) == [129] * 300
+
+
 def test_sequences_give_back_every_odd_document(spark):
     docs = [*ODD, (6, "a " * 4095), (7, "a " * 4096)]
     packed = pack_pieces(cut_into_pieces(with_clashing_columns(table(spark, docs)), WORDS, 1))
