@@ -38,7 +38,7 @@ def pattern_findings(text: str) -> list[tuple]:
     name = "(password|passwd|secret|token|api_?key)"
     assignment = rf"""{name}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
-        ("assign", *m.span(2)) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12
+        ("assign", *m.span()) for m in re.finditer(assignment, text, re.A | re.I) if len(m[2]) >= 12
     ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
@@ -53,7 +53,19 @@ def findings(spark, texts) -> list[list[tuple]]:
 def test_patterns_equal_a_plain_search(spark):
     found = findings(spark, BY_PATTERN)
     assert found == list(map(pattern_findings, BY_PATTERN))
-    assert found[0] == [("assign", 14, 34), ("hex", 14, 34), ("access", 36, 54)]
+    assert found[0] == [("assign", 2, 34), ("hex", 14, 34), ("access", 36, 54)]
+
+
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark, tmp_path):
+    # A credential made up for the test.
+    docs = table(spark, [(1, 'é Token = "0123456789abcdef" end'), (2, None)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:27,hex:11:27"
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed, 0),
+        (2, 0, 0, 0, hashlib.sha256().hexdigest(), "", 0),
+    ]
+    assert bag(redact_secrets(docs, RANKS, "*")) == bag([(1, 'é Token = "*" end'), (2, None)])
 
 
 def test_random_strings_are_found_but_not_digests_or_names(spark):
