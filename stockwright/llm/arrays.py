@@ -79,6 +79,34 @@ def number_groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, order[opens]
 
 
+def equal_together(values: np.ndarray) -> np.ndarray:
+    """The positions of 64-bit hashes, with those of equal ones side by side and ascending.
+
+    Their high bits nearly always tell them apart, which leaves the low ones to carry the position
+    through a plain sort. Otherwise it takes the slower stable one.
+    """
+    low_bits = (1 << len(values).bit_length()) - 1
+    packed = np.sort(values.view(np.int64) & ~low_bits | np.arange(len(values)))
+    order = packed & low_bits
+    if np.array_equal(starts_run(packed - order), starts_run(values[order])):
+        return order
+    return np.argsort(values, kind="stable")
+
+
+def previous_copies(values: np.ndarray) -> np.ndarray:
+    """For each 64-bit hash, the position of the last equal one before it, or -1."""
+    order, previous = equal_together(values), np.empty(len(values), np.int64)
+    previous[order] = np.where(starts_run(values[order]), -1, np.roll(order, 1))
+    return previous
+
+
+def count_covering(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each position from 0 to before ``size``, how many of the half-open ranges hold it."""
+    is_filled = starts < ends
+    opened, closed = (np.bincount(edges[is_filled], minlength=size)[:size] for edges in (starts, ends))
+    return np.cumsum(opened - closed)
+
+
 def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     values = np.sort(values)

@@ -7,13 +7,12 @@ per token.
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from stockwright.llm.arrays import merge_ranges, scramble, starts_run
+from stockwright.llm.arrays import count_covering, equal_together, merge_ranges, scramble, starts_run
+from stockwright.llm.run_probes import first_counting_runs, run_sizes
 
 _LOW_BITS = np.uint64(2**32 - 1)
 _SPREAD = 0x9E3779B1
-_RUNS_AT_ONCE = 4096
 
 
 def cartesian_nodes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -63,6 +62,22 @@ def fingerprints(tokens: np.ndarray, runs: np.ndarray, width: int) -> np.ndarray
     return sums.view(np.int64)
 
 
+def _runs_without(own: np.ndarray, other: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of ``own``, the range of those runs over its place in which ``other`` lacks it."""
+    both = np.column_stack([other, own]).ravel()
+    order = equal_together(both)
+    # Different tokens lie so far apart on this line that no run reaches from one to the next.
+    line = np.cumsum(starts_run(both[order])) * (len(own) + width) + (order >> 1)
+    is_own = (order & 1).astype(bool)
+    mine = np.flatnonzero(is_own)
+    theirs = np.concatenate([[-width], line[~is_own], [line[-1] + width]])
+    before, places, line = mine - np.arange(len(mine)), order[mine] >> 1, line[mine]
+    first, end = np.empty((2, len(own)), np.int64)
+    first[places] = places - np.minimum(line - theirs[before], width) + 1
+    end[places] = places + np.minimum(theirs[before + 1] - line, width) - width + 1
+    return first, end
+
+
 def compare_runs(
     own: np.ndarray, other: np.ndarray, runs: np.ndarray, width: int, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,21 +86,31 @@ def compare_runs(
     Returns whether each is the same token by token, and the range within it from its first to its
     last shared token. That range is empty unless the similarity is at least ``percent``.
     """
-
-    def n_distinct(tokens: np.ndarray) -> np.ndarray:
-        tokens = np.sort(tokens)
-        return 1 + np.count_nonzero(tokens[:, 1:] != tokens[:, :-1], axis=1)
-
     differences = np.append(0, np.cumsum(own != other))
     is_same = differences[runs + width] == differences[runs]
     begin, end = np.zeros(len(runs), np.int64), is_same * width
     doubtful = np.flatnonzero(~is_same)
-    for start in range(0, len(doubtful), _RUNS_AT_ONCE):
-        some = doubtful[start : start + _RUNS_AT_ONCE]
-        mine, theirs = (sliding_window_view(tokens, width)[runs[some]] for tokens in (own, other))
-        union = n_distinct(np.hstack([mine, theirs]))
-        similar = 100 * (n_distinct(mine) + n_distinct(theirs) - union) >= percent * union
-        shared = (mine[similar, :, None] == theirs[similar, None, :]).any(axis=2)
-        begin[some[similar]] = shared.argmax(axis=1)
-        end[some[similar]] = width - shared[:, ::-1].argmax(axis=1)
+    if not len(doubtful):
+        return is_same, begin, end
+
+    # A token counts in a range of runs, so all runs are measured in one pass, whatever their width.
+    is_needed = count_covering(runs[doubtful], runs[doubtful] + width, len(own)) > 0
+    own, other, runs = own[is_needed], other[is_needed], np.cumsum(is_needed)[runs[doubtful]] - 1
+    counts_from = first_counting_runs(own, width)
+    lacks_from, lacks_to = _runs_without(own, other, width)
+    n_own = count_covering(counts_from, np.arange(len(own)) + 1, len(own))[runs]
+    n_lacking = count_covering(np.maximum(counts_from, lacks_from), lacks_to, len(own))[runs]
+    is_similar = 100 * (n_own - n_lacking) >= percent * (run_sizes(other, runs, width) + n_lacking)
+    similar, runs = doubtful[is_similar], runs[is_similar]
+
+    def first_shared(steps: range) -> np.ndarray:
+        found, left = np.full(len(runs), steps[0]), np.arange(len(runs))
+        for step in steps:
+            starts = runs[left]
+            is_lacking = (lacks_from[starts + step] <= starts) & (starts < lacks_to[starts + step])
+            found[left[~is_lacking]] = step
+            left = left[is_lacking]
+        return found
+
+    begin[similar], end[similar] = first_shared(range(width)), first_shared(range(width)[::-1]) + 1
     return is_same, begin, end

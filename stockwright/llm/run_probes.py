@@ -6,7 +6,7 @@ that no earlier document has come first and lead nowhere, so most runs need no s
 
 import numpy as np
 
-from stockwright.llm.arrays import expand_ranges
+from stockwright.llm.arrays import count_covering, expand_ranges, previous_copies
 
 _RUNS_AT_ONCE = 4096
 
@@ -16,12 +16,15 @@ def runs_of(bounds: np.ndarray, width: int) -> np.ndarray:
     return expand_ranges(bounds[:-1], np.diff(bounds) - width + 1)
 
 
+def first_counting_runs(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For each token, the first run that holds it and no earlier copy. The last one starts with it."""
+    return np.maximum(previous_copies(tokens), np.arange(len(tokens)) - width) + 1
+
+
 def run_sizes(tokens: np.ndarray, runs: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct tokens in each run."""
-    order = np.argsort(tokens, kind="stable")
-    recurs = (tokens[order[1:]] == tokens[order[:-1]]) & (np.diff(order) < width)
-    firsts, lasts = np.sort(order[1:][recurs]) - width + 1, np.sort(order[:-1][recurs])
-    return width - np.searchsorted(firsts, runs, "right") + np.searchsorted(lasts, runs, "left")
+    ends = np.arange(len(tokens)) + 1
+    return count_covering(first_counting_runs(tokens, width), ends, len(tokens))[runs]
 
 
 def least_sizes(tokens: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -5,9 +6,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stockwright.llm import passages as passage_search
 from stockwright.llm import queries
 from stockwright.llm.arrays import bounds_of, scramble, true_ranges
-from stockwright.llm.compact_windows import compact_windows, covered
+from stockwright.llm.compact_windows import compact_windows, compare_runs, covered
 from stockwright.llm.passages import PassageSettings, mark_repeats, remove_repeats, repeated_passages
 from tests.llm.support import bag, prose, sample_rows, table, with_clashing_columns
 
@@ -78,6 +80,42 @@ def test_the_interval_join_counts_overlaps(intervals, times):
     assert found == [x for x in range(40) if sum(a <= x < a + n for a, n in intervals) >= times]
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), max_size=40),
+    st.integers(1, 8),
+    st.sampled_from([40, 75, 100]),
+    st.sampled_from([scramble, np.copy]),
+)
+def test_runs_compare_like_their_sets(pairs, width, percent, hashed):
+    own, other = map(hashed, np.array(pairs, np.uint64).reshape(-1, 2).T)
+    runs, expected = np.flatnonzero(np.arange(len(own) - width + 1) % 7 < 4), []
+    for run in runs:
+        mine, theirs = own[run : run + width].tolist(), other[run : run + width].tolist()
+        shared = [at for at, token in enumerate(mine) if token in theirs]
+        is_similar = 100 * len({*mine} & {*theirs}) >= percent * len({*mine, *theirs})
+        expected.append((mine == theirs, *((shared[0], shared[-1] + 1) if is_similar else (0, 0))))
+    assert list(zip(*compare_runs(own, other, runs, width, percent))) == expected
+
+
+def test_comparing_runs_takes_memory_by_their_tokens_and_not_their_width():
+    own = scramble(np.arange(2000, dtype=np.uint64))
+    tracemalloc.start()
+    try:
+        _, begin, end = compare_runs(own, np.roll(own, 1), np.arange(1800), 200, 75)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(zip(begin, end)) == {(0, 199)}
+    assert peak < 100 * own.nbytes
+
+
+def test_long_key_lists_give_the_same_passages(spark, monkeypatch):
+    monkeypatch.setattr(passage_search, "MAX_BROADCAST_KEYS", 0)
+    found = repeated_passages(table(spark, [(n, PASSAGE) for n in range(3)]))
+    assert bag(found) == bag((n, 0, 60, 0, 0) for n in (1, 2))
+
+
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     docs = [(n, f"before{n} " * (n % 70) + f"{PASSAGE} after{n} {prose(n, 30)}") for n in range(5, 300)]
     passages = repeated_passages(table(spark, docs))
