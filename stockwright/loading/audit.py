@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 
-from stockwright.functions.sql import literal
+from stockwright.functions.sql import choose, literal, one_of
 from stockwright.loading.feeds import LIVE_FEEDS, NOT_PURCHASE
 from stockwright.loading.records import screen
-from stockwright.operators.frames import local_table, project
+from stockwright.operators.frames import derive, local_table, project
 from stockwright.sinks.store import Store, measured
 from stockwright.sources.csv_records import Layouts
 from stockwright.sources.landing import Export, LandedTable, Landing
@@ -50,14 +50,21 @@ def quarantine_rejects(
 
 
 class ScreenedExports:
-    """Exports that were read, split and screened in one pass, into a table in ``staging``."""
+    """Exports that were read and screened in one pass, into a table in ``staging``.
+
+    Only accepted records are ever split, as they are loaded. A header that all records of an export
+    share is not stored with each of them.
+    """
 
     def __init__(self, landing: Landing, exports: Sequence[Export], staging: Store):
         records, observation = _screened(landing, exports, keep_non_purchases=False)
-        self._records = staging.write("records", records.where("reason IS NULL OR record IS NOT NULL"))
+        headers = {export.file_name: export.header for export in exports if export.header is not None}
+        records = derive(records, header=f"if({one_of('file_name', headers)}, NULL, header)")
+        self._records = staging.write("records", records)
         self._exports, self._counts = exports, observation.get
         accepted = self._records.where("reason IS NULL")
-        self.accepted = LandedTable(project(accepted, "folder, file_name, row_no, header, cells"))
+        accepted = derive(accepted, header=choose("file_name", headers, "header"))
+        self.accepted = LandedTable(project(accepted, "folder, file_name, row_no, header, record"))
 
     def quarantine_rejects(self, store: Store) -> list[FileAudit]:
         """Like :func:`quarantine_rejects`, without reading the exports again."""
@@ -68,28 +75,29 @@ class ScreenedExports:
 def _screened(
     landing: Landing, exports: Sequence[Export], keep_non_purchases: bool
 ) -> tuple[DataFrame, Observation]:
-    """Every record with its ``reason``, its ``cells`` if accepted and its text if it is to be kept.
+    """The accepted records and the rejected ones that are to be kept, each with its ``reason``.
 
     The counts are taken while these rows are written. Spark counts each task once, however often it
     is retried.
     """
     present = [feed for feed in LIVE_FEEDS if any(e.feed == feed.name for e in exports)]
     layouts = Layouts(export.header for export in exports)
-    is_kept = "reason IS NOT NULL" if keep_non_purchases else f"reason != '{NOT_PURCHASE}'"
+    is_kept = "true" if keep_non_purchases else f"reason IS DISTINCT FROM '{NOT_PURCHASE}'"
     records = project(
         screen(landing.records(exports), layouts, present or LIVE_FEEDS),
-        f"""folder, file_name, row_no, company, feed, reason, if({is_kept}, record, NULL) AS record,
-        header, if(reason IS NULL, cells, NULL) AS cells""",
+        "folder, file_name, row_no, company, feed, reason, record, header",
     )
     counters = {
         name: f"array({', '.join(_count_in(export, counted) for export in exports)})"
         for name, counted in (("read", "1"), ("rejected", "reason"))
     }
-    return measured(records, **counters)
+    counted, observation = measured(records, **counters)
+    return counted.where(is_kept), observation
 
 
 def _write_quarantine(store: Store, records: DataFrame) -> None:
-    store.write(QUARANTINE_TABLE, records.where("record IS NOT NULL").drop("header", "cells"))
+    rejected = records.where("reason IS NOT NULL AND record IS NOT NULL")
+    store.write(QUARANTINE_TABLE, rejected.drop("header"))
 
 
 def _write_audit(store: Store, exports: Sequence[Export], counts: dict) -> list[FileAudit]:

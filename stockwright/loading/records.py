@@ -47,8 +47,8 @@ def screen(records: DataFrame, layouts: Layouts, feeds: Sequence[Feed]) -> DataF
     """Add ``reason`` to the records of any of these feeds, in one pass; null means accepted."""
     spellings = dict.fromkeys(field.spellings for feed in feeds for field in feed.screened)
     texts = {spelling: f"text_{number}" for number, spelling in enumerate(spellings)}
-    known = layouts.attach(records.where(one_of("feed", names(feeds))))
-    read = derive_once(known, **{name: layouts.field(spelling) for spelling, name in texts.items()})
+    known = records.where(one_of("feed", names(feeds)))
+    read = layouts.pick(known, {name: spelling for spelling, name in texts.items()})
     by_feed = " ".join(
         f"WHEN {literal(feed.name)} THEN {_reason(feed, lambda f: f.read(texts[f.spellings]))}"
         for feed in feeds

@@ -1,19 +1,21 @@
 """Reading raw CSV records by column name, each under its own header line."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from stockwright.functions import parsing
 from stockwright.functions.sql import choose, literal
-from stockwright.operators.frames import collect_up_to, derive_once
+from stockwright.operators.frames import collect_up_to, derive, derive_once
 from stockwright.sources.column_names import reduce_name, reduced_name
 
 BYTE_ORDER_MARK = "\ufeff"
 
 # With more different headers than this, each record's header is read in the tasks instead.
 MAX_PLANNED_HEADERS = 64
+# So many fields are cut out in one generated method, which must stay small enough to be compiled.
+_PICKS_PER_STEP = 3
 
 # A field is quoted if it starts with a quote. Anywhere else a quote, such as an inch mark, is an
 # ordinary character, and so is whatever follows the closing quote.
@@ -21,18 +23,30 @@ _QUOTED_PART = r'"([^"]*(?:""[^"]*)*)"?'
 FIRST_RECORD = rf"(?:{_QUOTED_PART})?[^,\n]*(?:,(?:{_QUOTED_PART})?[^,\n]*)*"
 # The same for Java, which needs possessive repeats to get through a long field.
 _JAVA_QUOTED_PART = r'"(?:[^"]++|"")*+'
+_JAVA_FIELD = rf"(?:{_JAVA_QUOTED_PART})?+[^,]*+"
+
+
+def _unquoted(cell: str) -> str:
+    parts = literal(rf'(?s)\A({_JAVA_QUOTED_PART})"?+(.*+)')
+    inside, after = (f"regexp_extract({cell}, {parts}, {group})" for group in (1, 2))
+    return f"""if(startswith({cell}, '"'), replace(substr({inside}, 2), '""', '"') || {after}, {cell})"""
 
 
 def cells(record: str) -> str:
     """The fields of a CSV record as an array, however many there are."""
-    field = literal(rf"\G,((?:{_JAVA_QUOTED_PART})?+[^,]*+)")
-    parts = literal(rf'(?s)\A({_JAVA_QUOTED_PART})"?+(.*+)')
-    inside, after = (f"regexp_extract(cell, {parts}, {group})" for group in (1, 2))
-    unquoted = f"""if(startswith(cell, '"'), replace(substr({inside}, 2), '""', '"') || {after}, cell)"""
-    quoted = f"transform(regexp_extract_all(',' || {record}, {field}), cell -> {unquoted})"
+    field = literal(rf"\G,({_JAVA_FIELD})")
+    quoted = f"transform(regexp_extract_all(',' || {record}, {field}), cell -> {_unquoted('cell')})"
     return f"""if(contains({record}, '"'), {quoted}, split({record}, ','))"""
 
 
+def _written_cell(record: str, position: str) -> str:
+    """One field as it is written, quotes and all; empty if the record is too short."""
+    before, field = literal(rf"\A(?:{_JAVA_FIELD},){{"), literal(rf"}}+({_JAVA_FIELD})")
+    quoted = f"regexp_extract({record}, {before} || string({position}) || {field})"
+    head = f"substring_index({record} || repeat(',', {position}), ',', {position} + 1)"
+    return f"""if(contains({record}, '"'), {quoted}, substring_index({head}, ',', -1))"""
+
+
 def column_names(header: str) -> str:
     """The reduced names in a header line, as an array."""
     bare = f"replace({header}, {literal(BYTE_ORDER_MARK)}, '')"
@@ -68,15 +82,26 @@ class Layouts:
 
     def attach(self, records: DataFrame) -> DataFrame:
         """Add the columns on which :meth:`field` builds."""
-        numbers = {header: number for number, header in enumerate(self._positions)}
-        added = {
-            "layout": choose("header", numbers, "-1")
-            if self.planned
-            else f"reverse({column_names('header')})"
-        }
-        if "cells" not in records.columns:
-            added["cells"] = cells("record")
-        return derive_once(records, **added)
+        return derive_once(records, layout=self._layout(), cells=cells("record"))
+
+    def pick(self, records: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Add a column for each of a few ``fields``, with the text that :meth:`field` would give.
+
+        Records are read only as far as these fields, which is much cheaper than splitting them.
+        """
+        if not self.planned:
+            texts = {name: self.field(spellings) for name, spellings in fields.items()}
+            return derive_once(self.attach(records), **texts).select(*records.columns, *fields)
+        names, picked = list(fields), records.selectExpr("*", f"{self._layout()} AS layout")
+        for start in range(0, len(names), _PICKS_PER_STEP):
+            positions, written, texts = {}, {}, {}
+            for name in names[start : start + _PICKS_PER_STEP]:
+                position = self._position([reduce_name(spelling) for spelling in fields[name]])
+                positions[f"{name}_at"] = position or "int(NULL)"
+                written[f"{name}_written"] = _written_cell("record", f"{name}_at")
+                texts[name] = f"coalesce({parsing.trimmed(_unquoted(f'{name}_written'))}, '')"
+            picked = derive_once(derive(derive(picked, **positions), **written), **texts)
+        return picked.select(*records.columns, *fields)
 
     def field(self, spellings: Sequence[str], absent: str = "''") -> str:
         """The trimmed text under the last column that has one of these names.
@@ -89,6 +114,11 @@ class Layouts:
         text = f"coalesce({parsing.trimmed(f'get(cells, {position})')}, '')"
         return text if absent == "''" else f"if({position} IS NULL, {absent}, {text})"
 
+    def _layout(self) -> str:
+        if not self.planned:
+            return f"reverse({column_names('header')})"
+        return choose("header", {header: number for number, header in enumerate(self._positions)}, "-1")
+
     def _position(self, names: Sequence[str]) -> str | None:
         if not self.planned:
             from_end = (f"nullif(array_position(layout, {literal(name)}), 0)" for name in names)

@@ -97,7 +97,7 @@ class Landing(ABC):
 
     @abstractmethod
     def _read(self, exports: Sequence[Export]) -> DataFrame:
-        """``folder``, ``file_name``, ``row_no``, ``header``, and the ``record`` or its ``cells``."""
+        """``folder``, ``file_name``, ``row_no``, ``header`` and ``record``."""
 
 
 class LandedTable(Landing):

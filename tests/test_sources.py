@@ -11,7 +11,8 @@ import pytest
 from stockwright.extracts.api_feeds import field_profile
 from stockwright.extracts.queries import table_profile
 from stockwright.loading import feeds
-from stockwright.loading.records import load_feed
+from stockwright.loading.audit import ScreenedExports
+from stockwright.loading.records import load_feed, screen
 from stockwright.operators.frames import local_table
 from stockwright.sinks.files import SharedPath
 from stockwright.sinks.scratch import shared_folder
@@ -53,6 +54,35 @@ def test_each_record_is_read_under_its_own_header(spark, planned):
     assert rows_of(read) == [("a", "BOX"), ("b", ""), ("c", "EA"), ("d", "EA")]
 
 
+def test_picked_fields_equal_those_of_a_split_record(spark):
+    # Made up for the test: short records, and stray or unclosed quotes.
+    dice, headers = random.Random(5), ["A,B,C,D", "D,X,A"]
+    rows = [
+        (dice.choice(headers), "".join(dice.choices('ab ,,,"\né😀', k=dice.randrange(14))))
+        for _ in range(2000)
+    ]
+    records = local_table(spark, [*rows, (headers[0], None)], "header STRING, record STRING")
+    layouts, fields = Layouts(headers), {name: [name] for name in "abcde"}
+    split = layouts.attach(records).selectExpr("header", "record", *map(layouts.field, fields.values()))
+    assert layouts.pick(records, fields).collect() == split.collect()
+
+
+def test_screening_splits_no_record_and_stages_no_shared_header(spark, store):
+    header = "Posting Date,Item No.,Entry Type,Cost Amount (Actual)"
+    records = ['2025-06-02,"A,1",0,5', "2025-06-02,B,1,7", "never,C,0,9"]
+    landed = export("ValueEntry_MAIN_20250618.csv", header, *records)
+    landing = LandedTable(store.write("landed", frame(spark, "export_rows", landed)))
+    exports = landing.choose(["ValueEntry"])
+    plan = plan_of(screen(landing.records(exports), Layouts([header]), [feeds.VALUE_ENTRIES]))
+    assert "split(" not in plan
+
+    accepted = ScreenedExports(landing, exports, store).accepted
+    staged = rows_of(store.read("records"), "record reason header")
+    assert staged == [(records[0], None, None), (records[2], "bad_date", None)]
+    loaded = load_feed(accepted, exports, feeds.VALUE_ENTRIES)
+    assert rows_of(loaded, "item_no cost_amount_actual") == [("A,1", 5)]
+
+
 def test_a_ledger_loads_without_a_shuffle_and_skips_other_files(spark, data_dir):
     landing = LandedTable(read_table(spark, data_dir, "export_rows"))
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
